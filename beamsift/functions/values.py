@@ -1,6 +1,5 @@
 """Tests for missing values, and small helpers for building rows and bins."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -8,8 +7,12 @@ from pyspark.sql import functions as F
 
 from beamsift.schema import SENTINEL
 
-# Values that stand in a numeric column without being a measurement.
-NOT_MEASURED = (SENTINEL, math.nan, math.inf, -math.inf)
+# Spark ranks NaN above infinity, so the first comparison rules out both.
+_IS_MEASURED = f"abs({{0}}) < double('inf') AND {{0}} != double('{SENTINEL}')"
+
+
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
 
 
 def across(columns: Sequence[str], term: str, operator: str) -> Column:
@@ -17,8 +20,7 @@ def across(columns: Sequence[str], term: str, operator: str) -> Column:
 
     One parsed string is far quicker to build than several Column calls for each of 29 columns.
     """
-    quoted = ("`" + name.replace("`", "``") + "`" for name in columns)
-    return F.expr(f" {operator} ".join(f"({term.format(name)})" for name in quoted))
+    return F.expr(f" {operator} ".join(f"({term.format(_quoted(name))})" for name in columns))
 
 
 def any_sentinel(columns: Sequence[str], sentinel: float = SENTINEL) -> Column:
@@ -36,14 +38,20 @@ def any_infinite(columns: Sequence[str]) -> Column:
     return across(columns, "abs({0}) <=> double('inf')", "OR")
 
 
-def count_nulls(columns: Sequence[str]) -> Column:
-    """How many of the columns are null."""
-    return across(columns, "bigint({0} IS NULL)", "+")
+def is_measured(column: str) -> Column:
+    """Whether the column holds a real measurement: not null, NaN, infinite or the sentinel."""
+    return across([column], "{0} IS NOT NULL AND " + _IS_MEASURED, "AND")
+
+
+def measured(column: str, otherwise: float | None = None) -> Column:
+    """The column where it holds a real measurement, else ``otherwise``."""
+    fallback = "NULL" if otherwise is None else f"double('{otherwise}')"
+    return F.expr(f"if({_IS_MEASURED}, {{0}}, {fallback})".format(_quoted(column)))
 
 
-def is_present(value: Column) -> Column:
-    """Whether the value is a real measurement: not null, NaN, infinite or the sentinel."""
-    return value.isNotNull() & ~value.isin(*NOT_MEASURED)
+def count_unmeasured(columns: Sequence[str]) -> Column:
+    """How many of the columns hold no real measurement."""
+    return across(columns, f"if({_IS_MEASURED}, 0L, 1L)", "+")
 
 
 def bin_number(value: Column, per_unit: int, first: int, last: int) -> Column:

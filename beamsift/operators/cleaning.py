@@ -9,13 +9,13 @@ from pyspark.sql.types import StructType
 from beamsift.functions.scores import has_class
 from beamsift.functions.splits import is_train
 from beamsift.functions.values import (
-    NOT_MEASURED,
     any_infinite,
     any_missing,
     any_sentinel,
-    count_nulls,
+    count_unmeasured,
     fields_of,
-    is_present,
+    is_measured,
+    measured,
 )
 from beamsift.schema import (
     EVENT_COLUMNS,
@@ -98,13 +98,9 @@ def usable_events(events: DataFrame) -> DataFrame:
     return zero_filled(events).where(has_class() & is_scorable())
 
 
-def _gaps_as_null(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return frame.replace(list(NOT_MEASURED), None, list(columns))
-
-
 def column_means(frame: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """One row with each column's mean over its real measurements; null if it has none."""
-    return _gaps_as_null(frame, columns).groupBy().avg(*columns).toDF(*columns)
+    return frame.agg(*(F.avg(measured(name)).alias(name) for name in columns))
 
 
 def impute_mean(
@@ -115,13 +111,12 @@ def impute_mean(
     ``fit_on`` defaults to the frame itself. Where it has no value for a column, the gaps become
     null. The added column ``n_missing`` counts each row's gaps.
     """
-    means = column_means(frame if fit_on is None else fit_on, columns).first().asDict()
-    known = {name: mean for name, mean in means.items() if mean is not None}
-    gaps = _gaps_as_null(frame, columns).withColumn("n_missing", count_nulls(columns))
-    return _computed_once(gaps.fillna(known))
+    means = column_means(frame if fit_on is None else fit_on, columns).first()
+    filled = {name: measured(name, otherwise=means[name]) for name in columns}
+    return _computed_once(frame.withColumns(filled | {"n_missing": count_unmeasured(columns)}))
 
 
 def impute(events: DataFrame, key: str = EVENT_ID) -> DataFrame:
     """The gentler cleaning: drop unlabelled events, fill the others' gaps with train means."""
-    labelled = events.where(is_present(F.col(LABEL)))
+    labelled = events.where(is_measured(LABEL))
     return impute_mean(labelled, fit_on=labelled.where(is_train(key)))

@@ -71,10 +71,10 @@ def score_agreement(scores: DataFrame, cut: float = DECISION_CUT) -> DataFrame:
     """How alike each two models score the events that they have in common.
 
     Gives the correlation of their scores, and the share of events that only one of them selects.
-    ``scores`` has one row per event and model, so an event's list holds one entry per model.
+    Repeated rows merge on the map side, so an event's list holds at most one entry per model.
     """
     keys = ["model_a", "model_b"]
-    lists = scores.groupBy(EVENT_ID).agg(F.collect_list(F.struct(MODEL_NAME, SCORE)).alias("list"))
+    lists = scores.groupBy(EVENT_ID).agg(F.collect_set(F.struct(MODEL_NAME, SCORE)).alias("list"))
     moments = lists.select("list").mapInArrow(
         partial(model_pair_moments, cut=cut),
         f"model_a string, model_b string, n_split long, {_MOMENTS}",

@@ -1,8 +1,8 @@
 """Running totals over groups of any size.
 
-A window partitioned by model would sort all of that model's scores in one task. Here the sorted
-order is cut into slices of about equal size by range partitioning, however the values and the
-groups are distributed. Windows then span either one slice of a group or one row per slice.
+A window partitioned by model would sort all of that model's scores in one task. Here the rows are
+sorted across the cluster and cut into slices of a fixed size, however the values and the groups
+are distributed. Windows then span either one slice of a group or one row per slice.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,48 +13,59 @@ from pyspark.sql import functions as F
 from beamsift.sources.workspace import materialize
 
 SLICE = "_slice"
+SLICE_ROWS = 2**17
 _OPENING = "_opening"
 
+Order = Sequence[Column | str]
 
-def in_slices(frame: DataFrame, by: Sequence[str], order: Column) -> DataFrame:
-    """Add ``SLICE``, which never falls along ``order`` within a group.
 
-    Equal rows share a slice, so aggregate ties first. The cuts come from a sample and differ
-    between evaluations: materialize the result before using it twice.
+def in_slices(frame: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    """Add ``SLICE``, which never falls along ``order`` and has at most ``SLICE_ROWS`` rows.
+
+    The rows of a group must be distinct in ``order``, which also makes a retried task cut the
+    same slices. Separate evaluations cut differently: materialize the result to use it twice.
     """
-    return frame.repartitionByRange(*by, order).withColumn(SLICE, F.spark_partition_id())
+    # Spark compares a prefix of the first sort key alone, so lead with the one that varies most.
+    keys = [*order, *by]
+    ordered = frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return ordered.withColumn(SLICE, F.expr(f"monotonically_increasing_id() DIV {SLICE_ROWS}"))
 
 
 def running_totals(
-    frame: DataFrame, by: Sequence[str], order: Column, counts: Mapping[str, tuple[str, str]]
+    frame: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    running: Mapping[str, str],
+    totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add running and whole-group sums of count columns to rows that are distinct in ``order``.
+    """Add sums within each group to rows that are distinct in ``order``.
 
-    ``counts`` maps a column to the names of its two sums: up to and including the row, and over
-    its whole group. Each slice is led by an opening row that carries the sums of the slices
-    before it, which takes the place of a join and works for null group keys too.
+    Both mappings name a new column and the column that it sums: ``running`` up to and including
+    the row, ``totals`` over the whole group. Each slice is led by an opening row that carries the
+    sums of the other slices, which takes the place of a join and works for null group keys too.
     """
+    totals = totals or {}
     sliced = materialize(in_slices(frame, by, order))
+    summed = dict.fromkeys([*running.values(), *totals.values()])
+    subtotals = sliced.groupBy(SLICE, *by).agg(*(F.sum(name).alias(name) for name in summed))
+
     group = Window.partitionBy(*by).orderBy(SLICE)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    subtotals = sliced.groupBy(*by, SLICE).agg(*(F.sum(name).alias(name) for name in counts))
     openings = subtotals.select(
-        *by,
         SLICE,
+        *by,
         F.lit(True).alias(_OPENING),
-        *(F.sum(name).over(earlier).alias(name) for name in counts),
-        *(F.sum(name).over(whole).alias(total) for name, (_, total) in counts.items()),
+        *(F.sum(column).over(earlier).alias(column) for column in running.values()),
+        *(F.sum(column).over(whole).alias(name) for name, column in totals.items()),
     )
 
     so_far = (
-        Window.partitionBy(*by, SLICE)
-        .orderBy(F.desc(_OPENING), order)
+        Window.partitionBy(SLICE, *by)
+        .orderBy(F.desc(_OPENING), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    sums = {}
-    for name, (running, total) in counts.items():
-        sums[running] = F.sum(name).over(so_far)
-        sums[total] = F.first(total).over(so_far)
+    sums = {name: F.sum(column).over(so_far) for name, column in running.items()}
+    sums |= {name: F.first(name).over(so_far) for name in totals}
     rows = sliced.withColumn(_OPENING, F.lit(False)).unionByName(openings, allowMissingColumns=True)
     return rows.withColumns(sums).where(~F.col(_OPENING)).drop(SLICE, _OPENING)

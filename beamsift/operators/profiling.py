@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from beamsift.functions.scores import class_counts, has_class
 from beamsift.functions.statistics import sample_std
-from beamsift.functions.values import any_infinite, any_sentinel, bin_number, is_present
+from beamsift.functions.values import any_infinite, any_sentinel, bin_number, is_measured, measured
 from beamsift.operators.ordering import running_totals
 from beamsift.operators.roc import auc_of_tallies, tally_scores
 from beamsift.schema import EVENT_COLUMNS, FEATURES, LABEL, MEASUREMENTS, SCORE
@@ -26,7 +26,7 @@ def _melt(frame: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
 
 
 def _present_values(frame: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
-    return _melt(frame, columns, *keep).where(is_present(F.col(_VALUE)))
+    return _melt(frame, columns, *keep).where(is_measured(_VALUE))
 
 
 def _feature_name(columns: Sequence[str]) -> Column:
@@ -42,7 +42,7 @@ def _row_per_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
 def column_profile(frame: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """Per column: how many values are missing in each way, and the moments of the others."""
     value = F.col(_VALUE)
-    values = _melt(frame, columns).withColumn("present", F.when(is_present(value), value))
+    values = _melt(frame, columns).withColumn("present", measured(_VALUE))
     counts = {
         "n_null": F.count_if(value.isNull()),
         "n_nan": F.count_if(F.isnan(value)),
@@ -158,33 +158,33 @@ def scaling_report(
     )
 
 
-def _largest_gap(sides: DataFrame) -> DataFrame:
-    """The exact two-sample Kolmogorov-Smirnov distance of each column."""
-    tallies = sides.groupBy(_POSITION, _VALUE).agg(
-        F.count_if(~F.col("in_feed")).alias("old"), F.count_if("in_feed").alias("new")
-    )
-    counts = {side: (f"{side}_so_far", f"{side}_total") for side in ("old", "new")}
-    steps = running_totals(tallies, [_POSITION], F.col(_VALUE), counts)
-    gap = F.try_divide(*counts["old"]) - F.try_divide(*counts["new"])
-    return steps.groupBy(_POSITION).agg(F.max(F.abs(gap)).alias("ks_distance"))
-
-
 def drift(archive: DataFrame, feed: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> DataFrame:
     """Per column, how far the feed's values have moved from the archive's.
 
-    ``mean_shift`` is in archive standard deviations; ``ks_distance`` is the largest gap between
-    the two distribution functions.
+    ``mean_shift`` is in archive standard deviations. ``ks_distance`` is the exact two-sample
+    Kolmogorov-Smirnov distance, the largest gap between the two distribution functions. Both
+    follow from the counts of each distinct value, so the tables are scanned once.
     """
-    old = _present_values(archive, columns).withColumn("in_feed", F.lit(False))
-    new = _present_values(feed, columns).withColumn("in_feed", F.lit(True))
-    sides = old.unionByName(new)
-    old_value = F.when(~F.col("in_feed"), F.col(_VALUE))
-    new_value = F.when(F.col("in_feed"), F.col(_VALUE))
-    shift = F.try_divide(F.avg(new_value) - F.avg(old_value), sample_std(old_value))
-    shifts = sides.groupBy(_POSITION).agg(
-        F.count(old_value).alias("n_archive"),
-        F.count(new_value).alias("n_feed"),
-        shift.alias("mean_shift"),
+    sides = _present_values(archive, columns).withColumn("in_feed", F.lit(False))
+    sides = sides.unionByName(_present_values(feed, columns).withColumn("in_feed", F.lit(True)))
+    value, old, new = F.col(_VALUE), F.col("old"), F.col("new")
+    tallies = sides.groupBy(_POSITION, _VALUE).agg(
+        F.count_if(~F.col("in_feed")).alias("old"), F.count_if("in_feed").alias("new")
+    )
+    steps = running_totals(
+        tallies.withColumn("old_values", old * value),
+        by=[_POSITION],
+        order=[_VALUE],
+        running={"old_so_far": "old", "new_so_far": "new"},
+        totals={"n_archive": "old", "n_feed": "new", "archive_sum": "old_values"},
+    )
+
+    gap = F.try_divide("old_so_far", "n_archive") - F.try_divide("new_so_far", "n_feed")
+    deviation = value - F.try_divide("archive_sum", "n_archive")
+    squares = F.sum(F.when(old > 0, old * deviation * deviation))
+    archive_std = F.when(F.count_if(old > 0) > 1, F.sqrt(squares / (F.col("n_archive") - 1)))
+    shift = F.try_divide(F.try_divide(F.sum(new * deviation), "n_feed"), archive_std)
+    summary = steps.groupBy(_POSITION, "n_archive", "n_feed").agg(
+        shift.alias("mean_shift"), F.max(F.abs(gap)).alias("ks_distance")
     )
-    summary = shifts.join(_largest_gap(sides), _POSITION)
     return _row_per_column(summary, columns).drop(_POSITION).fillna(0, ["n_archive", "n_feed"])

@@ -61,7 +61,7 @@ def _areas(groups: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def auc_of_tallies(tallies: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     """``roc_auc`` for rows that ``tally_scores`` has already counted."""
-    slices = _merge_ranges(in_slices(tallies, by, F.col(SCORE)), [*by, SLICE], SCORE, _pairs())
+    slices = _merge_ranges(in_slices(tallies, by, [SCORE]), [SLICE, *by], SCORE, _pairs())
     return _areas(_merge_ranges(slices, by, SLICE, F.col("points")), by)
 
 
@@ -115,8 +115,50 @@ def score_cuts(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     Beside the tallies at that score, ``tp`` and ``fp`` count the signal and background scoring
     at least as high, and ``signal_total`` and ``background_total`` those of the whole group.
     """
-    counts = {"n_signal": ("tp", "signal_total"), "n_background": ("fp", "background_total")}
-    return running_totals(tally_scores(scored, by), by, F.desc(SCORE), counts)
+    return running_totals(
+        tally_scores(scored, by),
+        by,
+        order=[F.desc(SCORE)],
+        running={"tp": "n_signal", "fp": "n_background"},
+        totals={"signal_total": "n_signal", "background_total": "n_background"},
+    )
+
+
+def with_placements(scored: DataFrame, by: Sequence[str], key: str) -> DataFrame:
+    """Add each row's ``points`` against the other class: 2 per lower score and 1 per tie.
+
+    ``key`` is unique in a group. It spreads a large tie over many slices, and no row has to be
+    joined to its score's tally. The rows are read twice.
+
+    Rows are counted in score order, with background ahead of signal in a tie. Tied signal would
+    thus get both points and tied background none, so where the classes tie, one extra row evens
+    that out before them and another takes the correction back after them.
+    """
+    signal, background = F.col("n_signal"), F.col("n_background")
+
+    def step(turn: Column, to_signal: Column, to_background: Column) -> list[Column]:
+        return [
+            turn.alias("turn"),
+            to_signal.cast("long").alias("to_signal"),
+            to_background.cast("long").alias("to_background"),
+        ]
+
+    label = F.col(LABEL)
+    rows = scored.select("*", *step(label, 2 - 2 * label, 2 * label))
+    corrections = F.array(
+        F.struct(*step(F.lit(-1.0), -background, signal)),
+        F.struct(*step(F.lit(2.0), background, -signal)),
+    )
+    ties = tally_scores(scored, by).where((signal > 0) & (background > 0))
+    steps = rows.unionByName(ties.select(*by, SCORE, F.inline(corrections)), True)
+    counted = running_totals(
+        steps,
+        by,
+        order=[SCORE, "turn", key],
+        running={"as_signal": "to_signal", "as_background": "to_background"},
+    )
+    points = F.when(is_signal(), F.col("as_signal")).otherwise(F.col("as_background"))
+    return counted.where(label.isNotNull()).select(*scored.columns, points.alias("points"))
 
 
 def rates() -> list[Column]:

@@ -12,7 +12,7 @@ from beamsift.functions.scores import (
     is_background,
     is_signal,
 )
-from beamsift.functions.values import bin_number, is_present
+from beamsift.functions.values import bin_number, is_measured
 from beamsift.operators.joins import broadcast_if_small
 from beamsift.operators.roc import BY_MODEL, rates, score_cuts
 from beamsift.schema import EVENT_ID, LABEL, M_BB, M_WWBB, MODEL_NAME, SCORE
@@ -87,7 +87,7 @@ def mass_spectrum(
 
     ``scores`` has one row per event and model.
     """
-    binned = events.where(has_class() & is_present(F.col(mass))).select(
+    binned = events.where(has_class() & is_measured(mass)).select(
         EVENT_ID, LABEL, bin_number(F.col(mass), bins_per_unit, 0, last_bin).alias("bin_no")
     )
     decisions = scores.select(EVENT_ID, MODEL_NAME, (F.col(SCORE) > cut).alias("selected"))

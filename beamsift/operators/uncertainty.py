@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from beamsift.functions.scores import class_counts, has_class, is_background, is_signal
 from beamsift.functions.statistics import exact_product, sample_std
-from beamsift.operators.joins import salted_lookup
 from beamsift.operators.kernels import resampled_aucs
-from beamsift.operators.roc import passing_above, score_cuts
+from beamsift.operators.roc import passing_above, score_cuts, with_placements
 from beamsift.schema import EVENT_ID, LABEL, MODEL_NAME, SCORE, SEED
 from beamsift.sources.workspace import materialize
 
@@ -22,8 +21,7 @@ def paired_auc_test(scores: DataFrame, baseline: str) -> DataFrame:
     ``scores`` has one row per event and model. An event's *placement* is the share of the
     opposite class that it is correctly ordered against. The AUC is the mean placement, and the
     error of the gap follows from how placements differ between the two models (DeLong, DeLong
-    and Clarke-Pearson, 1988). Placements are read off the running counts of the ROC curve.
-    Models with fewer than two shared events in a class are left out.
+    and Clarke-Pearson, 1988). Models with under two shared events in a class are left out.
     """
     labelled = scores.where(has_class())
     of_baseline = F.col(MODEL_NAME) == baseline
@@ -32,18 +30,11 @@ def paired_auc_test(scores: DataFrame, baseline: str) -> DataFrame:
     both_scores = F.posexplode(F.array("base_score", SCORE)).alias("side", SCORE)
     sides = materialize(paired.select(MODEL_NAME, EVENT_ID, LABEL, both_scores))
 
-    # Placements are kept as whole points, 2 per win and 1 per tie, so equal ones cancel exactly.
-    curve = [MODEL_NAME, "side"]
-    tp_above, fp_above = passing_above()
-    points_at_score = score_cuts(sides, curve).select(
-        *curve,
-        SCORE,
-        (2 * F.col("background_total") - F.col("fp") - fp_above).alias("as_signal"),
-        (F.col("tp") + tp_above).alias("as_background"),
-    )
-    points = F.when(is_signal(), F.col("as_signal")).otherwise(F.col("as_background"))
+    # Placements stay whole points, so that equal ones cancel exactly. A background event's points
+    # count against it, which changes the sign of its gap but not the variance.
+    points = F.col("points")
     events = (
-        salted_lookup(sides, points_at_score, [*curve, SCORE], spread_by=EVENT_ID)
+        with_placements(sides, [MODEL_NAME, "side"], EVENT_ID)
         .groupBy(MODEL_NAME, EVENT_ID, LABEL)
         .agg(
             F.max(F.when(F.col("side") == 0, points)).alias("base"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beamsift.functions.scores import has_class
-from beamsift.operators.joins import salted_lookup
+from beamsift.operators.joins import broadcast_if_small, salted_lookup
 from beamsift.schema import EVENT_ID, LABEL
 
 
@@ -18,21 +18,18 @@ def upsert_events(archive: DataFrame, feed: DataFrame) -> DataFrame:
 
     An event in both is ``'updated'``: it takes every column that the feed has, nulls included,
     and keeps the others, such as its label. The rest are ``'inserted'`` or ``'kept'``.
+    While the feed's ids are few enough to broadcast, the kept events are not shuffled.
     """
-    old, new = archive.alias("old"), distinct_events(feed).alias("new")
-    old_id, new_id = F.col(f"old.{EVENT_ID}"), F.col(f"new.{EVENT_ID}")
-    outcome = F.when(new_id.isNull(), "kept").when(old_id.isNull(), "inserted").otherwise("updated")
-
-    def merged(name: str) -> Column:
-        if name not in feed.columns:
-            return F.col(f"old.`{name}`")
-        return F.expr(f"if(new.{EVENT_ID} IS NULL, old.`{name}`, new.`{name}`) AS `{name}`")
-
-    return old.join(new, old_id == new_id, "full").select(
-        F.coalesce(old_id, new_id).alias(EVENT_ID),
-        outcome.alias("outcome"),
-        *(merged(name) for name in archive.columns if name != EVENT_ID),
+    ids = broadcast_if_small(feed.select(EVENT_ID).distinct())
+    kept = archive.join(ids, EVENT_ID, "anti").withColumn("outcome", F.lit("kept"))
+    retained = archive.join(ids, EVENT_ID, "semi").select(
+        EVENT_ID,
+        F.lit("updated").alias("outcome"),
+        *(name for name in archive.columns if name not in feed.columns),
     )
+    fed = distinct_events(feed).join(retained, EVENT_ID, "left").fillna("inserted", ["outcome"])
+    columns = [EVENT_ID, "outcome", *(name for name in archive.columns if name != EVENT_ID)]
+    return kept.select(*columns).unionByName(fed.select(*columns))
 
 
 def _is_valid_update() -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from beamsift.operators.quality import classify_lines, file_accounts
 from beamsift.schema import EVENT_COLUMNS, LINE_ID
+from beamsift.sources.tables import replace_partitions
 
 _ORIGIN = (LINE_ID, "file_name", "line_no")
 _QUARANTINED = ("malformed", "sentinel")
@@ -38,8 +39,7 @@ def ingest_lines(lines: DataFrame, location: str) -> DataFrame:
         _file_key(),
     )
     # Rebalancing gathers a small file's lines and splits a huge file's over many tasks.
-    writer = rows.hint("rebalance", "file_key").write.partitionBy("file_key")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
+    replace_partitions(rows.hint("rebalance", "file_key"), location, "file_key")
 
     loaded_files = lines.select("file_name").distinct().select(_file_key())
     stored = _stored_lines(lines.sparkSession, location)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beamsift.operators.comparison import audit_predictions, rank_models
 from beamsift.operators.correlation import score_agreement
-from beamsift.operators.predictions import distinct_scores, labelled_scores
+from beamsift.operators.predictions import distinct_scores, labelled_scores, valid_scores
 from beamsift.operators.roc import roc_auc
 from beamsift.operators.uncertainty import paired_auc_test
 from beamsift.plans.publishing import publish
@@ -73,7 +73,7 @@ AUC_GAP_SIGNIFICANCE_SQL = f"""
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike each two models score the same events, to pick diverse members for an ensemble."""
-    return score_agreement(distinct_scores(read_table(spark, data_dir, "predictions")))
+    return score_agreement(valid_scores(read_table(spark, data_dir, "predictions")))
 
 
 MODEL_AGREEMENT_SQL = f"""

@@ -13,8 +13,9 @@ from beamsift.queries import sql
 from beamsift.schema import MEASUREMENTS
 from beamsift.sources.tables import read_table, stream_table
 from beamsift.sources.workspace import scratch_location
-from beamsift.streaming.feed import match_labels, prepare_stream, score_stream
+from beamsift.streaming.feed import prepare_stream, score_stream
 from beamsift.streaming.ingest import ingest_line_stream
+from beamsift.streaming.labels import match_labels
 from beamsift.streaming.monitors import daily_auc, hourly_quality
 
 
@@ -31,11 +32,12 @@ STREAM_INGEST_LINES_SQL = f"""
 
 def stream_prepare_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn arriving events into feature vectors, with the scaling frozen from the train side."""
-    return prepare_stream(
+    job = prepare_stream(
         stream_table(spark, data_dir, "collision_feed"),
         lambda: PipelineModel([train_scaler(read_table(spark, data_dir, "collisions"))]),
         output or scratch_location(spark, "feature-stream"),
-    ).catch_up()
+    )
+    return job.catch_up().drop("sent_at")
 
 
 STREAM_PREPARE_FEED_SQL = sql.scaled_vectors(
@@ -47,11 +49,12 @@ STREAM_PREPARE_FEED_SQL = sql.scaled_vectors(
 
 def stream_score_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score each arriving event exactly once, with a baseline that is stored before the start."""
-    return score_stream(
+    job = score_stream(
         stream_table(spark, data_dir, "collision_feed"),
         lambda: train_model(read_table(spark, data_dir, "collisions"), boosted_trees()),
         output or scratch_location(spark, "score-stream"),
-    ).catch_up()
+    )
+    return job.catch_up().drop("sent_at")
 
 
 def stream_label_join(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

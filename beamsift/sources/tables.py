@@ -14,7 +14,7 @@ from beamsift.sources import files
 # The model in the predictions and the catalog against which the others are measured.
 BASELINE_MODEL = "boost_base"
 
-# Most input that one micro-batch takes. It bounds what a burst of copies can put into one task.
+# Most input that one micro-batch takes, and thus the most that a stop makes a stream redo.
 BYTES_PER_TRIGGER = 16 * 1024**3
 
 _MEASURED = ", ".join(f"{name} double" for name in MEASUREMENTS)
@@ -73,6 +73,12 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_as(spark, table_path(data_dir, table), table)
 
 
+def replace_partitions(rows: DataFrame, path: str, *partitions: str) -> None:
+    """Write rows over the partitions of a Parquet table that they fall in; leave the others."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partitions).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python rows as a DataFrame whose size Catalyst knows and that needs no worker."""
     layout = StructType.fromDDL(schema)

@@ -1,4 +1,4 @@
-"""Preparing, scoring and labelling the events of a feed that delivers at least once."""
+"""Preparing and scoring the events of a feed that delivers at least once."""
 
 from collections.abc import Callable
 
@@ -7,28 +7,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beamsift.functions.scores import has_class
 from beamsift.models.scoring import predict
 from beamsift.models.store import load_model, save_model
 from beamsift.operators.cleaning import scorable_events
 from beamsift.operators.features import with_feature_vector
-from beamsift.schema import EVENT_ID, LABEL, MEASUREMENTS, SCALED_VECTOR
+from beamsift.schema import EVENT_ID, SCALED_VECTOR
 from beamsift.sources import files
 from beamsift.sources.versions import Versions
-from beamsift.streaming.sinks import StreamJob, appending
+from beamsift.streaming.ledger import Ledger
+from beamsift.streaming.sinks import StreamJob, Transform, table_below
 
 ModelSource = Callable[[], PipelineModel]
 
 
-def first_deliveries(stream: DataFrame, key: str = EVENT_ID) -> DataFrame:
-    """Pass on each key once, however late a copy of it comes.
-
-    That takes a memory of every key seen: one small state entry each, spread over the shuffle
-    partitions. The source's limit per trigger bounds the copies that one task meets at a time.
-    """
-    return stream.dropDuplicates([key])
-
-
 def _frozen(spark: SparkSession, source: ModelSource, location: str) -> PipelineModel:
     """The stream's own copy of its model, taken at the first start and used by every restart."""
     stored = files.join(location, "model")
@@ -37,43 +28,34 @@ def _frozen(spark: SparkSession, source: ModelSource, location: str) -> Pipeline
     return load_model(spark, stored)
 
 
-def _new_vectors(feed: DataFrame, *keep: str) -> DataFrame:
-    events = scorable_events(feed.select(EVENT_ID, *keep, *MEASUREMENTS))
-    return with_feature_vector(first_deliveries(events))
+def _once_per_event(feed: DataFrame, derive: Transform, location: str) -> StreamJob:
+    """Append what ``derive`` makes of each new feature vector. The table is its own ledger."""
+    ledger = Ledger(table_below(location), EVENT_ID, "sent_at")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with ledger.first_deliveries(batch, batch_id) as events:
+            ledger.record(derive(with_feature_vector(events)), batch_id)
+
+    stream = scorable_events(feed)
+    return StreamJob.per_batch(stream, write, location, derive(with_feature_vector(stream)).schema)
 
 
 def prepare_stream(feed: DataFrame, scaling: ModelSource, location: str) -> StreamJob:
     """Append each new scorable event's scaled features. ``scaling`` is called at most once."""
-    scaled = _frozen(feed.sparkSession, scaling, location).transform(_new_vectors(feed))
-    features = vector_to_array(F.col(SCALED_VECTOR)).alias(SCALED_VECTOR)
-    return appending(scaled.select(EVENT_ID, features), location)
+    scaler = _frozen(feed.sparkSession, scaling, location)
+
+    def scale(vectors: DataFrame) -> DataFrame:
+        features = vector_to_array(F.col(SCALED_VECTOR)).alias(SCALED_VECTOR)
+        return scaler.transform(vectors).select(EVENT_ID, "sent_at", features)
+
+    return _once_per_event(feed, scale, location)
 
 
 def score_stream(feed: DataFrame, model: ModelSource, location: str) -> StreamJob:
-    """Append each new scorable event's score. ``model``, with its scaling, is called at most once."""
+    """Append each new scorable event's score. ``model`` is called at most once."""
     frozen = _frozen(feed.sparkSession, model, location)
-    return appending(predict(_new_vectors(feed, "run_id"), frozen, EVENT_ID, "run_id"), location)
-
-
-def match_labels(
-    feed: DataFrame, updates: DataFrame, location: str, within_hours: int = 48, spread: int = 8
-) -> StreamJob:
-    """Append each update that labels a feed event within ``within_hours`` of its recording.
-
-    Either side may arrive first, so both stay in the join's state, cut down to a few columns.
-    An event's updates are dealt over ``spread`` state partitions, each with a copy of the event,
-    so that a much-corrected event is not one task's burden. Keep ``spread`` across restarts.
-    """
-    events = first_deliveries(feed.select(EVENT_ID, "run_id", "recorded_at"))
-    labels = first_deliveries(
-        updates.where(has_class()).select("update_id", EVENT_ID, "issued_at", LABEL), "update_id"
-    )
-    copies = events.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    dealt = labels.withColumn("salt", F.pmod(F.xxhash64("update_id"), F.lit(spread)).cast("int"))
-
-    # Subtracting zone-less times gives the same interval in every session time zone.
-    wait = F.col("issued_at") - F.col("recorded_at")
-    in_time = wait.between(F.make_dt_interval(), F.make_dt_interval(hours=F.lit(within_hours)))
-    matches = dealt.join(copies, [EVENT_ID, "salt"]).where(in_time)
-    wait_seconds = wait.cast("long").alias("wait_seconds")
-    return appending(matches.select("update_id", EVENT_ID, "run_id", LABEL, wait_seconds), location)
+
+    def score(vectors: DataFrame) -> DataFrame:
+        return predict(vectors, frozen, EVENT_ID, "run_id", "sent_at")
+
+    return _once_per_event(feed, score, location)

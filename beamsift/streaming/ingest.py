@@ -1,19 +1,25 @@
-"""Parsing and cleaning CSV lines as they land. These streams hold no state."""
+"""Parsing and cleaning CSV lines as they land. These streams remember nothing but their place."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beamsift.operators.cleaning import clean
 from beamsift.sources.event_files import number_lines, parse_lines, stream_text
-from beamsift.streaming.sinks import StreamJob, appending, appending_batches
+from beamsift.streaming.sinks import StreamJob, append_batch
 
 
 def ingest_line_stream(lines: DataFrame, location: str) -> StreamJob:
     """Append the cleaned event of each line of a streamed landing table."""
-    return appending(clean(parse_lines(lines)), location)
+    return StreamJob.appending(clean(parse_lines(lines)), location)
 
 
 def ingest_landing_folder(spark: SparkSession, folder: str, location: str) -> StreamJob:
     """Append the cleaned events of the headerless CSV files that appear in a folder."""
-    return appending_batches(
-        stream_text(spark, folder), lambda text: clean(parse_lines(number_lines(text))), location
-    )
+
+    def events(text: DataFrame) -> DataFrame:
+        return clean(parse_lines(number_lines(text)))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_batch(events(batch), batch_id, location)
+
+    stream = stream_text(spark, folder)
+    return StreamJob.per_batch(stream, write, location, events(stream).schema)

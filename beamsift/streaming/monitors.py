@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beamsift.functions.values import any_missing, any_sentinel, is_present
+from beamsift.functions.values import any_missing, any_sentinel, measured
 from beamsift.operators.predictions import labelled_scores
 from beamsift.operators.roc import auc_of_bins, tally_scores
 from beamsift.schema import EVENT_ID, LABEL, MEASUREMENTS, MET, MODEL_NAME, SCORE
-from beamsift.streaming.feed import first_deliveries
-from beamsift.streaming.sinks import StreamJob, daily_rollup
+from beamsift.sources import files
+from beamsift.streaming.ledger import Ledger
+from beamsift.streaming.sinks import DailyRollup, StreamJob
 
 _FLAGS = ("late", "sentinel", "incomplete")
 
@@ -24,12 +25,13 @@ def hourly_quality(feed: DataFrame, location: str, late_after_minutes: int = 60)
     delay = F.col("sent_at") - F.col("recorded_at")
     events = feed.select(
         EVENT_ID,
+        "sent_at",
         moment.cast("date").alias("day"),
         (midnight + F.make_dt_interval(hours=F.hour(moment))).alias("hour_start"),
         (delay > F.make_dt_interval(mins=F.lit(late_after_minutes))).alias("late"),
         any_sentinel(MEASUREMENTS).alias("sentinel"),
         any_missing(MEASUREMENTS).alias("incomplete"),
-        F.when(is_present(F.col(MET)), F.col(MET)).alias("met"),
+        measured(MET).alias("met"),
     )
 
     def summarise(batch: DataFrame) -> DataFrame:
@@ -46,7 +48,15 @@ def hourly_quality(feed: DataFrame, location: str, late_after_minutes: int = 60)
             F.try_divide(F.sum("sum_met"), F.sum("n_met")).alias("mean_met"),
         )
 
-    return daily_rollup(first_deliveries(events), summarise, combine, "day", location)
+    seen = Ledger(files.join(location, "seen"), EVENT_ID, "sent_at")
+    hours = DailyRollup(summarise, combine, "day", location)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with seen.first_deliveries(batch, batch_id) as new:
+            seen.record(new.select(EVENT_ID, "sent_at"), batch_id)
+            hours.add(new, batch_id)
+
+    return StreamJob.per_batch(events, write, location, hours.schema_for(events))
 
 
 def daily_auc(predictions: DataFrame, location: str, bins: int = 1024) -> StreamJob:
@@ -62,10 +72,10 @@ def daily_auc(predictions: DataFrame, location: str, bins: int = 1024) -> Stream
         LABEL,
         F.floor(F.col(SCORE) * bins).alias(SCORE),
     )
-    return daily_rollup(
-        binned,
+    days = DailyRollup(
         summarise=lambda batch: tally_scores(batch, by),
         combine=lambda partials: auc_of_bins(partials, by),
         day="scored_on",
         location=location,
     )
+    return StreamJob.per_batch(binned, days.add, location, days.schema_for(binned))

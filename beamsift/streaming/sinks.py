@@ -1,7 +1,6 @@
 """The exactly-once outputs that the streaming jobs share."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,33 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from beamsift.sources import files
-from beamsift.sources.tables import small_table
+from beamsift.sources.tables import replace_partitions, small_table
+from beamsift.streaming.ledger import BATCH, DailyLog, cached
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_BATCH = "batch_id"
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of a stream started here off the heap, unless the session has chosen."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
-def _table_path(location: str) -> str:
+
+def table_below(location: str) -> str:
+    """Where the stream that lives at ``location`` keeps its Parquet table."""
     return files.join(location, "table")
 
 
@@ -49,16 +29,32 @@ class StreamJob:
     location: str
     schema: StructType
 
+    @classmethod
+    def appending(cls, stream: DataFrame, location: str) -> "StreamJob":
+        """Append the stream as it is. The table's log hides the files of unfinished batches."""
+        writer = stream.writeStream.format("parquet").option("path", table_below(location))
+        return cls(stream.sparkSession, writer, location, stream.schema)
+
+    @classmethod
+    def per_batch(
+        cls,
+        stream: DataFrame,
+        write: Callable[[DataFrame, int], None],
+        location: str,
+        schema: StructType,
+    ) -> "StreamJob":
+        """Have ``write`` store each numbered batch. After a stop it may get the last one again."""
+        return cls(stream.sparkSession, stream.writeStream.foreachBatch(write), location, schema)
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``'1 minute'``, or else until the input is caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = files.join(self.location, "checkpoint")
-        with _state_on_disk(self.spark):
-            return self.writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+        return self.writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
     def table(self) -> DataFrame:
         """What has been stored so far."""
-        path = _table_path(self.location)
+        path = table_below(self.location)
         if not files.list_names(self.spark, path):
             return small_table(self.spark, [], self.schema.toDDL())
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
@@ -69,57 +65,37 @@ class StreamJob:
         return self.table()
 
 
-def _replace_partitions(rows: DataFrame, path: str, *partitions: str) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partitions).parquet(path)
-
-
-def appending(stream: DataFrame, location: str) -> StreamJob:
-    """Append the stream to a Parquet table, whose log hides the files of unfinished batches."""
-    writer = stream.writeStream.format("parquet").option("path", _table_path(location))
-    return StreamJob(stream.sparkSession, writer, location, stream.schema)
-
-
-def appending_batches(stream: DataFrame, transform: Transform, location: str) -> StreamJob:
-    """Append each batch after a transformation that Spark cannot apply to a stream.
-
-    A batch has its own partition, so one that is run again replaces its first try.
-    """
+def append_batch(rows: DataFrame, batch_id: int, location: str) -> None:
+    """Add rows to a stream's table in the batch's own partition, replacing an earlier try."""
+    replace_partitions(rows.withColumn(BATCH, F.lit(batch_id)), table_below(location), BATCH)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch).withColumn(_BATCH, F.lit(batch_id))
-        _replace_partitions(rows, _table_path(location), _BATCH)
 
-    writer = stream.writeStream.foreachBatch(write)
-    return StreamJob(stream.sparkSession, writer, location, transform(stream).schema)
-
-
-def daily_rollup(
-    stream: DataFrame, summarise: Transform, combine: Transform, day: str, location: str
-) -> StreamJob:
-    """Keep a table of aggregates, partitioned by the date column ``day``, up to date.
+@dataclass(frozen=True)
+class DailyRollup:
+    """A stream's table of aggregates, partitioned by the date column ``day``.
 
     ``summarise`` reduces a batch to partial sums, which are stored by day and batch. ``combine``
     then rebuilds the days that the batch touched from their partial sums, and only those days
     are read and replaced. Both writes can be repeated safely, and as nothing is held in memory
     a row counts however late it is.
     """
-    partials_path = files.join(location, "partials")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        partial = summarise(batch).repartition(day).persist()
-        try:
-            days = partial.select(F.col(day).cast("string")).distinct().collect()
-            numbered = partial.withColumn(_BATCH, F.lit(batch_id))
-            _replace_partitions(numbered, partials_path, day, _BATCH)
-        finally:
-            partial.unpersist()
-        if days:
-            folders = [files.join(partials_path, f"{day}={row[day]}") for row in days]
-            reader = spark.read.schema(numbered.schema).option("basePath", partials_path)
-            totals = combine(reader.parquet(*folders)).repartition(len(days), day)
-            _replace_partitions(totals, _table_path(location), day)
 
-    writer = stream.writeStream.foreachBatch(write)
-    return StreamJob(stream.sparkSession, writer, location, combine(summarise(stream)).schema)
+    summarise: Transform
+    combine: Transform
+    day: str
+    location: str
+
+    def schema_for(self, rows: DataFrame) -> StructType:
+        """The columns of the table that such rows give."""
+        return self.combine(self.summarise(rows)).schema
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Count a batch in."""
+        partials = DailyLog(files.join(self.location, "partials"), self.day)
+        with cached(self.summarise(batch)) as partial:
+            touched = partial.select(F.col(self.day).cast("string")).distinct()
+            days = [day for (day,) in touched.collect()]
+            partials.record(partial, batch_id)
+        if days:
+            totals = self.combine(partials.read(partial, days)).repartition(len(days), self.day)
+            replace_partitions(totals, table_below(self.location), self.day)
