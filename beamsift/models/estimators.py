@@ -100,8 +100,7 @@ class StackingClassifier(Estimator):
 
     def fit_meta(self, meta_rows: DataFrame) -> PipelineModel:
         """Fit the meta-learner on ``meta_features`` scaled to unit deviation, not centred."""
-        scaling = StandardScaler(inputCol=META_VECTOR, outputCol=_SCALED_META_VECTOR, withMean=False)
-        scaler = scaling.fit(meta_rows)
+        scaler = StandardScaler(inputCol=META_VECTOR, outputCol=_SCALED_META_VECTOR).fit(meta_rows)
         meta = _reconfigured(self.meta, featuresCol=_SCALED_META_VECTOR)
         return PipelineModel([scaler, meta.fit(scaler.transform(meta_rows))])
 

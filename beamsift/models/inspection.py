@@ -35,7 +35,7 @@ def top_features(
 def odds_ratios(
     spark: SparkSession, model: LogisticRegressionModel, names: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """The factor by which one unit of each input multiplies the odds of signal, and the base odds."""
+    """The base odds of signal, and the factor by which one unit of each input multiplies them."""
     terms = [*zip(names, model.coefficients.toArray(), strict=True), ("intercept", model.intercept)]
     rows = [(term, math.exp(value)) for term, value in terms]
     return small_table(spark, rows, "term string, odds_ratio double")

@@ -18,7 +18,7 @@ from beamsift.models.datasets import SPLIT_HASH, Split, examples, within_share
 from beamsift.models.presets import boosted_trees, weighted_trees
 from beamsift.models.scoring import auc_on, predict
 from beamsift.operators import sampling
-from beamsift.operators.cleaning import drop_incomplete, impute, usable_events
+from beamsift.operators.cleaning import POLICIES, drop_incomplete, under_policy, usable_events
 from beamsift.operators.features import with_feature_vector
 from beamsift.schema import (
     EVENT_ID,
@@ -144,11 +144,10 @@ def compare_cleaning_policies(
     train, test = sampling.split(events, key)
     complete = with_feature_vector(usable_events(drop_incomplete(test)))
     common_test = materialize(complete.select(LABEL, VECTOR))
-    policies = {"zero_then_drop": train, "impute": impute(train, key)}
 
     def run(policy: str) -> tuple:
-        split = Split.scaled(examples(policies[policy], key), common_test)
+        split = Split.scaled(examples(under_policy(train, policy, key), key), common_test)
         return policy, *_outcome(split, learner())
 
     spark = events.sparkSession
-    return small_table(spark, concurrently(spark, run, policies), f"policy string, {_OUTCOME}")
+    return small_table(spark, concurrently(spark, run, POLICIES), f"policy string, {_OUTCOME}")

@@ -28,6 +28,9 @@ from beamsift.schema import (
     event_schema,
 )
 
+STANDARD_POLICY = "zero_then_drop"
+POLICIES = (STANDARD_POLICY, "impute")
+
 
 def conform(
     frame: DataFrame, schema: StructType | None = None, keep: Sequence[str] = (EVENT_ID,)
@@ -120,3 +123,13 @@ def impute(events: DataFrame, key: str = EVENT_ID) -> DataFrame:
     """The gentler cleaning: drop unlabelled events, fill the others' gaps with train means."""
     labelled = events.where(is_measured(LABEL))
     return impute_mean(labelled, fit_on=labelled.where(is_train(key)))
+
+
+def under_policy(events: DataFrame, policy: str, key: str = EVENT_ID) -> DataFrame:
+    """Raw events made ready for ``usable_events``, so that one of ``POLICIES`` treats their gaps.
+
+    Imputing first leaves the standard cleaning nothing to fill or drop.
+    """
+    if policy not in POLICIES:
+        raise ValueError(f"policy must be one of {POLICIES}, not {policy!r}")
+    return events if policy == STANDARD_POLICY else impute(events, key)

@@ -12,13 +12,14 @@ from beamsift.models.concurrency import concurrently
 from beamsift.models.datasets import standard_split
 from beamsift.models.inspection import top_features
 from beamsift.models.scoring import fit_models, predict_all
+from beamsift.operators.cleaning import STANDARD_POLICY, under_policy
 from beamsift.operators.comparison import rank_models
 from beamsift.operators.quality import stage_counts
 from beamsift.operators.roc import roc_auc, roc_curve
 from beamsift.operators.sampling import cap_rows
 from beamsift.schema import EVENT_COLUMNS, EVENT_ID, LABEL, LINE_ID, MODEL_NAME
 from beamsift.sources import files
-from beamsift.sources.event_files import read_events
+from beamsift.sources.event_files import parse_lines, read_lines
 from beamsift.sources.results import write_results
 from beamsift.sources.tables import small_table
 from beamsift.sources.workspace import materialize
@@ -127,12 +128,15 @@ def compare_files(
     suite: Suite = SUITES["all"],
     line_format: str = "csv",
     max_rows: int | None = None,
+    policy: str = STANDARD_POLICY,
 ) -> DataFrame:
     """``compare_models`` on headerless CSV at ``source``, which is parsed only once.
 
-    All lines are used unless ``max_rows`` asks for a repeatable extract.
+    All lines are used unless ``max_rows`` asks for a repeatable extract. ``policy`` names the
+    treatment of missing values; with ``'impute'`` the row counts start from the labelled lines.
     """
-    parsed = read_events(spark, source, line_format).select(LINE_ID, *EVENT_COLUMNS)
+    parsed = parse_lines(read_lines(spark, source, line_format))
+    events = materialize(parsed.select(LINE_ID, *EVENT_COLUMNS))
     if max_rows is not None:
-        parsed = cap_rows(parsed, max_rows, LINE_ID)
-    return compare_models(materialize(parsed), suite, location, LINE_ID)
+        events = cap_rows(events, max_rows, LINE_ID)
+    return compare_models(under_policy(events, policy, LINE_ID), suite, location, LINE_ID)

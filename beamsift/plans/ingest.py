@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beamsift.operators.quality import classify_lines, file_accounts
-from beamsift.schema import EVENT_COLUMNS, LINE_ID
+from beamsift.schema import EVENT_COLUMNS
+from beamsift.sources.event_files import ORIGIN
 from beamsift.sources.tables import replace_partitions
 
-_ORIGIN = (LINE_ID, "file_name", "line_no")
 _QUARANTINED = ("malformed", "sentinel")
 _SCHEMA = (
     "line_id long, file_name string, line_no long, status string, line_text string, "
@@ -32,7 +32,7 @@ def _stored_lines(spark: SparkSession, location: str) -> DataFrame:
 def ingest_lines(lines: DataFrame, location: str) -> DataFrame:
     """Load whole files' lines, replacing earlier loads of them; return an account per file."""
     rows = classify_lines(lines).select(
-        *_ORIGIN,
+        *ORIGIN,
         "status",
         F.when(F.col("status").isin(*_QUARANTINED), F.col("line_text")).alias("line_text"),
         *(F.expr(f"if(status = 'loaded', {name}, NULL) AS {name}") for name in EVENT_COLUMNS),
@@ -49,10 +49,10 @@ def ingest_lines(lines: DataFrame, location: str) -> DataFrame:
 def loaded_events(spark: SparkSession, location: str) -> DataFrame:
     """The typed, cleaned events of all ingested files, with the line that each came from."""
     loaded = _stored_lines(spark, location).where(F.col("status") == "loaded")
-    return loaded.select(*_ORIGIN, *EVENT_COLUMNS)
+    return loaded.select(*ORIGIN, *EVENT_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines that were set aside, with their whole text and the ``reason``."""
     set_aside = _stored_lines(spark, location).where(F.col("status").isin(*_QUARANTINED))
-    return set_aside.select(*_ORIGIN, "line_text", F.col("status").alias("reason"))
+    return set_aside.select(*ORIGIN, "line_text", F.col("status").alias("reason"))

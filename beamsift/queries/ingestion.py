@@ -8,15 +8,15 @@ from beamsift.plans.archive import Archive
 from beamsift.plans.ingest import ingest_lines
 from beamsift.queries import sql
 from beamsift.schema import EVENT_COLUMNS, EVENT_ID, LABEL, LINE_ID, MEASUREMENTS
-from beamsift.sources.event_files import read_events, write_events
+from beamsift.sources.event_files import parse_lines, read_events, read_lines, write_events
 from beamsift.sources.tables import read_table, table_path
 from beamsift.sources.workspace import scratch_location
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank CSV line as a label and 28 nullable doubles; bad fields are null."""
-    events = read_events(spark, table_path(data_dir, "collision_lines"), line_format="table")
-    return events.select(LINE_ID, *EVENT_COLUMNS)
+    lines = read_lines(spark, table_path(data_dir, "collision_lines"), line_format="table")
+    return parse_lines(lines).select(LINE_ID, *EVENT_COLUMNS)
 
 
 CSV_SCAN_SQL = f"SELECT line_id, {sql.VALUES} FROM {sql.PARSED} WHERE NOT {sql.IS_BLANK}"
@@ -28,19 +28,21 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INFER_CSV_TYPES_SQL = f"""
-    SELECT column_name,
-        count(*) FILTER (regexp_full_match(field, '{sql.SPACE}[+-]?[0-9]+{sql.SPACE}')) AS n_integer,
+    SELECT feature AS column_name,
+        count(*) FILTER (regexp_full_match(field, '{sql.SPACE}[+-]?[0-9]+{sql.SPACE}'))
+            AS n_integer,
         count(*) FILTER (regexp_full_match(field, '{sql.NUMBER}')) - n_integer AS n_decimal,
-        count(*) FILTER (field IS NULL OR regexp_full_match(field, '{sql.SPACE}')) AS n_empty,
-        count(*) - n_integer - n_decimal - n_empty AS n_text,
+        count(*) FILTER (regexp_full_match(field, '{sql.SPACE}')) AS n_empty,
+        count(field) - n_integer - n_decimal - n_empty AS n_text,
         CASE WHEN n_text > 0 OR n_integer + n_decimal = 0 THEN 'string'
             WHEN n_decimal > 0 THEN 'double' ELSE 'integer' END AS inferred_type
-    FROM (
-        SELECT unnest([{sql.each("'{c}'")}]) AS column_name,
-            unnest([{sql.each("fields[{n}]")}]) AS field
+    FROM {sql.names(EVENT_COLUMNS)} LEFT JOIN (
+        SELECT unnest([{sql.each("'{c}'")}]) AS feature,
+            unnest([{sql.each("coalesce(fields[{n}], '')")}]) AS field
         FROM {sql.PARSED}
-        WHERE NOT {sql.IS_BLANK} AND NOT regexp_full_match(fields[1], '{sql.SPACE}label{sql.SPACE}'))
-    GROUP BY column_name"""
+        WHERE NOT {sql.IS_BLANK}
+            AND NOT regexp_full_match(fields[1], '{sql.SPACE}label{sql.SPACE}')) USING (feature)
+    GROUP BY feature"""
 
 
 def ingest_collision_files(
@@ -62,7 +64,8 @@ INGEST_COLLISION_FILES_SQL = f"""
         SELECT file_name, label, CASE
             WHEN {sql.IS_BLANK} THEN 'blank'
             WHEN len(fields) <> 29 OR list_count([{sql.VALUES}])
-                < len([f FOR f IN fields IF NOT regexp_full_match(f, '{sql.SPACE}')]) THEN 'malformed'
+                < len([f FOR f IN fields IF NOT regexp_full_match(f, '{sql.SPACE}')])
+                THEN 'malformed'
             WHEN {sql.holds_sentinel()} THEN 'sentinel'
             ELSE 'loaded' END AS status
         FROM {sql.PARSED})
@@ -75,7 +78,7 @@ def export_collision_files(
     """Export the archive as headerless CSV event files; return the events as read back."""
     folder = output or scratch_location(spark, "export")
     write_events(read_table(spark, data_dir, "collisions"), folder)
-    return read_events(spark, folder).select(*EVENT_COLUMNS)
+    return read_events(spark, folder)
 
 
 EXPORT_COLLISION_FILES_SQL = f"SELECT {sql.VALUES} FROM collisions"
@@ -127,7 +130,8 @@ APPLY_LABEL_UPDATES_SQL = """
     WITH winners AS (
         SELECT *, count(*) OVER (PARTITION BY event_id) AS n_updates
         FROM (SELECT DISTINCT * FROM label_updates WHERE label IS NULL OR label IN (0, 1))
-        QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY issued_at DESC, update_id DESC) = 1)
+        QUALIFY row_number() OVER (
+            PARTITION BY event_id ORDER BY issued_at DESC, update_id DESC) = 1)
     SELECT event_id, c.label AS old_label,
         CASE WHEN update_id IS NULL THEN c.label ELSE w.label END AS label,
         update_id, coalesce(n_updates, 0) AS n_updates

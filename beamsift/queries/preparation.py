@@ -200,8 +200,8 @@ def scale_meta_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _UNIT_SCALED = (
-    f"coalesce({{c}} / nullif((SELECT {sql.std('{c}')} FROM wide WHERE split_name = 'train'), 0), 0)"
-    " AS {c}_scaled"
+    f"coalesce({{c}} / nullif((SELECT {sql.std('{c}')} FROM wide "
+    "WHERE split_name = 'train'), 0), 0) AS {c}_scaled"
 )
 
 SCALE_META_FEATURES_SQL = f"""

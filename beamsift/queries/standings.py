@@ -22,7 +22,8 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LEADERBOARD_SQL = f"""
     WITH areas AS {sql.auc(sql.SCORED, "model_name")}
-    SELECT model_name, auc, row_number() OVER (ORDER BY auc DESC NULLS LAST, model_name) AS auc_rank,
+    SELECT model_name, auc,
+        row_number() OVER (ORDER BY auc DESC NULLS LAST, model_name) AS auc_rank,
         auc - (SELECT auc FROM areas WHERE model_name = 'boost_base') AS gap_to_baseline
     FROM areas"""
 
@@ -59,7 +60,8 @@ AUC_GAP_SIGNIFICANCE_SQL = f"""
         SELECT m.model_name, label, m.score AS own, b.score AS base
         FROM scores m JOIN scores b USING (event_id, label)
         WHERE b.model_name = 'boost_base' AND m.model_name <> 'boost_base' AND label IN (0, 1)),
-    placed AS (SELECT model_name, label, {sql.each(_OTHER_CLASS_BELOW, ["own", "base"])} FROM paired)
+    placed AS (
+        SELECT model_name, label, {sql.each(_OTHER_CLASS_BELOW, ["own", "base"])} FROM paired)
     SELECT model_name,
         count(*) FILTER (label = 1) AS n_signal, count(*) FILTER (label = 0) AS n_background,
         avg(own_beats) FILTER (label = 1) / n_background AS auc,

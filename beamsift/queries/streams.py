@@ -22,7 +22,8 @@ from beamsift.streaming.monitors import daily_auc, hourly_quality
 def stream_ingest_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse and clean CSV lines as they land, appending the events to a typed table."""
     lines = stream_table(spark, data_dir, "collision_lines")
-    return ingest_line_stream(lines, output or scratch_location(spark, "line-stream")).catch_up()
+    job = ingest_line_stream(lines, output or scratch_location(spark, "line-stream"))
+    return job.catch_up().drop("line_no")
 
 
 STREAM_INGEST_LINES_SQL = f"""

@@ -1,8 +1,8 @@
 """Headerless CSV event files.
 
-Files are first taken as *lines* (``line_id``, ``file_name``, ``line_no``, ``line_text``), read
-from the files themselves or from a landing table of that shape. Keeping the text until it is
-parsed lets a job quarantine a bad line and say where it came from.
+``read_events`` reads just their values. Jobs that must know where an event came from take the
+files as *lines* (``line_id``, ``file_name``, ``line_no``, ``line_text``), read from the files
+themselves or from a landing table of that shape, and parse those by the same declared schema.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +14,7 @@ from beamsift.schema import EVENT_COLUMNS, LINE_ID, event_schema
 from beamsift.sources.tables import BYTES_PER_TRIGGER, read_as
 
 LINE_FORMATS = ("csv", "table")
+ORIGIN = (LINE_ID, "file_name", "line_no")
 
 # Java patterns for the fields that hold a value. Their \d and \s match ASCII only.
 INTEGER = r"[+-]?+\d++"
@@ -50,10 +51,10 @@ def parse_line(text: Column, schema: StructType | None = None) -> Column:
 
 
 def parse_lines(lines: DataFrame, schema: StructType | None = None) -> DataFrame:
-    """One typed event per non-blank line, with its ``line_id`` and ``file_name``; not cleaned."""
+    """One typed event per non-blank line, with the line's ``ORIGIN``; not cleaned."""
     text = F.col("line_text")
     events = lines.where(~is_blank(text))
-    return events.select(LINE_ID, "file_name", fields_of(parse_line(text, schema)))
+    return events.select(*ORIGIN, fields_of(parse_line(text, schema)))
 
 
 def _with_origin(text_rows: DataFrame) -> DataFrame:
@@ -102,10 +103,10 @@ def read_lines(spark: SparkSession, path: str, line_format: str = "csv") -> Data
 
 
 def read_events(
-    spark: SparkSession, path: str, line_format: str = "csv", schema: StructType | None = None
+    spark: SparkSession, path: str, schema: StructType | None = None, header: bool = False
 ) -> DataFrame:
-    """Read headerless CSV by the declared schema; see ``read_lines`` and ``parse_lines``."""
-    return parse_lines(read_lines(spark, path, line_format), schema)
+    """Read CSV files by position into the declared schema. A bad or absent field is null."""
+    return spark.read.schema(schema or event_schema()).csv(path, header=header, mode="PERMISSIVE")
 
 
 def stream_text(

@@ -89,11 +89,12 @@ class Ledger:
         first = F.array_min(F.lit([*starts]).cast("array<timestamp_ntz>"))
         last = F.array_max(F.lit([*ends]).cast("array<timestamp_ntz>"))
         stored = DailyLog(self.path, _DAY).read(like, days).where(F.col(BATCH) < batch_id)
-        return stored.where(F.col(self.moment).between(first, last)).drop(BATCH)
+        return stored.where(F.col(self.moment).between(first, last)).select(*like.columns)
 
     @contextmanager
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """One row for each key of the batch that no earlier batch has recorded."""
         with cached(batch.dropDuplicates([self.key])) as distinct:
             keys, moment = distinct.select(self.key, self.moment), F.col(self.moment)
-            yield distinct.join(self.earlier(keys, batch_id, keys, moment, moment), self.key, "anti")
+            known = self.earlier(keys, batch_id, near=keys, start=moment, end=moment)
+            yield distinct.join(known, self.key, "anti")
