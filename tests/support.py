@@ -3,6 +3,9 @@
 import math
 import os
 from collections.abc import Iterable, Mapping
+from datetime import datetime, timedelta
+from hashlib import md5
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -12,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from beamsift.schema import MEASUREMENTS
+from beamsift.schema import EVENT_COLUMNS, MEASUREMENTS
 from beamsift.sources.tables import SCHEMAS, table_path
 
 
@@ -25,6 +28,34 @@ def event(event_id: int, label: float | None = 1.0, **values) -> dict:
     return {"event_id": event_id, "label": label, **dict.fromkeys(MEASUREMENTS, 1.0), **values}
 
 
+def separable_events(count: int, seed: int = 1, first_id: int = 1) -> list[dict]:
+    """Made-up events of random measurements, whose label follows ``f25`` and a little noise."""
+    rng = np.random.default_rng(seed)
+    events = []
+    for event_id in range(first_id, first_id + count):
+        values = dict(zip(MEASUREMENTS, rng.uniform(0, 2, 28).round(3).tolist(), strict=True))
+        events.append(event(event_id, float(values["f25"] + rng.normal(0, 0.3) > 1), **values))
+    return events
+
+
+def csv_line(row: Mapping) -> str:
+    fields = ("" if row[name] is None else str(row[name]) for name in EVENT_COLUMNS)
+    return ",".join(fields).replace("nan", "NaN")
+
+
+def hour(hours: float) -> datetime:
+    """A time so many hours after midnight on a day on which American clocks go forward."""
+    return datetime(2025, 3, 9) + timedelta(hours=hours)
+
+
+def split_digest(event_id: int) -> str:
+    return md5(f"{event_id}:split42".encode()).hexdigest()
+
+
+def in_train(event_id: int) -> bool:
+    return split_digest(event_id) < "cccccd"
+
+
 def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[table])))
 
@@ -94,13 +125,22 @@ def assert_matches_sql(result: DataFrame | pa.Table, statement: str, folder: str
     assert_rows(actual, expected)
 
 
-def pair_auc(labels, scores) -> float | None:
-    """The AUC by its definition: compare every signal row with every background row."""
+def pair_wins(labels, scores) -> np.ndarray:
+    """Every signal row against every background row: 1 if it scores higher, 0.5 for a tie."""
     labels, scores = np.asarray(labels), np.asarray(scores)
     signal, background = scores[labels == 1, None], scores[None, labels == 0]
-    if not signal.size or not background.size:
-        return None
-    return float(np.mean((signal > background) + (signal == background) / 2))
+    return (signal > background) + (signal == background) / 2
+
+
+def pair_auc(labels, scores) -> float:
+    """The AUC by its definition."""
+    return float(pair_wins(labels, scores).mean())
+
+
+def csv_text(folder) -> list[str]:
+    """The lines of a CSV output that Spark has written."""
+    parts = sorted(Path(folder).glob("*.csv"))
+    return [line for part in parts for line in part.read_text().splitlines()]
 
 
 def physical_plan(result: DataFrame) -> str:
