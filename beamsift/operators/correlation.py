@@ -1,7 +1,7 @@
 """Pearson correlations between many variables, without forming a row per event and pair.
 
-Each task reduces its Arrow batches to centred moments with NumPy. Spark then merges these
-summaries, whose number depends on the pairs of variables and hardly on the rows.
+Each task reduces large blocks of its rows to centred moments with NumPy. Spark then merges these
+summaries, of which there is one per block and pair of variables.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,7 @@ _MOMENTS = "n_events long, products double, " + ", ".join(
 )
 
 
-def _merge_once(moments: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+def _merge(moments: DataFrame, keys: Sequence[str], counts: Sequence[str] = ()) -> DataFrame:
     """Pool summaries by moving each one's moments to the common mean (Chan et al., 1979)."""
     pooled = Window.partitionBy(*keys)
     n = F.col("n_events")
@@ -41,12 +41,6 @@ def _merge_once(moments: DataFrame, keys: Sequence[str], counts: Sequence[str])
     return centred.groupBy(*keys).agg(*(value.alias(name) for name, value in merged.items()))
 
 
-def _merge(moments: DataFrame, keys: Sequence[str], counts: Sequence[str] = ()) -> DataFrame:
-    """Pool each partition's batches and then the partitions, which keeps both windows short."""
-    batches = moments.withColumn("partition", F.spark_partition_id())
-    return _merge_once(_merge_once(batches, [*keys, "partition"], counts), keys, counts)
-
-
 def _pearson() -> Column:
     varies = (F.col("low_a") < F.col("high_a")) & (F.col("low_b") < F.col("high_b"))
     value = F.try_divide("products", F.sqrt("squares_a") * F.sqrt("squares_b"))

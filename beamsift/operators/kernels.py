@@ -6,6 +6,7 @@ executors do not need the package installed.
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,15 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Arrow batches that are summarised together: 160,000 rows at Spark's default batch size.
+_BATCHES_PER_BLOCK = 16
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    remaining = iter(batches)
+    while block := list(islice(remaining, _BATCHES_PER_BLOCK)):
+        yield from pa.Table.from_batches(block).combine_chunks().to_batches()
+
 
 def _centre(values: np.ndarray, present: np.ndarray | bool = True) -> tuple[np.ndarray, dict]:
     """A matrix's deviations from its column means (0 where absent), and each column's moments."""
@@ -30,10 +40,10 @@ def _centre(values: np.ndarray, present: np.ndarray | bool = True) -> tuple[np.n
 def column_pair_moments(
     batches: Iterable[pa.RecordBatch], columns: Sequence[str], by: str
 ) -> Iterator[pa.RecordBatch]:
-    """Per batch and value of ``by``, the moments of each pair of the complete ``columns``."""
+    """Per block and value of ``by``, the moments of each pair of the complete ``columns``."""
     names = np.array(columns)
     first, second = np.triu_indices(len(columns), k=1)
-    for batch in batches:
+    for batch in _blocks(batches):
         matrix = np.column_stack([batch[name].to_numpy() for name in columns]).astype(float)
         groups = batch[by].dictionary_encode(null_encoding="encode")
         for index, group in enumerate(groups.dictionary):
@@ -61,11 +71,11 @@ def _score_matrix(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def model_pair_moments(batches: Iterable[pa.RecordBatch], cut: float) -> Iterator[pa.RecordBatch]:
-    """Per batch of events' score lists, the moments of each two models over their shared events.
+    """Per block of events' score lists, the moments of each two models over their shared events.
 
     ``n_split`` counts the events that exactly one of the two scores above ``cut``.
     """
-    for batch in batches:
+    for batch in _blocks(batches):
         names, matrix = _score_matrix(batch.column(0))
         for index, name in enumerate(names):
             scored = matrix[~np.isnan(matrix[:, index])]

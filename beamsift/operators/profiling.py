@@ -20,6 +20,9 @@ from beamsift.sources.tables import small_table
 _POSITION = "position"
 _VALUE = "value"
 
+# Most partitions that build quantile sketches, as one task has to merge all those of a column.
+_MAX_SKETCHES = 16_384
+
 
 def _melt(frame: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     return frame.select(*keep, F.posexplode(F.array(*columns)).alias(_POSITION, _VALUE))
@@ -95,7 +98,7 @@ def quantile_edges(
     """The values that cut each column into equally filled bins, to within ``rank_error``."""
     shares = [edge / bins for edge in range(1, bins)]
     sketches = (
-        _present_values(frame, columns)
+        _present_values(frame.coalesce(_MAX_SKETCHES), columns)
         .groupBy(_POSITION)
         .agg(
             F.count("*").alias("n_values"),

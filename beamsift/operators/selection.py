@@ -102,15 +102,29 @@ def mass_spectrum(
     )
 
 
+def _contenders(scores: DataFrame, k: int) -> DataFrame:
+    """The distinct rows that can be among their model's best ``k``, found before any shuffle.
+
+    Events are hashed into buckets. The best scores of ``k`` buckets belong to ``k`` different
+    events, so no row below the lowest of those has a chance.
+    """
+    bucket = F.pmod(F.xxhash64(EVENT_ID), F.lit(8 * k))
+    peaks = scores.groupBy(MODEL_NAME, bucket).agg(F.max(SCORE).alias("bar"))
+    place = F.row_number().over(Window.partitionBy(MODEL_NAME).orderBy(F.desc("bar")))
+    bars = materialize(peaks.select(MODEL_NAME, "bar", place.alias("place")).where(f"place = {k}"))
+    barred = scores.join(broadcast_if_small(bars), MODEL_NAME, "left")
+    passing = barred.where(F.col("bar").isNull() | (F.col(SCORE) >= F.col("bar")))
+    return passing.select(MODEL_NAME, EVENT_ID, SCORE).distinct()
+
+
 def top_candidates(scores: DataFrame, events: DataFrame, k: int = 100) -> DataFrame:
     """Each model's ``k`` highest-scoring events, with run and key masses where they are known.
 
-    ``scores`` has one row per event and model; ties go to the lowest id. For ``k`` up to 1,000
-    Spark applies the rank limit within every partition before it shuffles.
+    Repeated rows count once, and ties go to the lowest id. However many rows tie, for ``k`` up
+    to 1,000 Spark applies the rank limit within every partition before it gathers a model's rows.
     """
     ranking = Window.partitionBy(MODEL_NAME).orderBy(F.desc(SCORE), EVENT_ID)
-    rank = F.row_number().over(ranking).alias("candidate_rank")
-    ranked = scores.select(MODEL_NAME, rank, EVENT_ID, SCORE)
+    ranked = _contenders(scores, k).withColumn("candidate_rank", F.row_number().over(ranking))
     best = materialize(ranked.where(F.col("candidate_rank") <= k))
     details = events.join(broadcast_if_small(best.select(EVENT_ID)), EVENT_ID, "semi")
     return best.join(details, EVENT_ID, "left").select(

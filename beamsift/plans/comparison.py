@@ -67,8 +67,14 @@ SUITES = {
 }
 
 
-def _write_csv(table: DataFrame, location: str, name: str) -> None:
-    table.write.mode("overwrite").csv(files.join(location, name), header=True)
+def _replace(table: DataFrame, location: str, name: str, file_format: str, **options) -> None:
+    path = files.replaceable(table.sparkSession, files.join(location, name))
+    table.write.save(path, file_format, mode="overwrite", **options)
+
+
+def _replace_summary(table: DataFrame, location: str, name: str) -> None:
+    """Write a table of a few rows as a single CSV file."""
+    _replace(table.coalesce(1), location, name, "csv", header=True)
 
 
 def _report_sizes(events: DataFrame, key: str, location: str) -> tuple[int, int]:
@@ -78,7 +84,7 @@ def _report_sizes(events: DataFrame, key: str, location: str) -> tuple[int, int]
     for stage in stages:
         log.info("%s: %d rows, %d columns", stage.stage, stage.n_rows, stage.n_columns)
     sizes = small_table(events.sparkSession, stages, counts.schema.toDDL())
-    _write_csv(sizes.coalesce(1), location, "row_counts")
+    _replace_summary(sizes, location, "row_counts")
     n_rows = {stage.stage: stage.n_rows for stage in stages}
     return n_rows["train"], n_rows["test"]
 
@@ -105,19 +111,12 @@ def compare_models(
     if not suite.tags:
         results = results.drop("tag")
 
-    def write_ranking() -> None:
-        write_results(results, files.join(location, "results"))
-
-    def write_curves() -> None:
-        if suite.roc_points:
-            roc_curve(scores).write.mode("overwrite").parquet(files.join(location, "roc_points"))
-
-    def write_importances() -> None:
-        if suite.importances_of:
-            importances = top_features(spark, models[suite.importances_of])
-            _write_csv(importances.coalesce(1), location, "feature_importances")
-
-    concurrently(spark, lambda write: write(), [write_ranking, write_curves, write_importances])
+    write_results(results, files.join(location, "results"))
+    if suite.roc_points:
+        _replace(roc_curve(scores), location, "roc_points", "parquet")
+    if suite.importances_of:
+        importances = top_features(spark, models[suite.importances_of])
+        _replace_summary(importances, location, "feature_importances")
     return results
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from beamsift.functions.values import fields_of
 from beamsift.schema import EVENT_COLUMNS, LINE_ID, event_schema
-from beamsift.sources.tables import BYTES_PER_TRIGGER, read_as
+from beamsift.sources.tables import BYTES_PER_TRIGGER, arriving_files, read_as
 
 LINE_FORMATS = ("csv", "table")
 ORIGIN = (LINE_ID, "file_name", "line_no")
@@ -113,8 +113,7 @@ def stream_text(
     spark: SparkSession, folder: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> DataFrame:
     """The text of files as they land in a folder. Pass each batch through ``number_lines``."""
-    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_trigger)
-    return _with_origin(reader.text(folder))
+    return _with_origin(arriving_files(spark, bytes_per_trigger).text(folder))
 
 
 def write_events(events: DataFrame, path: str, mode: str = "errorifexists") -> None:

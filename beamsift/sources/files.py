@@ -27,6 +27,14 @@ def list_names(spark: SparkSession, location: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(path)]
 
 
+def replaceable(spark: SparkSession, location: str) -> str:
+    """Return the location if overwriting it would lose nothing but an earlier Spark output."""
+    for name in list_names(spark, location):
+        if not name.startswith(("part-", "_")):
+            raise FileExistsError(f"{location} is not an earlier output: it holds {name}")
+    return location
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, with its parent folders. Fails if the file exists."""
     file_system, path = _resolve(spark, location)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beamsift.sources import files
+
 # RFC 4180 quoting without trimming, so that any name or tag comes back as it was written.
 _DIALECT = {
     "header": True,
@@ -14,11 +16,11 @@ _DIALECT = {
 _HEADINGS = {"model_name": "Model", "auc": "AUC", "tag": "Tag"}
 
 
-def write_results(results: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``model_name``, ``auc`` and, if there is one, ``tag``; the best model comes first."""
+def write_results(results: DataFrame, path: str) -> None:
+    """Replace the results at ``path`` by ``model_name``, ``auc`` and any ``tag``, best first."""
     columns = [F.col(name).alias(to) for name, to in _HEADINGS.items() if name in results.columns]
     ordered = results.select(*columns).orderBy(F.desc_nulls_last("AUC"), "Model")
-    ordered.write.mode(mode).options(**_DIALECT).csv(path)
+    ordered.write.csv(files.replaceable(results.sparkSession, path), mode="overwrite", **_DIALECT)
 
 
 def read_results(spark: SparkSession, path: str, tagged: bool = True) -> DataFrame:

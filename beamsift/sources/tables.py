@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from beamsift.schema import MEASUREMENTS
@@ -57,6 +58,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, table), table)
 
 
+def arriving_files(spark: SparkSession, bytes_per_trigger: int) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those dated over a week back."""
+    return spark.readStream.options(maxBytesPerTrigger=bytes_per_trigger, maxFileAge="36500d")
+
+
 def stream_as(
     spark: SparkSession, path: str, table: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> DataFrame:
@@ -64,8 +70,7 @@ def stream_as(
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so name a lone file by a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxBytesPerTrigger", bytes_per_trigger).parquet(path)
+    return arriving_files(spark, bytes_per_trigger).schema(SCHEMAS[table]).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

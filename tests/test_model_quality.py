@@ -1,8 +1,10 @@
 """The standard models at their full size, judged on held-out events of the sample tables."""
 
+import pandas as pd
 import pytest
 
-from beamsift.queries import training
+from beamsift.queries import training, workflows
+from beamsift.sources.tables import table_path
 from tests.support import data_dir, pair_auc
 
 pytestmark = pytest.mark.slow
@@ -39,3 +41,11 @@ def test_weighting_raises_the_scores(scores):
 def test_held_out_auc_of_the_linear_model(spark):
     scores = training.logistic_regression(spark, data_dir("sf0.01")).toPandas()
     assert 0.66 < pair_auc(scores.label, scores.score) < 0.8
+
+
+def test_feed_scores_hold_up_against_the_labels_issued_later(spark):
+    folder = data_dir("sf0.01")
+    updates = pd.read_parquet(table_path(folder, "label_updates")).query("label in (0, 1)")
+    first_labels = updates.sort_values("issued_at").drop_duplicates("event_id")
+    scores = workflows.score_new_collisions(spark, folder).dropna().toPandas().merge(first_labels)
+    assert pair_auc(scores.label, scores.score) > 0.7

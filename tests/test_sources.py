@@ -76,6 +76,16 @@ def test_results_come_best_first_and_replace_earlier_ones(spark, tmp_path):
     assert_rows(read_results(spark, path, tagged=False), [("new", 0.5)])
 
 
+def test_results_never_replace_someone_elses_files(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    results = small_table(spark, [("model", 0.5)], "model_name string, auc double")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_results(results, str(path))
+    assert notes.read_text() == "keep"
+
+
 def test_a_version_counts_only_once_it_is_complete(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

@@ -1,5 +1,6 @@
 """Streams give the batch answer in any arrival order, across restarts and repeated batches."""
 
+import os
 import random
 from pathlib import Path
 
@@ -79,7 +80,7 @@ def test_streamed_scores_are_those_of_the_first_model(spark, archive_rows, small
     assert all(row.run_id == runs[row.event_id] for row in streamed.collect())
 
 
-def test_landing_files_are_ingested_once(spark, tmp_path):
+def test_landing_files_are_ingested_once_whatever_their_date(spark, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "output"
     landing.mkdir()
 
@@ -93,6 +94,7 @@ def test_landing_files_are_ingested_once(spark, tmp_path):
     catch_up()
     stop_before_last_commit(output)
     (landing / "b.csv").write_text("\n" + lines[0])
+    os.utime(landing / "b.csv", (10**9, 10**9))
     assert_rows(catch_up(), [("a.csv", 1, 2), ("a.csv", 3, 0), ("b.csv", 2, 2)])
 
 
