@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets Spark clear a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column operation makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beamsift.sources import files
-from beamsift.sources.tables import replace_partitions, small_table
+from beamsift.sources.tables import replace_partitions
 
 BATCH = "batch_id"
 _DAY = "day"
@@ -41,15 +41,18 @@ class DailyLog:
         numbered = rows.hint("rebalance", self.day).withColumn(BATCH, F.lit(batch_id))
         replace_partitions(numbered, self.path, self.day, BATCH)
 
-    def read(self, like: DataFrame, days: Iterable[str]) -> DataFrame:
-        """The columns of ``like`` and the batch number, without listing any other day's files."""
+    def earlier(self, like: DataFrame, batch_id: int, days: Iterable[str]) -> DataFrame:
+        """What earlier batches stored for the days, in the columns of ``like``.
+
+        No other day's files are listed or read.
+        """
         spark = like.sparkSession
-        schema = f"{like.schema.toDDL()}, {BATCH} long"
-        stored = {f"{self.day}={day}" for day in days} & {*files.list_names(spark, self.path)}
-        if not stored:
-            return small_table(spark, [], schema)
-        folders = [files.join(self.path, name) for name in sorted(stored)]
-        return spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        names = {f"{self.day}={day}" for day in days} & set(files.list_names(spark, self.path))
+        if not names:
+            return like.limit(0)
+        reader = spark.read.schema(like.schema).option("basePath", self.path)
+        stored = reader.parquet(*(files.join(self.path, name) for name in sorted(names)))
+        return stored.where(F.col(BATCH) < batch_id).select(*like.columns)
 
 
 @dataclass(frozen=True)
@@ -88,8 +91,8 @@ class Ledger:
         # Parquet's statistics let the scan skip the files that lie outside these times.
         first = F.array_min(F.lit([*starts]).cast("array<timestamp_ntz>"))
         last = F.array_max(F.lit([*ends]).cast("array<timestamp_ntz>"))
-        stored = DailyLog(self.path, _DAY).read(like, days).where(F.col(BATCH) < batch_id)
-        return stored.where(F.col(self.moment).between(first, last)).select(*like.columns)
+        stored = DailyLog(self.path, _DAY).earlier(like, batch_id, days)
+        return stored.where(F.col(self.moment).between(first, last))
 
     @contextmanager
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:

@@ -95,7 +95,9 @@ class DailyRollup:
         with cached(self.summarise(batch)) as partial:
             touched = partial.select(F.col(self.day).cast("string")).distinct()
             days = [day for (day,) in touched.collect()]
+            if not days:
+                return
+            totals = self.combine(partial.unionByName(partials.earlier(partial, batch_id, days)))
+            table = table_below(self.location)
+            replace_partitions(totals.repartition(len(days), self.day), table, self.day)
             partials.record(partial, batch_id)
-        if days:
-            totals = self.combine(partials.read(partial, days)).repartition(len(days), self.day)
-            replace_partitions(totals, table_below(self.location), self.day)
