@@ -14,6 +14,7 @@ from beamsift.functions.scores import is_background, is_signal
 from beamsift.functions.statistics import exact_product
 from beamsift.operators.ordering import SLICE, in_slices, running_totals
 from beamsift.schema import LABEL, MODEL_NAME, SCORE
+from beamsift.sources.workspace import materialize
 
 BY_MODEL = (MODEL_NAME,)
 
@@ -103,7 +104,8 @@ def approximate_auc(
         F.count("*").alias("n_rows"),
         F.percentile_approx(SCORE, midpoints, round(20 / max_error)).alias("quantiles"),
     )
-    points = sketches.select(*by, LABEL, "n_rows", F.explode("quantiles").alias(SCORE))
+    # Sketches merge differently in a retried task, so fix them before their points are shuffled.
+    points = materialize(sketches).select(*by, LABEL, "n_rows", F.explode("quantiles").alias(SCORE))
     return roc_auc(points, by, copies="n_rows").withColumns(
         {count: F.expr(f"{count} DIV {steps}") for count in ("n_signal", "n_background")}
     )
@@ -150,9 +152,8 @@ def with_placements(scored: DataFrame, by: Sequence[str], key: str) -> DataFrame
         F.struct(*step(F.lit(2.0), background, -signal)),
     )
     ties = tally_scores(scored, by).where((signal > 0) & (background > 0))
-    steps = rows.unionByName(ties.select(*by, SCORE, F.inline(corrections)), True)
     counted = running_totals(
-        steps,
+        rows.unionByName(ties.select(*by, SCORE, F.inline(corrections)), allowMissingColumns=True),
         by,
         order=[SCORE, "turn", key],
         running={"as_signal": "to_signal", "as_background": "to_background"},

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from beamsift.functions.scores import has_class
 from beamsift.operators.joins import broadcast_if_small, salted_lookup
 from beamsift.schema import EVENT_ID, LABEL
+from beamsift.sources.workspace import materialize
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:
@@ -56,10 +57,12 @@ def latest_labels(updates: DataFrame) -> DataFrame:
 
 
 def relabel(archive: DataFrame, updates: DataFrame) -> DataFrame:
-    """The archive with its latest labels, beside ``old_label``, ``update_id`` and ``n_updates``."""
-    joined = archive.withColumnRenamed(LABEL, "old_label").join(
-        latest_labels(updates), EVENT_ID, "left"
-    )
+    """The archive with its latest labels, beside ``old_label``, ``update_id`` and ``n_updates``.
+
+    While the corrected events are few enough to broadcast, the archive is not shuffled.
+    """
+    latest = broadcast_if_small(materialize(latest_labels(updates)))
+    joined = archive.withColumnRenamed(LABEL, "old_label").join(latest, EVENT_ID, "left")
     label = F.when(F.col("update_id").isNull(), F.col("old_label")).otherwise(F.col(LABEL))
     relabelled = joined.withColumn(LABEL, label).fillna(0, ["n_updates"])
     return relabelled.select(*archive.columns, "old_label", "update_id", "n_updates")

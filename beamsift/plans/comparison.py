@@ -8,7 +8,6 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from beamsift.models import presets
-from beamsift.models.concurrency import concurrently
 from beamsift.models.datasets import standard_split
 from beamsift.models.inspection import top_features
 from beamsift.models.scoring import fit_models, predict_all

@@ -5,7 +5,9 @@ replaces that partition, so its events and its quarantine always stem from the s
 even if a corrected file no longer has any bad line.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beamsift.operators.quality import classify_lines, file_accounts
@@ -16,34 +18,30 @@ from beamsift.sources.tables import replace_partitions
 _QUARANTINED = ("malformed", "sentinel")
 _SCHEMA = (
     "line_id long, file_name string, line_no long, status string, line_text string, "
-    f"{', '.join(f'{name} double' for name in EVENT_COLUMNS)}, file_key string"
+    f"{', '.join(f'{name} double' for name in EVENT_COLUMNS)}, load_id string, file_key string"
 )
 
 
-def _file_key() -> Column:
-    """A folder name for any file name, however long, on case-blind file systems too."""
-    return F.sha2("file_name", 256).alias("file_key")
-
-
 def _stored_lines(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(_SCHEMA).parquet(location)
 
 
 def ingest_lines(lines: DataFrame, location: str) -> DataFrame:
     """Load whole files' lines, replacing earlier loads of them; return an account per file."""
+    load_id = uuid.uuid4().hex
     rows = classify_lines(lines).select(
         *ORIGIN,
         "status",
         F.when(F.col("status").isin(*_QUARANTINED), F.col("line_text")).alias("line_text"),
         *(F.expr(f"if(status = 'loaded', {name}, NULL) AS {name}") for name in EVENT_COLUMNS),
-        _file_key(),
+        F.lit(load_id).alias("load_id"),
+        # A valid folder name for any file name, however long, on case-blind file systems too.
+        F.sha2("file_name", 256).alias("file_key"),
     )
     # Rebalancing gathers a small file's lines and splits a huge file's over many tasks.
     replace_partitions(rows.hint("rebalance", "file_key"), location, "file_key")
-
-    loaded_files = lines.select("file_name").distinct().select(_file_key())
     stored = _stored_lines(lines.sparkSession, location)
-    return file_accounts(stored.join(loaded_files, "file_key", "semi"))
+    return file_accounts(stored.where(F.col("load_id") == load_id))
 
 
 def loaded_events(spark: SparkSession, location: str) -> DataFrame:

@@ -10,6 +10,7 @@ from beamsift.models.datasets import standard_split, training_partitions
 from beamsift.models.scoring import fit_models, predict_all
 from beamsift.operators import ordering
 from beamsift.operators.joins import broadcast_if_small, salted_lookup
+from beamsift.operators.updates import relabel
 from beamsift.queries.catalog import QUERIES
 from beamsift.sources.tables import read_table
 from tests.support import assert_rows, data_dir, physical_plan
@@ -44,6 +45,12 @@ def test_scoring_all_models_is_one_pass_inside_the_jvm(spark, separable_tables,
     assert not re.search("Exchange|Join|Union|Python", physical_plan(scores))
 
 
+def test_a_few_corrections_do_not_shuffle_the_archive(spark, awkward_tables, as_on_a_cluster):
+    archive = read_table(spark, awkward_tables, "collisions")
+    relabelled = relabel(archive, read_table(spark, awkward_tables, "label_updates"))
+    assert "hashpartitioning" not in physical_plan(relabelled)
+
+
 def test_slices_stay_small_when_one_group_and_one_value_dominate(spark, monkeypatch):
     monkeypatch.setattr(ordering, "SLICE_ROWS", 64)
     rows = spark.range(3000).selectExpr("id", "id % 3 = 0 AS hot", "greatest(id, 2000) AS value")
