@@ -39,3 +39,9 @@ def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, with its parent folders. Fails if the file exists."""
     file_system, path = _resolve(spark, location)
     file_system.create(path, False).close()
+
+
+def remove_at_exit(spark: SparkSession, location: str) -> None:
+    """Have a folder that this application has just made removed when the application ends."""
+    file_system, path = _resolve(spark, location)
+    file_system.deleteOnExit(path)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beamsift.sources import files
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a one-machine session may go without naming one."""
@@ -27,6 +29,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Write the frame once as a Parquet table in the shared folder, and read it back.
+
+    Unlike a checkpoint, the table is compressed by column and has a known size. The shuffles that
+    led to it are released at once, and the table itself when the application ends.
+    """
+    spark = frame.sparkSession
+    location = scratch_location(spark, "table")
+    before = spark.conf.get(_RELEASE_SHUFFLES, "false")
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        frame.write.parquet(location, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    files.remove_at_exit(spark, location)
+    return spark.read.schema(frame.schema).parquet(location)
+
+
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """A new location in the shared folder, for a job whose caller names no output."""
     return files.join(shared_folder(spark), "beamsift", f"{purpose}-{uuid.uuid4().hex}")
