@@ -100,6 +100,11 @@ def _anchors(windows: Windows, batches: Batches) -> Iterator[pa.RecordBatch]:
         opens = np.zeros(len(units.values) + 1, bool)
         opens[1:][: len(anchors[1:])] = anchors[1:] != anchors[:-1]
         opens[units.bounds] = True
+        # A run that outlasts its anchor's first occurrence may repeat itself. Cut in two there,
+        # it has its key twice and so is not taken for unique.
+        leaving = np.flatnonzero(grams[: len(anchors)] == anchors)
+        runs = np.searchsorted(np.flatnonzero(opens), leaving, side="right")
+        opens[leaving[np.diff(runs, prepend=0) > 0] + 1] = True
         cuts = np.flatnonzero(opens)
         rows = np.searchsorted(units.bounds, cuts[:-1], side="right") - 1
         stops = np.minimum(cuts[1:], units.bounds[rows + 1] - windows.length + 1)
