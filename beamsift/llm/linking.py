@@ -128,4 +128,4 @@ def _cluster(
                 labels[joined[labels]] = joined.argmax()
         if member == leading - 1:
             core = np.bincount(labels[:leading]).argmax()
-    return labels, labels[core]
+    return labels, labels[core] if leading else -1
