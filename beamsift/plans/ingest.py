@@ -1,56 +1,87 @@
 """Loading landed CSV files into a typed table that accounts for every line.
 
-Events and quarantined lines share one table with a partition per source file. Loading a file
-replaces that partition, so its events and its quarantine always stem from the same delivery,
-even if a corrected file no longer has any bad line.
+Each load writes one new folder with its lines and a list of its files, and touches nothing else,
+so its cost does not depend on the loads before it. A file's rows are those of the latest load
+that lists it. Its events and its quarantine thus always stem from the same delivery, even if a
+corrected file no longer has any bad line, or any line at all.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beamsift.operators.joins import broadcast_if_small
 from beamsift.operators.quality import classify_lines, file_accounts
 from beamsift.schema import EVENT_COLUMNS
-from beamsift.sources.event_files import ORIGIN
-from beamsift.sources.tables import replace_partitions
+from beamsift.sources import files
+from beamsift.sources.event_files import ORIGIN, file_names, read_lines
+from beamsift.sources.tables import small_table
+from beamsift.sources.versions import Versions
 
 _QUARANTINED = ("malformed", "sentinel")
-_SCHEMA = (
-    "line_id long, file_name string, line_no long, status string, line_text string, "
-    f"{', '.join(f'{name} double' for name in EVENT_COLUMNS)}, load_id string, file_key string"
-)
+_TABLES = {
+    "lines": "line_id long, file_name string, line_no long, status string, line_text string, "
+    + ", ".join(f"{name} double" for name in EVENT_COLUMNS),
+    "files": "file_name string",
+}
+
+# Most names of replaced files that a reader sends to every executor.
+_BROADCAST_NAMES = 100_000
 
 
-def _stored_lines(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.schema(_SCHEMA).parquet(location)
+def ingest_files(
+    spark: SparkSession, source: str, location: str, root: str | None = None
+) -> DataFrame:
+    """``ingest_lines`` for the CSV files at ``source``, named by their path below ``root``."""
+    delivered = file_names(spark, source, root)
+    return ingest_lines(read_lines(spark, source, root=root), location, delivered)
 
 
-def ingest_lines(lines: DataFrame, location: str) -> DataFrame:
-    """Load whole files' lines, replacing earlier loads of them; return an account per file."""
-    load_id = uuid.uuid4().hex
+def ingest_lines(lines: DataFrame, location: str, delivered: DataFrame | None = None) -> DataFrame:
+    """Load whole files' lines, replacing earlier loads of them; return an account per file.
+
+    ``delivered`` has the ``file_name`` of the files in this load, for those that have no line.
+    """
+    spark = lines.sparkSession
     rows = classify_lines(lines).select(
         *ORIGIN,
         "status",
         F.when(F.col("status").isin(*_QUARANTINED), F.col("line_text")).alias("line_text"),
         *(F.expr(f"if(status = 'loaded', {name}, NULL) AS {name}") for name in EVENT_COLUMNS),
-        F.lit(load_id).alias("load_id"),
-        # A valid folder name for any file name, however long, on case-blind file systems too.
-        F.sha2("file_name", 256).alias("file_key"),
     )
-    # Rebalancing gathers a small file's lines and splits a huge file's over many tasks.
-    replace_partitions(rows.hint("rebalance", "file_key"), location, "file_key")
-    stored = _stored_lines(lines.sparkSession, location)
-    return file_accounts(stored.where(F.col("load_id") == load_id))
+    with Versions(spark, location).new() as folder:
+        lines_path, files_path = (files.join(folder, table) for table in _TABLES)
+        rows.write.parquet(lines_path)
+        accounts = file_accounts(spark.read.schema(rows.schema).parquet(lines_path))
+        if delivered is not None:
+            accounts = accounts.join(delivered, "file_name", "full").fillna(0)
+        accounts.write.parquet(files_path)
+    return spark.read.schema(accounts.schema).parquet(files_path)
+
+
+def _current_lines(spark: SparkSession, location: str) -> DataFrame:
+    loads = Versions(spark, location)
+    folders = [loads.path(number) for number in loads.complete()]
+    if not folders:
+        return small_table(spark, [], _TABLES["lines"])
+
+    def of_all_loads(table: str) -> DataFrame:
+        paths = (files.join(folder, table) for folder in folders)
+        load = F.regexp_extract("_metadata.file_path", rf"(\d+)/{table}/[^/]+\z", 1).cast("long")
+        return spark.read.schema(_TABLES[table]).parquet(*paths).withColumn("load", load)
+
+    listed = of_all_loads("files")
+    latest = listed.groupBy("file_name").agg(F.max("load").alias("load"))
+    replaced = broadcast_if_small(listed.subtract(latest), _BROADCAST_NAMES)
+    return of_all_loads("lines").join(replaced, ["file_name", "load"], "anti")
 
 
 def loaded_events(spark: SparkSession, location: str) -> DataFrame:
     """The typed, cleaned events of all ingested files, with the line that each came from."""
-    loaded = _stored_lines(spark, location).where(F.col("status") == "loaded")
+    loaded = _current_lines(spark, location).where(F.col("status") == "loaded")
     return loaded.select(*ORIGIN, *EVENT_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines that were set aside, with their whole text and the ``reason``."""
-    set_aside = _stored_lines(spark, location).where(F.col("status").isin(*_QUARANTINED))
+    set_aside = _current_lines(spark, location).where(F.col("status").isin(*_QUARANTINED))
     return set_aside.select(*ORIGIN, "line_text", F.col("status").alias("reason"))

@@ -94,7 +94,7 @@ USABLE = f"(SELECT *, {SPLIT_NAME} FROM {CLEANED} WHERE label IN (0, 1) AND {IS_
 FEED = "(SELECT DISTINCT * FROM collision_feed)"
 
 SPACE = r"[ \t\n\v\f\r]*"
-NUMBER = rf"{SPACE}([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN){SPACE}"
+NUMBER = rf"{SPACE}([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity){SPACE}"
 IS_BLANK = f"(line_text IS NULL OR regexp_full_match(line_text, '{SPACE}'))"
 _FIELD_VALUE = f"try_cast(regexp_extract(fields[{{n}}], '^{NUMBER}$', 1) AS DOUBLE) AS {{c}}"
 PARSED = f"""(

@@ -3,6 +3,9 @@
 ``read_events`` reads just their values. Jobs that must know where an event came from take the
 files as *lines* (``line_id``, ``file_name``, ``line_no``, ``line_text``), read from the files
 themselves or from a landing table of that shape, and parse those by the same declared schema.
+
+A file's name is its path below a declared landing ``root``. Outside the root, or without one, it
+is the file's full path, so files of one base name in different folders are never confused.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,14 +14,15 @@ from pyspark.sql.types import StructType
 
 from beamsift.functions.values import fields_of
 from beamsift.schema import EVENT_COLUMNS, LINE_ID, event_schema
-from beamsift.sources.tables import BYTES_PER_TRIGGER, arriving_files, read_as
+from beamsift.sources import files
+from beamsift.sources.tables import BYTES_PER_TRIGGER, arriving_files, read_as, small_table
 
 LINE_FORMATS = ("csv", "table")
 ORIGIN = (LINE_ID, "file_name", "line_no")
 
 # Java patterns for the fields that hold a value. Their \d and \s match ASCII only.
 INTEGER = r"[+-]?+\d++"
-NUMBER = r"(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN)"
+NUMBER = r"(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN|-?+Infinity)"
 
 _BAD_FIELD = rf"(\A|,)(?!\s*+{NUMBER}\s*+(?:,|\z))[^,]++"
 _UNUSUAL_CHARACTER = r"[^0-9eE.,+-]"
@@ -65,23 +69,38 @@ def _with_origin(text_rows: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(text_rows: DataFrame) -> DataFrame:
+def _file_name(spark: SparkSession, root: str | None) -> Column:
+    # The path is a URI, in which a plus sign stands for itself and not for a space.
+    encoded = F.replace("file_path", F.lit("+"), F.lit("%2B"))
+    name = F.regexp_replace(F.url_decode(encoded), r"\A([^:/]+):///", "$1:/")
+    if root is not None:
+        prefix = files.join(files.qualified(spark, root), "")
+        below_root = F.substr(name, F.lit(len(prefix) + 1))
+        name = F.when(name.startswith(prefix), below_root).otherwise(name)
+    return name.alias("file_name")
+
+
+def file_names(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """The ``file_name`` of every file at ``path``, even of those without a line."""
+    paths = small_table(spark, zip(spark.read.text(path).inputFiles()), "file_path string")
+    return paths.select(_file_name(spark, root))
+
+
+def number_lines(text_rows: DataFrame, root: str | None = None) -> DataFrame:
     """Give freshly scanned text its ``file_name``, ``line_no`` and ``line_id``.
 
     A large file is scanned by many tasks. Each block's lines are counted, and the counts of the
     earlier blocks turn a place within a block into a line number, so no task needs a whole file.
-    Files are known by their base name. ``line_id`` is a 64-bit fingerprint of name and number,
-    which stays the same whatever else is loaded and however the scan is split.
+    ``line_id`` is a 64-bit fingerprint of name and number, which stays the same whatever else is
+    loaded and however the scan is split.
     """
     block = ["file_path", "block_start"]
     placed = text_rows.withColumn("place", F.monotonically_increasing_id())
     sizes = placed.groupBy(*block).agg(F.count("*").alias("n_lines"), F.max("place").alias("last"))
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("block_start"))
-    # The path is a URI, in which a plus sign stands for itself and not for a space.
-    encoded_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
     shifts = sizes.select(
         *block,
-        F.url_decode(encoded_name).alias("file_name"),
+        _file_name(text_rows.sparkSession, root),
         (lines_so_far - F.col("last")).alias("shift"),
     )
     line_no = F.col("place") + F.col("shift")
@@ -93,10 +112,12 @@ def number_lines(text_rows: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, path: str, line_format: str = "csv") -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, line_format: str = "csv", root: str | None = None
+) -> DataFrame:
     """The lines of the CSV files at ``path`` (``'csv'``) or of a landing table (``'table'``)."""
     if line_format == "csv":
-        return number_lines(_with_origin(spark.read.text(path)))
+        return number_lines(_with_origin(spark.read.text(path)), root)
     if line_format == "table":
         return read_as(spark, path, "collision_lines")
     raise ValueError(f"line_format must be one of {LINE_FORMATS}, not {line_format!r}")
@@ -105,8 +126,13 @@ def read_lines(spark: SparkSession, path: str, line_format: str = "csv") -> Data
 def read_events(
     spark: SparkSession, path: str, schema: StructType | None = None, header: bool = False
 ) -> DataFrame:
-    """Read CSV files by position into the declared schema. A bad or absent field is null."""
-    return spark.read.schema(schema or event_schema()).csv(path, header=header, mode="PERMISSIVE")
+    """Read CSV files by ``parse_line``, without their blank lines and, if asked, their first."""
+    text = F.col("line_text")
+    if header:
+        lines = read_lines(spark, path).where(F.col("line_no") > 1)
+    else:
+        lines = spark.read.text(path).withColumnRenamed("value", "line_text")
+    return lines.where(~is_blank(text)).select(fields_of(parse_line(text, schema)))
 
 
 def stream_text(

@@ -1,5 +1,8 @@
 """Path operations through Hadoop, so that they work on whatever file system Spark reads."""
 
+import re
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +22,19 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and absolute path, however it was spelt."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def enclosing_folder(spark: SparkSession, location: str) -> str:
+    """The deepest folder that holds all that a folder, a file or a pattern stands for."""
+    whole = qualified(spark, location)
+    fixed = re.split(r"[*?\[{]", whole)[0]
+    return whole if fixed == whole and not is_file(spark, whole) else re.sub("[^/]*$", "", fixed)
+
+
 def list_names(spark: SparkSession, location: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     file_system, path = _resolve(spark, location)
@@ -45,3 +61,23 @@ def remove_at_exit(spark: SparkSession, location: str) -> None:
     """Have a folder that this application has just made removed when the application ends."""
     file_system, path = _resolve(spark, location)
     file_system.deleteOnExit(path)
+
+
+def remove(spark: SparkSession, location: str) -> None:
+    """Remove a file or folder that the caller has itself made in this run."""
+    file_system, path = _resolve(spark, location)
+    file_system.delete(path, True)
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small text file, with its parent folders. Fails if the file exists."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small text file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()

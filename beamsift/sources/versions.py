@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from beamsift.sources import files
 
@@ -30,10 +30,11 @@ class Versions:
 
     def latest(self) -> int | None:
         """The number of the newest complete version, if there is one."""
-        for number in sorted(self._numbers(), reverse=True):
-            if files.is_file(self.spark, files.join(self.path(number), _COMPLETE)):
-                return number
-        return None
+        return next(filter(self._is_complete, sorted(self._numbers(), reverse=True)), None)
+
+    def complete(self) -> list[int]:
+        """The numbers of all complete versions, oldest first."""
+        return [*filter(self._is_complete, sorted(self._numbers()))]
 
     def current(self) -> str:
         """The folder of the newest complete version."""
@@ -49,6 +50,16 @@ class Versions:
         yield folder
         files.create_marker(self.spark, files.join(folder, _COMPLETE))
 
+    def _is_complete(self, number: int) -> bool:
+        return files.is_file(self.spark, files.join(self.path(number), _COMPLETE))
+
     def _numbers(self) -> list[int]:
         matches = map(_VERSION.fullmatch, files.list_names(self.spark, self.location))
         return [int(match[1]) for match in matches if match]
+
+
+def store_table(table: DataFrame, location: str) -> DataFrame:
+    """Write a table as a new Parquet version at ``location``, and read it back."""
+    with Versions(table.sparkSession, location).new() as folder:
+        table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beamsift.operators.cleaning import clean
+from beamsift.sources import files
 from beamsift.sources.event_files import number_lines, parse_lines, stream_text
 from beamsift.streaming.sinks import StreamJob, append_batch
 
@@ -14,9 +15,10 @@ def ingest_line_stream(lines: DataFrame, location: str) -> StreamJob:
 
 def ingest_landing_folder(spark: SparkSession, folder: str, location: str) -> StreamJob:
     """Append the cleaned events of the headerless CSV files that appear in a folder."""
+    root = files.enclosing_folder(spark, folder)
 
     def events(text: DataFrame) -> DataFrame:
-        return clean(parse_lines(number_lines(text)))
+        return clean(parse_lines(number_lines(text, root)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         append_batch(events(batch), batch_id, location)

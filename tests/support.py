@@ -1,8 +1,11 @@
 """Helpers shared by the tests: made-up tables, and comparison of results."""
 
+import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+import tempfile
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from hashlib import md5
 from pathlib import Path
@@ -20,6 +23,8 @@ from beamsift.sources.tables import SCHEMAS, table_path
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -145,3 +150,27 @@ def csv_text(folder) -> list[str]:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession, scratch: Path) -> Iterator[list[int]]:
+    """Fills a list with the rows that each stage of a block shuffled, from an event log of it."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    folder, counts = Path(tempfile.mkdtemp(dir=scratch)), []
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    where = "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(*where, plain)
+    logger.start()
+    context.listenerBus().waitUntilEmpty(60_000)
+    context.addSparkListener(logger)
+    try:
+        yield counts
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(logger)
+        logger.stop()
+    for entry in map(json.loads, (folder / "log").read_text().splitlines()):
+        if entry["Event"] == "SparkListenerStageCompleted":
+            metrics = {one["Name"]: one["Value"] for one in entry["Stage Info"]["Accumulables"]}
+            counts.append(metrics.get("internal.metrics.shuffle.write.recordsWritten", 0))

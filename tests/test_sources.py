@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beamsift.schema import event_schema
+from beamsift.sources import files
 from beamsift.sources.event_files import parse_line, read_events, read_lines
 from beamsift.sources.results import read_results, write_results
 from beamsift.sources.tables import small_table
@@ -25,6 +26,7 @@ LINES = {
     "a,b,c": (None, None, None),
     "0, -.5 ,NaN": (0, -0.5, nan),
     "0,nan,": (0, None, None),
+    "-NaN,+NaN,\x012": (None, None, None),
 }
 
 
@@ -51,13 +53,26 @@ def test_line_numbers_and_ids_do_not_depend_on_how_files_are_split(spark, tmp_pa
     for name in names:
         (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith("gz") else content)
 
-    whole = read_lines(spark, str(tmp_path)).toArrow()
+    whole = read_lines(spark, str(tmp_path), root=str(tmp_path)).toArrow()
     expected = [(name, *line) for name in names for line in enumerate(texts, start=1)]
     assert_rows(whole.drop_columns("line_id"), expected)
     assert len(whole["line_id"].unique()) == len(expected)
 
     setting("spark.sql.files.maxPartitionBytes", "1000")
-    assert_rows(read_lines(spark, str(tmp_path)), whole)
+    assert_rows(read_lines(spark, str(tmp_path), root=str(tmp_path)), whole)
+
+
+def test_files_of_one_base_name_are_told_apart_however_their_path_is_spelt(spark, tmp_path):
+    for day in ("d 1", "d2"):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "events.csv").write_text("1\n2\n")
+    lines = read_lines(spark, f"{tmp_path}/*").collect()
+    assert len({line.line_id for line in lines}) == 4
+    assert_rows(read_lines(spark, f"file://{tmp_path}/*/events.csv"), lines)
+
+    root = files.enclosing_folder(spark, f"{tmp_path}/d*/events.csv")
+    names = read_lines(spark, f"{tmp_path}/*", root=root).select("file_name").distinct()
+    assert_rows(names, [("d 1/events.csv",), ("d2/events.csv",)])
 
 
 def test_an_unknown_line_format_is_refused(spark, tmp_path):
