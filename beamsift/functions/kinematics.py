@@ -1,5 +1,6 @@
 """Kinematic quantities derived from an event's measurements. Nulls propagate."""
 
+import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -14,7 +15,7 @@ BTAG_CUT = 0.5
 
 def lepton_energy(pt: Column, mass: float = MUON_MASS) -> Column:
     """Transverse energy of a lepton with the given momentum and rest mass."""
-    return F.sqrt(pt * pt + mass * mass)
+    return F.hypot(pt, F.lit(mass))
 
 
 def scalar_sum(terms: Iterable[Column]) -> Column:
@@ -24,7 +25,10 @@ def scalar_sum(terms: Iterable[Column]) -> Column:
 
 def transverse_mass(pt: Column, phi: Column, met: Column, met_phi: Column) -> Column:
     """Transverse mass of a lepton and the missing energy; NaN if the radicand is negative."""
-    return F.sqrt(2 * pt * met * (1 - F.cos(phi - met_phi)))
+    opening = 2 * (1 - F.cos(phi - met_phi))
+    # Where the product of two huge momenta overflows, the product of their roots does not.
+    by_factors = F.sqrt(opening) * F.sqrt(F.abs(pt)) * F.sqrt(F.abs(met))
+    return F.when(pt * met == math.inf, by_factors).otherwise(F.sqrt(pt * met * opening))
 
 
 def count_above(values: Iterable[Column], threshold: float = BTAG_CUT) -> Column:

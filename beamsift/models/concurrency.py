@@ -1,20 +1,41 @@
 """Running independent Spark actions side by side."""
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.wrapper import JavaEstimator
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Session setting for how many fits one call runs at once. Each caches its own binned or blocked
-# copy of the training rows, so lower it where those copies would crowd the cluster's storage.
+# Session setting for how many fits run at once. Each caches its own binned or blocked copy of the
+# training rows, so lower it where those copies would crowd the cluster's storage.
 PARALLELISM_SETTING = "spark.beamsift.parallelFits"
 DEFAULT_PARALLELISM = 6
 
+_fit_slots: dict[int, threading.Semaphore] = {}
+
+
+def _parallelism(spark: SparkSession) -> int:
+    return int(spark.conf.get(PARALLELISM_SETTING, str(DEFAULT_PARALLELISM)))
+
+
+def fit_in_turn(estimator: Estimator, rows: DataFrame) -> Transformer:
+    """Fit once fewer than ``PARALLELISM_SETTING`` fits are running, however the callers nest.
+
+    Only MLlib's own estimators take a slot. A composite one would hold it while its parts wait.
+    """
+    if not isinstance(estimator, JavaEstimator):
+        return estimator.fit(rows)
+    limit = _parallelism(rows.sparkSession)
+    with _fit_slots.setdefault(limit, threading.Semaphore(limit)):
+        return estimator.fit(rows)
+
 
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
@@ -24,8 +45,7 @@ def concurrently(
     A fit is hundreds of short jobs with the cluster idle between them. Overlapping fits fill
     those gaps, so several take little longer than the slowest.
     """
-    workers = int(spark.conf.get(PARALLELISM_SETTING, str(DEFAULT_PARALLELISM)))
-    with ThreadPoolExecutor(workers) as pool:
+    with ThreadPoolExecutor(_parallelism(spark)) as pool:
         # Wrapping per item gives every thread its own copy of the job properties.
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         try:

@@ -5,13 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import StandardScalerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beamsift.functions.splits import TRAIN_SHARE, hash_limit, is_train, split_hash
+from beamsift.functions.splits import TRAIN_SHARE, hash_limit, split_hash
+from beamsift.operators import sampling
 from beamsift.operators.cleaning import usable_events
 from beamsift.operators.features import fit_scaler, with_feature_vector
-from beamsift.schema import EVENT_ID, LABEL, SEED, VECTOR
+from beamsift.schema import EVENT_COLUMNS, EVENT_ID, LABEL, SEED, VECTOR
 from beamsift.sources.workspace import materialize
 
 SPLIT_HASH = "split_hash"
@@ -19,40 +20,46 @@ SPLIT_HASH = "split_hash"
 # Declares two classes to MLlib, which saves it a pass and holds even if one class is absent.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# Session setting for how many partitions a fit runs on. MLlib draws its samples per partition, so
+# a seed means the same model wherever this count is the same.
+PARTITIONS_SETTING = "spark.beamsift.trainingPartitions"
 _MAX_PARTITION_ROWS = 1_000_000
-_ROWS_PER_TASK_OVERHEAD = 1_500
 
 
-def training_partitions(n_rows: int) -> int:
-    """How many partitions suit an iterative fit on ``n_rows``.
+def training_partitions(spark: SparkSession, n_rows: int) -> int:
+    """``PARTITIONS_SETTING``, or else one partition per core for a fit on ``n_rows``.
 
-    An iteration costs time in proportion to the rows of one partition, plus an overhead for each
-    partition, so the best count grows with the square root of the rows until partitions reach
-    their size limit. It ignores the cluster, so that a seed means the same model everywhere.
+    Where that would put over a million rows in a partition, each core gets several.
     """
-    balanced = 2 ** round(math.log2(max(n_rows / _ROWS_PER_TASK_OVERHEAD, 1)) / 2)
-    return max(balanced, math.ceil(n_rows / _MAX_PARTITION_ROWS))
+    cores = max(spark.sparkContext.defaultParallelism, 2)
+    per_core = max(math.ceil(n_rows / (cores * _MAX_PARTITION_ROWS)), 1)
+    return int(spark.conf.get(PARTITIONS_SETTING, str(cores * per_core)))
 
 
 def arrange(rows: DataFrame, key: str, n_train: int) -> DataFrame:
-    """Materialize rows in a layout that depends only on their keys and the training size.
+    """Materialize rows in ``training_partitions``, dealt and ordered by their keys alone.
 
-    MLlib samples per partition, so this makes seeded fits independent of the input's files. It
-    also ends the lineage, so the many passes of a fit never repeat the scan and the cleaning.
+    That makes seeded fits independent of the input's files. It also ends the lineage, so the many
+    passes of a fit never repeat the scan and the cleaning.
     """
-    placed = rows.repartition(training_partitions(n_train), key).sortWithinPartitions(key)
+    partitions = training_partitions(rows.sparkSession, n_train)
+    placed = rows.repartition(partitions, key).sortWithinPartitions(key)
     return materialize(placed).withMetadata(LABEL, _TWO_CLASSES)
 
 
+def labelled_vectors(events: DataFrame, key: str = EVENT_ID) -> DataFrame:
+    """The usable events as key, label and unscaled vector."""
+    usable = usable_events(events.select(key, *EVENT_COLUMNS))
+    return with_feature_vector(usable).select(key, LABEL, VECTOR)
+
+
 def examples(events: DataFrame, key: str = EVENT_ID, seed: int = SEED) -> DataFrame:
-    """The usable events as key, label, unscaled vector and ``split_hash``, materialized.
+    """``labelled_vectors`` with their ``split_hash``, materialized for a study.
 
-    Splits, folds and subsets are all filters on this one table.
+    Its splits, folds and subsets are all filters on this one table.
     """
-    n_train = events.where(is_train(key, seed=seed)).count()
-    rows = with_feature_vector(usable_events(events))
-    hashed = rows.select(key, LABEL, VECTOR, split_hash(key, seed).alias(SPLIT_HASH))
-    return arrange(hashed, key, n_train)
+    hashed = labelled_vectors(events, key).withColumn(SPLIT_HASH, split_hash(key, seed))
+    return arrange(hashed, key, hashed.where(within_share()).count())
 
 
 def within_share(share: float = TRAIN_SHARE) -> Column:
@@ -79,11 +86,23 @@ class Split:
         """Divide ``examples`` by a condition and scale both sides."""
         return cls.scaled(rows.where(in_train), rows.where(~in_train))
 
+    def both_sides(self) -> DataFrame:
+        """All rows, with their ``split_name``."""
+        train = self.train.withColumn("split_name", F.lit("train"))
+        return train.unionByName(self.test.withColumn("split_name", F.lit("test")))
+
     def with_scaling(self, model: Transformer) -> PipelineModel:
         """A model fitted on this split, made to take unscaled vectors."""
         return PipelineModel([self.scaler, model])
 
 
-def standard_split(events: DataFrame, key: str = EVENT_ID, seed: int = SEED) -> Split:
-    """Clean raw events, derive their features, split them 80/20 and scale them."""
-    return Split.of(examples(events, key, seed), within_share())
+def standard_split(
+    events: DataFrame, key: str = EVENT_ID, seed: int = SEED, n_train: int | None = None
+) -> Split:
+    """Clean raw events, derive their features, split them 80/20 and scale them.
+
+    Only the train side is shuffled and materialized. A caller that has counted the usable train
+    events saves a pass by giving ``n_train``.
+    """
+    train, test = (labelled_vectors(side, key) for side in sampling.split(events, key, seed=seed))
+    return Split.scaled(arrange(train, key, train.count() if n_train is None else n_train), test)

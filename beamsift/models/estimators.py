@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beamsift.functions.scores import SIGNAL_WEIGHT, class_weight
-from beamsift.models.concurrency import concurrently
+from beamsift.models.concurrency import concurrently, fit_in_turn
 from beamsift.schema import LABEL
 from beamsift.sources.workspace import materialize
 
@@ -29,7 +29,7 @@ class SignalWeighted(Estimator):
 
     def _fit(self, dataset: DataFrame) -> Model:
         weighted = dataset.withColumn(_WEIGHT, class_weight(self.signal_weight))
-        return self.classifier.fit(weighted, {self.classifier.weightCol: _WEIGHT})
+        return fit_in_turn(_reconfigured(self.classifier, weightCol=_WEIGHT), weighted)
 
 
 class StackingClassifier(Estimator):
@@ -64,7 +64,7 @@ class StackingClassifier(Estimator):
             base = _reconfigured(
                 self.bases[name], probabilityCol=outputs[name], rawPredictionCol=f"{name}_raw"
             )
-            return base.setPredictionCol(f"{name}_class").fit(train)
+            return fit_in_turn(base.setPredictionCol(f"{name}_class"), train)
 
         return PipelineModel(
             [
@@ -102,7 +102,7 @@ class StackingClassifier(Estimator):
         """Fit the meta-learner on ``meta_features`` scaled to unit deviation, not centred."""
         scaler = StandardScaler(inputCol=META_VECTOR, outputCol=_SCALED_META_VECTOR).fit(meta_rows)
         meta = _reconfigured(self.meta, featuresCol=_SCALED_META_VECTOR)
-        return PipelineModel([scaler, meta.fit(scaler.transform(meta_rows))])
+        return PipelineModel([scaler, fit_in_turn(meta, scaler.transform(meta_rows))])
 
     def _fit(self, dataset: DataFrame) -> Transformer:
         bases, meta_rows = self.fit_first_level(dataset)

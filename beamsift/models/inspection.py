@@ -16,6 +16,8 @@ from beamsift.operators.roc import roc_auc
 from beamsift.schema import EVENT_ID, FEATURES, LABEL, SCALED_VECTOR, SCORE, SEED
 from beamsift.sources.tables import small_table
 
+IMPORTANCE_COLUMNS = "importance_rank long, feature string, importance double"
+
 
 def top_features(
     spark: SparkSession, model: Transformer, names: Sequence[str] = FEATURES, k: int = 15
@@ -29,7 +31,7 @@ def top_features(
     shares = dict(zip(names, model.featureImportances.toArray().tolist(), strict=True))
     best = sorted(shares, key=lambda name: (-shares[name], name))[:k]
     rows = [(rank, name, shares[name]) for rank, name in enumerate(best, start=1)]
-    return small_table(spark, rows, "importance_rank long, feature string, importance double")
+    return small_table(spark, rows, IMPORTANCE_COLUMNS)
 
 
 def odds_ratios(
@@ -77,7 +79,7 @@ def with_donor(rows: DataFrame, column: str, key: str = EVENT_ID, seed: int = SE
     Rows are hashed into rings of bounded size, and each takes the value of its successor. Every
     value is thus used once and comes from a random other row, after one shuffle and no join.
     """
-    rings = training_partitions(rows.count())
+    rings = training_partitions(rows.sparkSession, rows.count())
     draw = F.xxhash64(key, F.lit(seed))
     placed = rows.withColumn("ring", F.pmod(draw, F.lit(4 * rings))).repartition(rings, "ring")
     ring = Window.partitionBy("ring").orderBy(draw, key)

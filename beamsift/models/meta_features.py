@@ -23,10 +23,8 @@ def _elements(vector: str, names: Iterable[str]) -> list[Column]:
 def base_probabilities(split: Split, stack: StackingClassifier, key: str = EVENT_ID) -> DataFrame:
     """Fit the stack's base learners, and give every row of both sides a probability from each."""
     bases = stack.fit_bases(split.train)
-    train = split.train.withColumn("split_name", F.lit("train"))
-    rows = train.unionByName(split.test.withColumn("split_name", F.lit("test")))
     probabilities = _elements(META_VECTOR, stack.bases)
-    return bases.transform(rows).select(key, "split_name", LABEL, *probabilities)
+    return bases.transform(split.both_sides()).select(key, "split_name", LABEL, *probabilities)
 
 
 def out_of_fold_table(split: Split, stack: StackingClassifier, key: str = EVENT_ID) -> DataFrame:

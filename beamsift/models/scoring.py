@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamsift.functions.scores import predicted_class, signal_element
-from beamsift.models.concurrency import concurrently
+from beamsift.models.concurrency import concurrently, fit_in_turn
 from beamsift.operators.roc import roc_auc
 from beamsift.schema import LABEL, MODEL_NAME, SCORE
 
@@ -18,7 +18,7 @@ def fit_model(train: DataFrame, estimator: Estimator) -> Transformer:
     """Fit an estimator, with a plain error if cleaning has left it nothing to learn from."""
     if train.isEmpty():
         raise ValueError("there are no usable training rows to fit a model on")
-    return estimator.fit(train)
+    return fit_in_turn(estimator, train)
 
 
 def fit_models(train: DataFrame, estimators: Mapping[str, Estimator]) -> dict[str, Transformer]:
@@ -41,15 +41,21 @@ def predict(rows: DataFrame, model: Transformer, *keep: str) -> DataFrame:
     return with_score(rows, model).select(*keep, SCORE, prediction)
 
 
-def predict_all(rows: DataFrame, models: Mapping[str, Transformer], *keep: str) -> DataFrame:
-    """``predict`` for several models in one pass, as one row per input row and ``model_name``."""
+def score_all(
+    rows: DataFrame, models: Mapping[str, Transformer], *keep: str, raw: bool = False
+) -> DataFrame:
+    """``with_score`` for several models in one pass: a row per input row and ``model_name``."""
     entries = []
     for index, (name, model) in enumerate(models.items()):
         column = f"score_{index}"
-        rows = with_score(rows, model, column)
+        rows = with_score(rows, model, column, raw)
         entries.append(F.struct(F.lit(name).alias(MODEL_NAME), F.col(column).alias(SCORE)))
-    long = rows.select(*keep, F.inline(F.array(*entries)))
-    return long.withColumn("prediction", predicted_class(F.col(SCORE)))
+    return rows.select(*keep, F.inline(F.array(*entries)))
+
+
+def predict_all(rows: DataFrame, models: Mapping[str, Transformer], *keep: str) -> DataFrame:
+    """``score_all`` by probability, with the predicted class."""
+    return score_all(rows, models, *keep).withColumn("prediction", predicted_class(F.col(SCORE)))
 
 
 def auc_on(rows: DataFrame, model: Transformer) -> float | None:

@@ -1,5 +1,7 @@
 """Fitted models on shared storage."""
 
+import json
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
@@ -7,14 +9,26 @@ from beamsift.sources import files
 from beamsift.sources.versions import Versions
 
 _PIPELINE = "pipeline"
+_NOTES = "notes.json"
 
 
 def save_model(
-    spark: SparkSession, model: PipelineModel, location: str, version: int | None = None
+    spark: SparkSession,
+    model: PipelineModel,
+    location: str,
+    version: int | None = None,
+    notes: dict | None = None,
 ) -> None:
     """Store a model as a new version. Earlier ones stay, and a half-written one never counts."""
     with Versions(spark, location).new(version) as folder:
         model.write().session(spark).save(files.join(folder, _PIPELINE))
+        files.write_text(spark, files.join(folder, _NOTES), json.dumps(notes or {}))
+
+
+def model_notes(spark: SparkSession, location: str, version: int) -> dict:
+    """The notes that a version was stored with."""
+    folder = Versions(spark, location).path(version)
+    return json.loads(files.read_text(spark, files.join(folder, _NOTES)))
 
 
 def load_model(spark: SparkSession, location: str, version: int | None = None) -> PipelineModel:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from beamsift.functions.scores import is_background, is_signal
 from beamsift.functions.splits import TRAIN_SHARE, hash_fold, hash_limit
-from beamsift.models.concurrency import concurrently
+from beamsift.models.concurrency import concurrently, fit_in_turn
 from beamsift.models.datasets import SPLIT_HASH, Split, examples, within_share
 from beamsift.models.presets import boosted_trees, weighted_trees
 from beamsift.models.scoring import auc_on, predict
@@ -51,7 +51,7 @@ _OUTCOME = "train_rows long, test_rows long, auc double"
 def _outcome(split: Split, estimator: Estimator) -> tuple[int, int, float | None]:
     """Fit and test once. Without training rows there is no AUC."""
     train_rows = split.train.count()
-    auc = auc_on(split.test, estimator.fit(split.train)) if train_rows else None
+    auc = auc_on(split.test, fit_in_turn(estimator, split.train)) if train_rows else None
     return train_rows, split.test.count(), auc
 
 
@@ -81,7 +81,7 @@ def growing_training_sets(
         train_rows = split.train.count()
         if not train_rows:
             return limit, train_rows, test_rows, None, None
-        model = learner().fit(split.train)
+        model = fit_in_turn(learner(), split.train)
         return limit, train_rows, test_rows, auc_on(split.train, model), auc_on(split.test, model)
 
     spark = rows.sparkSession
@@ -118,7 +118,7 @@ def sweep_signal_weight(
     """Per training weight of signal: the unweighted test AUC, and the shares selected at 0.5."""
 
     def run(weight: int) -> tuple:
-        model = learner(weight).fit(split.train)
+        model = fit_in_turn(learner(weight), split.train)
         selected = F.col("prediction")
         shares = predict(split.test, model, LABEL).agg(
             F.count("*"),

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from beamsift.models import surrogate
-from beamsift.models.concurrency import concurrently
+from beamsift.models.concurrency import concurrently, fit_in_turn
 from beamsift.models.datasets import Split, within_share
 from beamsift.models.presets import boosted_trees
 from beamsift.models.scoring import auc_on
@@ -45,7 +45,7 @@ class TreeSettings:
             stepSize=self.step_size,
             subsamplingRate=self.subsample,
         )
-        return auc_on(split.test, estimator.fit(split.train))
+        return auc_on(split.test, fit_in_turn(estimator, split.train))
 
 
 @dataclass(frozen=True)

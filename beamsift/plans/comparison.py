@@ -6,11 +6,13 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beamsift.models import presets
+from beamsift.models.concurrency import concurrently
 from beamsift.models.datasets import standard_split
-from beamsift.models.inspection import top_features
-from beamsift.models.scoring import fit_models, predict_all
+from beamsift.models.inspection import IMPORTANCE_COLUMNS, top_features
+from beamsift.models.scoring import fit_models, score_all
 from beamsift.operators.cleaning import STANDARD_POLICY, under_policy
 from beamsift.operators.comparison import rank_models
 from beamsift.operators.quality import stage_counts
@@ -18,7 +20,7 @@ from beamsift.operators.roc import roc_auc, roc_curve
 from beamsift.operators.sampling import cap_rows
 from beamsift.schema import EVENT_COLUMNS, EVENT_ID, LABEL, LINE_ID, MODEL_NAME
 from beamsift.sources import files
-from beamsift.sources.event_files import parse_lines, read_lines
+from beamsift.sources.event_files import is_blank, parse_lines, read_lines
 from beamsift.sources.results import write_results
 from beamsift.sources.tables import small_table
 from beamsift.sources.workspace import materialize
@@ -34,6 +36,7 @@ class Suite:
     tags: Mapping[str, str] = field(default_factory=dict)
     roc_points: bool = False
     importances_of: str | None = None
+    baseline: str | None = None
 
 
 _ENSEMBLES = {
@@ -54,8 +57,9 @@ SUITES = {
         tags=dict.fromkeys(_ENSEMBLES, "ensembles") | dict.fromkeys(_ADVANCED, "advanced"),
         roc_points=True,
         importances_of="GBT_Baseline",
+        baseline="GBT_Baseline",
     ),
-    "ensembles": Suite(_ENSEMBLES),
+    "ensembles": Suite(_ENSEMBLES, baseline="GBT_Baseline"),
     "advanced": Suite(
         {
             "Neural_Network": presets.network,
@@ -66,56 +70,72 @@ SUITES = {
 }
 
 
-def _replace(table: DataFrame, location: str, name: str, file_format: str, **options) -> None:
-    path = files.replaceable(table.sparkSession, files.join(location, name))
-    table.write.save(path, file_format, mode="overwrite", **options)
+def _write_summary(table: DataFrame, path: str) -> None:
+    """Write a table of a few rows as a single CSV file."""
+    table.coalesce(1).write.csv(path, mode="overwrite", header=True)
 
 
-def _replace_summary(table: DataFrame, location: str, name: str) -> None:
-    """Write a table of a few rows as a single CSV file."""
-    _replace(table.coalesce(1), location, name, "csv", header=True)
+def _write_points(table: DataFrame, path: str) -> None:
+    table.write.parquet(path, mode="overwrite")
 
 
-def _report_sizes(events: DataFrame, key: str, location: str) -> tuple[int, int]:
-    """Log and write the size of each preparation stage; return those of train and test."""
-    counts = stage_counts(events, key)
-    stages = counts.collect()
-    for stage in stages:
-        log.info("%s: %d rows, %d columns", stage.stage, stage.n_rows, stage.n_columns)
-    sizes = small_table(events.sparkSession, stages, counts.schema.toDDL())
-    _replace_summary(sizes, location, "row_counts")
-    n_rows = {stage.stage: stage.n_rows for stage in stages}
-    return n_rows["train"], n_rows["test"]
+_WRITERS = {
+    "row_counts": _write_summary,
+    "feature_importances": _write_summary,
+    "roc_points": _write_points,
+    "results": write_results,
+}
+
+# The columns of the findings that only some suites have.
+_OPTIONAL = {
+    "feature_importances": IMPORTANCE_COLUMNS,
+    "roc_points": "model_name string, threshold double, tp long, fp long, tpr double, fpr double",
+}
+
+
+def _replace_findings(spark: SparkSession, findings: dict[str, DataFrame], location: str) -> None:
+    """Replace all findings together. One that only an earlier suite had is left without rows."""
+    earlier = _OPTIONAL.keys() & files.list_names(spark, location)
+    tables = {name: small_table(spark, [], _OPTIONAL[name]) for name in earlier} | findings
+    paths = {name: files.replaceable(spark, files.join(location, name)) for name in tables}
+    concurrently(spark, lambda name: _WRITERS[name](tables[name], paths[name]), tables)
 
 
 def compare_models(
-    events: DataFrame, suite: Suite, location: str, key: str = EVENT_ID
+    events: DataFrame, suite: Suite, location: str, key: str = EVENT_ID, raw: bool = False
 ) -> DataFrame:
     """Compare the suite's models on typed, uncleaned events; return one ranked row per model.
 
-    Scaling and models see only the train side of one common split. Below ``location`` the job
-    replaces ``row_counts`` and ``results`` (CSV) and, if the suite asks for them, ``roc_points``
-    (Parquet) and ``feature_importances`` (CSV).
+    Scaling and models see only the train side of one common split. Events are ranked by signal
+    probability or, with ``raw``, by raw score. If the suite has a baseline, each row has its
+    ``gap_to_baseline``. Once every model is tested, the job replaces the findings below
+    ``location``: ``row_counts`` and ``results`` (CSV) and, if the suite asks for them,
+    ``roc_points`` (Parquet) and ``feature_importances`` (CSV).
     """
     spark = events.sparkSession
-    sizes = _report_sizes(events, key, location)
-    split = standard_split(events, key)
+    counts = stage_counts(events, key)
+    stages = {stage.stage: stage for stage in counts.collect()}
+    for stage in stages.values():
+        log.info("%s: %d rows, %d columns", stage.stage, stage.n_rows, stage.n_columns)
+    n_train, n_test = stages["train"].n_rows, stages["test"].n_rows
+    split = standard_split(events, key, n_train=n_train)
     models = fit_models(split.train, {name: make() for name, make in suite.models.items()})
 
-    scores = materialize(predict_all(split.test, models, LABEL).drop("prediction"))
+    scores = materialize(score_all(split.test, models, LABEL, raw=raw))
     aucs = dict(roc_auc(scores).select(MODEL_NAME, "auc").collect())
-    rows = [(name, suite.tags.get(name), *sizes, aucs.get(name)) for name in models]
+    rows = [(name, suite.tags.get(name), n_train, n_test, aucs.get(name)) for name in models]
     schema = "model_name string, tag string, train_rows long, test_rows long, auc double"
-    results = rank_models(small_table(spark, rows, schema))
+    results = rank_models(small_table(spark, rows, schema), suite.baseline)
     if not suite.tags:
         results = results.drop("tag")
 
-    write_results(results, files.join(location, "results"))
+    sizes = small_table(spark, stages.values(), counts.schema.toDDL())
+    findings = {"row_counts": sizes, "results": results}
     if suite.roc_points:
-        _replace(roc_curve(scores), location, "roc_points", "parquet")
+        findings["roc_points"] = roc_curve(scores)
     if suite.importances_of:
-        importances = top_features(spark, models[suite.importances_of])
-        _replace_summary(importances, location, "feature_importances")
+        findings["feature_importances"] = top_features(spark, models[suite.importances_of])
+    _replace_findings(spark, findings, location)
     return results
 
 
@@ -127,14 +147,16 @@ def compare_files(
     line_format: str = "csv",
     max_rows: int | None = None,
     policy: str = STANDARD_POLICY,
+    raw: bool = False,
 ) -> DataFrame:
     """``compare_models`` on headerless CSV at ``source``, which is parsed only once.
 
     All lines are used unless ``max_rows`` asks for a repeatable extract. ``policy`` names the
     treatment of missing values; with ``'impute'`` the row counts start from the labelled lines.
+    Files are known by their path below ``source``, so moving it does not change the split.
     """
-    parsed = parse_lines(read_lines(spark, source, line_format))
-    events = materialize(parsed.select(LINE_ID, *EVENT_COLUMNS))
+    lines = read_lines(spark, source, line_format, root=files.enclosing_folder(spark, source))
     if max_rows is not None:
-        events = cap_rows(events, max_rows, LINE_ID)
-    return compare_models(under_policy(events, policy, LINE_ID), suite, location, LINE_ID)
+        lines = cap_rows(lines.where(~is_blank(F.col("line_text"))), max_rows, LINE_ID)
+    events = materialize(parse_lines(lines).select(LINE_ID, *EVENT_COLUMNS))
+    return compare_models(under_policy(events, policy, LINE_ID), suite, location, LINE_ID, raw)

@@ -7,7 +7,7 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beamsift.models.concurrency import concurrently
+from beamsift.models.concurrency import concurrently, fit_in_turn
 from beamsift.models.scoring import auc_on
 from beamsift.models.store import load_model, save_model
 from beamsift.plans.training_set import load_split, store_training_set
@@ -70,7 +70,7 @@ class ResumableComparison:
             location = self.model_location(name)
             fitted_in = Versions(self._spark, location).latest()
             if fitted_in is None:
-                model = split.with_scaling(estimators[name].fit(split.train))
+                model = split.with_scaling(fit_in_turn(estimators[name], split.train))
                 save_model(self._spark, model, location, number)
             else:
                 model = load_model(self._spark, location, fitted_in)

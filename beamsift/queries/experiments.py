@@ -3,39 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beamsift.models import studies, tuning
-from beamsift.models.datasets import examples, standard_split
+from beamsift.models.datasets import Split, examples, within_share
 from beamsift.sources.tables import read_table
 
 
+def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return examples(read_table(spark, data_dir, "collisions"))
+
+
 def gbt_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose depth and step size on validation data, then refit the winner and test it once."""
-    trials = tuning.grid_search(examples(read_table(spark, data_dir, "collisions")))
+    trials = tuning.grid_search(_examples(spark, data_dir))
     return trials.drop("wave", "n_rounds", "subsample")
 
 
 def gbt_bayesian_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune tree count, depth, step and subsample, letting earlier results choose later trials."""
-    return tuning.bayesian_search(examples(read_table(spark, data_dir, "collisions")))
+    return tuning.bayesian_search(_examples(spark, data_dir))
 
 
 def cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's AUC in five folds, to show how much a single split's figure can vary."""
-    return studies.cross_validate(examples(read_table(spark, data_dir, "collisions")))
+    return studies.cross_validate(_examples(spark, data_dir))
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the baseline's AUC grows with its training data, to see what capping the input costs."""
-    return studies.growing_training_sets(examples(read_table(spark, data_dir, "collisions")))
+    return studies.growing_training_sets(_examples(spark, data_dir))
 
 
 def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the low-level measurements, the masses and the derived features each add."""
-    return studies.compare_feature_groups(standard_split(read_table(spark, data_dir, "collisions")))
+    return studies.compare_feature_groups(Split.of(_examples(spark, data_dir), within_share()))
 
 
 def signal_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect of the signal weight alone: the weighted trees with weights 1, 2 and 4."""
-    return studies.sweep_signal_weight(standard_split(read_table(spark, data_dir, "collisions")))
+    return studies.sweep_signal_weight(Split.of(_examples(spark, data_dir), within_share()))
 
 
 def cleaning_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from functools import reduce
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beamsift.functions.scores import class_weight
 from beamsift.functions.splits import is_train
+from beamsift.models.datasets import labelled_vectors
 from beamsift.models.meta_features import scaled_stored_scores
 from beamsift.operators import cleaning, sampling
 from beamsift.operators.features import with_physics_features
@@ -153,7 +155,8 @@ CLASS_WEIGHTS_SQL = f"""
 
 def assemble_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable event's 28 measurements and four derived features as one ordered list."""
-    return _usable(spark, data_dir).select(EVENT_ID, LABEL, F.array(*FEATURES).alias(VECTOR))
+    vectors = labelled_vectors(_events(spark, data_dir))
+    return vectors.withColumn(VECTOR, vector_to_array(F.col(VECTOR)))
 
 
 ASSEMBLE_VECTOR_SQL = f"""

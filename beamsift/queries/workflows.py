@@ -15,7 +15,8 @@ from beamsift.sources.workspace import scratch_location
 def _compare(spark: SparkSession, data_dir: str, output: str | None, suite: str) -> DataFrame:
     location = output or scratch_location(spark, "comparison")
     lines = table_path(data_dir, "collision_lines")
-    return compare_files(spark, lines, location, SUITES[suite], line_format="table")
+    ranking = compare_files(spark, lines, location, SUITES[suite], line_format="table")
+    return ranking.drop("gap_to_baseline")
 
 
 def compare_all_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 import pytest
 
 from beamsift.models import presets
+from beamsift.models.datasets import PARTITIONS_SETTING
 from beamsift.operators import ordering
 from beamsift.session import build_session
 from beamsift.sources.tables import SCHEMAS
@@ -13,6 +14,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # Thousands of tiny queries gain nothing from the optimising compiler, or from many tasks.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        PARTITIONS_SETTING: "2",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -29,12 +33,15 @@ def setting(spark):
     before = {}
 
     def change(name: str, value) -> None:
-        before.setdefault(name, spark.conf.get(name))
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -59,6 +59,10 @@ def test_the_full_comparison_writes_findings_that_agree(spark, landed, archive_r
         ("usable", "600", "33"),
     ]
 
+    workflows.compare_advanced_models(spark, landed, str(tmp_path))
+    assert pd.read_parquet(tmp_path / "roc_points").empty
+    assert csv_text(tmp_path / "feature_importances") == importances[:1]
+
 
 def test_a_smaller_comparison_replaces_earlier_results(spark, landed, tmp_path):
     suites = {

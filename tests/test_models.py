@@ -5,17 +5,18 @@ import threading
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import functions as F
 
 from beamsift.models import inspection, presets
-from beamsift.models.concurrency import concurrently
+from beamsift.models.concurrency import PARALLELISM_SETTING, concurrently
 from beamsift.models.datasets import standard_split
 from beamsift.models.scoring import auc_on, predict, with_score
 from beamsift.models.store import load_model, save_model
-from beamsift.queries import training
+from beamsift.queries import preparation, training
 from beamsift.schema import FEATURES, SCALED_VECTOR
 from beamsift.sources.tables import read_table
-from tests.support import assert_rows, deliver, in_train, pair_auc
+from tests.support import assert_rows, deliver, event, in_train, pair_auc
 
 
 @pytest.fixture(scope="module")
@@ -212,3 +213,29 @@ def test_concurrent_actions_overlap_keep_their_order_and_pass_on_errors(spark):
     assert concurrently(spark, meet, [1, 2, 3]) == [6, 3, 2]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, meet, [1, 0, 3])
+
+
+def test_nested_fits_share_one_bound(split, small_models, setting, monkeypatch):
+    setting(PARALLELISM_SETTING, "2")
+    fit, running, peaks = JavaEstimator._fit, [], []
+
+    def counted(estimator, rows):
+        running.append(estimator)
+        peaks.append(len(running))
+        try:
+            return fit(estimator, rows)
+        finally:
+            running.remove(estimator)
+
+    monkeypatch.setattr(JavaEstimator, "_fit", counted)
+    presets.stack(F.col("event_id") % 2, folds=2).fit(split.train)
+    assert len(peaks) > 9 and max(peaks) == 2
+
+
+def test_one_huge_measurement_spoils_no_other_event(spark, archive_rows, small_models, tmp_path):
+    key = next(key for key in range(5000, 6000) if in_train(key))
+    deliver(tmp_path, "collisions", [*archive_rows, event(key, f0=1e200, f2=0.0, f3=1e200)])
+    prepared = preparation.prepare_training_set(spark, str(tmp_path)).toPandas()
+    assert np.isfinite(np.vstack(prepared.scaled_features)).all()
+    scores = training.logistic_regression(spark, str(tmp_path)).toPandas()
+    assert pair_auc(scores.label, scores.score) > 0.8
