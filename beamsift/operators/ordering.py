@@ -1,12 +1,14 @@
 """Running totals over groups of any size.
 
-A window partitioned by model would sort all of that model's scores in one task. Here the rows are
-sorted across the cluster and cut into slices of a fixed size, however the values and the groups
-are distributed. Windows then span either one slice of a group or one row per slice.
+A window partitioned by model would sort all of that model's scores in one task. Here the order is
+cut into slices of a bounded size, however the values and the groups are distributed. Windows then
+span either one slice of a group or one row per slice.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,11 +16,27 @@ from beamsift.sources.workspace import materialize
 
 SLICE = "_slice"
 SLICE_ROWS = 2**17
+_MAX_EDGES = 2**16
 _OPENING = "_opening"
 
 Order = Sequence[Column | str]
 
 
+def in_value_slices(tallies: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Add ``SLICE``, which never falls as a number rises, to one row per group and number.
+
+    One row in ``SLICE_ROWS``, picked by its hash, lends its number as an edge. The slices are thus
+    about that size however the numbers crowd or tie, and are the same in every evaluation. Spark
+    moves the pick below the aggregate behind the tallies, so it costs a scan but shuffles no rows.
+    """
+    draw = F.xxhash64(*by, value)
+    picked = tallies.where(F.pmod(draw, F.lit(SLICE_ROWS)) == 0).select(value, draw.alias("draw"))
+    edges = {float(edge) + 0.0 for edge, _ in picked.orderBy("draw").take(_MAX_EDGES)}
+    splits = sorted(edges | {-math.inf, 0.0, math.inf})
+    numbered = Bucketizer(splits=splits, inputCol=value, outputCol=SLICE).transform(tallies)
+    return numbered.withColumn(SLICE, F.col(SLICE).cast("long"))
+
+
 def in_slices(frame: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Add ``SLICE``, which never falls along ``order`` and has at most ``SLICE_ROWS`` rows.
 
@@ -41,11 +59,25 @@ def running_totals(
     """Add sums within each group to rows that are distinct in ``order``.
 
     Both mappings name a new column and the column that it sums: ``running`` up to and including
-    the row, ``totals`` over the whole group. Each slice is led by an opening row that carries the
-    sums of the other slices, which takes the place of a join and works for null group keys too.
+    the row, ``totals`` over the whole group. This serves any order, at the cost of a cluster-wide
+    sort and a checkpoint. An order by one number is cheaper with ``in_value_slices``.
+    """
+    return sum_over_slices(materialize(in_slices(frame, by, order)), by, order, running, totals)
+
+
+def sum_over_slices(
+    sliced: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    running: Mapping[str, str],
+    totals: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """``running_totals`` for rows with a fixed ``SLICE`` that never falls along ``order``.
+
+    Each slice is led by an opening row that carries the sums of the other slices, which takes the
+    place of a join and works for null group keys too.
     """
     totals = totals or {}
-    sliced = materialize(in_slices(frame, by, order))
     summed = dict.fromkeys([*running.values(), *totals.values()])
     subtotals = sliced.groupBy(SLICE, *by).agg(*(F.sum(name).alias(name) for name in summed))
 

@@ -12,17 +12,15 @@ from pyspark.sql import functions as F
 from beamsift.functions.scores import class_counts, has_class
 from beamsift.functions.statistics import sample_std
 from beamsift.functions.values import any_infinite, any_sentinel, bin_number, is_measured, measured
-from beamsift.operators.ordering import running_totals
+from beamsift.operators.ordering import in_value_slices, sum_over_slices
 from beamsift.operators.roc import auc_of_tallies, tally_scores
+from beamsift.operators.sketches import WEIGHT, quantile_points
 from beamsift.schema import EVENT_COLUMNS, FEATURES, LABEL, MEASUREMENTS, SCORE
 from beamsift.sources.tables import small_table
 
 _POSITION = "position"
 _VALUE = "value"
 
-# Most partitions that build quantile sketches, as one task has to merge all those of a column.
-_MAX_SKETCHES = 16_384
-
 
 def _melt(frame: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     return frame.select(*keep, F.posexplode(F.array(*columns)).alias(_POSITION, _VALUE))
@@ -96,18 +94,21 @@ def quantile_edges(
     rank_error: float = 0.0005,
 ) -> DataFrame:
     """The values that cut each column into equally filled bins, to within ``rank_error``."""
-    shares = [edge / bins for edge in range(1, bins)]
-    sketches = (
-        _present_values(frame.coalesce(_MAX_SKETCHES), columns)
-        .groupBy(_POSITION)
-        .agg(
-            F.count("*").alias("n_values"),
-            F.percentile_approx(_VALUE, shares, round(1 / rank_error)).alias("edges"),
-        )
+    by = [_POSITION]
+    points, row_weight = quantile_points(_present_values(frame, columns), by, _VALUE, rank_error)
+    tallies = points.groupBy(_POSITION, _VALUE).agg(F.sum(WEIGHT).alias(WEIGHT))
+    sliced = in_value_slices(tallies, by, _VALUE)
+    ranked = sum_over_slices(sliced, by, [_VALUE], {"so_far": WEIGHT}, {"total": WEIGHT})
+
+    # A value is the edge for every share that its own weight carries the running total to.
+    first = F.expr(f"(so_far - {WEIGHT}) * {bins} DIV total + 1")
+    last = F.expr(f"least(so_far * {bins} DIV total, {bins - 1})")
+    return ranked.select(
+        _feature_name(columns),
+        F.explode(F.when(first <= last, F.sequence(first, last))).alias("edge_no"),
+        F.expr(f"total DIV {row_weight}").alias("n_values"),
+        F.col(_VALUE).alias("edge_value"),
     )
-    edges = sketches.select("*", F.posexplode("edges").alias("index", "edge_value"))
-    edge_no = (F.col("index") + 1).cast("long").alias("edge_no")
-    return edges.select(_feature_name(columns), edge_no, "n_values", "edge_value")
 
 
 def class_separation(events: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
@@ -166,7 +167,7 @@ def drift(archive: DataFrame, feed: DataFrame, columns: Sequence[str] = MEASUREM
 
     ``mean_shift`` is in archive standard deviations. ``ks_distance`` is the exact two-sample
     Kolmogorov-Smirnov distance, the largest gap between the two distribution functions. Both
-    follow from the counts of each distinct value, so the tables are scanned once.
+    follow from the counts of each distinct value.
     """
     sides = _present_values(archive, columns).withColumn("in_feed", F.lit(False))
     sides = sides.unionByName(_present_values(feed, columns).withColumn("in_feed", F.lit(True)))
@@ -174,8 +175,8 @@ def drift(archive: DataFrame, feed: DataFrame, columns: Sequence[str] = MEASUREM
     tallies = sides.groupBy(_POSITION, _VALUE).agg(
         F.count_if(~F.col("in_feed")).alias("old"), F.count_if("in_feed").alias("new")
     )
-    steps = running_totals(
-        tallies.withColumn("old_values", old * value),
+    steps = sum_over_slices(
+        in_value_slices(tallies, [_POSITION], _VALUE).withColumn("old_values", old * value),
         by=[_POSITION],
         order=[_VALUE],
         running={"old_so_far": "old", "new_so_far": "new"},

@@ -12,15 +12,12 @@ from pyspark.sql import functions as F
 
 from beamsift.functions.scores import is_background, is_signal
 from beamsift.functions.statistics import exact_product
-from beamsift.operators.ordering import SLICE, in_slices, running_totals
+from beamsift.operators.ordering import SLICE, in_value_slices, running_totals, sum_over_slices
+from beamsift.operators.sketches import WEIGHT, quantile_points
 from beamsift.schema import LABEL, MODEL_NAME, SCORE
-from beamsift.sources.workspace import materialize
 
 BY_MODEL = (MODEL_NAME,)
 
-# Partitions whose quantile sketches one task merges in ``approximate_auc``.
-_SKETCH_FAN_IN = 256
-
 
 def tally_scores(
     scored: DataFrame, by: Sequence[str] = BY_MODEL, copies: str | None = None
@@ -62,7 +59,7 @@ def _areas(groups: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def auc_of_tallies(tallies: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     """``roc_auc`` for rows that ``tally_scores`` has already counted."""
-    slices = _merge_ranges(in_slices(tallies, by, [SCORE]), [SLICE, *by], SCORE, _pairs())
+    slices = _merge_ranges(in_value_slices(tallies, by, SCORE), [SLICE, *by], SCORE, _pairs())
     return _areas(_merge_ranges(slices, by, SLICE, F.col("points")), by)
 
 
@@ -93,32 +90,26 @@ def approximate_auc(
 ) -> DataFrame:
     """Like ``roc_auc``, with exact counts but an AUC within ``max_error``; no row is shuffled.
 
-    Each class is replaced by evenly spaced quantiles of its scores. That moves its distribution
-    function by at most half a step plus the sketch's rank error, here 0.45 ``max_error``, however
-    the scores crowd or tie. The AUC moves by at most the sum for the two classes.
+    Each class is replaced by its ``quantile_points``, which move its distribution function by at
+    most 0.45 ``max_error``. The AUC moves by at most the sum for the two classes.
     """
-    steps = int(1.25 / max_error) + 1
-    midpoints = F.expr(f"array({', '.join(f'{(step + 0.5) / steps}D' for step in range(steps))})")
-    sharded = scored.withColumn("shard", F.floor(F.spark_partition_id() / _SKETCH_FAN_IN))
-    sketches = sharded.groupBy(*by, LABEL, "shard").agg(
-        F.count("*").alias("n_rows"),
-        F.percentile_approx(SCORE, midpoints, round(20 / max_error)).alias("quantiles"),
-    )
-    # Sketches merge differently in a retried task, so fix them before their points are shuffled.
-    points = materialize(sketches).select(*by, LABEL, "n_rows", F.explode("quantiles").alias(SCORE))
-    return roc_auc(points, by, copies="n_rows").withColumns(
+    points, steps = quantile_points(scored, [*by, LABEL], SCORE, 0.45 * max_error)
+    return roc_auc(points, by, copies=WEIGHT).withColumns(
         {count: F.expr(f"{count} DIV {steps}") for count in ("n_signal", "n_background")}
     )
 
 
-def score_cuts(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
+def score_cuts(
+    scored: DataFrame, by: Sequence[str] = BY_MODEL, copies: str | None = None
+) -> DataFrame:
     """Every distinct score of a group as a selection cut.
 
     Beside the tallies at that score, ``tp`` and ``fp`` count the signal and background scoring
     at least as high, and ``signal_total`` and ``background_total`` those of the whole group.
     """
-    return running_totals(
-        tally_scores(scored, by),
+    rising = in_value_slices(tally_scores(scored, by, copies), by, SCORE)
+    return sum_over_slices(
+        rising.withColumn(SLICE, -F.col(SLICE)),
         by,
         order=[F.desc(SCORE)],
         running={"tp": "n_signal", "fp": "n_background"},
@@ -186,7 +177,20 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     return curve.select(*by, "threshold", "tp", "fp", *rates())
 
 
-def roc_grid(scored: DataFrame, by: Sequence[str] = BY_MODEL, steps: int = 100) -> DataFrame:
+def approximate_roc_grid(
+    scored: DataFrame, by: Sequence[str] = BY_MODEL, steps: int = 100, max_error: float = 0.001
+) -> DataFrame:
+    """``roc_grid`` of a curve within ``max_error`` of the exact one along either axis.
+
+    It is the curve of each class's ``quantile_points``, so no row is shuffled.
+    """
+    points, _ = quantile_points(scored, [*by, LABEL], SCORE, max_error)
+    return roc_grid(points, by, steps, copies=WEIGHT)
+
+
+def roc_grid(
+    scored: DataFrame, by: Sequence[str] = BY_MODEL, steps: int = 100, copies: str | None = None
+) -> DataFrame:
     """The exact curve's height at ``steps + 1`` evenly spaced false positive rates.
 
     Each straight segment reports the grid points under it. Where the curve rises vertically its
@@ -194,7 +198,7 @@ def roc_grid(scored: DataFrame, by: Sequence[str] = BY_MODEL, steps: int = 100)
     """
     tp_above, fp_above = passing_above()
     total = F.col("background_total")
-    segments = score_cuts(scored, by).where("signal_total > 0 AND n_background > 0")
+    segments = score_cuts(scored, by, copies).where("signal_total > 0 AND n_background > 0")
 
     def first_point_from(fp: Column) -> Column:
         return F.call_function("div", fp * steps + total - 1, total)

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from beamsift.operators import sketches
 from beamsift.operators.correlation import correlation_matrix
 from beamsift.operators.profiling import drift
 from beamsift.queries.exploration import feature_quantiles
@@ -30,7 +31,8 @@ def test_quantiles_keep_their_rank_error(spark):
     check_quantiles(spark, data_dir("sf0.01"))
 
 
-def test_quantiles_skip_what_is_not_measured(spark, awkward_tables):
+def test_quantiles_skip_what_is_not_measured_and_merge_shards(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(sketches, "_FAN_IN", 1)
     check_quantiles(spark, awkward_tables)
 
 

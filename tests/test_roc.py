@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from beamsift.operators import roc, uncertainty
+from beamsift.operators import roc, sketches, uncertainty
 from beamsift.operators.ordering import running_totals
 from beamsift.queries import evaluation
 from beamsift.sources.tables import small_table
@@ -65,7 +65,7 @@ def test_pair_counts_beyond_64_bits(spark):
 
 @pytest.mark.parametrize("max_error", [0.001, 0.05])
 def test_approximate_area_keeps_its_bound(spark, scores, max_error, monkeypatch):
-    monkeypatch.setattr(roc, "_SKETCH_FAN_IN", 2)
+    monkeypatch.setattr(sketches, "_FAN_IN", 2)
     scored = spark.createDataFrame(scores).repartition(5)
     for result, own in by_model(roc.approximate_auc(scored, max_error=max_error), scores):
         assert result.n_signal.item() == own.label.sum()
@@ -83,6 +83,18 @@ def test_grid_lies_on_the_exact_curve(spark, scores):
         assert grid.tpr.tolist() == pytest.approx(just_after, abs=1e-8)
 
 
+def test_approximate_grid_stays_near_the_exact_curve(spark, scores, monkeypatch):
+    monkeypatch.setattr(sketches, "_FAN_IN", 2)
+    grids = roc.approximate_roc_grid(spark.createDataFrame(scores).repartition(3))
+    for result, own in by_model(grids, scores):
+        counts = pd.crosstab(own.score, own.label).sort_index(ascending=False)
+        fpr, tpr = np.vstack([[0, 0], counts.cumsum() / counts.sum()]).T
+        grid = result.sort_values("grid_no")
+        low, high = (np.interp(grid.fpr + error, fpr, tpr) + error for error in (-0.001, 0.001))
+        assert len(grid) == 101 and grid.tpr.between(low, high).all()
+        assert grid.tpr.is_monotonic_increasing and grid.tpr.iloc[-1] == 1
+
+
 def test_paired_test_follows_the_placements(spark, scores, as_on_a_cluster):
     base = scores[scores.model_name == "coarse"]
     base_wins = pair_wins(base.label, base.score)
