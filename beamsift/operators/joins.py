@@ -1,6 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced on hot keys, and summaries of keys that let a join skip data."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 SALTS = 1024
 BROADCAST_ROWS = 1_000_000
 _SALT = "_salt"
+_CELL_BITS = 16
 
 
 def salted_lookup(
@@ -26,3 +29,41 @@ def salted_lookup(
 def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Count a narrow frame, and mark it for broadcast only if it has at most ``max_rows``."""
     return F.broadcast(keys) if keys.count() <= max_rows else keys
+
+
+def side_by_side(key: str, partitions: int, **tables: DataFrame) -> DataFrame:
+    """A full outer join of tables with one row per key, sorted into ranges of the key.
+
+    Each table becomes a struct under its own name, null where it lacks the key. All rows are
+    shuffled once, and come out in the order in which a table is best stored.
+    """
+    packed = (table.select(key, F.struct("*").alias(name)) for name, table in tables.items())
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
+    sides = (F.first(name, ignorenulls=True).alias(name) for name in tables)
+    joined = stacked.repartitionByRange(partitions, key).groupBy(key).agg(*sides)
+    return joined.sortWithinPartitions(key)
+
+
+class KeyRange(NamedTuple):
+    """The keys from ``low`` to ``high``, both included, and how many rows have one."""
+
+    low: int
+    high: int
+    n_rows: int
+
+
+def occupied_ranges(rows: DataFrame, key: str, limit: int) -> list[KeyRange]:
+    """At most ``limit`` rising ranges that hold all of an integer key, parted at the widest gaps.
+
+    This is a summary of bounded size, for deciding which files a change or a lookup concerns.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return []
+    cell = F.shiftright(key, max((high - low).bit_length() - _CELL_BITS, 0))
+    counted = rows.dropna(subset=key).groupBy(cell).agg(F.min(key), F.max(key), F.count("*"))
+    cells = sorted(KeyRange(*row[1:]) for row in counted.collect())
+    by_gap = sorted(range(1, len(cells)), key=lambda at: cells[at - 1].high - cells[at].low)
+    cuts = [0, *sorted(by_gap[: limit - 1]), len(cells)]
+    runs = (cells[start:end] for start, end in zip(cuts, cuts[1:]))
+    return [KeyRange(run[0].low, run[-1].high, sum(one.n_rows for one in run)) for run in runs]

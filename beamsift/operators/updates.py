@@ -4,33 +4,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beamsift.functions.scores import has_class
-from beamsift.operators.joins import broadcast_if_small, salted_lookup
-from beamsift.schema import EVENT_ID, LABEL
+from beamsift.functions.values import across
+from beamsift.operators.joins import broadcast_if_small, salted_lookup, side_by_side
+from beamsift.schema import EVENT_ID, LABEL, MEASUREMENTS
 from beamsift.sources.workspace import materialize
 
+WAITING = "waiting"
+
 
 def distinct_events(feed: DataFrame) -> DataFrame:
     """One row per event of a feed whose redeliveries are copies."""
     return feed.dropDuplicates([EVENT_ID])
 
 
-def upsert_events(archive: DataFrame, feed: DataFrame) -> DataFrame:
-    """The archive with the feed's events merged in, and each row's ``outcome``.
+def upsert_events(archive: DataFrame, feed: DataFrame, partitions: int) -> DataFrame:
+    """The archive with the feed's events merged in, and each row's ``outcome``, in id ranges.
 
     An event in both is ``'updated'``: it takes every column that the feed has, nulls included,
     and keeps the others, such as its label. The rest are ``'inserted'`` or ``'kept'``.
-    While the feed's ids are few enough to broadcast, the kept events are not shuffled.
     """
-    ids = broadcast_if_small(feed.select(EVENT_ID).distinct())
-    kept = archive.join(ids, EVENT_ID, "anti").withColumn("outcome", F.lit("kept"))
-    retained = archive.join(ids, EVENT_ID, "semi").select(
-        EVENT_ID,
-        F.lit("updated").alias("outcome"),
-        *(name for name in archive.columns if name not in feed.columns),
-    )
-    fed = distinct_events(feed).join(retained, EVENT_ID, "left").fillna("inserted", ["outcome"])
-    columns = [EVENT_ID, "outcome", *(name for name in archive.columns if name != EVENT_ID)]
-    return kept.select(*columns).unionByName(fed.select(*columns))
+    old, fed = F.col("old"), F.col("fed")
+    outcome = F.when(fed.isNull(), "kept").when(old.isNull(), "inserted").otherwise("updated")
+    both = side_by_side(EVENT_ID, partitions, old=archive, fed=distinct_events(feed))
+    return both.select(EVENT_ID, outcome.alias("outcome"), *_newest_values(archive, feed).values())
+
+
+def _newest_values(archive: DataFrame, feed: DataFrame) -> dict[str, Column]:
+    """Each archive column from the struct ``fed`` where that has it, else from ``old``."""
+    from_feed = "if(fed IS NULL, old.{0}, fed.{0}) AS {0}"
+    return {
+        name: F.expr(from_feed.format(name) if name in feed.columns else f"old.{name} AS {name}")
+        for name in archive.columns
+        if name != EVENT_ID
+    }
 
 
 def _is_valid_update() -> Column:
@@ -68,6 +74,27 @@ def relabel(archive: DataFrame, updates: DataFrame) -> DataFrame:
     return relabelled.select(*archive.columns, "old_label", "update_id", "n_updates")
 
 
+def apply_changes(
+    archive: DataFrame, feed: DataFrame, updates: DataFrame, partitions: int
+) -> DataFrame:
+    """``upsert_events`` and then ``relabel`` in one shuffle, for updates newer than all before.
+
+    A label whose event has not arrived stays as a row that is ``WAITING``. Each row also says
+    whether its event was ``known``, its ``old_label``, and whether it was ``remeasured``.
+    """
+    sides = {"old": archive, "fed": distinct_events(feed), "update": latest_labels(updates)}
+    known = f"old IS NOT NULL AND old.{WAITING} IS NOT TRUE"
+    columns = _newest_values(archive, feed) | {
+        LABEL: F.expr(f"if(update IS NULL, old.{LABEL}, update.{LABEL})"),
+        WAITING: F.expr(f"fed IS NULL AND NOT ({known})"),
+        "known": F.expr(known),
+        "old_label": F.col(f"old.{LABEL}"),
+        "remeasured": across(MEASUREMENTS, "fed IS NOT NULL AND NOT old.{0} <=> fed.{0}", "OR"),
+    }
+    joined = side_by_side(EVENT_ID, partitions, **sides)
+    return joined.select(EVENT_ID, *(column.alias(name) for name, column in columns.items()))
+
+
 def rejected_updates(archive: DataFrame, updates: DataFrame) -> DataFrame:
     """The distinct updates that ``relabel`` ignores, each with its ``rejection``."""
     known = archive.select(EVENT_ID, F.lit(True).alias("known"))

@@ -1,40 +1,35 @@
 """Keeping the labelled archive up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beamsift.operators.updates import rejected_updates, relabel, upsert_events
+from beamsift.schema import EVENT_ID, LABEL
 from beamsift.sources import files
-from beamsift.sources.tables import read_as
-from beamsift.sources.versions import Versions
-
-_EVENTS = "events"
-_REJECTED = "rejected_updates"
+from beamsift.sources.ranged import RangedTable
+from beamsift.sources.tables import SCHEMAS
 
 
 class Archive:
-    """The archive as a series of complete versions below one location.
+    """The archive as a ``RangedTable`` below one location.
 
-    A change reads the current version and writes the next, so a stop midway leaves the earlier
-    archive readable. Until the first change the archive is the Parquet table at ``origin``,
-    which is never written to.
+    A change reads, shuffles and rewrites only the files whose id ranges it touches, and a stop
+    midway leaves the earlier archive readable. Until the first change the archive is the Parquet
+    table at ``origin``, which is never written to and must stay where it is.
     """
 
     def __init__(self, spark: SparkSession, location: str, origin: str | None = None):
-        self._spark = spark
-        self._versions = Versions(spark, location)
-        self._origin = origin
+        self._table = RangedTable(spark, location, SCHEMAS["collisions"], origin)
 
-    def events(self) -> DataFrame:
-        """The current archive."""
-        if self._origin is not None and self._versions.latest() is None:
-            return read_as(self._spark, self._origin, "collisions")
-        return read_as(self._spark, files.join(self._versions.current(), _EVENTS), "collisions")
+    def events(self, version: int | None = None) -> DataFrame:
+        """The current archive, or an earlier version that has not been retired."""
+        return self._table.read(version)
 
     def merge_feed(self, feed: DataFrame) -> DataFrame:
         """Upsert the feed's events. Returns the new archive with each row's ``outcome``."""
-        merged = upsert_events(self.events(), feed)
-        with self._versions.new() as folder:
-            return self._write(merged, files.join(folder, _EVENTS))
+        with self._table.change(feed) as change:
+            merged = change.replace(upsert_events(change.touched, feed, change.partitions))
+        return merged.unionByName(change.untouched.withColumn("outcome", F.lit("kept")))
 
     def apply_labels(self, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Give each event its latest valid label.
@@ -42,13 +37,20 @@ class Archive:
         Returns the new archive with what changed on each row, and the updates that were set
         aside with their ``rejection``. Both are stored in the same version.
         """
-        before = self.events()
-        with self._versions.new() as folder:
-            return (
-                self._write(relabel(before, updates), files.join(folder, _EVENTS)),
-                self._write(rejected_updates(before, updates), files.join(folder, _REJECTED)),
-            )
-
-    def _write(self, table: DataFrame, path: str) -> DataFrame:
-        table.write.parquet(path)
-        return self._spark.read.schema(table.schema).parquet(path)
+        with self._table.change(updates) as change:
+            rows = relabel(change.touched, updates)
+            ranges = rows.repartitionByRange(change.partitions, EVENT_ID)
+            relabelled = change.replace(ranges.sortWithinPartitions(EVENT_ID))
+            # The events that took a label are all the known ones that a valid update can name.
+            rejected = rejected_updates(relabelled.where("n_updates > 0"), updates)
+            rejected_path = files.join(change.folder, "rejected_updates")
+            rejected.write.parquet(rejected_path)
+        unchanged = change.untouched.withColumns({"old_label": F.col(LABEL), "n_updates": F.lit(0)})
+        return (
+            relabelled.unionByName(unchanged, allowMissingColumns=True),
+            updates.sparkSession.read.schema(rejected.schema).parquet(rejected_path),
+        )
+
+    def retire(self, keep: int) -> list[str]:
+        """Retire all but the newest ``keep`` versions, as ``RangedTable.retire`` does."""
+        return self._table.retire(keep)

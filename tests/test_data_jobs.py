@@ -1,6 +1,8 @@
 """The jobs that store events: what they write, and what a rerun or a stop does to it."""
 
+from datetime import date
 from math import nan
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,12 +11,13 @@ from pyspark.sql import functions as F
 
 from beamsift.operators.features import with_feature_vector
 from beamsift.plans.archive import Archive
-from beamsift.plans.ingest import ingest_lines, loaded_events, quarantined_lines
+from beamsift.plans.history import ArchiveHistory
+from beamsift.plans.ingest import ingest_files, loaded_events, quarantined_lines
 from beamsift.plans.training_set import load_scaler, store_training_set
 from beamsift.schema import SCALED_VECTOR
-from beamsift.sources.event_files import read_lines
+from beamsift.sources import ranged
 from beamsift.sources.tables import read_table, table_path
-from tests.support import assert_rows, csv_line, deliver, event, frame, hour
+from tests.support import assert_rows, csv_line, deliver, event, frame, hour, shuffled_rows
 
 
 def test_loading_a_file_again_replaces_its_rows_and_no_others(spark, tmp_path):
@@ -22,7 +25,7 @@ def test_loading_a_file_again_replaces_its_rows_and_no_others(spark, tmp_path):
 
     def load(name: str, *lines: str):
         (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
-        return ingest_lines(read_lines(spark, str(tmp_path / name)), table)
+        return ingest_files(spark, str(tmp_path / name), table, root=str(tmp_path))
 
     def stored():
         return loaded_events(spark, table).select("file_name", "line_no", "label", "f0")
@@ -42,6 +45,21 @@ def test_loading_a_file_again_replaces_its_rows_and_no_others(spark, tmp_path):
     assert_rows(stored(), [("a.csv", 1, 0, 0), ("b.csv", 1, 1, 2)])
     assert quarantined_lines(spark, table).isEmpty()
 
+    assert_rows(load("a.csv"), [("a.csv", 0, 0, 0, 0, 0, 0)])
+    assert_rows(stored(), [("b.csv", 1, 1, 2)])
+
+
+def test_a_load_keeps_namesakes_and_touches_no_earlier_load(spark, tmp_path):
+    table = tmp_path / "table"
+    for day, n_files in ("d1", 12), ("d2 +é", 1):
+        (tmp_path / day).mkdir()
+        for number in range(n_files):
+            (tmp_path / day / f"events{number}.csv").write_text(csv_line(event(0)))
+        accounts = ingest_files(spark, str(tmp_path / day), str(table))
+    assert accounts.count() == 1 and all("/v000002/" in name for name in accounts.inputFiles())
+    assert sum(path.is_dir() for path in table.rglob("*")) == 6
+    assert loaded_events(spark, str(table)).select("line_id").distinct().count() == 13
+
 
 @pytest.fixture
 def archive(spark, tmp_path):
@@ -65,7 +83,7 @@ def test_a_merge_that_stops_leaves_the_earlier_archive(spark, archive):
     earlier = contents(archive).collect()
     feed = frame(spark, "collision_feed", [event(5)]).repartition(2)
     with pytest.raises(PySparkException, match="stopped"):
-        archive.merge_feed(feed.withColumn("f0", F.raise_error("stopped").cast("double")))
+        archive.merge_feed(feed.withColumn("f0", F.raise_error(F.lit("stopped")).cast("double")))
     assert_rows(contents(archive), earlier)
 
     archive.merge_feed(feed)
@@ -90,6 +108,70 @@ def test_labels_apply_once_and_bad_updates_are_set_aside(spark, archive):
         assert_rows(reasons, [(13, "invalid_label"), (15, "unknown_event")])
 
 
+def test_a_small_change_costs_what_it_touches_and_old_versions_retire(
+    spark, tmp_path, as_on_a_cluster, monkeypatch
+):
+    monkeypatch.setattr(ranged, "FILE_ROWS", 100)
+    deliver(tmp_path, "collisions", [event(key * 7 % 1000) for key in range(1000)])
+    places = str(tmp_path / "archive"), table_path(str(tmp_path), "collisions")
+    archive = Archive(spark, *places)
+    archive.merge_feed(frame(spark, "collision_feed", [event(0, f0=2.0)]))
+    before = set(archive.events().inputFiles())
+
+    correction = {"update_id": 1, "event_id": 500, "issued_at": hour(0), "label": 0.0}
+    with shuffled_rows(spark, tmp_path) as shuffled:
+        merged = archive.merge_feed(frame(spark, "collision_feed", [event(500, f0=3.0)]))
+        relabelled, _ = archive.apply_labels(frame(spark, "label_updates", [correction]))
+    assert len(before) == 11 and len(before - set(archive.events().inputFiles())) == 1
+    assert max(shuffled) < 120
+    assert dict(merged.groupBy("outcome").count().collect()) == {"kept": 999, "updated": 1}
+    assert dict(relabelled.groupBy("n_updates").count().collect()) == {0: 999, 1: 1}
+
+    assert archive.retire(keep=2) == []
+    assert sum(not Path(name.removeprefix("file:")).exists() for name in before) == 1
+    (unneeded,) = Archive(spark, *places).retire(keep=1)
+    assert Path(unneeded.removeprefix("file:")).exists()
+    with pytest.raises(FileNotFoundError):
+        archive.events(version=1)
+    assert archive.events(version=0).count() == archive.events().count() == 1000
+    assert_rows(contents(archive).where("f0 > 1"), [(0, 1, 2), (500, 0, 3)])
+
+
+def test_history_keeps_each_day_and_lets_a_label_wait_for_its_event(spark, tmp_path):
+    deliver(tmp_path, "collisions", [event(1, 1.0), event(2, nan, f0=nan)])
+    history = ArchiveHistory(spark, str(tmp_path / "days"), table_path(str(tmp_path), "collisions"))
+    sent = [event(2, f0=nan, sent_at=hour(1)), event(1, f0=None, sent_at=hour(24))]
+    feed = frame(spark, "collision_feed", [*sent, *[event(3, sent_at=hour(47))] * 2])
+    fields = ("update_id", "event_id", "issued_at", "label")
+    issued = [(1, 3, hour(0), 0.0), (2, 2, hour(23), None), (3, 1, hour(50), 2.0)]
+    updates = frame(spark, "label_updates", [dict(zip(fields, row)) for row in issued])
+    first, second, third = (date(2025, 3, day) for day in (9, 10, 11))
+
+    history.add_day(first, feed, updates)
+    with pytest.raises(PySparkException, match="stopped"):
+        failing = F.raise_error(F.lit("stopped")).cast("double")
+        history.add_day(second, feed.withColumn("f0", failing), updates)
+    history.add_days(feed, updates)
+    history.add_days(feed, updates)
+
+    def on(day: date):
+        return history.events(day).select("event_id", "label", "f0")
+
+    assert_rows(on(date(2025, 1, 1)), [(1, 1, 1), (2, nan, nan)])
+    assert_rows(on(first), [(1, 1, 1), (2, None, nan)])
+    history.retire(keep=2)
+    with pytest.raises(FileNotFoundError):
+        on(first)
+    assert_rows(on(second), [(1, 1, None), (2, None, nan), (3, 0, 1)])
+    versions = [
+        (0, None, 2, 1, 0, 0, 0, 0),
+        (1, first, 2, 1, 0, 0, 0, 1),
+        (2, second, 3, 1, 1, 1, 1, 0),
+        (3, third, 3, 1, 1, 0, 0, 0),
+    ]
+    assert_rows(history.summary(), versions)
+
+
 def test_the_stored_scaling_reproduces_the_stored_training_set(spark, separable_tables, tmp_path):
     events = read_table(spark, separable_tables, "collisions")
     stored = store_training_set(events, str(tmp_path))
