@@ -15,7 +15,7 @@ from beamsift.schema import EVENT_ID, SCALED_VECTOR
 from beamsift.sources import files
 from beamsift.sources.versions import Versions
 from beamsift.streaming.ledger import Ledger
-from beamsift.streaming.sinks import StreamJob, Transform, table_below
+from beamsift.streaming.sinks import StreamJob, Transform, append_batch
 
 ModelSource = Callable[[], PipelineModel]
 
@@ -29,12 +29,12 @@ def _frozen(spark: SparkSession, source: ModelSource, location: str) -> Pipeline
 
 
 def _once_per_event(feed: DataFrame, derive: Transform, location: str) -> StreamJob:
-    """Append what ``derive`` makes of each new feature vector. The table is its own ledger."""
-    ledger = Ledger(table_below(location), EVENT_ID, "sent_at")
+    """Append what ``derive`` makes of the feature vector of each event that is new."""
+    seen = Ledger(files.join(location, "seen"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with ledger.first_deliveries(batch, batch_id) as events:
-            ledger.record(derive(with_feature_vector(events)), batch_id)
+        with seen.first_deliveries(batch, batch_id) as events:
+            append_batch(derive(with_feature_vector(events)), batch_id, location)
 
     stream = scorable_events(feed)
     return StreamJob.per_batch(stream, write, location, derive(with_feature_vector(stream)).schema)

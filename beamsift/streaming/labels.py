@@ -7,7 +7,7 @@ from beamsift.functions.scores import has_class
 from beamsift.operators.joins import salted_lookup
 from beamsift.schema import EVENT_ID, LABEL
 from beamsift.sources import files
-from beamsift.streaming.ledger import Ledger
+from beamsift.streaming.ledger import Ledger, cached
 from beamsift.streaming.sinks import StreamJob, append_batch
 
 _EVENT = (EVENT_ID, "run_id", "recorded_at")
@@ -24,8 +24,8 @@ def match_labels(
     """
     recorded, issued = F.col("recorded_at"), F.col("issued_at")
     patience = F.make_dt_interval(hours=F.lit(within_hours))
-    event_ledger = Ledger(files.join(location, "events"), EVENT_ID, "recorded_at")
-    update_ledger = Ledger(files.join(location, "updates"), "update_id", "issued_at")
+    event_ledger = Ledger(files.join(location, "events"))
+    update_ledger = Ledger(files.join(location, "updates"), "update_id")
 
     def in_time(pairs: DataFrame) -> DataFrame:
         wait_seconds = (issued - recorded).cast("long").alias("wait_seconds")
@@ -39,13 +39,11 @@ def match_labels(
         fed = batch.where(recorded.isNotNull()).select(*_EVENT)
         labelled = batch.where(issued.isNotNull()).select(*_UPDATE)
         with (
-            event_ledger.first_deliveries(fed, batch_id) as events,
-            update_ledger.first_deliveries(labelled, batch_id) as labels,
+            event_ledger.first_deliveries(fed, batch_id, *_EVENT) as events,
+            update_ledger.first_deliveries(labelled, batch_id, *_UPDATE) as labels,
+            cached(event_ledger.matching(events, batch_id, labels)) as old_events,
+            cached(update_ledger.matching(labels, batch_id, events)) as waiting,
         ):
-            old_events = event_ledger.earlier(events, batch_id, labels, issued - patience, issued)
-            waiting = update_ledger.earlier(labels, batch_id, events, recorded, recorded + patience)
-            event_ledger.record(events, batch_id)
-            update_ledger.record(labels, batch_id)
             matches = pair(labels, events.unionByName(old_events)).union(pair(waiting, events))
             append_batch(matches, batch_id, location)
 

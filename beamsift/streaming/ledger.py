@@ -1,23 +1,31 @@
 """What a stream remembers between batches, kept as Parquet beside its output.
 
 Copies and labels count however late they come, so no watermark could ever clear a state store:
-it would grow to hold every event. But a row's own time says where its copies and partners are.
-Rows are therefore filed by day, and a batch reads only the days that it can concern. Batches are
-ordinary DataFrames, so a burst of copies of one event merges on the map side.
+it would grow to hold every event. Instead each batch writes a sorted segment, and segments merge
+as they age. A later batch asks only for the ranges of keys that it has, which Parquet's statistics
+turn into skipped files, and drops the rows of other keys before any shuffle. Batches are ordinary
+DataFrames, so a burst of copies of one event merges on the map side.
 """
 
-from collections.abc import Iterable, Iterator
+import re
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beamsift.operators.joins import BROADCAST_ROWS, occupied_ranges
+from beamsift.schema import EVENT_ID
 from beamsift.sources import files
-from beamsift.sources.tables import replace_partitions
 
-BATCH = "batch_id"
-_DAY = "day"
+# So many segments of one size merge into one of the next size.
+MERGE_FAN_IN = 4
+
+_SEGMENT = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
+_COMPLETE = "_COMPLETE"
+_MAX_PUSHED_RANGES = 32
 
 
 @contextmanager
@@ -29,75 +37,111 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-@dataclass(frozen=True)
-class DailyLog:
-    """Rows filed by a date column and by batch. A batch that is run again replaces its own."""
+class _Segment(NamedTuple):
+    first_batch: int
+    last_batch: int
+    folder: str
 
-    path: str
-    day: str
 
-    def record(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows."""
-        numbered = rows.hint("rebalance", self.day).withColumn(BATCH, F.lit(batch_id))
-        replace_partitions(numbered, self.path, self.day, BATCH)
+class BatchLog:
+    """The rows of a stream's batches, in segments that are sorted by the column ``order``.
 
-    def earlier(self, like: DataFrame, batch_id: int, days: Iterable[str]) -> DataFrame:
-        """What earlier batches stored for the days, in the columns of ``like``.
+    A log of n batches has about ``MERGE_FAN_IN * log n`` segments at most, and rewrites a row
+    ``log n`` times. ``condense`` may shrink the rows of segments that merge. Merged segments are
+    removed if this object wrote them; the few that a restart inherits stay, but are not read.
+    """
 
-        No other day's files are listed or read.
-        """
-        spark = like.sparkSession
-        names = {f"{self.day}={day}" for day in days} & set(files.list_names(spark, self.path))
-        if not names:
+    def __init__(
+        self, path: str, order: str, condense: Callable[[DataFrame], DataFrame] | None = None
+    ):
+        self._path, self._order, self._condense = path, order, condense
+        self._made_here: set[str] = set()
+
+    def earlier(self, like: DataFrame, batch_id: int) -> DataFrame:
+        """What the batches before this one stored, in the columns of ``like``."""
+        return self._read(like, self._segments(like.sparkSession, batch_id))
+
+    def record(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows. Of a batch that is run twice, one segment counts."""
+        self._write(rows, batch_id, batch_id)
+
+    def compact(self, like: DataFrame, batch_id: int) -> None:
+        """Merge the segments that are due. Call it before the batch reads any of them."""
+        span = 1
+        while batch_id and batch_id % (span * MERGE_FAN_IN) == 0:
+            span *= MERGE_FAN_IN
+        segments = self._segments(like.sparkSession, batch_id) if span > 1 else []
+        due = [segment for segment in segments if segment.first_batch >= batch_id - span]
+        if len(due) > 1:
+            rows = self._read(like, due)
+            merged = self._condense(rows) if self._condense else rows
+            self._write(merged, batch_id - span, batch_id - 1)
+            for folder in self._made_here & {segment.folder for segment in due}:
+                files.remove(like.sparkSession, folder)
+                self._made_here.remove(folder)
+
+    def _segments(self, spark: SparkSession, before: int) -> list[_Segment]:
+        """The fewest complete segments that hold each earlier batch once."""
+        names = filter(None, map(_SEGMENT.fullmatch, files.list_names(spark, self._path)))
+        found = [_Segment(int(n[1]), int(n[2]), files.join(self._path, n[0])) for n in names]
+        chosen, covered = [], 0
+        found.sort(key=lambda one: (one.first_batch, -one.last_batch, one.folder))
+        for segment in found:
+            wanted = covered <= segment.first_batch and segment.last_batch < before
+            if wanted and files.is_file(spark, files.join(segment.folder, _COMPLETE)):
+                chosen.append(segment)
+                covered = segment.last_batch + 1
+        return chosen
+
+    def _read(self, like: DataFrame, segments: list[_Segment]) -> DataFrame:
+        if not segments:
             return like.limit(0)
-        reader = spark.read.schema(like.schema).option("basePath", self.path)
-        stored = reader.parquet(*(files.join(self.path, name) for name in sorted(names)))
-        return stored.where(F.col(BATCH) < batch_id).select(*like.columns)
+        return like.sparkSession.read.schema(like.schema).parquet(*(one.folder for one in segments))
 
+    def _write(self, rows: DataFrame, first_batch: int, last_batch: int) -> None:
+        folder = files.join(self._path, f"{first_batch}-{last_batch}-{uuid.uuid4().hex}")
+        rows.orderBy(self._order).write.parquet(folder)
+        files.create_marker(rows.sparkSession, files.join(folder, _COMPLETE))
+        self._made_here.add(folder)
 
-@dataclass(frozen=True)
-class Ledger:
-    """The rows that a stream has accepted. Copies agree in ``key`` and in the time ``moment``."""
 
-    path: str
-    key: str
-    moment: str
+class Ledger(BatchLog):
+    """The rows that a stream has accepted, by event. Copies agree in ``key`` and in their event."""
 
-    def record(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's accepted rows."""
-        dated = rows.withColumn(_DAY, F.col(self.moment).cast("date"))
-        DailyLog(self.path, _DAY).record(dated, batch_id)
+    def __init__(self, path: str, key: str = EVENT_ID):
+        super().__init__(path, EVENT_ID)
+        self._key = key
 
-    def earlier(
-        self, like: DataFrame, batch_id: int, near: DataFrame, start: Column, end: Column
+    def matching(
+        self, like: DataFrame, batch_id: int, probe: DataFrame, on: str = EVENT_ID
     ) -> DataFrame:
-        """What earlier batches stored around the periods ``start`` to ``end`` of ``near``'s rows.
+        """The earlier rows of ``probe``'s events that share the column ``on`` with one of its rows.
 
-        The result has the columns of ``like``. It holds every row within one of the periods and
-        may hold others of the same days.
+        While the probe is small enough to broadcast, no other stored row is shuffled. Beyond
+        that, only those in the probe's ranges of event ids are.
         """
-        if batch_id == 0:
-            return like.limit(0)
-        touched = F.explode(F.sequence(start.cast("date"), end.cast("date"))).alias(_DAY)
-        periods = (
-            near.select(touched, start.alias("start"), end.alias("end"))
-            .groupBy(F.col(_DAY).cast("string"))
-            .agg(F.min("start").cast("string"), F.max("end").cast("string"))
-            .collect()
-        )
-        if not periods:
+        ranges = occupied_ranges(probe, EVENT_ID, _MAX_PUSHED_RANGES) if batch_id else []
+        if not ranges:
             return like.limit(0)
-        days, starts, ends = zip(*periods, strict=True)
-        # Parquet's statistics let the scan skip the files that lie outside these times.
-        first = F.array_min(F.lit([*starts]).cast("array<timestamp_ntz>"))
-        last = F.array_max(F.lit([*ends]).cast("array<timestamp_ntz>"))
-        stored = DailyLog(self.path, _DAY).earlier(like, batch_id, days)
-        return stored.where(F.col(self.moment).between(first, last))
+        in_range = " OR ".join(f"{EVENT_ID} BETWEEN {low}L AND {high}L" for low, high, _ in ranges)
+        keys = probe.select(on)
+        if sum(one.n_rows for one in ranges) <= BROADCAST_ROWS:
+            keys = F.broadcast(keys)
+        stored = self.earlier(like, batch_id).where(in_range)
+        return stored.join(keys, on, "semi").select(*like.columns)
 
     @contextmanager
-    def first_deliveries(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """One row for each key of the batch that no earlier batch has recorded."""
-        with cached(batch.dropDuplicates([self.key])) as distinct:
-            keys, moment = distinct.select(self.key, self.moment), F.col(self.moment)
-            known = self.earlier(keys, batch_id, near=keys, start=moment, end=moment)
-            yield distinct.join(known, self.key, "anti")
+    def first_deliveries(
+        self, batch: DataFrame, batch_id: int, *remembered: str
+    ) -> Iterator[DataFrame]:
+        """One row for each key of the batch that no earlier batch had.
+
+        Their key, their event and the ``remembered`` columns are recorded for later batches.
+        """
+        like = batch.select(*dict.fromkeys([self._key, EVENT_ID, *remembered]))
+        self.compact(like, batch_id)
+        with cached(batch.dropDuplicates([self._key])) as distinct:
+            known = self.matching(like, batch_id, distinct, self._key)
+            with cached(distinct.join(known, self._key, "anti")) as new:
+                self.record(new.select(*like.columns), batch_id)
+                yield new

@@ -25,7 +25,6 @@ def hourly_quality(feed: DataFrame, location: str, late_after_minutes: int = 60)
     delay = F.col("sent_at") - F.col("recorded_at")
     events = feed.select(
         EVENT_ID,
-        "sent_at",
         moment.cast("date").alias("day"),
         (midnight + F.make_dt_interval(hours=F.hour(moment))).alias("hour_start"),
         (delay > F.make_dt_interval(mins=F.lit(late_after_minutes))).alias("late"),
@@ -48,12 +47,11 @@ def hourly_quality(feed: DataFrame, location: str, late_after_minutes: int = 60)
             F.try_divide(F.sum("sum_met"), F.sum("n_met")).alias("mean_met"),
         )
 
-    seen = Ledger(files.join(location, "seen"), EVENT_ID, "sent_at")
-    hours = DailyRollup(summarise, combine, "day", location)
+    seen = Ledger(files.join(location, "seen"))
+    hours = DailyRollup(summarise, combine, "day", ["hour_start"], location)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with seen.first_deliveries(batch, batch_id) as new:
-            seen.record(new.select(EVENT_ID, "sent_at"), batch_id)
             hours.add(new, batch_id)
 
     return StreamJob.per_batch(events, write, location, hours.schema_for(events))
@@ -76,6 +74,7 @@ def daily_auc(predictions: DataFrame, location: str, bins: int = 1024) -> Stream
         summarise=lambda batch: tally_scores(batch, by),
         combine=lambda partials: auc_of_bins(partials, by),
         day="scored_on",
+        keys=[MODEL_NAME, SCORE],
         location=location,
     )
     return StreamJob.per_batch(binned, days.add, location, days.schema_for(binned))

@@ -1,6 +1,6 @@
 """The exactly-once outputs that the streaming jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 
 from beamsift.sources import files
 from beamsift.sources.tables import replace_partitions, small_table
-from beamsift.streaming.ledger import BATCH, DailyLog, cached
+from beamsift.streaming.ledger import BatchLog, cached
+
+BATCH = "batch_id"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -70,34 +72,38 @@ def append_batch(rows: DataFrame, batch_id: int, location: str) -> None:
     replace_partitions(rows.withColumn(BATCH, F.lit(batch_id)), table_below(location), BATCH)
 
 
-@dataclass(frozen=True)
 class DailyRollup:
     """A stream's table of aggregates, partitioned by the date column ``day``.
 
-    ``summarise`` reduces a batch to partial sums, which are stored by day and batch. ``combine``
-    then rebuilds the days that the batch touched from their partial sums, and only those days
-    are read and replaced. Both writes can be repeated safely, and as nothing is held in memory
-    a row counts however late it is.
+    ``summarise`` reduces a batch to partial sums by day and ``keys``, which go into a log and are
+    added up there as it compacts. ``combine`` rebuilds the days that the batch touched from their
+    partial sums, and only those days are read and replaced. Both writes can be repeated safely,
+    and as nothing is held in memory a row counts however late it is.
     """
 
-    summarise: Transform
-    combine: Transform
-    day: str
-    location: str
+    def __init__(
+        self, summarise: Transform, combine: Transform, day: str, keys: Sequence[str], location: str
+    ):
+        self._summarise, self._combine = summarise, combine
+        self._day, self._keys, self._table = day, keys, table_below(location)
+        self._partials = BatchLog(files.join(location, "partials"), day, self._added_up)
 
     def schema_for(self, rows: DataFrame) -> StructType:
         """The columns of the table that such rows give."""
-        return self.combine(self.summarise(rows)).schema
+        return self._combine(self._summarise(rows)).schema
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Count a batch in."""
-        partials = DailyLog(files.join(self.location, "partials"), self.day)
-        with cached(self.summarise(batch)) as partial:
-            touched = partial.select(F.col(self.day).cast("string")).distinct()
-            days = [day for (day,) in touched.collect()]
+        with cached(self._summarise(batch)) as partial:
+            self._partials.compact(partial, batch_id)
+            days = [day for (day,) in partial.select(self._day).distinct().collect()]
             if not days:
                 return
-            totals = self.combine(partial.unionByName(partials.earlier(partial, batch_id, days)))
-            table = table_below(self.location)
-            replace_partitions(totals.repartition(len(days), self.day), table, self.day)
-            partials.record(partial, batch_id)
+            earlier = self._partials.earlier(partial, batch_id).where(F.col(self._day).isin(days))
+            totals = self._combine(partial.unionByName(earlier))
+            replace_partitions(totals.repartition(len(days), self._day), self._table, self._day)
+            self._partials.record(partial, batch_id)
+
+    def _added_up(self, partials: DataFrame) -> DataFrame:
+        sums = partials.drop(self._day, *self._keys).columns
+        return partials.groupBy(self._day, *self._keys).agg(*(F.sum(c).alias(c) for c in sums))

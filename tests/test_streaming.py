@@ -2,16 +2,18 @@
 
 import os
 import random
+import re
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from beamsift.queries import streams, workflows
-from beamsift.sources.tables import stream_as, table_path
+from beamsift.sources.tables import stream_as, stream_table, table_path
+from beamsift.streaming import ledger as ledger_module
 from beamsift.streaming.ingest import ingest_landing_folder
+from beamsift.streaming.labels import match_labels
 from beamsift.streaming.ledger import Ledger
-from beamsift.streaming.monitors import hourly_quality
+from beamsift.streaming.monitors import daily_auc, hourly_quality
 from tests.awkward import awkward_rows
 from tests.support import (
     assert_matches_sql,
@@ -21,7 +23,9 @@ from tests.support import (
     event,
     frame,
     hour,
+    physical_plan,
     separable_events,
+    shuffled_rows,
 )
 
 INPUTS = {
@@ -118,15 +122,62 @@ def test_a_running_stream_counts_a_very_late_event_and_not_its_copy(spark, tmp_p
     assert_rows(hours, [(hour(0), 2, 1, 2), (hour(900), 1, 0, 2)])
 
 
-def test_a_batch_reads_only_its_own_days_of_a_ledger(spark, tmp_path):
-    def sent_on(*days: int):
-        rows = [event(day, sent_at=hour(24 * day)) for day in days]
-        return frame(spark, "collision_feed", rows).select("event_id", "sent_at")
+def test_a_lookup_asks_a_ledger_only_for_its_own_ranges_of_ids(spark, tmp_path):
+    def ids(*keys: int):
+        return frame(spark, "collision_feed", map(event, keys)).select("event_id")
 
-    ledger = Ledger(str(tmp_path), "event_id", "sent_at")
-    ledger.record(sent_on(0, 1, 2, 3), batch_id=0)
-    batch, moment = sent_on(0, 3, 4, 4), F.col("sent_at")
-    read = ledger.earlier(batch, 1, batch, moment, moment).inputFiles()
-    assert {Path(name).parts[-3] for name in read} == {"day=2025-03-09", "day=2025-03-12"}
+    ledger = Ledger(str(tmp_path))
+    for _ in range(2):
+        ledger.record(ids(0, 1, 2, 3), batch_id=0)
+    batch = ids(0, 3, 4, 4)
+    known = ledger.matching(batch, 1, batch)
+    assert re.search(r"PushedFilters: \[.*LessThanOrEqual\(event_id,0\)", physical_plan(known))
+    assert_rows(known, [(0,), (3,)])
     with ledger.first_deliveries(batch, batch_id=1) as new:
-        assert_rows(new, [(4, hour(96))])
+        assert_rows(new, [(4,)])
+
+
+def test_partial_sums_are_added_up_as_their_log_compacts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger_module, "MERGE_FAN_IN", 2)
+    for rows in deliveries("predictions", 5):
+        deliver(tmp_path, "predictions", rows)
+    path, output = table_path(str(tmp_path), "predictions"), tmp_path / "output"
+    result = daily_auc(stream_as(spark, path, "predictions", 1), str(output)).catch_up()
+    assert_matches_sql(result, streams.STREAM_DAILY_AUC_SQL, str(tmp_path))
+    assert sorted(path.name[:3] for path in (output / "partials").iterdir()) == ["0-3", "4-4"]
+
+
+def test_a_long_label_stream_does_no_more_per_batch_as_its_history_grows(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tables, output = str(tmp_path / "tables"), tmp_path / "output"
+
+    def ids_of(day: int) -> list[int]:
+        """96 new events, and 4 from all over the old archive."""
+        return [*range(10_000 + 96 * day, 10_096 + 96 * day), *range(day, 4000, 1000)]
+
+    def arrive(day: int) -> None:
+        def moment(key: int):
+            return hour((key - 10_000) / 4)
+
+        deliver(tables, "collision_feed", [event(k, recorded_at=moment(k)) for k in ids_of(day)])
+        labelled = [*ids_of(day // 2)[::3], *ids_of(day)[1::3], *ids_of(day + 1)[2::3]]
+        updates = [event(key, update_id=key, issued_at=moment(key)) for key in labelled]
+        deliver(tables, "label_updates", updates)
+
+    arrive(0)
+    job = match_labels(
+        stream_table(spark, tables, "collision_feed"),
+        stream_table(spark, tables, "label_updates"),
+        str(output),
+    )
+    work = {}
+    for day in range(20):
+        if day:
+            arrive(day)
+        with shuffled_rows(spark, tmp_path) as work[day]:
+            result = job.catch_up()
+
+    assert_matches_sql(result, streams.STREAM_LABEL_JOIN_SQL, tables)
+    assert sum(work[19]) < 1.2 * sum(work[3])
+    for name in ("events", "updates"):
+        assert len([*(output / name).glob("*/*.parquet")]) == 5
