@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from beamsift.models.presets import STANDARD_MODELS, standard_estimators
 from beamsift.models.store import load_model
 from beamsift.operators.cleaning import POLICIES, STANDARD_POLICY
-from beamsift.plans import publishing
+from beamsift.plans import promotion, publishing, validation
 from beamsift.plans.archive import Archive
 from beamsift.plans.comparison import SUITES, compare_files
-from beamsift.plans.ingest import ingest_lines
+from beamsift.plans.history import ArchiveHistory
+from beamsift.plans.ingest import ingest_files, ingest_lines
 from beamsift.plans.resumable import ResumableComparison
 from beamsift.plans.scoring import score_feed, train_and_store
 from beamsift.plans.training_set import load_scaler, store_training_set
@@ -39,6 +40,8 @@ _LOCATIONS = {
     "catalog": "Parquet table of registered models",
     "archive": "folder of the archive's versions",
     "model": "folder of a stored model",
+    "models": "folder of stored models, each under its name",
+    "registry": "folder of a model's versions and of the record of which one serves",
     "training_set": "output of the prepare command",
     "output": "where the job writes",
 }
@@ -46,9 +49,9 @@ _LOCATIONS = {
 
 def compare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit a suite of classifiers on CSV files, rank them and write the findings."""
-    suite = SUITES[args.suite]
+    suite, raw = SUITES[args.suite], args.rank_by == "raw"
     return compare_files(
-        spark, args.source, args.output, suite, args.format, args.max_rows, args.cleaning
+        spark, args.source, args.output, suite, args.format, args.max_rows, args.cleaning, raw
     )
 
 
@@ -61,6 +64,8 @@ def resume(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load CSV files into a typed table and quarantine their bad lines."""
+    if args.format == "csv":
+        return ingest_files(spark, args.source, args.output, args.root)
     return ingest_lines(read_lines(spark, args.source, args.format), args.output)
 
 
@@ -78,6 +83,43 @@ def apply_labels(spark: SparkSession, args: Namespace) -> DataFrame:
     return rejected.groupBy("rejection").count()
 
 
+def add_days(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Extend the archive's history by one version for each new day."""
+    history = ArchiveHistory(spark, args.archive, args.events)
+    feed = read_as(spark, args.feed, "collision_feed")
+    history.add_days(feed, read_as(spark, args.updates, "label_updates"))
+    return history.summary()
+
+
+def retire(spark: SparkSession, args: Namespace) -> None:
+    """Retire an archive's older versions, and print the files that can now be deleted."""
+    for path in Archive(spark, args.archive).retire(args.keep):
+        print(path)
+
+
+def retrain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Refit the baseline on the current archive, and serve it if it beats the serving model."""
+    registry = promotion.ModelRegistry(spark, args.registry)
+    refreshed = Archive(spark, args.archive, args.events).events()
+    return promotion.retrain(registry, read_as(spark, args.events, "collisions"), refreshed)
+
+
+def serve(spark: SparkSession, args: Namespace) -> None:
+    """Record that a stored version is the serving model, for instance to undo a promotion."""
+    promotion.ModelRegistry(spark, args.registry).serve(args.version)
+
+
+def validate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rank stored models on the archive's test events and on newly labelled ones."""
+    sets = validation.standard_sets(
+        read_as(spark, args.events, "collisions"),
+        read_as(spark, args.feed, "collision_feed"),
+        read_as(spark, args.updates, "label_updates"),
+    )
+    models = validation.load_models(spark, args.models)
+    return validation.validate_models(models, sets, args.output, args.rank_by)
+
+
 def prepare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the cleaned, split and scaled events together with their scaling."""
     rows = store_training_set(read_as(spark, args.events, "collisions"), args.output)
@@ -175,7 +217,12 @@ def build_parser() -> ArgumentParser:
     comparing.add_argument("--suite", choices=SUITES, default="all")
     comparing.add_argument("--cleaning", choices=POLICIES, default=STANDARD_POLICY)
     comparing.add_argument("--max-rows", type=int, help="use a repeatable extract of this size")
-    for options in comparing, command(ingest, "source", "output"):
+    validating = command(validate, "models", "events", "feed", "updates", "output")
+    for options, default in (comparing, "probability"), (validating, "raw"):
+        options.add_argument("--rank-by", choices=validation.SCORE_KINDS, default=default)
+    ingesting = command(ingest, "source", "output")
+    ingesting.add_argument("--root", help="name files by their path below this folder, not in full")
+    for options in comparing, ingesting:
         options.add_argument(
             "--format", choices=LINE_FORMATS, default="csv", help="files, or a table of their lines"
         )
@@ -188,6 +235,12 @@ def build_parser() -> ArgumentParser:
         options = command(job, changes, "archive")
         options.add_argument("--origin", help="the events to start from while there is no version")
 
+    command(add_days, "events", "feed", "updates", "archive")
+    options = command(retire, "archive")
+    options.add_argument("--keep", type=int, required=True, help="how many versions to keep")
+    command(retrain, "events", "archive", "registry")
+    command(serve, "registry").add_argument("version", type=int)
+
     command(prepare, "events", "output")
     options = command(train, "events", "model")
     options.add_argument("--kind", choices=STANDARD_MODELS, default="gbt_baseline")

@@ -112,3 +112,17 @@ def resampled_aucs(cells: pd.DataFrame, resamples: int, rng: np.random.Generator
     wins = (background * (signal.cumsum(axis=1) - signal * (1 - win_rate))).sum(axis=1)
     pairs = signal.sum(axis=1) * background.sum(axis=1)
     return np.clip(wins[pairs > 0] / pairs[pairs > 0], 0, 1)
+
+
+def pool_violators(blocks: pd.DataFrame) -> pd.DataFrame:
+    """Merge sorted blocks of scores, from ``low`` to ``high``, until their signal shares rise."""
+    pooled = []
+    for last, (signal, rows) in enumerate(zip(blocks["n_signal"], blocks["n_rows"])):
+        first = last
+        while pooled and pooled[-1][2] * rows >= signal * pooled[-1][3]:
+            first, _, earlier_signal, earlier_rows = pooled.pop()
+            signal, rows = signal + earlier_signal, rows + earlier_rows
+        pooled.append((first, last, signal, rows))
+    firsts, lasts, n_signal, n_rows = map(np.array, zip(*pooled))
+    high = blocks["high"].to_numpy()[lasts]
+    return blocks.iloc[firsts].assign(high=high, n_signal=n_signal, n_rows=n_rows)

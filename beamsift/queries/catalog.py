@@ -10,6 +10,7 @@ from beamsift.queries import (
     experiments,
     exploration,
     ingestion,
+    lifecycle,
     preparation,
     selection,
     standings,
@@ -23,6 +24,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 _TOPICS = (
     workflows,
     ingestion,
+    lifecycle,
     preparation,
     exploration,
     training,

@@ -2,13 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beamsift.operators import calibration, comparison, roc, uncertainty
+from beamsift.functions.scores import has_class
+from beamsift.functions.splits import is_train
+from beamsift.operators import calibration, comparison, isotonic, roc, uncertainty
 from beamsift.operators.cleaning import clean
 from beamsift.operators.features import with_physics_features
-from beamsift.operators.predictions import labelled_scores, with_scores
+from beamsift.operators.predictions import distinct_scores, labelled_scores, with_scores
+from beamsift.operators.sampling import with_split
 from beamsift.queries import sql
 from beamsift.schema import EVENT_ID, MODEL_NAME, SCORE
 from beamsift.sources.tables import read_table
+from beamsift.sources.versions import store_table
+from beamsift.sources.workspace import scratch_location, stored
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +61,7 @@ ROC_CURVE_SQL = f"""
 
 def roc_curve_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ROC curve at 101 points, small enough to plot whatever the test set's size."""
-    return roc.roc_grid(_scored(spark, data_dir))
+    return roc.approximate_roc_grid(_scored(spark, data_dir))
 
 
 def auc_raw_vs_probability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +129,12 @@ SCORE_CALIBRATION_SQL = f"""
         count(*) FILTER (label = 1) AS n_signal, count(*) FILTER (label = 0) AS n_background,
         avg(score) AS mean_score, n_signal / count(*) AS signal_share
     FROM {sql.SCORED} GROUP BY model_name, bin_no"""
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn scores into probabilities that match the train side's labels, and store the mappings."""
+    scores = stored(distinct_scores(read_table(spark, data_dir, "predictions")))
+    mappings = isotonic.fit_mappings(scores.where(is_train() & has_class()))
+    mappings = store_table(mappings, output or scratch_location(spark, "calibration"))
+    rows = with_split(scores).select(EVENT_ID, MODEL_NAME, "split_name", SCORE)
+    return isotonic.apply_mappings(rows, mappings)

@@ -10,13 +10,15 @@ from beamsift.operators.correlation import correlation_matrix
 from beamsift.operators.features import with_physics_features
 from beamsift.operators.quality import run_quality
 from beamsift.operators.updates import distinct_events
+from beamsift.operators.yields import signal_yields
 from beamsift.queries import sql
 from beamsift.schema import EVENT_COLUMNS, FEATURES, MEASUREMENTS
 from beamsift.sources.tables import read_table
 
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_physics_features(usable_events(read_table(spark, data_dir, "collisions")))
+    events = read_table(spark, data_dir, "collisions").select(*EVENT_COLUMNS)
+    return with_physics_features(usable_events(events))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +130,9 @@ FEED_DRIFT_SQL = f"""
         max(abs(gap)) AS ks_distance
     FROM {sql.names(MEASUREMENTS)} LEFT JOIN gaps USING (feature)
     GROUP BY feature"""
+
+
+def estimate_signal_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much signal the unlabelled feed holds, overall and per run, by its m_bb spectrum."""
+    feed = distinct_events(read_table(spark, data_dir, "collision_feed"))
+    return signal_yields(read_table(spark, data_dir, "collisions"), feed)

@@ -4,11 +4,14 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beamsift.models import inspection, meta_features, presets
+from beamsift.models import explanation, inspection, meta_features, presets, systematics
 from beamsift.models.datasets import Split, standard_split
 from beamsift.models.scoring import fit_model, fit_models, predict, predict_all
+from beamsift.operators import sampling
+from beamsift.operators.cleaning import usable_events
 from beamsift.operators.roc import roc_auc
-from beamsift.schema import EVENT_ID, LABEL, MODEL_NAME, SCORE
+from beamsift.plans.scoring import train_model
+from beamsift.schema import EVENT_COLUMNS, EVENT_ID, LABEL, MODEL_NAME, SCORE
 from beamsift.sources.tables import read_table
 
 STACK_FOLDS = 3
@@ -106,3 +109,16 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test AUC that the neural network loses when each feature in turn is shuffled."""
     split = _split(spark, data_dir)
     return inspection.permutation_drops(split.test, fit_model(split.train, presets.network()))
+
+
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the baseline scores each event as it does: the Shapley value of each feature."""
+    split = _split(spark, data_dir)
+    return explanation.explain(split, fit_model(split.train, presets.boosted_trees()))
+
+
+def detector_shift_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the baseline's selection and AUC move when a momentum scale is 5% off."""
+    events = read_table(spark, data_dir, "collisions")
+    test = usable_events(sampling.split(events)[1].select(*EVENT_COLUMNS))
+    return systematics.shift_study(test, train_model(events, presets.boosted_trees()))

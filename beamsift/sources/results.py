@@ -1,4 +1,4 @@
-"""The results file: one CSV row per model, under the header ``Model,AUC[,Tag]``."""
+"""The results file: a CSV row per model, best first, under ``Model,AUC[,Tag][,Gap]``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +13,11 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_HEADINGS = {"model_name": "Model", "auc": "AUC", "tag": "Tag"}
+_HEADINGS = {"model_name": "Model", "auc": "AUC", "tag": "Tag", "gap": "Gap"}
 
 
 def write_results(results: DataFrame, path: str) -> None:
-    """Replace the results at ``path`` by ``model_name``, ``auc`` and any ``tag``, best first."""
+    """Replace the results at ``path`` by ``model_name``, ``auc``, any ``tag`` and any ``gap``."""
     columns = [F.col(name).alias(to) for name, to in _HEADINGS.items() if name in results.columns]
     ordered = results.select(*columns).orderBy(F.desc_nulls_last("AUC"), "Model")
     ordered.write.csv(files.replaceable(results.sparkSession, path), mode="overwrite", **_DIALECT)

@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 from beamsift import cli
+from beamsift.plans.ingest import loaded_events
 from beamsift.sources.tables import SCHEMAS, table_path
 from tests.support import csv_line, csv_text, event
 
@@ -36,10 +37,16 @@ def test_compare(run, tmp_path, options, stage):
     assert any(line.startswith(stage) for line in csv_text(tmp_path / "findings" / "row_counts"))
 
 
-def test_ingesting_in_batch_and_as_a_stream(run, tmp_path):
-    assert "events.csv" in run("ingest {csv} {out}/batch")
+def test_compare_can_rank_by_raw_score_and_shows_the_gap(run, tmp_path):
+    assert "gap_to_baseline" in run("compare {csv} {out}/findings --rank-by raw")
+    thresholds = pd.read_parquet(tmp_path / "findings" / "roc_points").threshold
+    assert thresholds.min() < 0 and thresholds.max() > 1
+
+
+def test_ingesting_in_batch_and_as_a_stream(spark, run, tmp_path):
+    assert "events.csv" in run("ingest {csv} {out}/batch --root {csv}")
     run("stream-ingest {csv} {out}/stream")
-    loaded = pd.read_parquet(tmp_path / "batch").query("status == 'loaded'")
+    loaded = loaded_events(spark, str(tmp_path / "batch")).toPandas()
     assert sorted(pd.read_parquet(tmp_path / "stream" / "table").line_id) == sorted(loaded.line_id)
     assert len(loaded) == 600
 
@@ -48,6 +55,9 @@ def test_archive_commands_build_on_each_other(run):
     assert "inserted" in run("merge-feed {collision_feed} {out}/archive --origin {collisions}")
     assert "invalid_label" in run("apply-labels {label_updates} {out}/archive")
     assert "inserted" not in run("merge-feed {collision_feed} {out}/archive")
+    assert "v000001" in run("retire {out}/archive --keep 1")
+    assert "challenger" in run("retrain {collisions} {out}/archive {out}/registry")
+    run("serve {out}/registry 1")
 
 
 def test_a_trained_model_scores_in_batch_and_as_a_stream(run, tmp_path):
@@ -64,6 +74,9 @@ def test_a_resumed_comparison_leaves_models_that_can_score(run):
         "resume {collisions} {out}/trial --models gbt_baseline gbt_tuned --max-models 1"
     )
     assert "scored" in run("score {collision_feed} {out}/trial/models/gbt_baseline {out}/scores")
+    tables = "{collisions} {collision_feed} {label_updates}"
+    options = " {out}/ranks --rank-by probability"
+    assert "auc_raw" in run("validate {out}/trial/models " + tables + options)
 
 
 def test_a_prepared_set_lends_its_scaling_to_a_stream(run, tmp_path):

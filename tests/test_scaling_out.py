@@ -6,14 +6,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from beamsift.models import presets
-from beamsift.models.datasets import standard_split, training_partitions
-from beamsift.models.scoring import fit_models, predict_all
+from beamsift.models.datasets import PARTITIONS_SETTING, standard_split, training_partitions
+from beamsift.models.scoring import fit_models, predict, predict_all
 from beamsift.operators import ordering
-from beamsift.operators.joins import broadcast_if_small, salted_lookup
+from beamsift.operators.joins import broadcast_if_small, occupied_ranges, salted_lookup
+from beamsift.operators.roc import tally_scores
 from beamsift.operators.updates import relabel
+from beamsift.plans.training_set import load_split, store_training_set
 from beamsift.queries.catalog import QUERIES
-from beamsift.sources.tables import read_table
-from tests.support import assert_rows, data_dir, physical_plan
+from beamsift.sources.tables import read_table, small_table
+from tests.support import (
+    assert_rows,
+    data_dir,
+    event,
+    frame,
+    physical_plan,
+    separable_events,
+    shuffled_rows,
+)
 
 
 def plan_of(spark, name: str) -> str:
@@ -76,6 +86,60 @@ def test_only_a_counted_small_side_is_broadcast(spark, as_on_a_cluster):
     assert "Broadcast" not in plan(9)
 
 
+@pytest.fixture
+def default_layout(spark, setting):
+    setting(PARTITIONS_SETTING, "3")
+    assert training_partitions(spark, 10**9) == 3
+    spark.conf.unset(PARTITIONS_SETTING)
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 10**4, 10**7, 10**11])
-def test_training_partitions_stay_bounded(n_rows):
-    assert 0 <= n_rows / training_partitions(n_rows) <= 1_000_000
+def test_training_partitions_stay_bounded_and_use_every_core(spark, default_layout, n_rows):
+    partitions = training_partitions(spark, n_rows)
+    assert 0 <= n_rows / partitions <= 1_000_000
+    assert partitions >= max(spark.sparkContext.defaultParallelism, 2)
+
+
+def test_rows_that_cleaning_drops_do_not_change_a_model(spark, default_layout, tmp_path):
+    usable = separable_events(3600)
+    dropped = [event(key, f9=-999.0) for key in range(5000, 5400)]
+    plain, padded = (frame(spark, "collisions", rows) for rows in (usable, usable + dropped))
+    store_training_set(padded, str(tmp_path))
+    first, *others = (
+        predict(split.test, presets.forest(numTrees=5, maxDepth=4).fit(split.train), "event_id")
+        for split in (*map(standard_split, (plain, padded)), load_split(spark, str(tmp_path)))
+    )
+    for scores in others:
+        assert_rows(scores, first)
+
+
+@pytest.mark.parametrize(
+    ("name", "many_rows", "most"),
+    [
+        ("roc_auc", 20_000, 2),
+        ("roc_curve", 20_000, 2),
+        ("roc_curve_grid", 20_000, 0),
+        ("feature_separation", 20_000, 2),
+        ("feed_drift", 20_000, 2),
+    ],
+)
+def test_ordered_queries_shuffle_twice_at_most(spark, tmp_path, name, many_rows, most):
+    with shuffled_rows(spark, tmp_path) as shuffled:
+        result = QUERIES[name](spark, data_dir("sf0.1"))
+        result.write.format("noop").mode("overwrite").save()
+    assert sum(rows > many_rows for rows in shuffled) == most
+    assert not most or not re.search("rangepartitioning|ExistingRDD", physical_plan(result))
+
+
+def test_value_slices_stay_small_on_crowded_and_tied_scores(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 64)
+    rows = spark.range(9000).selectExpr("0D AS label", "1 - 1e-15 * greatest(id, 3000) AS score")
+    sliced = ordering.in_value_slices(tally_scores(rows, by=[]), [], "score").toPandas()
+    assert sliced.sort_values("score")[ordering.SLICE].is_monotonic_increasing
+    assert len(sliced) == 6000 and sliced[ordering.SLICE].value_counts().max() < 8 * 64
+
+
+def test_occupied_ranges_part_at_the_widest_gaps(spark):
+    keys = [-(2**63), 5, 5, 6, 2**62, 2**63 - 1, None]
+    ranges = occupied_ranges(small_table(spark, zip(keys), "key long"), "key", limit=2)
+    assert ranges == [(-(2**63), -(2**63), 1), (5, 2**63 - 1, 5)]
