@@ -51,15 +51,15 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", first: Sequence[str] =
 
 
 def sample_by_id(rows: DataFrame, limit: int, seed: int) -> DataFrame:
-    """At most ``limit`` of some narrow rows with distinct ``doc_id``, the same in every run."""
+    """At most ``limit`` distinct narrow rows, drawn by ``doc_id``, the same in every run."""
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**53)) / 2**53
     # Thinning first keeps the final top-k small however many partitions feed it.
     generous_share = (2 * limit + 100) / max(rows.count(), 1)
-    return rows.where(draw < generous_share).orderBy(draw, "doc_id").limit(limit)
+    return rows.where(draw < generous_share).distinct().orderBy(draw, "doc_id").limit(limit)
 
 
 def sample_texts(docs: DataFrame, limit: int, seed: int) -> DataFrame:
     """``doc_id`` and ``text`` of at most ``limit`` documents, the same in every run."""
-    chosen = sample_by_id(docs.select("doc_id").distinct(), limit, seed)
+    chosen = sample_by_id(docs.select("doc_id"), limit, seed)
     sampled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return sampled.groupBy("doc_id").agg(F.max("text").alias("text"))

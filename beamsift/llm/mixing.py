@@ -169,7 +169,8 @@ def _with_offsets(documents: DataFrame, seed: int) -> DataFrame:
     rows = rows.withColumn("range", F.floor(F.col("bucket") / _BUCKETS_PER_RANGE))
 
     def before(within: list[str], *order: str) -> Column:
-        so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        ordered = Window.partitionBy(*within).orderBy(*order)
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("size").over(so_far) - F.col("size")
 
     buckets = rows.groupBy("key", "range", "bucket").agg(F.sum("size").alias("size"))
@@ -184,7 +185,7 @@ def _with_offsets(documents: DataFrame, seed: int) -> DataFrame:
 def _area(rate: Column, segments: Column | None = None) -> Column:
     """The integral of a schedule over its first segments, or all. A segment lasts one unit."""
     last = F.greatest(F.size(rate) - 1, F.lit(0)) if segments is None else segments
-    total = F.aggregate(F.slice(rate, 1, last + 1), F.lit(0.0), lambda so_far, value: so_far + value)
+    total = F.aggregate(F.slice(rate, 1, last + 1), F.lit(0.0), lambda so_far, knot: so_far + knot)
     return total - (F.get(rate, 0) + F.get(rate, last)) / 2
 
 

@@ -203,7 +203,8 @@ class _WithinRadius:
 class _SimilarSets:
     def __init__(self, width: int, threshold: Fraction, texts: Sequence[bytes]):
         batch = pa.record_batch({"text": pa.array(texts, pa.binary())})
-        sets = [row for part in arrays.chunks([batch]) for row in _shingle_sets(part["text"], width)]
+        chunks = arrays.chunks([batch])
+        sets = [row for chunk in chunks for row in _shingle_sets(chunk["text"], width)]
         self._sizes, self._threshold = np.array([len(row) for row in sets]), threshold
         _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         # A shingle that only one member has is in no intersection.

@@ -100,7 +100,8 @@ class _Shard:
     def nearest(self, ids: np.ndarray, queries: np.ndarray, k: int, beam: int) -> pa.RecordBatch:
         points = self._graph.search(queries, beam)
         with np.errstate(over="ignore"):
-            squares = [np.square(self._vectors[row] - at).sum(1) for at, row in zip(queries, points)]
+            gaps = (self._vectors[found] - query for query, found in zip(queries, points))
+            squares = [np.square(gap).sum(axis=1) for gap in gaps]
         # Of a vector's copies only the first k can rank, or one more if the query is among them.
         copies = np.minimum(self._copies[points], k + 1)
         query_ids = np.repeat(ids, copies.sum(axis=1))

@@ -2,7 +2,8 @@
 
 Only documents longer than a sequence are cut (Ding et al., 2024). The pieces are dealt into
 shards by their own hash, so every shard sees the corpus's mix of sizes, sources and copies, and
-is packed on its own, longest piece first.
+is packed on its own, longest piece first. A table that is already in training order is cut into
+consecutive shards instead, so that the sequences follow that order.
 """
 
 from collections import Counter, defaultdict
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beamsift.llm.corpus import word_count
+from beamsift.llm.stages import lookup
+from beamsift.operators.ordering import running_totals
 from beamsift.sources.workspace import stored
 
 SHARD_PIECES = 2**13
@@ -45,17 +48,20 @@ def pack_documents(
     size: Column | None = None,
     cluster: Column | None = None,
     shard_pieces: int = SHARD_PIECES,
+    keep_order: bool = False,
 ) -> DataFrame:
     """Place every token of every row in the tightest bin that the ``rules`` allow.
 
     ``size`` counts a row's tokens, by default its words. ``cluster`` names its class of
-    duplicates, by default its exact text; a null cluster conflicts with nothing.
+    duplicates, by default its exact text; a null cluster conflicts with nothing. By default the
+    order of the rows plays no part. With ``keep_order``, for a table as read from its files, a
+    bin only mixes rows of one stretch of ``shard_pieces``, and ``bin_id`` rises with the stretch.
 
     Returns a row per piece: ``bin_id``, its ``offset`` in the bin, ``doc_id``, ``copy``, ``piece``,
     its ``start`` in the document, its ``size``, ``source`` and ``cluster`` (a hash). Equal rows
-    are all packed, numbered by ``copy`` from 0. Null ids and sources are values like any other.
-    Rows without tokens, such as null texts, have no piece. Other columns are ignored. The result
-    does not depend on the order of the rows, and no documents give no rows.
+    are all packed, and ``copy`` tells them apart: it counts them from 0 or, with ``keep_order``,
+    is the row's place in the table. Null ids and sources are values like any other. Rows without
+    tokens, such as null texts, have no piece. Other columns are ignored. No documents give no rows.
     """
     size = word_count("text") if size is None else size.cast("long")
     cluster = F.col("text") if cluster is None else cluster
@@ -65,20 +71,11 @@ def pack_documents(
         F.when(cluster.isNotNull(), F.xxhash64(cluster)).alias("cluster"),
         size.alias("tokens"),
     )
-    counted = stored(rows.groupBy(*rows.columns).count()).where("tokens > 0")
-    per_copy = F.ceil(F.col("tokens") / rules.capacity)
-    total = counted.agg(F.sum(per_copy * F.col("count"))).first()[0] or 1
-
-    lots = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_AT_ONCE))
-    copies = F.sequence("lot", F.least(F.col("lot") + _COPIES_AT_ONCE, "count") - 1)
-    pieces = (
-        counted.withColumn("lot", F.explode(lots))
-        .withColumn("copy", F.explode(copies))
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), per_copy - 1)))
-        .withColumn("start", F.col("piece") * rules.capacity)
-        .withColumn("size", F.least(F.col("tokens") - F.col("start"), F.lit(rules.capacity)))
-    )
-    shard = F.pmod(F.xxhash64(*_PIECE), F.lit(-(-total // shard_pieces)))
+    if keep_order:
+        pieces, shard = _pieces(_in_order(rows), rules), F.expr(f"copy DIV {shard_pieces}")
+    else:
+        pieces = _pieces(_with_copies(rows), rules)
+        shard = F.pmod(F.xxhash64(*_PIECE), F.lit(max(-(-pieces.count() // shard_pieces), 1)))
 
     def pack_shard(table: pa.Table) -> pa.Table:
         return _pack(table, rules)
@@ -91,6 +88,38 @@ def pack_documents(
     return dealt.applyInArrow(pack_shard, layout)
 
 
+def _with_copies(rows: DataFrame) -> DataFrame:
+    """Number equal rows by counting them on the map side, so that no window holds them all."""
+    counted = stored(rows.groupBy(*rows.columns).count())
+    lots = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_AT_ONCE))
+    copies = F.sequence("lot", F.least(F.col("lot") + _COPIES_AT_ONCE, "count") - 1)
+    return counted.withColumn("lot", F.explode(lots)).withColumn("copy", F.explode(copies))
+
+
+def _in_order(rows: DataFrame) -> DataFrame:
+    """Number rows by file name and place in the file, however the scan is split."""
+    origin = F.struct(
+        F.input_file_name().alias("file"),
+        F.input_file_block_start().alias("start"),
+        F.spark_partition_id().alias("partition"),
+    )
+    placed = stored(rows.withColumns({"block": origin, "place": F.monotonically_increasing_id()}))
+    blocks = placed.groupBy("block").agg(F.count("*").alias("n"), F.max("place").alias("last"))
+    counted = running_totals(blocks, [], ["block"], {"so_far": "n"})
+    shifted = lookup(placed, counted.selectExpr("block", "so_far - 1 - last AS shift"), "block")
+    return shifted.withColumn("copy", F.col("place") + F.col("shift"))
+
+
+def _pieces(rows: DataFrame, rules: BinRules) -> DataFrame:
+    numbers = F.sequence(F.lit(0), F.ceil(F.col("tokens") / rules.capacity) - 1)
+    return (
+        rows.where("tokens > 0")
+        .withColumn("piece", F.explode(numbers))
+        .withColumn("start", F.col("piece") * rules.capacity)
+        .withColumn("size", F.least(F.col("tokens") - F.col("start"), F.lit(rules.capacity)))
+    )
+
+
 @dataclass
 class _Bin:
     number: int

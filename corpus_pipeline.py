@@ -45,8 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every read in a sequence. Two reads of one text never share a sequence."""
-    return pack_documents(docs)
+    """Place every read in a sequence, in training order. No sequence holds a text twice."""
+    return pack_documents(docs, keep_order=True)
 
 
 STAGES = [

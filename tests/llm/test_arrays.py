@@ -41,5 +41,6 @@ def test_bytes_survive_a_round_trip(values):
 def test_chunks_hold_whole_rows_and_lose_none(monkeypatch):
     monkeypatch.setattr(arrays, "CHUNK_BYTES", 10)
     values = ["abcd", None, "x" * 50, "", "efghij", "klmnop", "q"]
-    chunks = [chunk["text"].to_pylist() for chunk in arrays.chunks([pa.record_batch({"text": values})])]
+    batch = pa.record_batch({"text": values})
+    chunks = [chunk["text"].to_pylist() for chunk in arrays.chunks([batch])]
     assert len(chunks) > 2 and sum(chunks, []) == values

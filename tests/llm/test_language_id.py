@@ -10,7 +10,8 @@ from tests.llm.support import SYLLABLES, documents, prose, with_clashing_columns
 
 def corpus(seeds: range, n_words: int) -> list[tuple]:
     languages = [*SYLLABLES]
-    return [(seed, prose(seed, n_words, languages[seed % 3]), languages[seed % 3]) for seed in seeds]
+    spoken = {seed: languages[seed % 3] for seed in seeds}
+    return [(seed, prose(seed, n_words, lang), lang) for seed, lang in spoken.items()]
 
 
 def verdicts(spark, rows, filters) -> list:

@@ -3,7 +3,6 @@
 from collections import Counter
 
 import numpy as np
-import pytest
 
 from beamsift.llm import mixing
 from beamsift.sources.tables import small_table
@@ -32,7 +31,7 @@ def test_targets_caps_and_odd_rows(spark):
     for _, text, _, source in rows:
         sizes[source] += len(brute_force.words(text))
     targets = brute_force.mix_targets(sizes)
-    expected = [(i, s, len(brute_force.words(text)), sizes[s], targets[s]) for i, text, _, s in rows]
+    expected = [(i, s, len(brute_force.words(t)), sizes[s], targets[s]) for i, t, _, s in rows]
     assert_rows([row[:5] for row in usage], expected)
     for row in usage:
         assert row.taken in [epochs * row.size for epochs in range(4)]
@@ -68,7 +67,8 @@ def test_the_order_follows_the_schedules_whatever_the_layout(spark, monkeypatch)
 
 
 def test_a_source_without_weight_is_never_read_and_the_rest_stop_at_their_cap(spark):
-    sizes = sized(spark, [(1, "some", 10), (2, "zero", 100), (3, "unlisted", 100), (4, "some", None)])
+    rows = [(1, "some", 10), (2, "zero", 100), (3, "unlisted", 100), (4, "some", None)]
+    sizes = sized(spark, rows)
     mix = mixing.plan_mix(sizes, scheduled(spark, some=[1.0, 1.0], zero=[0.0, 0.0]), max_epochs=2)
     assert_rows(mix.reads, [(1, 10, 0, 5.0), (1, 10, 1, 15.0)])
 

@@ -10,7 +10,8 @@ from tests.llm.brute_force import words
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_rows
 
-pieces = st.tuples(st.integers(1, 12), st.none() | st.integers(0, 5), st.sampled_from([*"abc", None]))
+sources = st.sampled_from([*"abc", None])
+pieces = st.tuples(st.integers(1, 12), st.none() | st.integers(0, 5), sources)
 
 
 @settings(deadline=None)
@@ -22,7 +23,8 @@ def test_each_piece_goes_to_the_tightest_compatible_bin(items):
     def room(held: list) -> int:
         return 12 - sum(size for size, _, _ in held)
 
-    for (size, cluster, source), (number, offset) in zip(items, packing._best_fit(*zip(*items), rules)):
+    places = packing._best_fit(*zip(*items), rules)
+    for (size, cluster, source), (number, offset) in zip(items, places, strict=True):
         allowed = {
             name: room(held)
             for name, held in bins.items()
@@ -59,7 +61,17 @@ def test_every_word_is_placed_once_and_copies_never_meet(spark):
 def test_sizes_and_clusters_can_come_from_columns(spark):
     docs = documents(spark, {1: "aaaa", 2: "bbb", 3: "cc", 4: "d"})
     packed = pack_documents(docs, BinRules(10), F.col("n_chars"), F.col("doc_id") % 2)
-    assert_rows(packed.select("doc_id", "bin_id", "offset"), [(1, 0, 0), (2, 0, 4), (3, 1, 0), (4, 1, 2)])
+    places = packed.select("doc_id", "bin_id", "offset")
+    assert_rows(places, [(1, 0, 0), (2, 0, 4), (3, 1, 0), (4, 1, 2)])
+
+
+def test_sequences_can_follow_the_order_of_a_stored_table(spark, tmp_path):
+    docs = documents(spark, {doc_id: prose(doc_id, 1 + doc_id // 9) for doc_id in range(300)})
+    path, falling = str(tmp_path / "ordered"), F.desc("doc_id")
+    docs.repartitionByRange(5, falling).sortWithinPartitions(falling).write.parquet(path)
+    packed = pack_documents(spark.read.load(path), BinRules(40), shard_pieces=50, keep_order=True)
+    places = packed.select("doc_id", "copy", F.shiftright("bin_id", 32))
+    assert_rows(places, [(299 - place, place, place // 50) for place in range(300)])
 
 
 def test_no_documents_give_no_rows(spark):

@@ -13,7 +13,8 @@ SECRET = "password = madeup-42"
 
 
 def write_tables(spark, folder, rows, labels) -> str:
-    with_clashing_columns(documents(spark, rows)).write.parquet(table_path(str(folder), "documents"))
+    docs = with_clashing_columns(documents(spark, rows))
+    docs.write.parquet(table_path(str(folder), "documents"))
     labelled = small_table(spark, labels, "doc_id long, quality int")
     labelled.write.parquet(table_path(str(folder), "labels"))
     return str(folder)

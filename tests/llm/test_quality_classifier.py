@@ -55,7 +55,7 @@ def test_layout_and_unusable_labels_change_nothing(spark, corpus, labels, model)
 
 def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(spark, model):
     spoilt_late = f"{prose(1, 5000)} {prose(2, 55_000).replace(' ', '### ')}"
-    rows = [*ODD_TEXTS.items(), (1, made_up(1)), (1, made_up(1)), (None, made_up(1)), (2, spoilt_late)]
+    rows = [*ODD_TEXTS.items(), *[(1, made_up(1))] * 2, (None, made_up(1)), (2, spoilt_late)]
     scored = classify_quality(with_clashing_columns(documents(spark, rows)), model).collect()
     scores = {row.doc_id: row.score for row in scored}
     assert len(scored) == len(rows) and all(0 <= score <= 1 for score in scores.values())

@@ -45,7 +45,7 @@ def test_base_counts_of_planted_and_odd_rows(spark):
     ]
     rows = [*enumerate(texts), *ODD_TEXTS.items(), (0, texts[0]), (None, CLEAN)]
     judged = judge_by_rules(with_clashing_columns(documents(spark, rows))).collect()
-    assert_rows([row[:7] for row in judged], [(doc_id, *base_counts(text)) for doc_id, text in rows])
+    assert_rows([row[:7] for row in judged], [(key, *base_counts(text)) for key, text in rows])
     assert all(row.kept != row.base_failed for row in judged)
 
 

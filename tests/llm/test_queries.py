@@ -81,13 +81,15 @@ def test_secret_findings(run, texts):
     for row in rows:
         spans = brute_force.pattern_secrets(texts[row.doc_id])
         kinds, listed = Counter(span[0] for span in spans), ["{}:{}:{}".format(*s) for s in spans]
-        assert row[1:5] == (kinds["assign"], kinds["access"], kinds["hex"], digest(",".join(listed)))
+        assert row[1:4] == (kinds["assign"], kinds["access"], kinds["hex"])
+        assert row.base_sha256 == digest(",".join(listed))
         assert set(listed) <= set(row.spans.split(","))
 
 
 def test_embedding_neighbours(run):
     columns = "query_id bigint, rank int, vec_id bigint, score double"
-    found = {(row.query_id, row.vec_id) for row in run(queries.embedding_neighbours, columns, "sf0.1")}
+    result = run(queries.embedding_neighbours, columns, "sf0.1")
+    found = {(row.query_id, row.vec_id) for row in result}
     rows = sample_rows("embeddings", "sf0.1")
     ids, vectors = (np.array([row[name] for row in rows]) for name in ("vec_id", "embedding"))
     exact = {
@@ -119,7 +121,7 @@ def test_packed_sequences(run, texts):
     for row in rows:
         assert row.offset + row.size <= 2048
         placed[row.doc_id] += row.size
-    assert placed == Counter({doc_id: len(brute_force.words(text)) for doc_id, text in texts.items()})
+    assert placed == Counter({key: len(brute_force.words(text)) for key, text in texts.items()})
     assert placed.total() / (2048 * len({row.bin_id for row in rows})) > 0.85
 
 

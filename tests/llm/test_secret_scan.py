@@ -47,7 +47,8 @@ def test_pattern_spans_of_planted_and_odd_rows(spark, model):
     rows = [*enumerate(texts), *ODD_TEXTS.items(), (0, texts[0]), (None, HEX)]
     found = find_secrets(with_clashing_columns(documents(spark, rows)), model)
     assert not re.search("Exchange|Python|Arrow", physical_plan(found))
-    spans = [(row.doc_id, [s for s in row.secrets if s.kind != "random"]) for row in found.collect()]
+    by_pattern = F.filter("secrets", lambda span: span.kind != "random")
+    spans = found.select("doc_id", by_pattern).collect()
     assert_rows(spans, [(doc_id, pattern_secrets(text)) for doc_id, text in rows])
 
 
