@@ -34,17 +34,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def one_row_per_id(rows: DataFrame, key: str = "doc_id", first: Sequence[str] = ()) -> DataFrame:
-    """Drop rows without an id, and keep the greatest of rows that share one.
+def one_row_per_id(
+    rows: DataFrame, key: str = "doc_id", greatest: Sequence[str] = ("text",)
+) -> DataFrame:
+    """Drop rows without an id. Of rows that share one, keep the ``greatest`` by those columns.
 
-    Rows are compared by the columns in ``first`` and then by all. The ids alone are checked
-    beforehand, so a table with a proper key is never shuffled.
+    Rows that tie in them are compared whole, as JSON. The ids alone are checked beforehand, so a
+    table with a proper key is never shuffled.
     """
     known = rows.where(F.col(key).isNotNull()).withColumn(key, F.col(key).cast("long"))
     if known.groupBy(key).count().where("count > 1").count() == 0:
         return known
-    preferred = [F.desc(f"row.{name}") for name in first]
-    greatest_first = Window.partitionBy(key).orderBy(*preferred, F.desc("row"))
+    preferred = [F.desc(f"row.{name}") for name in greatest]
+    greatest_first = Window.partitionBy(key).orderBy(*preferred, F.to_json("row"))
     packed = known.select(key, F.struct("*").alias("row"))
     ranked = packed.withColumn("rank", F.row_number().over(greatest_first))
     return ranked.where("rank = 1").select("row.*")

@@ -45,7 +45,7 @@ class Mix:
 
     def arrange(self, docs: DataFrame) -> DataFrame:
         """A row of ``docs`` per read, range-sorted; it sets ``epoch`` and ``position``."""
-        rows = one_row_per_id(docs.drop("epoch", "position"), first=("text", "source"))
+        rows = one_row_per_id(docs.drop("epoch", "position"), greatest=("text", "source"))
         return rows.join(self.reads.drop("size"), "doc_id").orderBy("position", "doc_id", "epoch")
 
 
@@ -64,7 +64,7 @@ def measure_sizes(docs: DataFrame) -> DataFrame:
 
     Rows without an id are left out, and of rows that share one the greatest text counts.
     """
-    unique = one_row_per_id(docs.select("doc_id", "text", "source"))
+    unique = one_row_per_id(docs.select("doc_id", "text", "source"), greatest=("text", "source"))
     return stored(unique.select("doc_id", "source", word_count("text").alias("size")))
 
 
@@ -152,8 +152,8 @@ def _overall_rate(sources: DataFrame) -> list[float]:
     # Decimals add up to the same sum in any order.
     total = F.sum(F.col("rate").cast("decimal(28, 8)")).cast("double")
     rows = knots.groupBy("knot").agg(total.alias("rate"), F.count("*").alias("sources")).collect()
-    if len({row.sources for row in rows}) > 1:
-        raise ValueError("all schedules must have the same number of weights")
+    if len(rows) == 1 or len({row.sources for row in rows}) > 1:
+        raise ValueError("all schedules must have the same number of weights, and at least two")
     return [row.rate for row in sorted(rows)] or [0.0, 0.0]
 
 

@@ -4,9 +4,13 @@ Two signatures that differ in at most ``radius`` places have, by the pigeonhole
 with at most ``radius // chunks`` differences (Norouzi et al., 2012). Every chunk is indexed under
 each choice of that many blanked places, so every such pair shares a bucket. Buckets are joined on
 the whole signature, and the groups that this gives are confirmed on the full shingle sets.
+
+A bucket can be crowded in two ways, and neither makes the work quadratic. ``linking`` settles a
+crowd of near copies against one block of them. Documents that share only boilerplate leave a
+crowded bucket, because too few of their shingles occur in any other member.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -104,7 +108,8 @@ def near_duplicate_classes(
     sketches = sketches.withColumn("first", F.coalesce("first", "doc_id"))
     distinct = sketches.where("n_shingles > 0 AND doc_id = first")
 
-    candidates = hamming_components(distinct.select("doc_id", "signature"), index)
+    linkable = partial(_linkable, distinct, texts, shingle_words, threshold)
+    candidates = hamming_components(distinct.select("doc_id", "signature"), index, linkable)
     links = _confirmed_links(candidates, distinct, texts, shingle_words, threshold)
     components = connected_components(links).withColumnRenamed("doc_id", "first")
     component_id = F.coalesce("component_id", "first")
@@ -118,28 +123,55 @@ def near_duplicate_classes(
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The one document of each class that ``near_duplicate_classes`` keeps, with all columns."""
-    unique = one_row_per_id(docs, first=["text"])
+    unique = one_row_per_id(docs)
     dropped = stored(near_duplicate_classes(unique, **options).where("NOT kept").select("doc_id"))
     dropped = broadcast_if_small(dropped, BROADCAST_ROWS)
     return unique.join(dropped, unique["doc_id"] == dropped["doc_id"], "anti")
 
 
-def hamming_components(signatures: DataFrame, index: HammingIndex) -> DataFrame:
+def hamming_components(
+    signatures: DataFrame,
+    index: HammingIndex,
+    screen: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The components of all pairs of ``(doc_id, signature)`` rows within the index's radius.
 
-    As in ``connected_components``, only documents with a smaller fellow have a row.
+    As in ``connected_components``, only documents with a smaller fellow have a row. ``screen``
+    takes the ids in buckets that one task cannot hold, and returns those worth joining there.
     """
     postings = shared_keys(signatures, partial(_postings, index), "key long, doc_id long")
     # Close signatures share most of their buckets. Of buckets with the same members, one will do.
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "doc_id")).alias(half) for half in ("low", "high")]
-    alike = postings.groupBy("key").agg(*halves).groupBy("low", "high")
-    members = lookup(postings, alike.agg(F.min("key").alias("key")).select("key"), "key")
+    crowded = (F.count("*") > 2 * BLOCK_DOCUMENTS).alias("crowded")
+    alike = postings.groupBy("key").agg(*halves, crowded).groupBy("low", "high", "crowded")
+    members = lookup(postings, alike.agg(F.min("key").alias("key")).drop("low", "high"), "key")
+    crowds = members.where("crowded")
+    if screen and crowds.count():
+        screened = crowds.join(stored(screen(crowds.select("doc_id"))), "doc_id", "semi")
+        members = members.where("NOT crowded").unionByName(screened)
     members = members.select(F.col("key").alias("group"), "doc_id", F.lit(1).alias("weight"))
     payloads = signatures.select("doc_id", F.col("signature").alias("payload"))
     similarity = partial(_WithinRadius, index)
     return connected_components(spanning_links(members, payloads, similarity, BLOCK_DOCUMENTS))
 
 
+def _linkable(
+    sizes: DataFrame, texts: DataFrame, shingle_words: int, threshold: float, ids: DataFrame
+) -> DataFrame:
+    """Those of some documents that have enough shingles in common with the rest to reach one."""
+
+    def shingles(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for chunk in arrays.chunks(batches):
+            sets = _shingle_sets(chunk["text"], shingle_words)
+            doc_ids = np.repeat(chunk["doc_id"].to_numpy(), [len(row) for row in sets])
+            yield pa.record_batch({"key": np.concatenate(sets).view(np.int64), "doc_id": doc_ids})
+
+    shared = shared_keys(texts.join(ids, "doc_id", "semi"), shingles, "key long, doc_id long")
+    counted = shared.groupBy("doc_id").count().join(sizes, "doc_id")
+    needed = F.floor(threshold * F.col("n_shingles"))
+    return counted.where(F.col("count") >= needed).select("doc_id")
+
+
 def _confirmed_links(
     candidates: DataFrame, sizes: DataFrame, texts: DataFrame, shingle_words: int, threshold: float
 ) -> DataFrame:

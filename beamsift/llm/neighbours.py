@@ -60,7 +60,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     # NaN is above infinity in Spark, and a null component makes the test null.
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     non_zero = F.exists("embedding", lambda value: value != 0)
-    return one_row_per_id(typed.where(finite & non_zero), "vec_id")
+    return one_row_per_id(typed.where(finite & non_zero), "vec_id", greatest=["embedding"])
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:

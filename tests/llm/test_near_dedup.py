@@ -117,5 +117,20 @@ def test_chains_and_crowds_in_groups_of_many_blocks(spark, monkeypatch):
     check(documents(spark, texts), texts, 5)
 
 
+def test_documents_that_share_only_boilerplate_leave_crowded_buckets(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 8)
+    largest_groups = []
+
+    def measured(members, *arguments):
+        largest_groups.append(members.groupBy("group").count().agg(F.max("count")).first()[0])
+        return spanning_links(members, *arguments)
+
+    monkeypatch.setattr(near_dedup, "spanning_links", measured)
+    texts = {doc_id: f"{prose(0, 60)} {prose(doc_id, 60)}" for doc_id in range(1, 200)}
+    texts[200] = f"{texts[7]} toma"
+    assert check(documents(spark, texts), texts, 5)[200] == 7
+    assert largest_groups[0] <= 16
+
+
 def test_no_documents_give_no_rows(spark):
     check(documents(spark, {}), {}, 5)
