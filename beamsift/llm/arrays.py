@@ -100,9 +100,10 @@ def binary_column(texts: Ragged) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(texts.lengths), buffers)
 
 
-def code_points(column: pa.Array) -> Ragged:
+def code_points(column: pa.Array, lower: bool = False) -> Ragged:
     """The code points of each text, with a space before and after. Nulls count as empty."""
-    texts = [f" {text or ''} " for text in column.to_pylist()]
+    decoded = (data.decode(errors="replace") for data in map(bytes, bytes_of(column).rows()))
+    texts = [f" {text.lower() if lower else text} " for text in decoded]
     values = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
     return Ragged(values, bounds_of(np.array([len(text) for text in texts])))
 

@@ -47,7 +47,7 @@ class FilterSettings:
 
     def ngrams(self, texts: pa.Array) -> list[Ragged]:
         """For each order, the n-grams of the lower-cased letters, with a space between words."""
-        codes, bounds = arrays.code_points(pc.utf8_lower(texts))
+        codes, bounds = arrays.code_points(texts, lower=True)
         letters = np.strings.isalpha(np.arange(codes.max() + 1, dtype=np.uint32).view("U1"))
         is_letter = letters.take(codes)
         stays = is_letter | np.roll(is_letter, 1)

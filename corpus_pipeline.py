@@ -5,6 +5,8 @@ standard tables. All but the last return the columns of ``documents``. Odd rows
 operator describes, and other columns are dropped.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from beamsift.llm.near_dedup import drop_near_duplicates
 from beamsift.llm.packing import pack_documents
 from beamsift.llm.quality_classifier import classify_quality, train_quality_model
 from beamsift.llm.secret_scan import redact_secrets, train_token_model, weakly_labelled_samples
+from beamsift.session import build_session
 from beamsift.sources.workspace import stored
 
 
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of the documents and labels tables")
+    parser.add_argument("output", help="a new location for the packed sequences")
+    args = parser.parse_args()
+    run(build_session("beamsift corpus pipeline"), args.tables).write.parquet(args.output)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from beamsift.llm import queries
+from beamsift.llm.__main__ import main
 from tests.llm import brute_force
 from tests.llm.support import sample_rows
 from tests.support import assert_rows, data_dir
@@ -140,3 +141,9 @@ def test_document_languages(run):
     assert all(row.held_out == (crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     lang = {row["doc_id"]: row["lang"] for row in sample_rows("documents", "sf0.01")}
     assert np.mean([row.lang_pred == lang[row.doc_id] for row in rows if row.held_out]) >= 0.98
+
+
+def test_the_command_line_writes_a_whole_result(spark, texts, tmp_path):
+    main(["packed_sequences", data_dir("sf0.001"), str(tmp_path / "packed")])
+    written = spark.read.parquet(str(tmp_path / "packed"))
+    assert written.select("doc_id").distinct().count() == len(texts)
