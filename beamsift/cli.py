@@ -39,7 +39,7 @@ _LOCATIONS = {
     "predictions": "Parquet table of stored model outputs",
     "catalog": "Parquet table of registered models",
     "archive": "folder of the archive's versions",
-    "model": "folder of a stored model",
+    "model": "folder of a stored model; to score, also a registry",
     "models": "folder of stored models, each under its name",
     "registry": "folder of a model's versions and of the record of which one serves",
     "training_set": "output of the prepare command",
@@ -132,9 +132,16 @@ def train(spark: SparkSession, args: Namespace) -> None:
     train_and_store(events, STANDARD_MODELS[args.kind](), args.model)
 
 
+def _model_to_use(spark: SparkSession, location: str) -> tuple[str, int | None]:
+    """The folder and version of a registry's serving model, or else the newest at the location."""
+    registry = promotion.ModelRegistry(spark, location)
+    return (registry.models, registry.serving()) if registry.serving() else (location, None)
+
+
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score new events with a stored model."""
-    scores = score_feed(read_as(spark, args.feed, "collision_feed"), args.model, args.output)
+    model, version = _model_to_use(spark, args.model)
+    scores = score_feed(read_as(spark, args.feed, "collision_feed"), model, args.output, version)
     return scores.groupBy("status", "reason").count()
 
 
@@ -171,7 +178,8 @@ def stream_prepare(spark: SparkSession, args: Namespace) -> StreamJob:
 def stream_score(spark: SparkSession, args: Namespace) -> StreamJob:
     """Score each arriving event once with a stored model."""
     feed = stream_as(spark, args.feed, "collision_feed")
-    return score_stream(feed, partial(load_model, spark, args.model), args.output)
+    model = partial(load_model, spark, *_model_to_use(spark, args.model))
+    return score_stream(feed, model, args.output)
 
 
 def stream_labels(spark: SparkSession, args: Namespace) -> StreamJob:

@@ -17,6 +17,12 @@ def distinct_events(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates([EVENT_ID])
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A text that is the same for the same rows, in whatever order and files they come."""
+    hashes = F.xxhash64(*rows.columns).cast("decimal(20)")
+    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(hashes)).first())
+
+
 def upsert_events(archive: DataFrame, feed: DataFrame, partitions: int) -> DataFrame:
     """The archive with the feed's events merged in, and each row's ``outcome``, in id ranges.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beamsift.operators.updates import rejected_updates, relabel, upsert_events
+from beamsift.operators.updates import fingerprint, rejected_updates, relabel, upsert_events
 from beamsift.schema import EVENT_ID, LABEL
 from beamsift.sources import files
 from beamsift.sources.ranged import RangedTable
@@ -31,13 +31,14 @@ class Archive:
             merged = change.replace(upsert_events(change.touched, feed, change.partitions))
         return merged.unionByName(change.untouched.withColumn("outcome", F.lit("kept")))
 
-    def apply_labels(self, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def apply_labels(self, updates: DataFrame, **notes) -> tuple[DataFrame, DataFrame]:
         """Give each event its latest valid label.
 
         Returns the new archive with what changed on each row, and the updates that were set
-        aside with their ``rejection``. Both are stored in the same version.
+        aside with their ``rejection``. Both are stored in the same version, with any ``notes``.
         """
         with self._table.change(updates) as change:
+            change.notes |= notes
             rows = relabel(change.touched, updates)
             ranges = rows.repartitionByRange(change.partitions, EVENT_ID)
             relabelled = change.replace(ranges.sortWithinPartitions(EVENT_ID))
@@ -51,6 +52,14 @@ class Archive:
             updates.sparkSession.read.schema(rejected.schema).parquet(rejected_path),
         )
 
+    def refresh(self, feed: DataFrame, updates: DataFrame) -> DataFrame:
+        """``merge_feed`` and ``apply_labels``, unless the same input made the current version."""
+        inputs, latest = [fingerprint(feed), fingerprint(updates)], self._table.latest()
+        if not latest or self._table.manifest(latest).notes.get("inputs") != inputs:
+            self.merge_feed(feed)
+            self.apply_labels(updates, inputs=inputs)
+        return self.events()
+
     def retire(self, keep: int) -> list[str]:
         """Retire all but the newest ``keep`` versions, as ``RangedTable.retire`` does."""
         return self._table.retire(keep)

@@ -15,6 +15,7 @@ from beamsift.models.scoring import auc_on
 from beamsift.models.store import load_model, model_notes, save_model
 from beamsift.operators import sampling
 from beamsift.operators.cleaning import drop_incomplete, usable_events
+from beamsift.operators.updates import fingerprint
 from beamsift.plans.scoring import train_model
 from beamsift.schema import EVENT_COLUMNS, EVENT_ID, LABEL, SIGNAL
 from beamsift.sources import files
@@ -37,18 +38,18 @@ class ModelRegistry:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark, self._models = spark, files.join(location, "models")
+        self._spark, self.models = spark, files.join(location, "models")
         self._choices = Versions(spark, files.join(location, "serving"))
 
     def notes(self) -> dict[int, dict]:
         """What was recorded with each stored version."""
-        numbers = Versions(self._spark, self._models).complete()
-        return {number: model_notes(self._spark, self._models, number) for number in numbers}
+        numbers = Versions(self._spark, self.models).complete()
+        return {number: model_notes(self._spark, self.models, number) for number in numbers}
 
     def add(self, model: PipelineModel, notes: dict) -> int:
         """Store a model as a new version, without serving it."""
-        save_model(self._spark, model, self._models, notes=notes)
-        return Versions(self._spark, self._models).latest()
+        save_model(self._spark, model, self.models, notes=notes)
+        return Versions(self._spark, self.models).latest()
 
     def serving(self) -> int | None:
         """The version that serves, if one has been chosen."""
@@ -59,15 +60,15 @@ class ModelRegistry:
 
     def serve(self, version: int) -> None:
         """Put a stored version in service, which also undoes a promotion."""
-        if version not in Versions(self._spark, self._models).complete():
-            raise FileNotFoundError(f"no version {version} at {self._models}")
+        if version not in Versions(self._spark, self.models).complete():
+            raise FileNotFoundError(f"no version {version} at {self.models}")
         if version != self.serving():
             with self._choices.new() as folder:
                 files.write_text(self._spark, files.join(folder, _CHOICE), json.dumps(version))
 
     def load(self, version: int | None = None) -> PipelineModel:
         """A stored version with its scaling, by default the one that serves."""
-        return load_model(self._spark, self._models, version or self.serving())
+        return load_model(self._spark, self.models, version or self.serving())
 
 
 @dataclass(frozen=True)
@@ -81,9 +82,8 @@ class _Record:
 
 def _describe(events: DataFrame, estimator: Estimator) -> _Record:
     train = usable_events(sampling.split(events.select(EVENT_ID, *EVENT_COLUMNS))[0])
-    n_rows, content = train.agg(F.count("*"), F.bit_xor(F.xxhash64(*train.columns))).first()
     settings = sorted((param.name, value) for param, value in estimator.extractParamMap().items())
-    return _Record(json.dumps([n_rows, content, settings]), n_rows)
+    return _Record(json.dumps([fingerprint(train), settings]), train.count())
 
 
 def retrain(

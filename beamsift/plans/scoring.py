@@ -28,14 +28,16 @@ def train_and_store(
     save_model(events.sparkSession, train_model(events, estimator, key), location)
 
 
-def score_feed(feed: DataFrame, model_location: str, location: str) -> DataFrame:
+def score_feed(
+    feed: DataFrame, model_location: str, location: str, version: int | None = None
+) -> DataFrame:
     """Score each distinct unlabelled event with a stored model; return the written rows.
 
     The output is a new version at ``location``, partitioned by ``status``. ``'scored'`` events
     have a score and a prediction, ``'rejected'`` ones the ``reason`` why no model can take them.
     """
     spark = feed.sparkSession
-    model = load_model(spark, model_location)
+    model = load_model(spark, model_location, version)
     events = zero_filled(distinct_events(feed.select(EVENT_ID, *MEASUREMENTS)), MEASUREMENTS)
 
     scored = predict(with_feature_vector(events.where(is_scorable())), model, EVENT_ID)

@@ -42,10 +42,8 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None =
     location = output or scratch_location(spark, "promotion")
     original, feed, updates = _tables(spark, data_dir)
     archive = Archive(spark, files.join(location, "archive"), table_path(data_dir, "collisions"))
-    archive.merge_feed(feed)
-    archive.apply_labels(updates)
     registry = ModelRegistry(spark, files.join(location, "registry"))
-    return retrain(registry, original, archive.events())
+    return retrain(registry, original, archive.refresh(feed, updates))
 
 
 def archive_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

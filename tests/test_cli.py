@@ -58,6 +58,7 @@ def test_archive_commands_build_on_each_other(run):
     assert "v000001" in run("retire {out}/archive --keep 1")
     assert "challenger" in run("retrain {collisions} {out}/archive {out}/registry")
     run("serve {out}/registry 1")
+    assert "scored" in run("score {collision_feed} {out}/registry {out}/scores")
 
 
 def test_a_trained_model_scores_in_batch_and_as_a_stream(run, tmp_path):

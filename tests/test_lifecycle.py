@@ -7,6 +7,7 @@ from beamsift.models.scoring import auc_on, predict
 from beamsift.plans import validation
 from beamsift.plans.promotion import ModelRegistry
 from beamsift.queries import lifecycle
+from beamsift.sources.versions import Versions
 from tests.support import assert_rows, csv_text, deliver, frame, hour, in_train, separable_events
 
 pytestmark = pytest.mark.usefixtures("small_models")
@@ -55,7 +56,7 @@ def test_a_better_challenger_is_promoted_once_and_reversibly(spark, archive_rows
     registry = ModelRegistry(spark, f"{output}/registry")
     assert_rows(lifecycle.retrain_and_promote(spark, tables, output), report)
     assert [notes["auc"] for notes in registry.notes().values()] == [champion.auc, challenger.auc]
-    assert registry.serving() == 2
+    assert registry.serving() == Versions(spark, f"{output}/archive").latest() == 2
 
     events = labelled_vectors(frame(spark, "collisions", NEW_EVENTS[:20]))
     earlier = predict(events, registry.load(1), "event_id").collect()
