@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import StandardScaler, StandardScalerModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ from beamsift.schema import (
 # By convention the hadronic sum adds the dijet mass to the four jet momenta.
 HT_TERMS = (*JET_PTS, M_JJ)
 
+# In this unit the square of any double is finite, and a power of two divides exactly.
+_HUGE_UNIT = 2.0**600
+
 
 def with_physics_features(events: DataFrame, ht_terms: Sequence[str] = HT_TERMS) -> DataFrame:
     """Add ``lepton_energy``, ``ht``, ``mt_lep_met`` and ``n_bjets`` to cleaned events.
@@ -62,4 +67,22 @@ def fit_scaler(
     if train.isEmpty():
         origin = array_to_vector(F.array_repeat(F.lit(0.0), width))
         train = train.sparkSession.range(1).select(origin.alias(VECTOR))
-    return StandardScaler(inputCol=VECTOR, outputCol=SCALED_VECTOR, withMean=center).fit(train)
+    scaler = StandardScaler(inputCol=VECTOR, outputCol=SCALED_VECTOR, withMean=center)
+    model = scaler.fit(train)
+    return model if np.isfinite(model.std).all() else _without_overflow(scaler, model, train)
+
+
+def _without_overflow(
+    scaler: StandardScaler, model: StandardScalerModel, train: DataFrame
+) -> StandardScalerModel:
+    """Measure again, in far larger units, the features whose variance exceeds a double."""
+    overflowed = ~np.isfinite(model.std)
+    shrunk = F.transform(vector_to_array(F.col(VECTOR)), lambda value: value / _HUGE_UNIT)
+    coarse = scaler.fit(train.select(array_to_vector(shrunk).alias(VECTOR)))
+    std, mean = (
+        Vectors.dense(np.where(overflowed, in_units.toArray() * _HUGE_UNIT, plain))
+        for in_units, plain in ((coarse.std, model.std), (coarse.mean, model.mean))
+    )
+    java_class = "org.apache.spark.ml.feature.StandardScalerModel"
+    mended = StandardScalerModel(model._new_java_obj(java_class, model.uid, std, mean))
+    return scaler._copyValues(mended)

@@ -236,6 +236,8 @@ def test_one_huge_measurement_spoils_no_other_event(spark, archive_rows, small_m
     key = next(key for key in range(5000, 6000) if in_train(key))
     deliver(tmp_path, "collisions", [*archive_rows, event(key, f0=1e200, f2=0.0, f3=1e200)])
     prepared = preparation.prepare_training_set(spark, str(tmp_path)).toPandas()
-    assert np.isfinite(np.vstack(prepared.scaled_features)).all()
+    scaled = np.vstack(prepared.scaled_features)
+    assert np.isfinite(scaled).all()
+    assert scaled[prepared.split_name == "train"].std(axis=0, ddof=1) == pytest.approx(1)
     scores = training.logistic_regression(spark, str(tmp_path)).toPandas()
     assert pair_auc(scores.label, scores.score) > 0.8
