@@ -9,7 +9,7 @@ DataFrames, so a burst of copies of one event merges on the map side.
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -44,7 +44,7 @@ class _Segment(NamedTuple):
 
 
 class BatchLog:
-    """The rows of a stream's batches, in segments that are sorted by the column ``order``.
+    """The rows of a stream's batches, in segments that are sorted by the columns in ``order``.
 
     A log of n batches has about ``MERGE_FAN_IN * log n`` segments at most, and rewrites a row
     ``log n`` times. ``condense`` may shrink the rows of segments that merge. Merged segments are
@@ -52,7 +52,10 @@ class BatchLog:
     """
 
     def __init__(
-        self, path: str, order: str, condense: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        path: str,
+        order: Sequence[str],
+        condense: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self._path, self._order, self._condense = path, order, condense
         self._made_here: set[str] = set()
@@ -100,7 +103,7 @@ class BatchLog:
 
     def _write(self, rows: DataFrame, first_batch: int, last_batch: int) -> None:
         folder = files.join(self._path, f"{first_batch}-{last_batch}-{uuid.uuid4().hex}")
-        rows.orderBy(self._order).write.parquet(folder)
+        rows.orderBy(*self._order).write.parquet(folder)
         files.create_marker(rows.sparkSession, files.join(folder, _COMPLETE))
         self._made_here.add(folder)
 
@@ -109,7 +112,7 @@ class Ledger(BatchLog):
     """The rows that a stream has accepted, by event. Copies agree in ``key`` and in their event."""
 
     def __init__(self, path: str, key: str = EVENT_ID):
-        super().__init__(path, EVENT_ID)
+        super().__init__(path, [EVENT_ID, key])
         self._key = key
 
     def matching(

@@ -86,7 +86,7 @@ class DailyRollup:
     ):
         self._summarise, self._combine = summarise, combine
         self._day, self._keys, self._table = day, keys, table_below(location)
-        self._partials = BatchLog(files.join(location, "partials"), day, self._added_up)
+        self._partials = BatchLog(files.join(location, "partials"), [day], self._added_up)
 
     def schema_for(self, rows: DataFrame) -> StructType:
         """The columns of the table that such rows give."""
