@@ -14,6 +14,9 @@ from beamsift.functions.scores import DECISION_CUT
 from beamsift.operators.kernels import column_pair_moments, model_pair_moments
 from beamsift.schema import EVENT_ID, MODEL_NAME, SCORE
 
+# Partitions whose summaries one task pools.
+_FAN_IN = 256
+
 _SIDES = ("a", "b")
 _MOMENTS = "n_events long, products double, " + ", ".join(
     f"{moment}_{side} double" for side in _SIDES for moment in ("mean", "squares", "low", "high")
@@ -21,6 +24,12 @@ _MOMENTS = "n_events long, products double, " + ", ".join(
 
 
 def _merge(moments: DataFrame, keys: Sequence[str], counts: Sequence[str] = ()) -> DataFrame:
+    """Pool a pair's summaries in two levels, so that no task takes those of every partition."""
+    sharded = moments.withColumn("shard", F.floor(F.spark_partition_id() / _FAN_IN))
+    return _pool(_pool(sharded, [*keys, "shard"], counts), keys, counts)
+
+
+def _pool(moments: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """Pool summaries by moving each one's moments to the common mean (Chan et al., 1979)."""
     pooled = Window.partitionBy(*keys)
     n = F.col("n_events")
