@@ -7,7 +7,6 @@ a shuffled order, epoch after epoch. Inverting the demand at a document's place
 gives the moment at which it is due, and all sources' demand at that moment is its position.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -93,8 +92,8 @@ def plan_mix(
     ``sizes`` is as from ``measure_sizes``, in any unit. ``schedules`` has a row per ``source``
     with a ``schedule``: two or more weights, as many for each source. Sources share the run by
     their mean weights. A target stops at ``max_epochs`` times its source's size, and the excess
-    is shared among the others by weight. Documents are read whole, so what a source gives is
-    within half a document of its target.
+    is shared among the others by weight. Documents are read whole, and a source ends on the
+    one that brings it closest to its target, which is never more than half a document away.
 
     Null is a source like any other. Null and negative weights count as 0. Empty documents, and
     sources without a schedule or a positive weight, are never read. The result depends on the
@@ -114,11 +113,8 @@ def plan_mix(
     sources = sources.select("key", "source_size", "n", target.alias("target"), rate.alias("rate"))
     documents = lookup(sizes, sources, "key")
 
-    queued = _with_offsets(documents.where("size > 0 AND target > 0"), seed)
-    epochs = F.explode(F.sequence(F.lit(0), F.lit(math.ceil(max_epochs) - 1)))
-    middle = F.col("epoch") * F.col("source_size") + F.col("offset") + F.col("size") / 2
-    reads = queued.withColumn("epoch", epochs).where(middle < F.col("target"))
-    reads = reads.withColumn("moment", _moment(F.col("rate"), middle))
+    reads = _reads(stored(_with_offsets(documents.where("size > 0 AND target > 0"), seed)))
+    reads = reads.withColumn("moment", _moment(F.col("rate"), F.col("start") + F.col("size") / 2))
     position = _demand(F.lit(_overall_rate(sources)), F.col("moment"))
     return Mix(
         documents.select("doc_id", "source", "size", "source_size", "target"),
@@ -182,6 +178,23 @@ def _with_offsets(documents: DataFrame, seed: int) -> DataFrame:
     return rows.join(buckets, ["key", "bucket"]).withColumn("offset", offset)
 
 
+def _reads(queued: DataFrame) -> DataFrame:
+    """Each read with its ``start`` among its source's tokens: all that fit, then a closing one."""
+    size, target, gap = F.col("size"), F.col("target"), F.col("gap")
+    epochs = F.sequence(F.lit(0), F.ceil(target / F.col("source_size")).cast("int") - 1)
+    laid_out = queued.withColumn("epoch", F.explode(epochs))
+    laid_out = laid_out.withColumn("start", F.col("epoch") * F.col("source_size") + F.col("offset"))
+    fits = F.col("start") + size <= target
+
+    unread = laid_out.where(~fits)
+    gaps = unread.groupBy("key").agg(F.max(target - F.col("start")).alias("gap"))
+    helpful = lookup(unread, gaps, "key").where(size < 2 * gap).withColumn("start", target - gap)
+    columns = ("doc_id", "size", "epoch", "start", "rate")
+    closest = F.min(F.struct(F.abs(size - gap).alias("miss"), *columns)).alias("read")
+    closing = helpful.groupBy("key").agg(closest).select("read.*").drop("miss")
+    return laid_out.where(fits).select(*columns).unionByName(closing)
+
+
 def _area(rate: Column, segments: Column | None = None) -> Column:
     """The integral of a schedule over its first segments, or all. A segment lasts one unit."""
     last = F.greatest(F.size(rate) - 1, F.lit(0)) if segments is None else segments

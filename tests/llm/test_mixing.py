@@ -73,5 +73,11 @@ def test_a_source_without_weight_is_never_read_and_the_rest_stop_at_their_cap(sp
     assert_rows(mix.reads, [(1, 10, 0, 5.0), (1, 10, 1, 15.0)])
 
 
+def test_a_source_ends_on_the_document_that_best_fills_its_target(spark):
+    rows = [(doc_id, "only", 1000 if doc_id else 90) for doc_id in range(11)]
+    mix = mixing.plan_mix(sized(spark, rows), scheduled(spark, only=[1.0, 1.0]), budget=0.01)
+    assert_rows(mix.reads, [(0, 90, 0, 45.0)])
+
+
 def test_no_documents_give_no_rows(spark):
     assert mixing.standard_mix(documents(spark, {})).usage().count() == 0
