@@ -32,7 +32,7 @@ class ClassifierSettings:
     bucket_bits: int = 18
     dimensions: int = 8
     character_ngrams: tuple[int, ...] = (3, 4)
-    epochs: int = 4
+    epochs: int = 8
     learning_rate: float = 0.2
     max_examples: int = 4000
     max_bytes: int = 12 * 2**20
@@ -151,8 +151,8 @@ def _fit(sample: pa.Table, settings: ClassifierSettings) -> QualityModel:
         hidden = shares @ vectors
         error = _softmax(hidden @ output + bias)
         error[labels[at]] -= 1
-        # Scaled so that the mean moves by a like step whether it has ten rows or ten thousand.
-        reach = rate / max(float(np.sqrt(shares @ shares)), 1e-6)
+        # Scaled so that the mean moves by the same step whether it has ten rows or ten thousand.
+        reach = rate / max(float(shares @ shares), 1e-9)
         vectors -= shares[:, None] @ (reach * (output @ error))[None, :]
         table[rows] = vectors.view(table.dtype).ravel()
         output -= rate * np.outer(hidden, error)
