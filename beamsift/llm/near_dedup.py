@@ -105,7 +105,7 @@ def near_duplicate_classes(
     copies = sketches.where("n_shingles > 0").groupBy("digest")
     copies = copies.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     sketches = lookup(sketches, copies, "digest", "left")
-    sketches = sketches.withColumn("first", F.coalesce("first", "doc_id"))
+    sketches = stored(sketches.withColumn("first", F.coalesce("first", "doc_id")).drop("digest"))
     distinct = sketches.where("n_shingles > 0 AND doc_id = first")
 
     linkable = partial(_linkable, distinct, texts, shingle_words, threshold)

@@ -24,11 +24,15 @@ from beamsift.llm.arrays import Batches, Ragged, Units, bounds_of, bytes_of, ran
 from beamsift.llm.corpus import one_row_per_id
 from beamsift.llm.stages import lookup, shared_keys
 
-# An anchor with more passages is hot. Its windows are dealt one by one, by their whole content.
+# An anchor with more passages is hot. Its equal passages are first folded across the cluster, and
+# the windows of the distinct ones are then dealt one by one, by their whole content.
 HOT_ANCHOR_PASSAGES = 2**14
-_MAX_PASSAGE_WINDOWS = 256
 _FOLD_BLOCK_BYTES = 8 * 2**20
 
+_PLACES = "key long, doc_id long, start int, end int"
+_PASSAGES = f"{_PLACES}, text binary"
+_CORPUS_ORDER = [("doc_id", "ascending"), ("start", "ascending")]
+
 # Takes a shard's passages in corpus order and their documents' ids. Returns, for each repeat, its
 # passage and its first and past-the-end unit in that passage.
 Matcher = Callable[[pa.Array, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -54,27 +58,37 @@ class Windows:
         return arrays.hash_words(texts) if self.of_words else arrays.hash_bytes(texts)
 
 
-def remove_repeats(docs: DataFrame, windows: Windows, match: Matcher, shard_units: int) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, windows: Windows, match: Matcher, shard_units: int
+) -> DataFrame:
     """Find repeats shard by shard with ``match``, and cut them out of their documents.
 
     Returns ``doc_id``, ``n_units``, ``n_removed``, ``spans`` (the maximal removed runs, in units)
     and ``kept`` (the remaining bytes). Shards hold about ``shard_units`` bytes or words.
     """
     texts = one_row_per_id(docs.select("doc_id", F.col("text").cast("binary").alias("text")))
-    places = "key long, doc_id long, start int, end int"
-    anchored = shared_keys(texts, partial(_anchors, windows), places)
+    anchored = shared_keys(texts, partial(_anchors, windows), _PLACES)
 
     hot_anchors = anchored.groupBy("key").count().where(F.col("count") > HOT_ANCHOR_PASSAGES)
     anchored = lookup(anchored, hot_anchors, "key", "left")
     hot, units = F.col("count").isNotNull(), F.col("end") - F.col("start")
     dealt_units = F.when(hot, (units - windows.length + 1) * windows.length).otherwise(units)
-    shards = math.ceil((anchored.agg(F.sum(dealt_units)).first()[0] or 1) / shard_units)
-
-    place = F.struct("start", "end", "key", hot.alias("hot"))
-    wanted = anchored.groupBy("doc_id").agg(F.sort_array(F.collect_list(place)).alias("places"))
-    # Folding needs corpus order, which also makes a retried task fold the same rows.
-    sources = texts.join(wanted, "doc_id").sortWithinPartitions("doc_id")
-    passages = sources.mapInArrow(partial(_passages, windows), f"{places}, text binary")
+    most_units, any_hot = anchored.agg(F.sum(dealt_units), F.bool_or(hot)).first()
+    shards = math.ceil((most_units or 1) / shard_units)
+
+    def with_text(chosen: DataFrame) -> DataFrame:
+        listed = F.sort_array(F.collect_list(F.struct("start", "end", "key"))).alias("places")
+        sources = texts.join(chosen.groupBy("doc_id").agg(listed), "doc_id")
+        # Folding needs corpus order, which also makes a retried task fold the same rows.
+        ordered = sources.sortWithinPartitions("doc_id")
+        return ordered.mapInArrow(partial(_passages, windows), _PASSAGES)
+
+    passages = with_text(anchored.where(~hot))
+    if any_hot:
+        content = F.when(F.col("text").isNull(), F.col("key")).otherwise(F.xxhash64("text"))
+        equal_ones = with_text(anchored.where(hot)).withColumn("key", content).repartition("key")
+        ordered = equal_ones.sortWithinPartitions("key", "doc_id", "start")
+        passages = passages.union(ordered.mapInArrow(partial(_hot_windows, windows), _PASSAGES))
 
     def match_shard(shard: pa.Table) -> pa.Table:
         return _repeats(shard, match)
@@ -110,9 +124,9 @@ def _anchors(windows: Windows, batches: Batches) -> Iterator[pa.RecordBatch]:
         stops = np.minimum(cuts[1:], units.bounds[rows + 1] - windows.length + 1)
 
         # Periodic text keeps one anchor for ever, so long runs are cut. Empty runs vanish here.
-        parts = -(-np.maximum(stops - cuts[:-1], 0) // _MAX_PASSAGE_WINDOWS)
-        firsts = np.repeat(cuts[:-1], parts) + _MAX_PASSAGE_WINDOWS * ranges(0, parts)
-        stops = np.minimum(np.repeat(stops, parts), firsts + _MAX_PASSAGE_WINDOWS)
+        parts = -(-np.maximum(stops - cuts[:-1], 0) // grams_per_window)
+        firsts = np.repeat(cuts[:-1], parts) + grams_per_window * ranges(0, parts)
+        stops = np.minimum(np.repeat(stops, parts), firsts + grams_per_window)
         rows = np.repeat(rows, parts)
         starts, ends = firsts - units.bounds[rows], stops + windows.length - 1 - units.bounds[rows]
         yield _places(anchors[firsts], chunk["doc_id"].take(rows), starts, ends)
@@ -144,20 +158,26 @@ def _excerpts(
 
 
 def _passages(windows: Windows, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The text of the wanted passages, with copies folded and hot anchors split."""
+    """The text of the wanted passages, with copies folded."""
 
     def excerpts() -> Iterator[pa.RecordBatch]:
         for chunk in arrays.chunks(batches):
-            rows, starts, ends, keys, hot = _listed(chunk["places"], "start", "end", "key", "hot")
+            rows, starts, ends, keys = _listed(chunk["places"], "start", "end", "key")
             text = _excerpts(windows, chunk["text"], rows, starts, ends)
             places = _places(keys, chunk["doc_id"].take(rows), starts, ends)
-            yield places.append_column("text", text).append_column("hot", pa.array(hot))
+            yield places.append_column("text", text)
 
     for block in arrays.blocks(excerpts(), _FOLD_BLOCK_BYTES):
-        folded = _fold_copies(windows, block)
-        to_split = pc.and_(block["hot"], folded["text"].is_valid())
-        yield folded.filter(pc.invert(to_split))
-        singles = map(partial(_single_windows, windows), arrays.chunks([folded.filter(to_split)]))
+        yield _fold_copies(windows, block)
+
+
+def _hot_windows(windows: Windows, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Fold passages that have been brought together by content, and split the rest into windows."""
+    for block in arrays.blocks(arrays.chunks(batches), _FOLD_BLOCK_BYTES):
+        folded = _fold_copies(windows, block.drop_null().sort_by(_CORPUS_ORDER))
+        for rows in (block, folded):
+            yield rows.filter(rows["text"].is_null()).cast(folded.schema)
+        singles = map(partial(_single_windows, windows), arrays.chunks([folded.drop_null()]))
         for single in arrays.blocks(singles, _FOLD_BLOCK_BYTES):
             yield _fold_copies(windows, single)
 
@@ -189,7 +209,7 @@ def _fold_copies(windows: Windows, block: pa.RecordBatch) -> pa.RecordBatch:
 
 def _repeats(shard: pa.Table, match: Matcher) -> pa.Table:
     folded = shard.filter(shard["text"].is_null()).select(["doc_id", "start", "end"])
-    passages = shard.drop_null().sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    passages = shard.drop_null().sort_by(_CORPUS_ORDER)
     if not len(passages):
         return folded
     doc_ids = passages["doc_id"].to_numpy()
