@@ -23,17 +23,18 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # Session setting for how many partitions a fit runs on. MLlib draws its samples per partition, so
 # a seed means the same model wherever this count is the same.
 PARTITIONS_SETTING = "spark.beamsift.trainingPartitions"
-_MAX_PARTITION_ROWS = 1_000_000
+_MAX_PARTITION_ROWS = 250_000
 
 
 def training_partitions(spark: SparkSession, n_rows: int) -> int:
-    """``PARTITIONS_SETTING``, or else one partition per core for a fit on ``n_rows``.
+    """``PARTITIONS_SETTING``, or else enough multiples of half the cores for a fit on ``n_rows``.
 
-    Where that would put over a million rows in a partition, each core gets several.
+    A small fit is hundreds of short jobs that overlap with other fits, and more tasks would only
+    add overhead. A large one spreads over all cores, in partitions of a bounded size.
     """
-    cores = max(spark.sparkContext.defaultParallelism, 2)
-    per_core = max(math.ceil(n_rows / (cores * _MAX_PARTITION_ROWS)), 1)
-    return int(spark.conf.get(PARTITIONS_SETTING, str(cores * per_core)))
+    step = max(spark.sparkContext.defaultParallelism // 2, 2)
+    steps = max(math.ceil(n_rows / (step * _MAX_PARTITION_ROWS)), 1)
+    return int(spark.conf.get(PARTITIONS_SETTING, str(step * steps)))
 
 
 def arrange(rows: DataFrame, key: str, n_train: int) -> DataFrame:

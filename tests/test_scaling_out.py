@@ -94,10 +94,10 @@ def default_layout(spark, setting):
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 10**4, 10**7, 10**11])
-def test_training_partitions_stay_bounded_and_use_every_core(spark, default_layout, n_rows):
+def test_training_partitions_stay_bounded_and_follow_the_cores(spark, default_layout, n_rows):
     partitions = training_partitions(spark, n_rows)
-    assert 0 <= n_rows / partitions <= 1_000_000
-    assert partitions >= max(spark.sparkContext.defaultParallelism, 2)
+    assert 0 <= n_rows / partitions <= 250_000
+    assert partitions >= max(spark.sparkContext.defaultParallelism // 2, 2)
 
 
 def test_rows_that_cleaning_drops_do_not_change_a_model(spark, default_layout, tmp_path):
