@@ -9,7 +9,7 @@ class WaveletTree:
     """A sequence of small integers as one packed bit vector per level, with rank support.
 
     The nodes of a level lie side by side in the wavelet-matrix order (Claude et al., 2015), so
-    the tree needs no pointers. It takes 1.5 bits per value and level, and keeps no plain copy.
+    the tree needs no pointers. It takes two bits per value and level, and keeps no plain copy.
     """
 
     def __init__(self, values: np.ndarray, alphabet: int):
@@ -18,7 +18,7 @@ class WaveletTree:
             bits = (values >> shift) & 1 == 1
             padded = np.pad(bits, (0, 64 - len(bits) % 64))
             words = np.packbits(padded, bitorder="little").view(np.uint64)
-            ones = bounds_of(np.bitwise_count(words)).astype(np.int32)
+            ones = bounds_of(np.bitwise_count(words))
             self._levels.append((shift, words, ones, len(values) - int(ones[-1])))
             values = np.concatenate([values[~bits], values[bits]])
 
@@ -39,7 +39,7 @@ class WaveletTree:
     def minimum(self, intervals: np.ndarray) -> np.ndarray:
         """The least value in each non-empty interval, given as a row of starts and one of ends."""
         least = np.zeros(intervals.shape[1], np.int64)
-        for _, words, ones, zeros in self._levels:
+        for _, words, ones, zeros in self._levels if len(least) else ():
             before = self._ones_before(words, ones, intervals)
             left = intervals - before
             only_ones = left[0] == left[1]
@@ -74,12 +74,15 @@ class FMIndex:
         self._previous_smaller = _previous_smaller(self._common)
         self._next_smaller = self._size - _previous_smaller(self._common[::-1])[::-1]
 
-    def matching_statistics(self, queries: Ragged, before: np.ndarray) -> np.ndarray:
+    def matching_statistics(
+        self, queries: Ragged, before: np.ndarray, threshold: int = 1
+    ) -> np.ndarray:
         """For each query position, the longest run from it that an owner below ``before`` has.
 
         Each query is read from its end (Ohlebusch et al., 2010). A step of backward search
         prepends a symbol to the match; if that fails, the match is cut back to its parent
         interval and the symbol is tried again. A query thus takes at most two steps a symbol.
+        Runs shorter than ``threshold`` are given as 0, and a query ends once none can reach it.
         """
         statistics = np.zeros(len(queries.values), np.int32)
         lanes = np.flatnonzero(queries.lengths)
@@ -88,20 +91,22 @@ class FMIndex:
         while len(lanes):
             symbols = queries.values[at].astype(np.int64) + 1
             longer = self._transform.descend(symbols, intervals) + self._leaf_shift[symbols]
-            occurs = np.flatnonzero(longer[0] < longer[1])
-            grows = np.zeros(len(lanes), bool)
-            grows[occurs] = self._owners.minimum(longer.take(occurs, 1)) < before[lanes[occurs]]
-
-            parents, parent_length = self._parents(intervals)
-            advances = grows | (length == 0)
-            intervals = np.where(grows, longer, parents)
-            length = np.where(grows, length + 1, parent_length)
-            statistics[at] = length
-            at = at - advances
-
-            going = np.flatnonzero(at >= queries.bounds[lanes])
+            # If every occurrence of a match extends, its owners are the ones already accepted.
+            count = longer[1] - longer[0]
+            grows = count == intervals[1] - intervals[0]
+            fewer = np.flatnonzero((count > 0) & ~grows)
+            grows[fewer] = self._owners.minimum(longer.take(fewer, 1)) < before[lanes[fewer]]
+
+            advances, failed = grows | (length == 0), np.flatnonzero(~grows)
+            length += 1
+            longer[:, failed], length[failed] = self._parents(intervals.take(failed, 1))
+            statistics[at] = length * (length >= threshold)
+            at -= advances
+
+            unread = at + 1 - queries.bounds[lanes]
+            going = np.flatnonzero((unread > 0) & (length + unread >= threshold))
             lanes, at, length = lanes[going], at[going], length[going]
-            intervals = intervals.take(going, 1)
+            intervals = longer.take(going, 1)
         return statistics
 
     def _parents(self, intervals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

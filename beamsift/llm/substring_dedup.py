@@ -54,11 +54,11 @@ def _long_matches(
     distinct = Ragged(streamed.values[ranges(streamed.bounds[firsts], lengths)], bounds_of(lengths))
     index = FMIndex(distinct, owners[firsts], len(vocabulary.dictionary))
 
-    matched = index.matching_statistics(streamed, before=owners)
+    matched = index.matching_statistics(streamed, before=owners, threshold=min_words)
     # A match is maximal unless the one a word before it is longer.
     maximal = np.diff(matched, prepend=0) >= 0
     maximal[streamed.bounds[:-1]] = True
-    at = np.flatnonzero(maximal & (matched >= min_words))
+    at = np.flatnonzero(maximal & (matched > 0))
     rows = np.searchsorted(streamed.bounds, at, side="right") - 1
     starts = at - streamed.bounds[rows]
     return rows, starts, starts + matched[at]

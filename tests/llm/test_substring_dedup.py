@@ -54,6 +54,8 @@ def test_matching_statistics_are_the_longest_matches_with_earlier_owners(indexed
     index = FMIndex(*ragged(indexed), alphabet=3)
     expected = [longest(text[at:], owner) for text, owner in streamed for at in range(len(text))]
     assert index.matching_statistics(*ragged(streamed)).tolist() == expected
+    long_ones = [length * (length >= 3) for length in expected]
+    assert index.matching_statistics(*ragged(streamed), threshold=3).tolist() == long_ones
 
 
 def test_planted_and_odd_documents(spark):
