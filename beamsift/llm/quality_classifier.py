@@ -106,7 +106,9 @@ def train_quality_model(
             room -= size or 0
             fitting.append([doc_id])
     fitting = F.broadcast(small_table(docs.sparkSession, fitting, "doc_id long"))
-    return _fit(sample.join(fitting, "doc_id").toArrow().sort_by("doc_id"), settings)
+    model = _fit(sample.join(fitting, "doc_id").toArrow().sort_by("doc_id"), settings)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def classify_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -125,12 +127,17 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 def _bags(sample: pa.Table, settings: ClassifierSettings) -> Iterator[tuple[np.ndarray, ...]]:
     """Each text's distinct table rows, and their shares in its mean."""
+    # Unlike thousands of small arrays, two large ones go back to the system when the fit ends.
+    most = (len(settings.character_ngrams) + 1) * sample.nbytes
+    all_rows, all_shares, own = np.empty(most, np.int32), np.empty(most, np.float32), slice(0, 0)
     for chunk in arrays.chunks(sample.to_batches()):
         for kinds in zip(*(kind.rows() for kind in settings.features(chunk["text"]))):
             lengths = np.array([len(kind) for kind in kinds])
             shares = np.repeat(1 / (len(kinds) * np.maximum(lengths, 1)), lengths)
             rows, which = np.unique(np.concatenate(kinds).astype(np.int32), return_inverse=True)
-            yield rows, np.bincount(which, shares).astype(np.float32)
+            own = slice(own.stop, own.stop + len(rows))
+            all_rows[own], all_shares[own] = rows, np.bincount(which, shares)
+            yield all_rows[own], all_shares[own]
 
 
 def _fit(sample: pa.Table, settings: ClassifierSettings) -> QualityModel:
