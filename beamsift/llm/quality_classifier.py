@@ -20,13 +20,16 @@ from beamsift.llm.corpus import sample_by_id
 from beamsift.sources.tables import small_table
 from beamsift.sources.workspace import stored
 
+# The embeddings, the output layer and the bias.
+_Weights = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class ClassifierSettings:
     """The shape of the model and of its training.
 
     The fit sees a repeatable sample of whole labelled documents: at most ``max_examples``, with
-    at most ``max_bytes`` of text between them. It needs about ten times those bytes of memory.
+    at most ``max_bytes`` of text between them. Its task needs about ten times those bytes.
     """
 
     bucket_bits: int = 18
@@ -87,11 +90,29 @@ class QualityModel:
 def train_quality_model(
     docs: DataFrame, labels: DataFrame, settings: ClassifierSettings = ClassifierSettings()
 ) -> QualityModel:
-    """Fit by stochastic gradient descent on the documents that ``labels`` gives a ``quality``.
+    """Fit by stochastic gradient descent on the ``training_sample``, in a task on an executor.
 
-    Only the text is an input. Labels other than 0 and 1, and labels without a document, are
-    ignored; of several rows for an id, the lowest label and the greatest text count. Without any
-    example the model scores every text 0.5.
+    Only the text is an input, and only the weights come back. A retried task fits the same model.
+    Without any example the model scores every text 0.5.
+    """
+
+    def fit(sample: pa.Table) -> pa.Table:
+        weights = _fit(sample.sort_by("doc_id"), settings)
+        return pa.table({"weights": [[part.tobytes() for part in weights]]})
+
+    weights = _initial_weights(settings, np.random.default_rng(settings.seed))
+    bounded = training_sample(docs, labels, settings).groupBy()
+    for row in bounded.applyInArrow(fit, "weights array<binary>").collect():
+        for part, fitted in zip(weights, row.weights):
+            part[:] = np.frombuffer(fitted, part.dtype).reshape(part.shape)
+    return QualityModel(settings, *weights)
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, settings: ClassifierSettings) -> DataFrame:
+    """``doc_id``, ``label`` and whole ``text`` of documents with a ``quality``, within the bounds.
+
+    Labels other than 0 and 1, and labels without a document, are ignored. Of several rows for an
+    id, the lowest label and the greatest text count.
     """
     valid = labels.where(F.col("quality").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")
     per_id = valid.groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
@@ -106,9 +127,7 @@ def train_quality_model(
             room -= size or 0
             fitting.append([doc_id])
     fitting = F.broadcast(small_table(docs.sparkSession, fitting, "doc_id long"))
-    model = _fit(sample.join(fitting, "doc_id").toArrow().sort_by("doc_id"), settings)
-    pa.default_memory_pool().release_unused()
-    return model
+    return sample.join(fitting, "doc_id")
 
 
 def classify_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -140,12 +159,16 @@ def _bags(sample: pa.Table, settings: ClassifierSettings) -> Iterator[tuple[np.n
             yield all_rows[own], all_shares[own]
 
 
-def _fit(sample: pa.Table, settings: ClassifierSettings) -> QualityModel:
-    random = np.random.default_rng(settings.seed)
+def _initial_weights(settings: ClassifierSettings, random: np.random.Generator) -> _Weights:
     width = settings.dimensions
     embeddings = np.zeros((1 << settings.bucket_bits, width), np.float32)
     output = random.normal(0, width**-0.5, (width, 2)).astype(np.float32)
-    bias = np.zeros(2, np.float32)
+    return embeddings, output, np.zeros(2, np.float32)
+
+
+def _fit(sample: pa.Table, settings: ClassifierSettings) -> _Weights:
+    random = np.random.default_rng(settings.seed)
+    embeddings, output, bias = _initial_weights(settings, random)
     # Whole rows as single items, which NumPy scatters much faster than rows of a matrix.
     table = embeddings.view(f"V{embeddings.strides[0]}").ravel()
 
@@ -164,4 +187,4 @@ def _fit(sample: pa.Table, settings: ClassifierSettings) -> QualityModel:
         table[rows] = vectors.view(table.dtype).ravel()
         output -= rate * np.outer(hidden, error)
         bias -= rate * error
-    return QualityModel(settings, embeddings, output, bias)
+    return embeddings, output, bias

@@ -3,11 +3,11 @@
 import numpy as np
 import pytest
 
-from beamsift.llm import quality_classifier
 from beamsift.llm.quality_classifier import (
     ClassifierSettings,
     classify_quality,
     train_quality_model,
+    training_sample,
 )
 from beamsift.sources.tables import small_table
 from tests.llm.brute_force import words
@@ -62,10 +62,9 @@ def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(spark, model):
     assert scores[-7] == scores[-3] and scores[None] == scores[1] > 0.5 > scores[2]
 
 
-def test_the_sample_keeps_its_bounds_and_whole_texts(spark, corpus, labels, monkeypatch):
-    monkeypatch.setattr(quality_classifier, "_fit", lambda sample, settings: sample.to_pylist())
+def test_the_sample_keeps_its_bounds_and_whole_texts(spark, corpus, labels):
     by_rows, by_bytes = (
-        train_quality_model(corpus, labelled(spark, labels), ClassifierSettings(**bound))
+        training_sample(corpus, labelled(spark, labels), ClassifierSettings(**bound)).collect()
         for bound in ({"max_examples": 30}, {"max_bytes": 9000})
     )
     assert len(by_rows) == 30
