@@ -1,10 +1,12 @@
 """Approximate nearest neighbours: a robust-pruned graph per shard, searched by blocks of queries.
 
 Vectors are dealt into shards by the hash of their id, so a dense cluster or a much-copied vector
-spreads evenly. Every block of queries visits every shard, and only each shard's best few rows per
-query are shuffled into the final ranking.
+spreads evenly. As many shards as one task can hold form a *cell*. A query is sent once to each
+cell, searches all of its graphs, and leaves it with only its best few rows for the final ranking.
+The shuffles thus grow with the cells rather than the shards, and the result depends on no cell.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, groupby, pairwise
@@ -20,6 +22,12 @@ from beamsift.llm.graph_index import GraphSettings, PrunedGraph
 
 SHARD_VECTORS = 4096
 QUERY_BLOCK = 256
+# The vector components in a cell. With the graphs, each takes about 16 bytes.
+CELL_COMPONENTS = 2**23
+
+_RUN_KEY = ("cell", "width", "is_query", "shard")
+# Query ids, the ids of vectors found for them, and their distances.
+_Found = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def nearest_neighbours(
@@ -40,17 +48,22 @@ def nearest_neighbours(
     of the same length. Without vectors or without queries there are no rows.
     """
     points, asked = _usable(vectors), _usable(queries)
-    shards = max(-(-points.count() // shard_vectors), 1)
+    n_points, components = points.agg(F.count("*"), F.sum(F.size("embedding"))).first()
+    shards = max(math.ceil(n_points / shard_vectors), 1)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    cells = min(shards, max(math.ceil((components or 0) / CELL_COMPONENTS), cores))
+
     home = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    dealt = points.select("*", F.lit(False).alias("is_query"), home.alias("shard")).unionByName(
-        asked.select("*", F.lit(True).alias("is_query"), every_shard.alias("shard"))
-    )
-    # A shard's points arrive first and its queries then stream past, so only the points are held.
-    ordered = dealt.repartition("shard").withColumn("width", F.size("embedding"))
-    ordered = ordered.sortWithinPartitions("shard", "width", "is_query", "vec_id")
+    every_cell = F.explode(F.sequence(F.lit(0), F.lit(cells - 1)))
+    points = points.withColumns({"is_query": F.lit(False), "shard": home, "cell": home % cells})
+    asked = asked.withColumns({"is_query": F.lit(True), "shard": F.lit(0), "cell": every_cell})
+    # A task for each cell: hashing would give some tasks several and others none.
+    dealt = points.unionByName(asked).repartitionById(cells, F.col("cell").cast("int"))
+    # A cell's points arrive first and its queries then stream past, so only the points are held.
+    dealt = dealt.withColumn("width", F.size("embedding"))
+    ordered = dealt.sortWithinPartitions(*_RUN_KEY, "vec_id")
     layout = "query_id long, vec_id long, score double"
-    found = ordered.mapInArrow(partial(_search_shards, k, settings), layout)
+    found = ordered.mapInArrow(partial(_search_cells, k, settings), layout)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -64,9 +77,8 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
-    """Cut a batch into blocks of one shard, length and role: that key, the ids and the vectors."""
-    names = ("shard", "width", "is_query")
-    keys = np.stack([batch[name].to_numpy(zero_copy_only=False) for name in names], axis=1)
+    """Cut a batch into blocks with one ``_RUN_KEY``: that key, the ids and the vectors."""
+    keys = np.stack([batch[name].to_numpy(zero_copy_only=False) for name in _RUN_KEY], axis=1)
     cuts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
     for start, end in pairwise([*cuts, len(batch)]):
         for at in range(start, end, QUERY_BLOCK):
@@ -75,16 +87,29 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, np.ndarray, np.ndarray
             yield tuple(keys[start]), block["vec_id"].to_numpy(), vectors
 
 
-def _search_shards(k: int, settings: GraphSettings, batches: Batches) -> Iterator[pa.RecordBatch]:
-    shard, built_for = None, None
+def _search_cells(k: int, settings: GraphSettings, batches: Batches) -> Iterator[pa.RecordBatch]:
+    shards, built_for, beam = [], None, max(settings.search_beam, k + 1)
     runs = groupby(chain.from_iterable(map(_runs, batches)), key=lambda run: run[0])
-    for (*place, is_query), blocks in runs:
+    for (*place, is_query, _), blocks in runs:
+        if place != built_for:
+            shards, built_for = [], place
         if not is_query:
             _, ids, vectors = zip(*blocks)
-            shard, built_for = _Shard(np.concatenate(ids), np.vstack(vectors), settings), place
-        elif built_for == place:
+            shards.append(_Shard(np.concatenate(ids), np.vstack(vectors), settings))
+        elif shards:
             for _, ids, vectors in blocks:
-                yield shard.nearest(ids, vectors, k, max(settings.search_beam, k + 1))
+                found = zip(*(shard.nearest(ids, vectors, k, beam) for shard in shards))
+                best = _best(*map(np.concatenate, found), k)
+                yield pa.record_batch(list(best), ["query_id", "vec_id", "score"])
+
+
+def _best(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> _Found:
+    """Each query's ``k`` nearest other than itself; ties go to the smaller id."""
+    order = np.lexsort((vec_ids, scores, query_ids))
+    order = order[query_ids[order] != vec_ids[order]]
+    asked = query_ids[order]
+    best = order[np.arange(len(order)) - np.searchsorted(asked, asked) < k]
+    return query_ids[best], vec_ids[best], scores[best]
 
 
 class _Shard:
@@ -97,7 +122,7 @@ class _Shard:
         self._ids, self._first = ids[np.argsort(points, kind="stable")], bounds_of(self._copies)
         self._graph = PrunedGraph(self._vectors, settings)
 
-    def nearest(self, ids: np.ndarray, queries: np.ndarray, k: int, beam: int) -> pa.RecordBatch:
+    def nearest(self, ids: np.ndarray, queries: np.ndarray, k: int, beam: int) -> _Found:
         points = self._graph.search(queries, beam)
         with np.errstate(over="ignore"):
             gaps = (self._vectors[found] - query for query, found in zip(queries, points))
@@ -107,11 +132,4 @@ class _Shard:
         query_ids = np.repeat(ids, copies.sum(axis=1))
         vec_ids = self._ids[ranges(self._first[points.ravel()], copies.ravel())]
         scores = np.repeat(np.sqrt(squares).ravel(), copies.ravel())
-
-        order = np.lexsort((vec_ids, scores, query_ids))
-        order = order[query_ids[order] != vec_ids[order]]
-        asked = query_ids[order]
-        best = order[np.arange(len(order)) - np.searchsorted(asked, asked) < k]
-        return pa.record_batch(
-            {"query_id": query_ids[best], "vec_id": vec_ids[best], "score": scores[best]}
-        )
+        return _best(query_ids, vec_ids, scores, k)

@@ -1,10 +1,11 @@
 """Graph search against brute force."""
 
-from math import inf, nan
+from math import dist, inf, nan
 
 import numpy as np
 import pytest
 
+from beamsift.llm import neighbours
 from beamsift.llm.graph_index import GraphSettings, PrunedGraph
 from beamsift.llm.neighbours import nearest_neighbours
 from beamsift.sources.tables import small_table
@@ -47,6 +48,23 @@ def test_recall_over_several_shards_with_a_dense_cluster_and_copies(spark):
     assert len(recalls) == 45 and np.mean(recalls) >= 0.97
 
 
+@pytest.mark.parametrize("cell_components", [1, 2**23])
+def test_cells_of_one_or_many_shards_lose_no_neighbour(spark, monkeypatch, cell_components):
+    monkeypatch.setattr(neighbours, "CELL_COMPONENTS", cell_components)
+    draw = np.random.default_rng(3)
+    vectors = {i: draw.integers(1, 5, 2 + i % 2).astype(float).tolist() for i in range(1200)}
+    rows = table(spark, vectors.items())
+    # Shards this small fit in the beam, so the search is exact, ties included.
+    found = nearest_neighbours(rows, rows.where("vec_id < 6"), k=50, shard_vectors=10)
+
+    expected = []
+    for query in range(6):
+        alike = (i for i in vectors if i != query and i % 2 == query % 2)
+        nearest = sorted((round(dist(vectors[query], vectors[i]), 12), i) for i in alike)[:50]
+        expected += [(query, rank, i, score) for rank, (score, i) in enumerate(nearest, start=1)]
+    assert sorted((*row[:3], round(row.score, 12)) for row in found.collect()) == expected
+
+
 def test_ties_odd_vectors_and_too_few_candidates(spark):
     sound = [(1, [1.0, 0.0]), (5, [1.0, 2.0]), (3, [1.0, -2.0]), (4, [1.0, 0.0]), (6, [1e150, 0.0])]
     repeated = [sound[1], (5, [0.5, 0.0])]
