@@ -10,6 +10,8 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import DataFrame, SparkSession
 
+from beamsift.models.large_fits import fit_by_size
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -34,7 +36,7 @@ def fit_in_turn(estimator: Estimator, rows: DataFrame) -> Transformer:
         return estimator.fit(rows)
     limit = _parallelism(rows.sparkSession)
     with _fit_slots.setdefault(limit, threading.Semaphore(limit)):
-        return estimator.fit(rows)
+        return fit_by_size(estimator, rows)
 
 
 def concurrently(
