@@ -15,6 +15,7 @@ from beamsift.models.scoring import predict
 from beamsift.operators.roc import roc_auc
 from beamsift.schema import EVENT_ID, FEATURES, LABEL, SCALED_VECTOR, SCORE, SEED
 from beamsift.sources.tables import small_table
+from beamsift.sources.workspace import stored
 
 IMPORTANCE_COLUMNS = "importance_rank long, feature string, importance double"
 
@@ -105,7 +106,8 @@ def permutation_drops(
     scored = predict(variants.select("variant", LABEL, vector), model, "variant", LABEL)
 
     base_auc = F.first("auc").over(Window.orderBy("variant"))
-    areas = roc_auc(scored, ["variant"]).withColumn("base_auc", base_auc)
+    # The exact area reads its input twice, and scoring every variant is the costly part.
+    areas = roc_auc(stored(scored), ["variant"]).withColumn("base_auc", base_auc)
     features = small_table(test.sparkSession, enumerate(names, 1), "variant int, feature string")
     return features.join(areas, "variant", "left").select(
         "feature",

@@ -55,6 +55,10 @@ def test_scoring_all_models_is_one_pass_inside_the_jvm(spark, separable_tables,
     assert not re.search("Exchange|Join|Union|Python", physical_plan(scores))
 
 
+def test_permuted_rows_are_not_scored_again_for_their_area(spark, separable_tables, small_models):
+    assert "UDF" not in physical_plan(QUERIES["permutation_importance"](spark, separable_tables))
+
+
 def test_a_few_corrections_do_not_shuffle_the_archive(spark, awkward_tables, as_on_a_cluster):
     archive = read_table(spark, awkward_tables, "collisions")
     relabelled = relabel(archive, read_table(spark, awkward_tables, "label_updates"))
