@@ -13,6 +13,7 @@ from beamsift.operators.roc import roc_auc
 from beamsift.plans.scoring import train_model
 from beamsift.schema import EVENT_COLUMNS, EVENT_ID, LABEL, MODEL_NAME, SCORE
 from beamsift.sources.tables import read_table
+from beamsift.sources.workspace import stored
 
 STACK_FOLDS = 3
 
@@ -76,7 +77,7 @@ def stack_meta_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stack_base_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train and test AUC of each base learner; the gap shows how much it overfits."""
-    probabilities = stack_meta_features(spark, data_dir).drop(EVENT_ID)
+    probabilities = stored(stack_meta_features(spark, data_dir).drop(EVENT_ID))
     scores = probabilities.unpivot(["split_name", LABEL], None, "base_learner", SCORE)
     return roc_auc(scores, ["base_learner", "split_name"])
 

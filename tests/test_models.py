@@ -16,7 +16,7 @@ from beamsift.models.store import load_model, save_model
 from beamsift.queries import preparation, training
 from beamsift.schema import FEATURES, SCALED_VECTOR
 from beamsift.sources.tables import read_table
-from tests.support import assert_rows, deliver, event, in_train, pair_auc
+from tests.support import assert_rows, deliver, event, in_train, pair_auc, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -132,6 +132,10 @@ def test_meta_features_are_each_learners_own_probability(
     assert_rows(areas.select("base_learner", "split_name", "auc"), expected)
 
 
+def test_base_learners_do_not_score_again_for_their_areas(spark, separable_tables, small_models):
+    assert "UDF" not in physical_plan(training.stack_base_models(spark, separable_tables))
+
+
 def test_no_label_affects_its_own_out_of_fold_probabilities(
     spark, separable_tables, archive_rows, small_models, tmp_path
 ):
