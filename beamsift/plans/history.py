@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from beamsift.functions.scores import class_counts, is_background, is_signal
 from beamsift.operators.updates import WAITING, apply_changes
 from beamsift.schema import EVENT_ID, LABEL
-from beamsift.sources.ranged import RangedTable
+from beamsift.sources.patched import PatchedTable
 from beamsift.sources.tables import SCHEMAS, small_table
 
 _TOTALS = ("n_events", "n_signal", "n_background")
@@ -17,16 +17,16 @@ _CHANGES = ("n_inserted", "n_remeasured", "n_relabelled")
 
 
 class ArchiveHistory:
-    """Daily versions of the archive in a ``RangedTable``; version 0 is the table at ``origin``.
+    """Daily versions of the archive in a ``PatchedTable``; version 0 is the table at ``origin``.
 
-    Days are added in order, and a day rewrites only the id ranges that it touches. A label whose
+    Days are added in order, and a day stores only the events that it touches. A label whose
     event has not arrived waits in the table as a hidden row, so no day rereads earlier input.
     """
 
     def __init__(self, spark: SparkSession, location: str, origin: str):
         self._spark = spark
         schema = f"{SCHEMAS['collisions']}, {WAITING} boolean"
-        self._table = RangedTable(spark, location, schema, origin)
+        self._table = PatchedTable(spark, location, schema, origin)
 
     def add_days(self, feed: DataFrame, updates: DataFrame) -> None:
         """``add_day`` for each UTC date on which an event was sent or an update issued."""
@@ -67,7 +67,7 @@ class ArchiveHistory:
         return small_table(self._spark, rows, f"version_no long, as_of date, {counts}")
 
     def retire(self, keep: int) -> list[str]:
-        """Retire all but the newest ``keep`` days, as ``RangedTable.retire`` does."""
+        """Retire all but the newest ``keep`` days, as ``PatchedTable.retire`` does."""
         return self._table.retire(keep)
 
     def _notes(self, number: int) -> dict:

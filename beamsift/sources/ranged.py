@@ -27,16 +27,17 @@ FILE_ROWS = 2**19
 
 _MANIFEST = "manifest.json"
 _RETIRED = "_RETIRED"
-_MAX_CHANGED_RANGES = 2**16
+MAX_CHANGED_RANGES = 2**16
 
 
 class DataFile(NamedTuple):
-    """A Parquet file, its lowest and highest id, and its number of rows."""
+    """A Parquet file, its lowest and highest id, its number of rows, and its patch if it is one."""
 
     path: str
     low: int
     high: int
     n_rows: int
+    patch: int = 0
 
 
 class Manifest(NamedTuple):
@@ -45,6 +46,16 @@ class Manifest(NamedTuple):
     files: list[DataFile]
     notes: dict
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "Manifest":
+        """The manifest in a version's folder."""
+        content = json.loads(files.read_text(spark, files.join(folder, _MANIFEST)))
+        return cls([DataFile(*entry) for entry in content["files"]], content["notes"])
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Store the manifest in a version's folder."""
+        files.write_text(spark, files.join(folder, _MANIFEST), json.dumps(self._asdict()))
+
 
 @dataclass
 class Change:
@@ -52,18 +63,19 @@ class Change:
 
     folder: str
     touched: DataFrame
-    untouched: DataFrame
+    untouched: DataFrame | None
     partitions: int
+    stamps: dict[str, Column] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
     written: list[DataFile] | None = None
 
     def replace(self, rows: DataFrame, **counts: Column) -> DataFrame:
         """Store the rows in place of the touched ones, with any further columns; read them back.
 
-        The ``counts`` are taken over the stored rows, and go into the notes.
+        The files also get the ``stamps``. The ``counts`` over the rows go into the notes.
         """
         path = files.join(self.folder, "events")
-        rows.write.parquet(path)
+        rows.withColumns(self.stamps).write.parquet(path)
         stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
         self.written, totals = _describe(stored, **counts)
         self.notes |= totals
@@ -94,9 +106,7 @@ class RangedTable:
         """What a version consists of."""
         if number == 0:
             return _describe(self.read(0))
-        path = files.join(self._versions.path(number), _MANIFEST)
-        content = json.loads(files.read_text(self._spark, path))
-        return Manifest([DataFile(*entry) for entry in content["files"]], content["notes"])
+        return Manifest.read(self._spark, self._versions.path(number))
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one."""
@@ -110,16 +120,15 @@ class RangedTable:
     @contextmanager
     def change(self, ids: DataFrame) -> Iterator[Change]:
         """Open the files whose ranges hold one of the ids, and commit their replacement."""
-        changed = occupied_ranges(ids, EVENT_ID, _MAX_CHANGED_RANGES)
+        changed = occupied_ranges(ids, EVENT_ID, MAX_CHANGED_RANGES)
         touched, untouched = [], []
         for file in self.manifest(self.latest()).files:
-            (touched if _overlaps(file, changed) else untouched).append(file)
+            (touched if overlaps(file, changed) else untouched).append(file)
         partitions = math.ceil(sum(part.n_rows for part in [*touched, *changed]) / FILE_ROWS)
         with self._versions.new() as folder:
             change = Change(folder, self._scan(touched), self._scan(untouched), max(partitions, 1))
             yield change
-            manifest = {"files": untouched + change.written, "notes": change.notes}
-            files.write_text(self._spark, files.join(folder, _MANIFEST), json.dumps(manifest))
+            Manifest(untouched + change.written, change.notes).write(self._spark, folder)
         self._made_here.update(file.path for file in change.written)
 
     def retire(self, keep: int) -> list[str]:
@@ -153,7 +162,8 @@ class RangedTable:
         return self._spark.read.schema(self._schema).parquet(*(file.path for file in listed))
 
 
-def _overlaps(file: DataFile, ranges: Sequence[KeyRange]) -> bool:
+def overlaps(file: DataFile, ranges: Sequence[KeyRange]) -> bool:
+    """Whether the file's ids reach into one of the rising ranges."""
     first = bisect_left(ranges, file.low, key=lambda one: one.high)
     return first < len(ranges) and ranges[first].low <= file.high
 

@@ -172,6 +172,29 @@ def test_history_keeps_each_day_and_lets_a_label_wait_for_its_event(spark, tmp_p
     assert_rows(history.summary(), versions)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_day_stores_only_its_changes_and_retiring_frees_the_outdated_ones(
+    spark, tmp_path, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr("beamsift.sources.patched.BROADCAST_ROWS", broadcast_rows)
+    deliver(tmp_path, "collisions", [event(key, 1.0) for key in range(1000)])
+    history = ArchiveHistory(spark, str(tmp_path / "days"), table_path(str(tmp_path), "collisions"))
+    issued = [(0, 0, 0.0), (0, 999, 0.0), (1, 0, None), (1, 998, 0.0), (2, 998, None)]
+    updates = [
+        {"update_id": number, "event_id": key, "issued_at": hour(24 * day), "label": label}
+        for number, (day, key, label) in enumerate(issued)
+    ]
+    history.add_days(frame(spark, "collision_feed", []), frame(spark, "label_updates", updates))
+
+    for keep, n_stored in ((3, 5), (2, 5), (1, 4)):
+        assert history.retire(keep) == []
+        stored = map(str, (tmp_path / "days").rglob("*.parquet"))
+        assert spark.read.parquet(*stored).count() == n_stored
+        labels = history.events().select("event_id", "label")
+        changed = {0: None, 998: None, 999: 0.0}
+        assert_rows(labels, [(key, changed.get(key, 1.0)) for key in range(1000)])
+
+
 def test_the_stored_scaling_reproduces_the_stored_training_set(spark, separable_tables, tmp_path):
     events = read_table(spark, separable_tables, "collisions")
     stored = store_training_set(events, str(tmp_path))
