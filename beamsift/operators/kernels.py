@@ -37,26 +37,56 @@ def _centre(values: np.ndarray, present: np.ndarray | bool = True) -> tuple[np.n
     }
 
 
+def _summary(matrix: np.ndarray) -> dict:
+    """The count, the column moments and the centred cross products of a matrix's rows."""
+    deviations, moments = _centre(matrix)
+    return moments | {"count": len(matrix), "products": deviations.T @ deviations}
+
+
+def _pooled(one: dict, other: dict) -> dict:
+    """The ``_summary`` of the rows of two summaries together (Chan et al., 1979)."""
+    count, shift = one["count"] + other["count"], other["mean"] - one["mean"]
+    between = np.outer(shift, shift) * (one["count"] * other["count"] / count)
+    return {
+        "count": count,
+        "mean": one["mean"] + shift * (other["count"] / count),
+        "squares": one["squares"] + other["squares"] + between.diagonal(),
+        "products": one["products"] + other["products"] + between,
+        "low": np.minimum(one["low"], other["low"]),
+        "high": np.maximum(one["high"], other["high"]),
+    }
+
+
+def _group_summaries(batches: Iterable[pa.RecordBatch], columns: Sequence[str], by: str) -> dict:
+    """A ``_summary`` per value of ``by``, made while holding one batch at a time."""
+    found = {}
+    for batch in batches:
+        matrix = np.column_stack([batch[name].to_numpy() for name in columns]).astype(float)
+        groups = batch[by].dictionary_encode(null_encoding="encode")
+        for index, group in enumerate(groups.dictionary.to_pylist()):
+            summary = _summary(matrix[groups.indices.to_numpy() == index])
+            found[group] = _pooled(found[group], summary) if group in found else summary
+    return found
+
+
 def column_pair_moments(
     batches: Iterable[pa.RecordBatch], columns: Sequence[str], by: str
 ) -> Iterator[pa.RecordBatch]:
     """Per block and value of ``by``, the moments of each pair of the complete ``columns``."""
-    names = np.array(columns)
+    names, moments = np.array(columns), ("mean", "squares", "low", "high")
     first, second = np.triu_indices(len(columns), k=1)
-    for batch in _blocks(batches):
-        matrix = np.column_stack([batch[name].to_numpy() for name in columns]).astype(float)
-        groups = batch[by].dictionary_encode(null_encoding="encode")
-        for index, group in enumerate(groups.dictionary):
-            deviations, moments = _centre(matrix[groups.indices.to_numpy() == index])
+    remaining = filter(len, batches)
+    while block := _group_summaries(islice(remaining, _BATCHES_PER_BLOCK), columns, by):
+        for group, summary in block.items():
             yield pa.record_batch(
                 {
-                    by: pa.repeat(group, len(first)),
+                    by: pa.repeat(pa.scalar(group, pa.string()), len(first)),
                     "feature_a": names[first],
                     "feature_b": names[second],
-                    "n_events": np.full(len(first), len(deviations)),
-                    "products": (deviations.T @ deviations)[first, second],
-                    **{f"{moment}_a": values[first] for moment, values in moments.items()},
-                    **{f"{moment}_b": values[second] for moment, values in moments.items()},
+                    "n_events": np.full(len(first), summary["count"]),
+                    "products": summary["products"][first, second],
+                    **{f"{moment}_a": summary[moment][first] for moment in moments},
+                    **{f"{moment}_b": summary[moment][second] for moment in moments},
                 }
             )
 

@@ -1,10 +1,13 @@
 """Quantiles, correlations and drift against NumPy."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from beamsift.operators import sketches
+from beamsift.operators import kernels, sketches
 from beamsift.operators.correlation import correlation_matrix
 from beamsift.operators.profiling import drift
 from beamsift.queries.exploration import feature_quantiles
@@ -45,6 +48,22 @@ def test_correlation_survives_a_large_offset(spark, as_on_a_cluster):
     assert {(p.feature_a, p.feature_b): p.correlation for p in pairs} == pytest.approx(expected)
 
 
+def test_correlation_moments_are_pooled_in_the_memory_of_a_few_batches():
+    values = np.random.default_rng(3).normal(size=(80_000, 8)).cumsum(axis=0)
+    table = pa.table(dict(zip("abcdefgh", values.T)) | {"kind": ["all"] * len(values)})
+    batches = table.to_batches(5000)
+    tracemalloc.start()
+    try:
+        (moments,) = kernels.column_pair_moments(batches, [*"abcdefgh"], "kind")
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * batches[0].nbytes
+    pairs = moments.to_pandas()
+    correlations = pairs.products / np.sqrt(pairs.squares_a * pairs.squares_b)
+    assert correlations.to_numpy() == pytest.approx(np.corrcoef(values.T)[np.triu_indices(8, 1)])
+
+
 def test_drift_survives_a_large_offset(spark):
     archive, feed = (
         spark.createDataFrame(pd.DataFrame({"x": 1e9 + np.array(values)}))
