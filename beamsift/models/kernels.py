@@ -5,6 +5,7 @@ the module travels with each task by value, so the executors do not need the pac
 """
 
 import gc
+import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -24,9 +25,18 @@ PRECISION = np.float32
 _BLOCK_BYTES = 2**20
 _PRODUCT_ROWS = 1000
 
+# Levels with so few nodes that testing every row at each of them beats looking up a row's own.
+_TOP_LEVELS = 5
+
+# Cells up to which a histogram of two features at once still suits a CPU's cache.
+_PAIR_CELLS = 2**13
+
 # More than the interpreter exempts from garbage collection by itself.
 _FEW_OBJECTS = 10_000
 
+# Just under the largest freed buffer from which glibc learns how much memory to keep for reuse.
+_REUSED_BYTES = 30 * 2**20
+
 # A tree's depth and, per node, its feature, the last bin that goes left, and its left child.
 Routes = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 
@@ -39,6 +49,8 @@ def read_first(items: Iterable, kernel: Callable) -> Iterator:
     # A worker sweeps its heap after each task, for longer than a pass takes. Exempt its modules.
     if gc.get_freeze_count() < _FEW_OBJECTS:
         gc.freeze()
+    # Once this is freed, each block reuses the last one's memory instead of faulting in new pages.
+    np.empty(_REUSED_BYTES, np.uint8)
     return iter([*kernel(items)])
 
 
@@ -84,14 +96,32 @@ def unpack(row, dtype: type) -> dict:
     return {"id": row.id, "x": x, "label": label, "weight": weight if (weight != 1).any() else None}
 
 
+def _of_rows(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The values at distinct, rising positions; without a copy if those are all of them."""
+    return values if len(rows) == len(values) else values.take(rows)
+
+
+def _top_nodes(x: np.ndarray, routes: Routes, node: int, levels: int) -> np.ndarray:
+    """Where each row would be that many levels below a node, worked out on whole rows of bytes."""
+    _, feature, last_bin, left = routes
+    if not levels or left[node] == node:
+        return np.uint8(node)
+    low, high = (_top_nodes(x, routes, left[node] + side, levels - 1) for side in (0, 1))
+    at = (x[feature[node]] > last_bin[node]).view(np.uint8)
+    at *= low ^ high
+    at ^= low
+    return at
+
+
 def _nodes(block: dict, rows: np.ndarray, routes: Routes) -> np.ndarray:
     """The node that each of the rows reaches. A leaf routes to itself."""
     depth, feature, last_bin, left = routes
     x = block["x"]
-    if not depth:
+    if len(left) == 1:
         return np.zeros(len(rows), np.intp)
-    at, start = left[0] + (x[feature[0]].take(rows) > last_bin[0]), feature * x.shape[1]
-    for _ in range(depth - 1):
+    at = _of_rows(_top_nodes(x, routes, 0, _TOP_LEVELS), rows).astype(np.intp)
+    start = feature * x.shape[1]
+    for _ in range(depth - _TOP_LEVELS):
         at = left.take(at) + (x.take(start.take(at) + rows) > last_bin.take(at))
     return at
 
@@ -99,23 +129,40 @@ def _nodes(block: dict, rows: np.ndarray, routes: Routes) -> np.ndarray:
 def _bag(block: dict, seed: Sequence[int], copies: np.ndarray | None) -> tuple:
     """The rows that a tree learns from, and the weights of all rows; the same in every pass.
 
-    Each row counts as often as a random entry of ``copies`` says, or else once.
+    Each row counts as often as a random one of the 2**16 ``copies`` says, or else once.
     """
     size, weight = len(block["label"]), block["weight"]
     if copies is None:
         return np.arange(size), np.ones(size) if weight is None else weight
-    draws = np.random.default_rng([*seed, block["id"]]).integers(len(copies), size=size, dtype="u2")
-    counts = copies.take(draws)
+    bits = np.random.PCG64([*seed, block["id"]]).random_raw(size // 4 + 1)
+    counts = copies.take(bits.astype("<u8", copy=False).view("<u2")[:size])
     return np.flatnonzero(counts > 0), counts if weight is None else counts * weight
 
 
 def _targets(block: dict, rows: np.ndarray) -> np.ndarray:
     """The classes as -1 and 1 or, once there are margins, the logistic loss's negative gradient."""
-    sign = 2.0 * block["label"].take(rows) - 1.0
+    sign = (2 * _of_rows(block["label"], rows).view(np.int8) - 1).astype(float)
     if "margin" not in block:
         return sign
     with np.errstate(over="ignore"):
-        return 4.0 * sign / (1.0 + np.exp(2.0 * sign * block["margin"].take(rows)))
+        return 4.0 * sign / (1.0 + np.exp(2.0 * sign * _of_rows(block["margin"], rows)))
+
+
+def _paired(columns: Sequence[np.ndarray], n_bins: int) -> Iterator[np.ndarray]:
+    """The bins of every two features as the digits of one number. An odd last one stays alone."""
+    for low, high in zip(columns[::2], columns[1::2]):
+        yield np.multiply(high, n_bins, dtype=np.uint16) + low
+    if len(columns) % 2:
+        yield columns[-1]
+
+
+def _unpaired(sums: np.ndarray, width: int, n_bins: int) -> np.ndarray:
+    """Each feature's own sums, from sums that may be by ``_paired`` bins."""
+    if sums.shape[2] == n_bins:
+        return sums
+    joint = sums.reshape(*sums.shape[:2], n_bins, n_bins)
+    both = np.stack([joint.sum(axis=2), joint.sum(axis=3)], axis=1)
+    return both.reshape(-1, sums.shape[1], n_bins)[:width]
 
 
 def histograms(
@@ -125,12 +172,14 @@ def histograms(
 
     A request has the tree's seed and routes, its wanted nodes, and either each one's features or
     their number, if all count. A sum is complex, so that one scatter adds both of its parts: the
-    rows' weight is the real one, and their weighted target the imaginary one.
+    rows' weight is the real one, and their weighted target the imaginary one. While the nodes are
+    few, one scatter also serves two features.
     """
-    squares, sums = 0.0, []
+    squares, sums, widths = 0.0, [], []
     for _, _, nodes, features in requests:
-        width = features if np.isscalar(features) else features.shape[1]
-        sums.append(np.zeros((width, len(nodes), n_bins), complex))
+        widths.append(features if np.isscalar(features) else features.shape[1])
+        span = 2 if len(nodes) * n_bins**2 <= _PAIR_CELLS else 1
+        sums.append(np.zeros((math.ceil(widths[-1] / span), len(nodes), n_bins**span), complex))
     for block in blocks:
         x, squares = block["x"], squares + block.get("squares", 0.0)
         for (seed, routes, nodes, features), total in zip(requests, sums):
@@ -139,16 +188,23 @@ def histograms(
             rows, weight = _bag(block, seed, copies)
             slot = slots.take(_nodes(block, rows, routes))
             wanted = np.flatnonzero(slot >= 0)
-            rows, slot = rows.take(wanted), slot.take(wanted)
-            values, first_cell = weight.take(rows).astype(complex), slot * n_bins
-            values.imag = values.real * _targets(block, rows)
-            for index, cells in enumerate(total):
-                if np.isscalar(features):
-                    bins = x[index] if len(rows) == x.shape[1] else x[index].take(rows)
-                else:
-                    bins = x.take((features[:, index] * x.shape[1]).take(slot) + rows)
-                np.add.at(cells.reshape(-1), first_cell + bins, values)
-    yield [*sums, squares]
+            rows, slot = _of_rows(rows, wanted), _of_rows(slot, wanted)
+            weight = _of_rows(weight, rows).astype(float, copy=False)
+            values = np.empty(len(rows), complex)
+            values.real, values.imag = weight, weight * _targets(block, rows)
+            if np.isscalar(features):
+                columns = x
+            elif len(nodes) == 1:
+                columns = x[features[0]]
+            else:
+                columns = [x.take(start.take(slot) + rows) for start in features.T * x.shape[1]]
+            if total.shape[2] > n_bins:
+                columns = _paired(columns, n_bins)
+            first_cell = (slot * total.shape[2]).astype(np.min_scalar_type(total[0].size))
+            for cells, bins in zip(total, columns, strict=True):
+                at = first_cell + _of_rows(bins, rows)
+                np.add.at(cells.reshape(-1), at.astype(np.intp), values)
+    yield [*(_unpaired(total, width, n_bins) for total, width in zip(sums, widths)), squares]
 
 
 def add_tree(
@@ -157,8 +213,8 @@ def add_tree(
     """The block with a tree's ``steps`` added to ``margin``, and each leaf's squared targets."""
     leaves = _nodes(block, np.arange(len(block["label"])), routes)
     rows, weight = _bag(block, seed, copies)
-    squared = weight.take(rows) * _targets(block, rows) ** 2
-    squares = np.bincount(leaves.take(rows), squared, len(steps))
+    squared = _of_rows(weight, rows) * _targets(block, rows) ** 2
+    squares = np.bincount(_of_rows(leaves, rows), squared, len(steps))
     return block | {"margin": block.get("margin", 0.0) + steps.take(leaves), "squares": squares}
 
 

@@ -27,12 +27,21 @@ def fit_models(train: DataFrame, estimators: Mapping[str, Estimator]) -> dict[st
     return dict(zip(estimators, models, strict=True))
 
 
+def with_scores(rows: DataFrame, model: Transformer, is_raw: Mapping[str, bool]) -> DataFrame:
+    """``with_score`` for each named column, from one application of the model."""
+    scores = (
+        signal_element(vector_to_array(F.col("rawPrediction" if raw else "probability")))
+        for raw in is_raw.values()
+    )
+    named = (score.alias(name) for name, score in zip(is_raw, scores))
+    return model.transform(rows).select(*rows.columns, *named)
+
+
 def with_score(
     rows: DataFrame, model: Transformer, name: str = SCORE, raw: bool = False
 ) -> DataFrame:
     """Add one column: the model's signal probability or, with ``raw``, its margin or votes."""
-    outputs = vector_to_array(F.col("rawPrediction" if raw else "probability"))
-    return model.transform(rows).select(*rows.columns, signal_element(outputs).alias(name))
+    return with_scores(rows, model, {name: raw})
 
 
 def predict(rows: DataFrame, model: Transformer, *keep: str) -> DataFrame:

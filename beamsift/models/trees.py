@@ -19,6 +19,9 @@ MAX_BINS = 256
 _NO_GAIN = 1e-16
 _NO_WEIGHT = 1e-13
 
+# A gain this near the best ties with it, as equal features' sums are added up in different orders.
+_TIE = 1 - 1e-10
+
 _STATE = [("sums", complex), ("gain", float), ("feature", int), ("last_bin", "u1"), ("left", int)]
 
 
@@ -90,8 +93,9 @@ class Tree:
             gains = left.real * right.real * (gap / whole.real) ** 2
         gains = np.where((left.real > 0) & (right.real > 0), gains, 0).reshape(len(cells), -1)
 
-        parted = np.flatnonzero(gains.max(axis=1) > _NO_GAIN)
-        column, last_bin = np.divmod(gains[parted].argmax(axis=1), cells.shape[2])
+        most = gains.max(axis=1, keepdims=True)
+        parted = np.flatnonzero(most > _NO_GAIN)
+        column, last_bin = np.divmod((gains >= _TIE * most)[parted].argmax(axis=1), cells.shape[2])
         best, parents = (parted, column, last_bin), self.open[parted]
         self.open = self._add_leaves(np.column_stack([left[best], right[best]]).ravel())
         self._nodes["gain"][parents] = gains[parted].max(axis=1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from beamsift.functions.scores import has_class
 from beamsift.models.concurrency import concurrently
 from beamsift.models.datasets import labelled_vectors, standard_split
-from beamsift.models.scoring import fit_model, with_score
+from beamsift.models.scoring import fit_model, with_scores
 from beamsift.models.store import load_model, save_model
 from beamsift.operators import sampling
 from beamsift.operators.comparison import rank_models
@@ -75,8 +75,9 @@ def validate_models(
     named = (labelled_vectors(sets[name]).withColumn("set_name", F.lit(name)) for name in sets)
     wide = reduce(DataFrame.unionByName, named)
     columns = {pair: f"score_{at}" for at, pair in enumerate(product(models, SCORE_KINDS))}
-    for (name, kind), column in columns.items():
-        wide = with_score(wide, models[name], column, raw=kind == "raw")
+    for name, model in models.items():
+        is_raw = {columns[name, kind]: kind == "raw" for kind in SCORE_KINDS}
+        wide = with_scores(wide, model, is_raw)
     wide = materialize(wide.select("set_name", LABEL, *columns.values()))
     scores = wide.unpivot(["set_name", LABEL], None, "column", SCORE)
     areas = {row[:2]: row[2:] for row in roc_auc(scores, ["set_name", "column"]).collect()}

@@ -1,5 +1,7 @@
 """Fits on blocks of rows, held against MLlib's own fits of the same made-up events."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
@@ -12,6 +14,7 @@ from beamsift.models.datasets import arrange
 from beamsift.models.explanation import tree_nodes
 from beamsift.models.large_fits import LARGE_FIT_SETTING
 from beamsift.models.scoring import predict
+from beamsift.models.trees import Tree
 from beamsift.queries import training
 from beamsift.schema import SCALED_VECTOR
 from tests.support import deliver, pair_auc
@@ -116,3 +119,48 @@ def test_one_class_is_enough_for_a_large_fit(
 ):
     deliver(tmp_path, "collisions", [row | {"label": 0.0} for row in archive_rows[:60]])
     assert training.batch_score(spark, str(tmp_path)).toPandas().score.between(0, 0.5).all()
+
+
+def random_block(width: int) -> dict:
+    rng = np.random.default_rng(width)
+    x = rng.integers(32, size=(width, 1501), dtype=np.uint8)
+    label = (x[0] + rng.integers(32, size=1501) > 31).astype(np.uint8)
+    return {"id": 3, "x": x, "label": label, "weight": rng.random(1501), "margin": rng.random(1501)}
+
+
+def test_one_scatter_counts_two_features(monkeypatch):
+    block, scatters = random_block(7), []
+    counting = SimpleNamespace(at=lambda *arguments: scatters.append(arguments))
+    monkeypatch.setattr(kernels, "np", SimpleNamespace(**vars(np) | {"add": counting}))
+    next(kernels.histograms([block], [Tree(1, 0, 7).request()], 32, None))
+    assert len(scatters) == 4
+
+
+@pytest.mark.parametrize("candidates", [None, 3])
+def test_histograms_hold_every_sampled_row_at_every_depth(candidates):
+    block, tree, copies = random_block(7), Tree(1, 0, 7, candidates), ensembles._copies(1.0, True)
+    draws = np.random.default_rng([*tree.seed, 3]).integers(2**16, size=1501, dtype="u2")
+    sign = 2.0 * block["label"] - 1
+    targets = 4 * sign / (1 + np.exp(2 * sign * block["margin"]))
+    values = copies[draws] * block["weight"] * (1 + 1j * targets)
+    for _ in range(9):
+        _, (_, feature, last_bin, left), nodes, features = request = tree.request()
+        sums, _ = next(kernels.histograms([block], [request], 32, copies))
+        expected = np.zeros((candidates or 7, len(nodes), 32), complex)
+        for bins, value in zip(block["x"].T, values):
+            node = 0
+            while left[node] != node:
+                node = left[node] + (bins[feature[node]] > last_bin[node])
+            for slot in np.flatnonzero(nodes == node):
+                tried = bins[features[slot]] if candidates else bins
+                expected[np.arange(len(tried)), slot, tried] += value
+        np.testing.assert_allclose(sums, expected, rtol=0, atol=1e-10)
+        tree.split(sums)
+
+
+def test_the_first_of_equal_features_takes_every_split():
+    block, tree = random_block(3), Tree(1, 0, 6)
+    block["x"] = np.tile(block["x"], (2, 1))
+    for _ in range(5):
+        tree.split(next(kernels.histograms([block], [tree.request()], 32, None))[0])
+    assert set(tree.routes()[1]) == {0, 1, 2}
