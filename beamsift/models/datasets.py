@@ -54,12 +54,15 @@ def labelled_vectors(events: DataFrame, key: str = EVENT_ID) -> DataFrame:
     return with_feature_vector(usable).select(key, LABEL, VECTOR)
 
 
-def examples(events: DataFrame, key: str = EVENT_ID, seed: int = SEED) -> DataFrame:
-    """``labelled_vectors`` with their ``split_hash``, materialized for a study.
+def examples(
+    events: DataFrame, key: str = EVENT_ID, seed: int = SEED, **further: Column
+) -> DataFrame:
+    """``labelled_vectors`` with their ``split_hash`` and ``further`` columns, materialized.
 
-    Its splits, folds and subsets are all filters on this one table.
+    A study's splits, folds and subsets are all filters on this one table.
     """
-    hashed = labelled_vectors(events, key).withColumn(SPLIT_HASH, split_hash(key, seed))
+    added = {SPLIT_HASH: split_hash(key, seed)} | further
+    hashed = labelled_vectors(events, key).withColumns(added)
     return arrange(hashed, key, hashed.where(within_share()).count())
 
 

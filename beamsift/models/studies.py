@@ -45,6 +45,7 @@ FEATURE_GROUPS = {
 # Split hashes below these limits are 1/16, 1/8, 1/4 and 1/2 of the events, and all of train.
 GROWING_LIMITS = ("1", "2", "4", "8", hash_limit(TRAIN_SHARE))
 
+_FOLD = "_fold"
 _OUTCOME = "train_rows long, test_rows long, auc double"
 
 
@@ -56,12 +57,22 @@ def _outcome(split: Split, estimator: Estimator) -> tuple[int, int, float | None
 
 
 def cross_validate(
-    rows: DataFrame, learner: Learner = boosted_trees, folds: int = 5, key: str = EVENT_ID
+    rows: DataFrame,
+    learner: Learner = boosted_trees,
+    folds: int = 5,
+    key: str = EVENT_ID,
+    fold_column: str | None = None,
 ) -> DataFrame:
-    """Per fold of the examples, the AUC of a model scaled and fitted on the other folds."""
+    """Per fold of the examples, the AUC of a model scaled and fitted on the other folds.
+
+    Every pass of every fit filters by fold, so ``hash_fold`` is stored with the rows first. Naming
+    a ``fold_column`` in which the examples already hold it saves that copy.
+    """
+    if fold_column is None:
+        rows, fold_column = materialize(rows.withColumn(_FOLD, hash_fold(key, folds))), _FOLD
 
     def run(fold: int) -> tuple:
-        return fold, *_outcome(Split.of(rows, hash_fold(key, folds) != fold), learner())
+        return fold, *_outcome(Split.of(rows, F.col(fold_column) != fold), learner())
 
     spark = rows.sparkSession
     return small_table(spark, concurrently(spark, run, range(folds)), f"fold long, {_OUTCOME}")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beamsift.functions.splits import hash_fold
 from beamsift.models import studies, tuning
 from beamsift.models.datasets import Split, examples, within_share
 from beamsift.sources.tables import read_table
@@ -24,7 +25,8 @@ def gbt_bayesian_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's AUC in five folds, to show how much a single split's figure can vary."""
-    return studies.cross_validate(_examples(spark, data_dir))
+    rows = examples(read_table(spark, data_dir, "collisions"), fold=hash_fold())
+    return studies.cross_validate(rows, fold_column="fold")
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from beamsift.models import datasets
+from beamsift.functions import splits
+from beamsift.models import datasets, studies
 from beamsift.plans import validation
+from beamsift.queries import experiments
 from beamsift.schema import VECTOR
 from beamsift.sources.tables import read_table
 
@@ -38,9 +40,30 @@ def events(spark, separable_tables):
     return read_table(spark, separable_tables, "collisions")
 
 
+@pytest.fixture
+def hashed(spark, monkeypatch):
+    """Counts the keys that are hashed for a split, and for a fold."""
+    tallies = {purpose: spark.sparkContext.accumulator(0) for purpose in ("split", "fold")}
+    plain = splits._seeded_hash
+
+    def noted(key, purpose, seed):
+        return counted(plain(key, purpose, seed), "string", tallies[purpose])
+
+    monkeypatch.setattr(splits, "_seeded_hash", noted)
+    return tallies
+
+
 def test_validation_takes_both_kinds_of_score_from_one_application(spark, events, tmp_path):
     model = CountingModel(spark)
     ranking = validation.validate_models({"gbt_baseline": model}, {"all": events}, str(tmp_path))
     row = ranking.first()
     assert model.scored.value == datasets.labelled_vectors(events).count()
     assert row.auc_raw == pytest.approx(row.auc_probability)
+
+
+def test_an_event_is_dealt_to_its_fold_once(spark, events, separable_tables, small_models, hashed):
+    folds = experiments.cross_validated_auc(spark, separable_tables).collect()
+    n_events = sum(fold.test_rows for fold in folds)
+    assert hashed["fold"].value == n_events
+    assert studies.cross_validate(datasets.examples(events)).collect() == folds
+    assert hashed["fold"].value == 2 * n_events
