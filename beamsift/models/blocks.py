@@ -1,7 +1,9 @@
 """Training rows cached as blocks of arrays, for fits that pass over them hundreds of times."""
 
 import math
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
@@ -20,13 +22,53 @@ _MAX_TASK_ROWS = 2_000_000
 _FAN_IN = 32
 
 
-def inputs(estimator: Estimator, rows: DataFrame) -> DataFrame:
-    """The columns that the estimator learns from, as ``x``, ``label`` and ``weight``."""
+class _Share:
+    """Cached blocks with what describes them, and the number of fits that use them."""
+
+    def __init__(self):
+        self.lock, self.users, self.made = threading.Lock(), 0, None
+
+
+_shares: dict[Hashable, _Share] = {}
+_shares_lock = threading.Lock()
+
+
+@contextmanager
+def shared(key: Hashable, make: Callable[[], tuple]) -> Iterator[tuple]:
+    """What ``make`` returns, cached blocks first, made once for overlapping fits with one key.
+
+    The last of those fits to leave unpersists the blocks.
+    """
+    with _shares_lock:
+        share = _shares.setdefault(key, _Share())
+        share.users += 1
+    try:
+        with share.lock:
+            if share.made is None:
+                share.made = make()
+                # Fill the cache now, or jobs that start together would each compute the blocks.
+                share.made[0].count()
+        yield share.made
+    finally:
+        with _shares_lock:
+            share.users -= 1
+            if not share.users and _shares.pop(key).made:
+                share.made[0].unpersist()
+
+
+def input_columns(estimator: Estimator) -> tuple[str, str, str | None]:
+    """The names of the estimator's features, its label and, if it has one, its weight."""
     weighted = estimator.hasParam("weightCol") and estimator.isDefined("weightCol")
     weight = estimator.getWeightCol() if weighted else None
+    return estimator.getFeaturesCol(), estimator.getLabelCol(), weight
+
+
+def inputs(estimator: Estimator, rows: DataFrame) -> DataFrame:
+    """The columns that the estimator learns from, as ``x``, ``label`` and ``weight``."""
+    features, label, weight = input_columns(estimator)
     return rows.select(
-        vector_to_array(F.col(estimator.getFeaturesCol())).alias("x"),
-        F.col(estimator.getLabelCol()).cast("double").alias("label"),
+        vector_to_array(F.col(features)).alias("x"),
+        F.col(label).cast("double").alias("label"),
         (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
     )
 

@@ -6,7 +6,8 @@ tree level is one Spark job over all rows, from which only sums per node and bin
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, ExitStack
 from functools import partial
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.ml.classification import (
 from pyspark.sql import DataFrame, SparkSession
 
 from beamsift.models import kernels
-from beamsift.models.blocks import cached, in_blocks, inputs, mapped, total
+from beamsift.models.blocks import cached, in_blocks, input_columns, inputs, mapped, shared, total
 from beamsift.models.trees import NODE, Tree
 from beamsift.sources import files
 from beamsift.sources.tables import small_table
@@ -66,6 +67,12 @@ def _binned(estimator: Estimator, rows: DataFrame, n_rows: int) -> tuple[RDD, li
     return in_blocks(rows, n_rows, edges), edges
 
 
+def _shared_bins(estimator: Estimator, rows: DataFrame, n_rows: int) -> AbstractContextManager:
+    """``_binned`` once for all fits that run side by side and would bin the same frame alike."""
+    key = id(rows), input_columns(estimator), estimator.getMaxBins(), estimator.getSeed()
+    return shared(key, partial(_binned, estimator, rows, n_rows))
+
+
 def _copies(rate: float, replace: bool) -> np.ndarray | None:
     """Evenly spaced quantiles of how often a tree's sample holds a row; None for always once."""
     levels = (np.arange(_OUTCOMES) + 0.5) / _OUTCOMES
@@ -90,32 +97,48 @@ def _grow(
     return squares
 
 
-def fit_boosted(estimator: GBTClassifier, rows: DataFrame, n_rows: int) -> GBTClassificationModel:
-    """Fit boosted trees with logistic loss. Each row's margin is cached beside its bins."""
-    spark = rows.sparkSession
-    blocks, edges = _binned(estimator, rows, n_rows)
+def _boost(
+    estimator: GBTClassifier,
+    blocks: RDD,
+    release: Callable,
+    trees: Sequence[Tree],
+    weights: Sequence[float],
+) -> list[np.ndarray]:
+    """Grow the trees in turn, and return the squared targets of each one's leaves.
+
+    Each row's margin is cached beside its bins, and from then on the given blocks are released.
+    """
     copies = _copies(estimator.getSubsamplingRate(), replace=False)
-    weights = [1.0] + [estimator.getStepSize()] * (estimator.getMaxIter() - 1)
-    trees = [Tree(estimator.getSeed(), number, len(edges)) for number in range(len(weights))]
-    held, squares = [blocks], []
+    releases, squares = [release], []
     try:
         for number, (tree, weight) in enumerate(zip(trees, weights), start=1):
             squares.append(_grow(estimator, blocks, [tree], copies))
-            if len(held) > 1:
-                held.pop(0).unpersist()
+            if len(releases) > 1:
+                releases.pop(0)()
             grown = {"seed": tree.seed, "routes": tree.routes(), "steps": weight * tree.means()}
             blocks = mapped(blocks, kernels.add_tree, copies=copies, **grown)
             if number < len(trees):
-                held.append(cached(blocks))
+                releases.append(cached(blocks).unpersist)
                 if number % _CHECKPOINT_ROUNDS == 0:
-                    shared_folder(spark)
                     blocks.checkpoint()
         squares += total(blocks, kernels.histograms, requests=[], n_bins=0, copies=None)
     finally:
-        for each in held:
-            each.unpersist()
+        for each in releases:
+            each()
     # A tree's squares arrive with the passes of the next one.
-    nodes = [tree.regression_nodes(edges, own) for tree, own in zip(trees, squares[1:])]
+    return squares[1:]
+
+
+def fit_boosted(estimator: GBTClassifier, rows: DataFrame, n_rows: int) -> GBTClassificationModel:
+    """Fit boosted trees with logistic loss."""
+    spark = rows.sparkSession
+    shared_folder(spark)
+    weights = [1.0] + [estimator.getStepSize()] * (estimator.getMaxIter() - 1)
+    with ExitStack() as held:
+        blocks, edges = held.enter_context(_shared_bins(estimator, rows, n_rows))
+        trees = [Tree(estimator.getSeed(), number, len(edges)) for number in range(len(weights))]
+        squares = _boost(estimator, blocks, held.close, trees, weights)
+    nodes = [tree.regression_nodes(edges, own) for tree, own in zip(trees, squares, strict=True)]
     member = "regression.DecisionTreeRegressionModel"
     return _as_model(spark, GBTClassificationModel, member, estimator, len(edges), nodes, weights)
 
@@ -124,20 +147,17 @@ def fit_forest(
     estimator: RandomForestClassifier, rows: DataFrame, n_rows: int
 ) -> RandomForestClassificationModel:
     """Fit a two-class forest. There the best split by Gini impurity is the best by variance."""
-    blocks, edges = _binned(estimator, rows, n_rows)
     copies = _copies(estimator.getSubsamplingRate(), estimator.getBootstrap())
-    width, n_trees = len(edges), estimator.getNumTrees()
-    strategy = estimator.getFeatureSubsetStrategy()
+    n_trees, strategy = estimator.getNumTrees(), estimator.getFeatureSubsetStrategy()
     uses_all = strategy == "all" or (strategy == "auto" and n_trees == 1)
-    candidates = width if uses_all else math.ceil(math.sqrt(width))
-    trees = [Tree(estimator.getSeed(), number, width, candidates) for number in range(n_trees)]
-    cells = 2 ** (estimator.getMaxDepth() - 1) * candidates * estimator.getMaxBins()
-    together = max(_MAX_CELLS // cells, 1)
-    try:
+    with _shared_bins(estimator, rows, n_rows) as (blocks, edges):
+        width = len(edges)
+        candidates = width if uses_all else math.ceil(math.sqrt(width))
+        trees = [Tree(estimator.getSeed(), number, width, candidates) for number in range(n_trees)]
+        cells = 2 ** (estimator.getMaxDepth() - 1) * candidates * estimator.getMaxBins()
+        together = max(_MAX_CELLS // cells, 1)
         for start in range(0, n_trees, together):
             _grow(estimator, blocks, trees[start : start + together], copies)
-    finally:
-        blocks.unpersist()
     nodes = [tree.classification_nodes(edges) for tree in trees]
     kinds = RandomForestClassificationModel, "classification.DecisionTreeClassificationModel"
     return _as_model(rows.sparkSession, *kinds, estimator, width, nodes, [1.0] * n_trees)

@@ -1,5 +1,7 @@
 """Fits on blocks of rows, held against MLlib's own fits of the same made-up events."""
 
+import threading
+from contextlib import contextmanager
 from types import SimpleNamespace
 
 import numpy as np
@@ -13,7 +15,7 @@ from beamsift.models.concurrency import fit_in_turn
 from beamsift.models.datasets import arrange
 from beamsift.models.explanation import tree_nodes
 from beamsift.models.large_fits import LARGE_FIT_SETTING
-from beamsift.models.scoring import predict
+from beamsift.models.scoring import fit_models, predict
 from beamsift.models.trees import Tree
 from beamsift.queries import training
 from beamsift.schema import SCALED_VECTOR
@@ -164,3 +166,31 @@ def test_the_first_of_equal_features_takes_every_split():
     for _ in range(5):
         tree.split(next(kernels.histograms([block], [tree.request()], 32, None))[0])
     assert set(tree.routes()[1]) == {0, 1, 2}
+
+
+def test_overlapping_fits_bin_their_rows_once(rows, left_to_mllib, monkeypatch):
+    estimators = {
+        "shallow": presets.boosted_trees(maxIter=3, maxDepth=1),
+        "forest": presets.forest(numTrees=2, maxDepth=2),
+        "weighted": presets.boosted_trees(maxIter=1, maxDepth=1, weightCol="w"),
+    }
+    alone = {name: fit_in_turn(estimator, rows) for name, estimator in estimators.items()}
+    in_blocks, shared, made = ensembles.in_blocks, ensembles.shared, []
+    all_started = threading.Barrier(len(estimators), timeout=120)
+
+    def noted(*arguments):
+        made.append(blocks := in_blocks(*arguments))
+        return blocks
+
+    @contextmanager
+    def overlapping(*arguments):
+        with shared(*arguments) as binned:
+            all_started.wait()
+            yield binned
+
+    monkeypatch.setattr(ensembles, "in_blocks", noted)
+    monkeypatch.setattr(ensembles, "shared", overlapping)
+    together = fit_models(rows, estimators)
+    assert [blocks.is_cached for blocks in made] == [False, False]
+    for name, model in together.items():
+        assert (scores_of(rows, model) == scores_of(rows, alone[name])).all()
