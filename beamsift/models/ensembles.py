@@ -2,6 +2,7 @@
 
 Bins, gains, leaf values and pruning follow MLlib's rules, and the results are MLlib models. Each
 tree level is one Spark job over all rows, from which only sums per node and bin leave the tasks.
+Boosting on very few features takes one job in all, since their joint histogram settles every tree.
 """
 
 import json
@@ -129,6 +130,27 @@ def _boost(
     return squares[1:]
 
 
+def _boost_jointly(
+    estimator: GBTClassifier, joint: np.ndarray, trees: Sequence[Tree], weights: Sequence[float]
+) -> list[np.ndarray]:
+    """``_boost`` from the ``kernels.joint_weights`` of all rows, for trees that draw no samples.
+
+    Rows of one class with the same bins always share their margin, so they count as one heavy row.
+    """
+    label, *bins = filled = np.nonzero(joint)
+    x, label = np.array(bins, np.uint8), label.astype(np.uint8)
+    cells, squares = {"x": x, "label": label, "weight": joint[filled]}, []
+    sums = partial(kernels.histograms, n_bins=estimator.getMaxBins(), copies=None)
+    for tree, weight in zip(trees, weights):
+        for _ in range(estimator.getMaxDepth()):
+            if len(tree.open):
+                tree.split(next(sums([cells], [tree.request()]))[0])
+        tree.close()
+        cells = kernels.add_tree(cells, tree.seed, tree.routes(), weight * tree.means(), None)
+        squares.append(cells["squares"])
+    return squares
+
+
 def fit_boosted(estimator: GBTClassifier, rows: DataFrame, n_rows: int) -> GBTClassificationModel:
     """Fit boosted trees with logistic loss."""
     spark = rows.sparkSession
@@ -137,7 +159,12 @@ def fit_boosted(estimator: GBTClassifier, rows: DataFrame, n_rows: int) -> GBTCl
     with ExitStack() as held:
         blocks, edges = held.enter_context(_shared_bins(estimator, rows, n_rows))
         trees = [Tree(estimator.getSeed(), number, len(edges)) for number in range(len(weights))]
-        squares = _boost(estimator, blocks, held.close, trees, weights)
+        shape = [2] + [estimator.getMaxBins()] * len(edges)
+        if estimator.getSubsamplingRate() == 1 and math.prod(shape) <= _MAX_CELLS:
+            (joint,) = total(blocks, kernels.joint_weights, shape=shape)
+            squares = _boost_jointly(estimator, joint, trees, weights)
+        else:
+            squares = _boost(estimator, blocks, held.close, trees, weights)
     nodes = [tree.regression_nodes(edges, own) for tree, own in zip(trees, squares, strict=True)]
     member = "regression.DecisionTreeRegressionModel"
     return _as_model(spark, GBTClassificationModel, member, estimator, len(edges), nodes, weights)

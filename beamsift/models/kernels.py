@@ -207,6 +207,15 @@ def histograms(
     yield [*(_unpaired(total, width, n_bins) for total, width in zip(sums, widths)), squares]
 
 
+def joint_weights(blocks: Iterable[dict], shape: Sequence[int]) -> Iterator[list]:
+    """The rows' weight by class and by the bins of all features at once."""
+    weights = np.zeros(shape)
+    for block in blocks:
+        at = np.ravel_multi_index((block["label"], *block["x"]), shape)
+        np.add.at(weights.reshape(-1), at, 1.0 if block["weight"] is None else block["weight"])
+    yield [weights]
+
+
 def add_tree(
     block: dict, seed: Sequence[int], routes: Routes, steps: np.ndarray, copies: np.ndarray | None
 ) -> dict:

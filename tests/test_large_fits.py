@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import functions as F
 
@@ -194,3 +194,22 @@ def test_overlapping_fits_bin_their_rows_once(rows, left_to_mllib, monkeypatch):
     assert [blocks.is_cached for blocks in made] == [False, False]
     for name, model in together.items():
         assert (scores_of(rows, model) == scores_of(rows, alone[name])).all()
+
+
+@pytest.mark.parametrize("settings", [{}, {"weightCol": "w"}])
+def test_boosting_on_three_features_takes_one_pass(rows, left_to_mllib, monkeypatch, settings):
+    three = array_to_vector(F.slice(vector_to_array(F.col(SCALED_VECTOR)), 1, 3))
+    narrow, total, passes = rows.withColumn(SCALED_VECTOR, three), ensembles.total, []
+
+    def noted(blocks, kernel, **arguments):
+        passes.append(kernel)
+        return total(blocks, kernel, **arguments)
+
+    monkeypatch.setattr(ensembles, "total", noted)
+    estimator = presets.boosted_trees(maxIter=4, maxDepth=3, **settings)
+    model = fit_in_turn(estimator, narrow)
+    assert len(passes) == 1 and not left_to_mllib
+    expected = estimator.fit(narrow)
+    assert model.totalNumNodes == expected.totalNumNodes
+    assert scores_of(narrow, model) == pytest.approx(scores_of(narrow, expected), abs=1e-10)
+    assert np.allclose(model.featureImportances.toArray(), expected.featureImportances.toArray())
