@@ -54,6 +54,19 @@ def labelled_vectors(events: DataFrame, key: str = EVENT_ID) -> DataFrame:
     return with_feature_vector(usable).select(key, LABEL, VECTOR)
 
 
+def _arrange_hashed(rows: DataFrame, key: str, in_train: Column, events: DataFrame) -> DataFrame:
+    """``arrange`` rows that come from raw ``events``, without hashing keys just to count them.
+
+    Hashing costs more than the scan and the cleaning, so the rows are laid out for the expected
+    number ``in_train`` and counted there. They move again only if that needs another layout.
+    """
+    spark, expected = rows.sparkSession, round(TRAIN_SHARE * labelled_vectors(events, key).count())
+    placed = arrange(rows, key, expected)
+    n_train = placed.where(in_train).count()
+    suits = training_partitions(spark, n_train) == training_partitions(spark, expected)
+    return placed if suits else arrange(placed, key, n_train)
+
+
 def examples(
     events: DataFrame, key: str = EVENT_ID, seed: int = SEED, **further: Column
 ) -> DataFrame:
@@ -63,7 +76,7 @@ def examples(
     """
     added = {SPLIT_HASH: split_hash(key, seed)} | further
     hashed = labelled_vectors(events, key).withColumns(added)
-    return arrange(hashed, key, hashed.where(within_share()).count())
+    return _arrange_hashed(hashed, key, within_share(), events)
 
 
 def within_share(share: float = TRAIN_SHARE) -> Column:
@@ -100,6 +113,16 @@ class Split:
         return PipelineModel([self.scaler, model])
 
 
+def train_vectors(
+    events: DataFrame, key: str = EVENT_ID, seed: int = SEED, n_train: int | None = None
+) -> DataFrame:
+    """The train side's ``labelled_vectors``, arranged. ``n_train`` is their number, if known."""
+    train = labelled_vectors(sampling.split(events, key, seed=seed)[0], key)
+    if n_train is None:
+        return _arrange_hashed(train, key, F.lit(True), events)
+    return arrange(train, key, n_train)
+
+
 def standard_split(
     events: DataFrame, key: str = EVENT_ID, seed: int = SEED, n_train: int | None = None
 ) -> Split:
@@ -108,5 +131,5 @@ def standard_split(
     Only the train side is shuffled and materialized. A caller that has counted the usable train
     events saves a pass by giving ``n_train``.
     """
-    train, test = (labelled_vectors(side, key) for side in sampling.split(events, key, seed=seed))
-    return Split.scaled(arrange(train, key, train.count() if n_train is None else n_train), test)
+    test = labelled_vectors(sampling.split(events, key, seed=seed)[1], key)
+    return Split.scaled(train_vectors(events, key, seed, n_train), test)

@@ -11,6 +11,7 @@ from beamsift.plans import validation
 from beamsift.queries import experiments
 from beamsift.schema import VECTOR
 from beamsift.sources.tables import read_table
+from tests.support import in_train
 
 
 def counted(column, kind: str, tally):
@@ -67,3 +68,17 @@ def test_an_event_is_dealt_to_its_fold_once(spark, events, separable_tables, sma
     assert hashed["fold"].value == n_events
     assert studies.cross_validate(datasets.examples(events)).collect() == folds
     assert hashed["fold"].value == 2 * n_events
+
+
+def test_laying_out_training_rows_hashes_each_key_once(events, hashed):
+    n_examples = datasets.examples(events).count()
+    assert hashed["split"].value == n_examples
+    datasets.standard_split(events)
+    assert hashed["split"].value == n_examples + events.count()
+
+
+def test_the_layout_follows_the_true_number_of_train_rows(events, monkeypatch):
+    monkeypatch.setattr(datasets, "training_partitions", lambda spark, n_rows: n_rows // 10)
+    only_train = events.where(F.col("event_id").isin([*filter(in_train, range(1, 200))][:50]))
+    for rows in (datasets.examples(only_train), datasets.standard_split(only_train).train):
+        assert (rows.count(), rows.rdd.getNumPartitions()) == (50, 5)
