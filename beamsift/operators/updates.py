@@ -17,10 +17,16 @@ def distinct_events(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates([EVENT_ID])
 
 
+def counted_fingerprint(rows: DataFrame) -> tuple[int, str]:
+    """The number of rows and their ``fingerprint``, from one pass."""
+    hashes = F.xxhash64(*rows.columns).cast("decimal(20)")
+    n_rows, total = rows.agg(F.count("*"), F.sum(hashes)).first()
+    return n_rows, f"{n_rows}:{total}"
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A text that is the same for the same rows, in whatever order and files they come."""
-    hashes = F.xxhash64(*rows.columns).cast("decimal(20)")
-    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(hashes)).first())
+    return counted_fingerprint(rows)[1]
 
 
 def upsert_events(archive: DataFrame, feed: DataFrame, partitions: int) -> DataFrame:

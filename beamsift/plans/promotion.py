@@ -15,7 +15,7 @@ from beamsift.models.scoring import auc_on
 from beamsift.models.store import load_model, model_notes, save_model
 from beamsift.operators import sampling
 from beamsift.operators.cleaning import drop_incomplete, usable_events
-from beamsift.operators.updates import fingerprint
+from beamsift.operators.updates import counted_fingerprint
 from beamsift.plans.scoring import train_model
 from beamsift.schema import EVENT_COLUMNS, EVENT_ID, LABEL, SIGNAL
 from beamsift.sources import files
@@ -83,7 +83,8 @@ class _Record:
 def _describe(events: DataFrame, estimator: Estimator) -> _Record:
     train = usable_events(sampling.split(events.select(EVENT_ID, *EVENT_COLUMNS))[0])
     settings = sorted((param.name, value) for param, value in estimator.extractParamMap().items())
-    return _Record(json.dumps([fingerprint(train), settings]), train.count())
+    train_rows, fingerprint = counted_fingerprint(train)
+    return _Record(json.dumps([fingerprint, settings]), train_rows)
 
 
 def retrain(

@@ -6,8 +6,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from beamsift.functions import splits
-from beamsift.models import datasets, studies
-from beamsift.plans import validation
+from beamsift.models import datasets, presets, studies
+from beamsift.plans import promotion, validation
 from beamsift.queries import experiments
 from beamsift.schema import VECTOR
 from beamsift.sources.tables import read_table
@@ -82,3 +82,9 @@ def test_the_layout_follows_the_true_number_of_train_rows(events, monkeypatch):
     only_train = events.where(F.col("event_id").isin([*filter(in_train, range(1, 200))][:50]))
     for rows in (datasets.examples(only_train), datasets.standard_split(only_train).train):
         assert (rows.count(), rows.rdd.getNumPartitions()) == (50, 5)
+
+
+def test_a_training_set_is_counted_as_it_is_fingerprinted(events, archive_rows, hashed):
+    record = promotion._describe(events, presets.boosted_trees())
+    assert record.train_rows == sum(in_train(row["event_id"]) for row in archive_rows)
+    assert hashed["split"].value == len(archive_rows)
