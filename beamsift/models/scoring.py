@@ -12,6 +12,7 @@ from beamsift.functions.scores import predicted_class, signal_element
 from beamsift.models.concurrency import concurrently, fit_in_turn
 from beamsift.operators.roc import roc_auc
 from beamsift.schema import LABEL, MODEL_NAME, SCORE
+from beamsift.sources.workspace import materialize
 
 
 def fit_model(train: DataFrame, estimator: Estimator) -> Transformer:
@@ -67,6 +68,11 @@ def predict_all(rows: DataFrame, models: Mapping[str, Transformer], *keep: str)
     return score_all(rows, models, *keep).withColumn("prediction", predicted_class(F.col(SCORE)))
 
 
+def auc_of(scores: DataFrame) -> float | None:
+    """The exact AUC of labelled scores, which are read twice; None if they lack a class."""
+    return roc_auc(scores, by=()).first()["auc"]
+
+
 def auc_on(rows: DataFrame, model: Transformer) -> float | None:
-    """A model's exact AUC on labelled rows; None if they lack a class."""
-    return roc_auc(predict(rows, model, LABEL), by=()).first()["auc"]
+    """A model's exact AUC on labelled rows, each scored once; None if they lack a class."""
+    return auc_of(materialize(with_score(rows, model).select(LABEL, SCORE)))

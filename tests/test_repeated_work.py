@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from beamsift.functions import splits
 from beamsift.models import datasets, presets, studies
+from beamsift.models.scoring import auc_on
 from beamsift.plans import promotion, validation
 from beamsift.queries import experiments
 from beamsift.schema import VECTOR
@@ -88,3 +89,9 @@ def test_a_training_set_is_counted_as_it_is_fingerprinted(events, archive_rows,
     record = promotion._describe(events, presets.boosted_trees())
     assert record.train_rows == sum(in_train(row["event_id"]) for row in archive_rows)
     assert hashed["split"].value == len(archive_rows)
+
+
+def test_an_area_scores_each_event_once(spark, events):
+    rows, model = datasets.labelled_vectors(events), CountingModel(spark)
+    assert 0 <= auc_on(rows, model) <= 1
+    assert model.scored.value == rows.count()
