@@ -16,7 +16,7 @@ from beamsift.functions.splits import TRAIN_SHARE, hash_fold, hash_limit
 from beamsift.models.concurrency import concurrently, fit_in_turn
 from beamsift.models.datasets import SPLIT_HASH, Split, examples, within_share
 from beamsift.models.presets import boosted_trees, weighted_trees
-from beamsift.models.scoring import auc_on, predict
+from beamsift.models.scoring import auc_of, auc_on, predict
 from beamsift.operators import sampling
 from beamsift.operators.cleaning import POLICIES, drop_incomplete, under_policy, usable_events
 from beamsift.operators.features import with_feature_vector
@@ -130,14 +130,14 @@ def sweep_signal_weight(
 
     def run(weight: int) -> tuple:
         model = fit_in_turn(learner(weight), split.train)
-        selected = F.col("prediction")
-        shares = predict(split.test, model, LABEL).agg(
+        scores, selected = materialize(predict(split.test, model, LABEL)), F.col("prediction")
+        shares = scores.agg(
             F.count("*"),
             F.avg(F.when(is_signal(), selected)),
             F.avg(F.when(is_background(), selected)),
         )
         test_rows, tpr, fpr = shares.first()
-        return weight, test_rows, auc_on(split.test, model), tpr, fpr
+        return weight, test_rows, auc_of(scores), tpr, fpr
 
     spark = split.train.sparkSession
     schema = "signal_weight long, test_rows long, auc double, tpr double, fpr double"

@@ -95,3 +95,9 @@ def test_an_area_scores_each_event_once(spark, events):
     rows, model = datasets.labelled_vectors(events), CountingModel(spark)
     assert 0 <= auc_on(rows, model) <= 1
     assert model.scored.value == rows.count()
+
+
+def test_a_sweep_takes_area_and_shares_from_the_same_scores(spark, events):
+    split, model = datasets.standard_split(events), CountingModel(spark)
+    row = studies.sweep_signal_weight(split, lambda weight: model, [2]).first()
+    assert model.scored.value == row.test_rows == split.test.count()
