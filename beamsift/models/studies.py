@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from beamsift.functions.scores import is_background, is_signal
 from beamsift.functions.splits import TRAIN_SHARE, hash_fold, hash_limit
 from beamsift.models.concurrency import concurrently, fit_in_turn
-from beamsift.models.datasets import SPLIT_HASH, Split, examples, within_share
+from beamsift.models.datasets import SPLIT_HASH, Split, train_vectors, within_share
 from beamsift.models.presets import boosted_trees, weighted_trees
 from beamsift.models.scoring import auc_of, auc_on, predict
 from beamsift.operators import sampling
@@ -152,12 +152,12 @@ def compare_cleaning_policies(
     Both models are tested on the same events: the usable test events without any gap, which
     neither policy alters.
     """
-    train, test = sampling.split(events, key)
+    _, test = sampling.split(events, key)
     complete = with_feature_vector(usable_events(drop_incomplete(test)))
     common_test = materialize(complete.select(LABEL, VECTOR))
 
     def run(policy: str) -> tuple:
-        split = Split.scaled(examples(under_policy(train, policy, key), key), common_test)
+        split = Split.scaled(train_vectors(under_policy(events, policy, key), key), common_test)
         return policy, *_outcome(split, learner())
 
     spark = events.sparkSession

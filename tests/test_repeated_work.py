@@ -101,3 +101,9 @@ def test_a_sweep_takes_area_and_shares_from_the_same_scores(spark, events):
     split, model = datasets.standard_split(events), CountingModel(spark)
     row = studies.sweep_signal_weight(split, lambda weight: model, [2]).first()
     assert model.scored.value == row.test_rows == split.test.count()
+
+
+def test_each_cleaning_policy_splits_the_events_once(spark, events, hashed):
+    studies.compare_cleaning_policies(events, lambda: CountingModel(spark))
+    # Once for each of the two policies, for the train means and for the common test rows.
+    assert hashed["split"].value == 4 * events.count()
