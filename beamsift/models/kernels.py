@@ -90,8 +90,13 @@ def _bin_numbers(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 
 def unpack(row, dtype: type) -> dict:
-    """A ``PACKED`` row as a block. Its ``weight`` is None if all rows weigh 1."""
+    """A ``PACKED`` row as a block. Its ``weight`` is None if all rows weigh 1.
+
+    Every pass reads the whole block, so small whole weights, such as a class's, take one byte.
+    """
     label, weight = np.frombuffer(row.label, np.uint8), np.frombuffer(row.weight)
+    if weight.max() <= np.iinfo(np.uint8).max and (weight == weight.round()).all():
+        weight = weight.astype(np.uint8)
     x = np.frombuffer(row.x, dtype).reshape(-1, len(label))
     return {"id": row.id, "x": x, "label": label, "weight": weight if (weight != 1).any() else None}
 
@@ -136,7 +141,8 @@ def _bag(block: dict, seed: Sequence[int], copies: np.ndarray | None) -> tuple:
         return np.arange(size), np.ones(size) if weight is None else weight
     bits = np.random.PCG64([*seed, block["id"]]).random_raw(size // 4 + 1)
     counts = copies.take(bits.astype("<u8", copy=False).view("<u2")[:size])
-    return np.flatnonzero(counts > 0), counts if weight is None else counts * weight
+    weight = counts if weight is None else np.multiply(counts, weight, dtype=float)
+    return np.flatnonzero(counts > 0), weight
 
 
 def _targets(block: dict, rows: np.ndarray) -> np.ndarray:

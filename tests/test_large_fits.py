@@ -213,3 +213,18 @@ def test_boosting_on_three_features_takes_one_pass(rows, left_to_mllib, monkeypa
     assert model.totalNumNodes == expected.totalNumNodes
     assert scores_of(narrow, model) == pytest.approx(scores_of(narrow, expected), abs=1e-10)
     assert np.allclose(model.featureImportances.toArray(), expected.featureImportances.toArray())
+
+
+@pytest.mark.parametrize(("heavy", "n_bytes"), [(2.0, 1), (255.0, 1), (256.0, 8), (1.5, 8)])
+def test_small_whole_weights_take_a_byte_and_count_the_same(heavy, n_bytes):
+    block = random_block(4)
+    weight = np.where(block["label"], heavy, 1.0)
+    row = SimpleNamespace(**block | {"weight": weight})
+    block, request = kernels.unpack(row, np.uint8), Tree(1, 0, 4).request()
+    assert block["weight"].itemsize == n_bytes
+    for copies in (None, ensembles._copies(1.0, True)):
+        narrow, wide = (
+            next(kernels.histograms([each], [request], 32, copies))[0]
+            for each in (block, block | {"weight": weight})
+        )
+        assert (narrow == wide).all()
