@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, CPickleSerializer, StorageLevel
 from pyspark.ml import Estimator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -88,8 +88,12 @@ def _task(kernel: Callable, *leading, **arguments) -> Callable:
 
 
 def mapped(blocks: RDD, change: Callable, **arguments) -> RDD:
-    """What ``change`` makes of each block."""
-    return blocks.mapPartitions(_task(map, partial(change, **arguments)))
+    """What ``change`` makes of each block, as a record each.
+
+    Two such caches ``zip`` as they are. Batched records would be pickled anew in every pass.
+    """
+    changed = blocks.mapPartitions(_task(map, partial(change, **arguments)))
+    return changed._reserialize(CPickleSerializer())
 
 
 def cached(blocks: RDD) -> RDD:

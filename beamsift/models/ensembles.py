@@ -7,8 +7,8 @@ Boosting on very few features takes one job in all, since their joint histogram
 
 import json
 import math
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager, ExitStack
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 import numpy as np
@@ -36,7 +36,7 @@ _EDGE_ROWS = 10_000
 _MAX_CELLS = 2**18
 
 # Boosting rounds after which the margins are checkpointed, so that their lineage stays short.
-_CHECKPOINT_ROUNDS = 64
+_CHECKPOINT_ROUNDS = 16
 
 # Equally likely outcomes from which a row's number of copies in a tree's sample is drawn.
 _OUTCOMES = 2**16
@@ -85,49 +85,49 @@ def _copies(rate: float, replace: bool) -> np.ndarray | None:
 
 def _grow(
     estimator: Estimator, blocks: RDD, trees: Sequence[Tree], copies: np.ndarray | None
-) -> np.ndarray:
-    """Grow trees together, a level per pass. Returns the sum of the blocks' ``squares``."""
+) -> None:
+    """Grow trees together, a level per pass."""
     sums = partial(total, blocks, kernels.histograms, n_bins=estimator.getMaxBins(), copies=copies)
-    for _ in range(estimator.getMaxDepth()):
-        if growing := [tree for tree in trees if len(tree.open)]:
-            *histograms, squares = sums(requests=[tree.request() for tree in growing])
-            for tree, histogram in zip(growing, histograms, strict=True):
-                tree.split(histogram)
+    while growing := [tree for tree in trees if tree.grows_within(estimator.getMaxDepth())]:
+        *histograms, _ = sums(requests=[tree.request() for tree in growing])
+        for tree, histogram in zip(growing, histograms, strict=True):
+            tree.split(histogram)
     for tree in trees:
         tree.close()
-    return squares
 
 
 def _boost(
-    estimator: GBTClassifier,
-    blocks: RDD,
-    release: Callable,
-    trees: Sequence[Tree],
-    weights: Sequence[float],
+    estimator: GBTClassifier, bins: RDD, trees: Sequence[Tree], weights: Sequence[float]
 ) -> list[np.ndarray]:
     """Grow the trees in turn, and return the squared targets of each one's leaves.
 
-    Each row's margin is cached beside its bins, and from then on the given blocks are released.
+    The rows' margins are cached apart from their bins, which are thus never copied. The pass that
+    adds a tree to the margins also counts the root of the next one.
     """
     copies = _copies(estimator.getSubsamplingRate(), replace=False)
-    releases, squares = [release], []
+    settings = {"n_bins": estimator.getMaxBins(), "copies": copies}
+    blocks, held, squares = bins, [], []
     try:
         for number, (tree, weight) in enumerate(zip(trees, weights), start=1):
-            squares.append(_grow(estimator, blocks, [tree], copies))
-            if len(releases) > 1:
-                releases.pop(0)()
-            grown = {"seed": tree.seed, "routes": tree.routes(), "steps": weight * tree.means()}
-            blocks = mapped(blocks, kernels.add_tree, copies=copies, **grown)
-            if number < len(trees):
-                releases.append(cached(blocks).unpersist)
+            _grow(estimator, blocks, [tree], copies)
+            grown = tree.seed, tree.routes(), weight * tree.means()
+            roots = [following.request() for following in trees[number : number + 1]]
+            margins = mapped(blocks, kernels.next_margins, grown=grown, roots=roots, **settings)
+            if roots:
+                held.append(cached(margins))
                 if number % _CHECKPOINT_ROUNDS == 0:
-                    blocks.checkpoint()
-        squares += total(blocks, kernels.histograms, requests=[], n_bins=0, copies=None)
+                    margins.checkpoint()
+            *histograms, own = total(margins, kernels.stored_sums)
+            squares.append(own)
+            if len(held) > 1:
+                held.pop(0).unpersist()
+            if roots:
+                trees[number].split(*histograms)
+                blocks = bins.zip(margins).map(kernels.with_margins)
     finally:
-        for each in releases:
-            each()
-    # A tree's squares arrive with the passes of the next one.
-    return squares[1:]
+        for margins in held:
+            margins.unpersist()
+    return squares
 
 
 def _boost_jointly(
@@ -156,15 +156,14 @@ def fit_boosted(estimator: GBTClassifier, rows: DataFrame, n_rows: int) -> GBTCl
     spark = rows.sparkSession
     shared_folder(spark)
     weights = [1.0] + [estimator.getStepSize()] * (estimator.getMaxIter() - 1)
-    with ExitStack() as held:
-        blocks, edges = held.enter_context(_shared_bins(estimator, rows, n_rows))
+    with _shared_bins(estimator, rows, n_rows) as (blocks, edges):
         trees = [Tree(estimator.getSeed(), number, len(edges)) for number in range(len(weights))]
         shape = [2] + [estimator.getMaxBins()] * len(edges)
         if estimator.getSubsamplingRate() == 1 and math.prod(shape) <= _MAX_CELLS:
             (joint,) = total(blocks, kernels.joint_weights, shape=shape)
             squares = _boost_jointly(estimator, joint, trees, weights)
         else:
-            squares = _boost(estimator, blocks, held.close, trees, weights)
+            squares = _boost(estimator, blocks, trees, weights)
     nodes = [tree.regression_nodes(edges, own) for tree, own in zip(trees, squares, strict=True)]
     member = "regression.DecisionTreeRegressionModel"
     return _as_model(spark, GBTClassificationModel, member, estimator, len(edges), nodes, weights)

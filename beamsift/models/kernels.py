@@ -233,6 +233,24 @@ def add_tree(
     return block | {"margin": block.get("margin", 0.0) + steps.take(leaves), "squares": squares}
 
 
+def with_margins(pair: tuple[dict, dict]) -> dict:
+    """A block and its ``next_margins`` as one."""
+    return pair[0] | pair[1]
+
+
+def next_margins(
+    block: dict, grown: tuple, roots: Sequence[tuple], n_bins: int, copies: np.ndarray | None
+) -> dict:
+    """The block's margins after a ``grown`` tree, and its ``histograms`` for the next ``roots``."""
+    block = add_tree(block, *grown, copies)
+    return {"margin": block["margin"], "sums": next(histograms([block], roots, n_bins, copies))}
+
+
+def stored_sums(margins: Iterable[dict]) -> Iterator[list]:
+    """The sums that came with each block's ``next_margins``."""
+    return (each["sums"] for each in margins)
+
+
 def _layers(weights: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
     """Views of a network's flat weights: per layer, a row for each input and one for the bias."""
     ends = np.cumsum([(inputs + 1) * outputs for inputs, outputs in pairwise(sizes)])

@@ -45,6 +45,10 @@ class Tree:
         self._nodes = np.concatenate([self._nodes, leaves])
         return numbers
 
+    def grows_within(self, max_depth: int) -> bool:
+        """Whether another level may be added."""
+        return len(self.open) > 0 and self._depth < max_depth
+
     def routes(self) -> Routes:
         """What a task needs to send rows down the tree."""
         return self._depth, *(self._nodes[name].copy() for name in ("feature", "last_bin", "left"))

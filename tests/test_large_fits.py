@@ -228,3 +228,17 @@ def test_small_whole_weights_take_a_byte_and_count_the_same(heavy, n_bytes):
             for each in (block, block | {"weight": weight})
         )
         assert (narrow == wide).all()
+
+
+def test_a_boosting_round_caches_its_margins_but_no_bins(rows, left_to_mllib, monkeypatch):
+    cached, made, held = ensembles.cached, [], set()
+
+    def noted(margins):
+        made.append(margins)
+        held.update(margins.flatMap(list).collect())
+        return cached(margins)
+
+    monkeypatch.setattr(ensembles, "cached", noted)
+    fit_in_turn(presets.boosted_trees(maxIter=3, maxDepth=2), rows)
+    assert held and not held & {"x", "label", "weight"}
+    assert [margins.is_cached for margins in made] == [False, False]
