@@ -162,13 +162,62 @@ def _paired(columns: Sequence[np.ndarray], n_bins: int) -> Iterator[np.ndarray]:
         yield columns[-1]
 
 
-def _unpaired(sums: np.ndarray, width: int, n_bins: int) -> np.ndarray:
-    """Each feature's own sums, from sums that may be by ``_paired`` bins."""
-    if sums.shape[2] == n_bins:
-        return sums
-    joint = sums.reshape(*sums.shape[:2], n_bins, n_bins)
-    both = np.stack([joint.sum(axis=2), joint.sum(axis=3)], axis=1)
-    return both.reshape(-1, sums.shape[1], n_bins)[:width]
+def _width(request: tuple) -> int:
+    """How many features each node of a request tries."""
+    features = request[-1]
+    return features if np.isscalar(features) else features.shape[1]
+
+
+def _empty_sums(request: tuple, n_bins: int) -> np.ndarray:
+    """Cells by feature, node and bin; by ``_paired`` features and bins while the nodes are few."""
+    n_nodes = len(request[2])
+    span = 2 if n_nodes * n_bins**2 <= _PAIR_CELLS else 1
+    return np.zeros((math.ceil(_width(request) / span), n_nodes, n_bins**span), complex)
+
+
+def _finished(sums: np.ndarray, request: tuple, n_bins: int, by_class: bool) -> np.ndarray:
+    """Each feature's own weights and weighted targets, from the cells that ``_count`` filled."""
+    if sums.shape[2] > n_bins:
+        joint = sums.reshape(*sums.shape[:2], n_bins, n_bins)
+        both = np.stack([joint.sum(axis=2), joint.sum(axis=3)], axis=1)
+        sums = both.reshape(-1, sums.shape[1], n_bins)[: _width(request)]
+    return sums.real * (1 - 1j) + sums.imag * (1 + 1j) if by_class else sums
+
+
+def _count(
+    block: dict, request: tuple, sums: np.ndarray, n_bins: int, copies: np.ndarray | None
+) -> None:
+    """Add a block's rows to the cells of one request.
+
+    Without margins a row's target follows from its class, so only its weight is added: to the
+    first half of its cell for background, and to the second for signal.
+    """
+    x, (seed, routes, nodes, features) = block["x"], request
+    slots = np.full(len(routes[1]), -1)
+    slots[nodes] = np.arange(len(nodes))
+    rows, weight = _bag(block, seed, copies)
+    slot = slots.take(_nodes(block, rows, routes))
+    wanted = np.flatnonzero(slot >= 0)
+    rows, slot = _of_rows(rows, wanted), _of_rows(slot, wanted)
+    weight = _of_rows(weight, rows).astype(float, copy=False)
+    if np.isscalar(features):
+        columns = x
+    elif len(nodes) == 1:
+        columns = x[features[0]]
+    else:
+        columns = [x.take(start.take(slot) + rows) for start in features.T * x.shape[1]]
+    if sums.shape[2] > n_bins:
+        columns = _paired(columns, n_bins)
+    first_cell = slot.astype(np.min_scalar_type(2 * sums[0].size)) * sums.shape[2]
+    places = (first_cell + _of_rows(bins, rows) for bins in columns)
+    if "margin" in block:
+        values = np.empty(len(rows), complex)
+        values.real, values.imag = weight, weight * _targets(block, rows)
+    else:
+        sums, values, label = sums.view(float), weight, _of_rows(block["label"], rows)
+        places = (2 * at + label for at in places)
+    for cells, at in zip(sums, places, strict=True):
+        np.add.at(cells.reshape(-1), at.astype(np.intp), values)
 
 
 def histograms(
@@ -179,38 +228,14 @@ def histograms(
     A request has the tree's seed and routes, its wanted nodes, and either each one's features or
     their number, if all count. A sum is complex, so that one scatter adds both of its parts: the
     rows' weight is the real one, and their weighted target the imaginary one. While the nodes are
-    few, one scatter also serves two features.
+    few, one scatter also serves two features. Either all blocks have margins, or none.
     """
-    squares, sums, widths = 0.0, [], []
-    for _, _, nodes, features in requests:
-        widths.append(features if np.isscalar(features) else features.shape[1])
-        span = 2 if len(nodes) * n_bins**2 <= _PAIR_CELLS else 1
-        sums.append(np.zeros((math.ceil(widths[-1] / span), len(nodes), n_bins**span), complex))
+    squares, by_class, sums = 0.0, False, [_empty_sums(request, n_bins) for request in requests]
     for block in blocks:
-        x, squares = block["x"], squares + block.get("squares", 0.0)
-        for (seed, routes, nodes, features), total in zip(requests, sums):
-            slots = np.full(len(routes[1]), -1)
-            slots[nodes] = np.arange(len(nodes))
-            rows, weight = _bag(block, seed, copies)
-            slot = slots.take(_nodes(block, rows, routes))
-            wanted = np.flatnonzero(slot >= 0)
-            rows, slot = _of_rows(rows, wanted), _of_rows(slot, wanted)
-            weight = _of_rows(weight, rows).astype(float, copy=False)
-            values = np.empty(len(rows), complex)
-            values.real, values.imag = weight, weight * _targets(block, rows)
-            if np.isscalar(features):
-                columns = x
-            elif len(nodes) == 1:
-                columns = x[features[0]]
-            else:
-                columns = [x.take(start.take(slot) + rows) for start in features.T * x.shape[1]]
-            if total.shape[2] > n_bins:
-                columns = _paired(columns, n_bins)
-            first_cell = (slot * total.shape[2]).astype(np.min_scalar_type(total[0].size))
-            for cells, bins in zip(total, columns, strict=True):
-                at = first_cell + _of_rows(bins, rows)
-                np.add.at(cells.reshape(-1), at.astype(np.intp), values)
-    yield [*(_unpaired(total, width, n_bins) for total, width in zip(sums, widths)), squares]
+        squares, by_class = squares + block.get("squares", 0.0), "margin" not in block
+        for request, cells in zip(requests, sums):
+            _count(block, request, cells, n_bins, copies)
+    yield [*(_finished(*each, n_bins, by_class) for each in zip(sums, requests)), squares]
 
 
 def joint_weights(blocks: Iterable[dict], shape: Sequence[int]) -> Iterator[list]:

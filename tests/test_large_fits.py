@@ -242,3 +242,18 @@ def test_a_boosting_round_caches_its_margins_but_no_bins(rows, left_to_mllib, mo
     fit_in_turn(presets.boosted_trees(maxIter=3, maxDepth=2), rows)
     assert held and not held & {"x", "label", "weight"}
     assert [margins.is_cached for margins in made] == [False, False]
+
+
+@pytest.mark.parametrize("candidates", [None, 3])
+def test_a_forest_counts_classes_without_working_out_targets(monkeypatch, candidates):
+    block, tree, copies = random_block(7), Tree(1, 0, 7, candidates), ensembles._copies(1.0, True)
+    at_zero = block | {"margin": 0 * block.pop("margin")}
+    for _ in range(9):
+        request = tree.request()
+        # At a margin of zero the targets are twice the classes' -1 and 1.
+        doubled, _ = next(kernels.histograms([at_zero], [request], 32, copies))
+        with monkeypatch.context() as patch:
+            patch.delattr(kernels, "_targets")
+            sums, _ = next(kernels.histograms([block], [request], 32, copies))
+        np.testing.assert_allclose(sums, doubled.real + 0.5j * doubled.imag, rtol=0, atol=1e-10)
+        tree.split(sums)
