@@ -1,7 +1,7 @@
 """Running independent Spark actions side by side."""
 
 import threading
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -10,7 +10,8 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import DataFrame, SparkSession
 
-from beamsift.models.large_fits import fit_by_size
+from beamsift.models.ensembles import fit_boosted_together
+from beamsift.models.large_fits import boost_together, fit_by_size
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -27,6 +28,11 @@ def _parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get(PARALLELISM_SETTING, str(DEFAULT_PARALLELISM)))
 
 
+def _slot(spark: SparkSession) -> threading.Semaphore:
+    limit = _parallelism(spark)
+    return _fit_slots.setdefault(limit, threading.Semaphore(limit))
+
+
 def fit_in_turn(estimator: Estimator, rows: DataFrame) -> Transformer:
     """Fit once fewer than ``PARALLELISM_SETTING`` fits are running, however the callers nest.
 
@@ -34,11 +40,27 @@ def fit_in_turn(estimator: Estimator, rows: DataFrame) -> Transformer:
     """
     if not isinstance(estimator, JavaEstimator):
         return estimator.fit(rows)
-    limit = _parallelism(rows.sparkSession)
-    with _fit_slots.setdefault(limit, threading.Semaphore(limit)):
+    with _slot(rows.sparkSession):
         return fit_by_size(estimator, rows)
 
 
+def fit_together(
+    estimators: Sequence[Estimator], rows: DataFrame, n_rows: int
+) -> list[Transformer]:
+    """Fit estimators on the same ``n_rows`` rows, ``PARALLELISM_SETTING`` of them at a time.
+
+    Large boosted fits that bin the rows alike go through them together, in one slot.
+    """
+    spark = rows.sparkSession
+    if not boost_together(estimators, rows, n_rows):
+        return concurrently(spark, lambda estimator: fit_in_turn(estimator, rows), estimators)
+    models, limit = [], _parallelism(spark)
+    for start in range(0, len(estimators), limit):
+        with _slot(spark):
+            models += fit_boosted_together(estimators[start : start + limit], rows, n_rows)
+    return models
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark import RDD
@@ -68,10 +69,14 @@ def _binned(estimator: Estimator, rows: DataFrame, n_rows: int) -> tuple[RDD, li
     return in_blocks(rows, n_rows, edges), edges
 
 
+def binning(estimator: Estimator) -> tuple:
+    """The settings that decide how an estimator bins its rows."""
+    return input_columns(estimator), estimator.getMaxBins(), estimator.getSeed()
+
+
 def _shared_bins(estimator: Estimator, rows: DataFrame, n_rows: int) -> AbstractContextManager:
     """``_binned`` once for all fits that run side by side and would bin the same frame alike."""
-    key = id(rows), input_columns(estimator), estimator.getMaxBins(), estimator.getSeed()
-    return shared(key, partial(_binned, estimator, rows, n_rows))
+    return shared((id(rows), binning(estimator)), partial(_binned, estimator, rows, n_rows))
 
 
 def _copies(rate: float, replace: bool) -> np.ndarray | None:
@@ -96,77 +101,107 @@ def _grow(
         tree.close()
 
 
-def _boost(
-    estimator: GBTClassifier, bins: RDD, trees: Sequence[Tree], weights: Sequence[float]
-) -> list[np.ndarray]:
-    """Grow the trees in turn, and return the squared targets of each one's leaves.
+class _Boosting:
+    """A boosted fit under way: its trees, their weights and their leaves' squared targets."""
+
+    def __init__(self, estimator: GBTClassifier, width: int):
+        self.estimator, self.squares = estimator, []
+        self.copies = _copies(estimator.getSubsamplingRate(), replace=False)
+        self.weights = [1.0] + [estimator.getStepSize()] * (estimator.getMaxIter() - 1)
+        self.trees = [Tree(estimator.getSeed(), n, width) for n in range(len(self.weights))]
+
+    def grows(self, number: int) -> bool:
+        """Whether that tree may get another level."""
+        return self.trees[number].grows_within(self.estimator.getMaxDepth())
+
+    def end_round(self, number: int) -> tuple:
+        """Close that tree, and describe it and the next one's root for ``kernels.next_margins``."""
+        tree, *following = self.trees[number : number + 2]
+        tree.close()
+        grown = tree.seed, tree.routes(), self.weights[number] * tree.means()
+        return grown, [root.request() for root in following], self.copies
+
+    def model(self, spark: SparkSession, edges: Sequence[np.ndarray]) -> GBTClassificationModel:
+        """The finished fit."""
+        grown = zip(self.trees, self.squares, strict=True)
+        nodes = [tree.regression_nodes(edges, squares) for tree, squares in grown]
+        kinds = GBTClassificationModel, "regression.DecisionTreeRegressionModel"
+        return _as_model(spark, *kinds, self.estimator, len(edges), nodes, self.weights)
+
+
+def _boost(fits: Sequence[_Boosting], bins: RDD, n_bins: int) -> None:
+    """Grow each fit's trees in turn. The fits keep in step, so that a pass serves them all.
 
     The rows' margins are cached apart from their bins, which are thus never copied. The pass that
     adds a tree to the margins also counts the root of the next one.
     """
-    copies = _copies(estimator.getSubsamplingRate(), replace=False)
-    settings = {"n_bins": estimator.getMaxBins(), "copies": copies}
-    blocks, held, squares = bins, [], []
+    n_rounds = max(len(fit.trees) for fit in fits)
+    pairs, held = bins.map(kernels.without_margins), []
     try:
-        for number, (tree, weight) in enumerate(zip(trees, weights), start=1):
-            _grow(estimator, blocks, [tree], copies)
-            grown = tree.seed, tree.routes(), weight * tree.means()
-            roots = [following.request() for following in trees[number : number + 1]]
-            margins = mapped(blocks, kernels.next_margins, grown=grown, roots=roots, **settings)
-            if roots:
+        for number, following in pairwise(range(n_rounds + 1)):
+            going = {key: fit for key, fit in enumerate(fits) if number < len(fit.trees)}
+            while trees := {k: fit.trees[number] for k, fit in going.items() if fit.grows(number)}:
+                asked = {key: (tree.request(), fits[key].copies) for key, tree in trees.items()}
+                histograms = total(pairs, kernels.boosting_histograms, asked=asked, n_bins=n_bins)
+                for tree, histogram in zip(trees.values(), histograms, strict=True):
+                    tree.split(histogram)
+
+            rounds = {key: fit.end_round(number) for key, fit in going.items()}
+            margins = mapped(pairs, kernels.next_margins, rounds=rounds, n_bins=n_bins)
+            if following < n_rounds:
                 held.append(cached(margins))
-                if number % _CHECKPOINT_ROUNDS == 0:
+                if following % _CHECKPOINT_ROUNDS == 0:
                     margins.checkpoint()
-            *histograms, own = total(margins, kernels.stored_sums)
-            squares.append(own)
+                pairs = bins.zip(margins)
+            sums = iter(total(margins, kernels.stored_sums))
+            for fit in going.values():
+                if following < len(fit.trees):
+                    fit.trees[following].split(next(sums))
+                fit.squares.append(next(sums))
             if len(held) > 1:
                 held.pop(0).unpersist()
-            if roots:
-                trees[number].split(*histograms)
-                blocks = bins.zip(margins).map(kernels.with_margins)
     finally:
         for margins in held:
             margins.unpersist()
-    return squares
 
 
-def _boost_jointly(
-    estimator: GBTClassifier, joint: np.ndarray, trees: Sequence[Tree], weights: Sequence[float]
-) -> list[np.ndarray]:
+def _boost_jointly(fit: _Boosting, joint: np.ndarray, n_bins: int) -> None:
     """``_boost`` from the ``kernels.joint_weights`` of all rows, for trees that draw no samples.
 
     Rows of one class with the same bins always share their margin, so they count as one heavy row.
     """
     label, *bins = filled = np.nonzero(joint)
     x, label = np.array(bins, np.uint8), label.astype(np.uint8)
-    cells, squares = {"x": x, "label": label, "weight": joint[filled]}, []
-    sums = partial(kernels.histograms, n_bins=estimator.getMaxBins(), copies=None)
-    for tree, weight in zip(trees, weights):
-        for _ in range(estimator.getMaxDepth()):
-            if len(tree.open):
-                tree.split(next(sums([cells], [tree.request()]))[0])
-        tree.close()
-        cells = kernels.add_tree(cells, tree.seed, tree.routes(), weight * tree.means(), None)
-        squares.append(cells["squares"])
-    return squares
+    cells = {"x": x, "label": label, "weight": joint[filled]}
+    for number, tree in enumerate(fit.trees):
+        while fit.grows(number):
+            tree.split(next(kernels.histograms([cells], [tree.request()], n_bins, None))[0])
+        grown, *_ = fit.end_round(number)
+        cells = kernels.add_tree(cells, *grown, None)
+        fit.squares.append(cells["squares"])
+
+
+def fit_boosted_together(
+    estimators: Sequence[GBTClassifier], rows: DataFrame, n_rows: int
+) -> list[GBTClassificationModel]:
+    """``fit_boosted`` for estimators of one ``binning``, which share their passes over the rows."""
+    spark, n_bins = rows.sparkSession, estimators[0].getMaxBins()
+    shared_folder(spark)
+    with _shared_bins(estimators[0], rows, n_rows) as (bins, edges):
+        fits = [_Boosting(estimator, len(edges)) for estimator in estimators]
+        shape = [2] + [n_bins] * len(edges)
+        if all(fit.copies is None for fit in fits) and math.prod(shape) <= _MAX_CELLS:
+            (joint,) = total(bins, kernels.joint_weights, shape=shape)
+            for fit in fits:
+                _boost_jointly(fit, joint, n_bins)
+        else:
+            _boost(fits, bins, n_bins)
+    return [fit.model(spark, edges) for fit in fits]
 
 
 def fit_boosted(estimator: GBTClassifier, rows: DataFrame, n_rows: int) -> GBTClassificationModel:
     """Fit boosted trees with logistic loss."""
-    spark = rows.sparkSession
-    shared_folder(spark)
-    weights = [1.0] + [estimator.getStepSize()] * (estimator.getMaxIter() - 1)
-    with _shared_bins(estimator, rows, n_rows) as (blocks, edges):
-        trees = [Tree(estimator.getSeed(), number, len(edges)) for number in range(len(weights))]
-        shape = [2] + [estimator.getMaxBins()] * len(edges)
-        if estimator.getSubsamplingRate() == 1 and math.prod(shape) <= _MAX_CELLS:
-            (joint,) = total(blocks, kernels.joint_weights, shape=shape)
-            squares = _boost_jointly(estimator, joint, trees, weights)
-        else:
-            squares = _boost(estimator, blocks, trees, weights)
-    nodes = [tree.regression_nodes(edges, own) for tree, own in zip(trees, squares, strict=True)]
-    member = "regression.DecisionTreeRegressionModel"
-    return _as_model(spark, GBTClassificationModel, member, estimator, len(edges), nodes, weights)
+    return fit_boosted_together([estimator], rows, n_rows)[0]
 
 
 def fit_forest(

@@ -7,7 +7,7 @@ the module travels with each task by value, so the executors do not need the pac
 import gc
 import math
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -258,17 +258,31 @@ def add_tree(
     return block | {"margin": block.get("margin", 0.0) + steps.take(leaves), "squares": squares}
 
 
-def with_margins(pair: tuple[dict, dict]) -> dict:
-    """A block and its ``next_margins`` as one."""
-    return pair[0] | pair[1]
+def without_margins(block: dict) -> tuple[dict, dict]:
+    """A block paired with its margins before any tree is grown."""
+    return block, {"fits": {}}
 
 
-def next_margins(
-    block: dict, grown: tuple, roots: Sequence[tuple], n_bins: int, copies: np.ndarray | None
-) -> dict:
-    """The block's margins after a ``grown`` tree, and its ``histograms`` for the next ``roots``."""
-    block = add_tree(block, *grown, copies)
-    return {"margin": block["margin"], "sums": next(histograms([block], roots, n_bins, copies))}
+def boosting_histograms(
+    pairs: Iterable[tuple[dict, dict]], asked: Mapping[int, tuple], n_bins: int
+) -> Iterator[list]:
+    """``histograms`` of blocks paired with their margins, for each fit's request and copies."""
+    by_class, sums = False, {fit: _empty_sums(asked[fit][0], n_bins) for fit in asked}
+    for block, margins in pairs:
+        by_class = not margins["fits"]
+        for fit, (request, copies) in asked.items():
+            _count(block | margins["fits"].get(fit, {}), request, sums[fit], n_bins, copies)
+    yield [_finished(sums[fit], request, n_bins, by_class) for fit, (request, _) in asked.items()]
+
+
+def next_margins(pair: tuple[dict, dict], rounds: Mapping[int, tuple], n_bins: int) -> dict:
+    """Each fit's margins after its grown tree, and the block's ``histograms`` for its next root."""
+    (block, margins), fits, sums = pair, {}, []
+    for fit, (grown, roots, copies) in rounds.items():
+        own = add_tree(block | margins["fits"].get(fit, {}), *grown, copies)
+        fits[fit] = {"margin": own["margin"]}
+        sums += next(histograms([own], roots, n_bins, copies))
+    return {"fits": fits, "sums": sums}
 
 
 def stored_sums(margins: Iterable[dict]) -> Iterator[list]:

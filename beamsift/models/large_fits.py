@@ -6,7 +6,7 @@ are the same either way, but the trees draw their random samples from different
 the network multiplies in single precision.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
@@ -16,7 +16,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.sql import DataFrame
 
-from beamsift.models.ensembles import fit_boosted, fit_forest
+from beamsift.models.ensembles import binning, fit_boosted, fit_forest
 from beamsift.models.network import fit_network
 from beamsift.models.trees import MAX_BINS
 
@@ -59,10 +59,21 @@ def _block_fit(estimator: Estimator, rows: DataFrame) -> Callable | None:
     return fit if numeric and label.get("num_vals") == 2 else None
 
 
+def _is_large(rows: DataFrame, n_rows: int) -> bool:
+    return n_rows > int(rows.sparkSession.conf.get(LARGE_FIT_SETTING, str(DEFAULT_LARGE_FIT_ROWS)))
+
+
+def boost_together(estimators: Sequence[Estimator], rows: DataFrame, n_rows: int) -> bool:
+    """Whether all estimators would be boosted on the same blocks, and so can share their passes."""
+    if not _is_large(rows, n_rows):
+        return False
+    boosted = all(_block_fit(estimator, rows) is fit_boosted for estimator in estimators)
+    return boosted and len({*map(binning, estimators)}) == 1
+
+
 def fit_by_size(estimator: Estimator, rows: DataFrame) -> Model:
     """Fit one of MLlib's estimators on all rows, in the way that suits their number."""
-    small = int(rows.sparkSession.conf.get(LARGE_FIT_SETTING, str(DEFAULT_LARGE_FIT_ROWS)))
     fit = _block_fit(estimator, rows)
-    if fit and (n_rows := rows.count()) > small:
+    if fit and _is_large(rows, n_rows := rows.count()):
         return fit(estimator, rows, n_rows)
     return estimator.fit(rows)

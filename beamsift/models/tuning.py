@@ -6,13 +6,15 @@ refitted on both parts and meets the test rows, once.
 
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 
 from beamsift.models import surrogate
-from beamsift.models.concurrency import concurrently, fit_in_turn
+from beamsift.models.concurrency import concurrently, fit_in_turn, fit_together
 from beamsift.models.datasets import Split, within_share
 from beamsift.models.presets import boosted_trees
 from beamsift.models.scoring import auc_on
@@ -37,15 +39,18 @@ class TreeSettings:
     step_size: float
     subsample: float = 1.0
 
-    def auc(self, split: Split) -> float | None:
-        """Fit boosted trees with these settings on one side of a split; measure on the other."""
-        estimator = boosted_trees(
+    def estimator(self) -> GBTClassifier:
+        """Boosted trees with these settings."""
+        return boosted_trees(
             maxIter=self.n_rounds,
             maxDepth=self.max_depth,
             stepSize=self.step_size,
             subsamplingRate=self.subsample,
         )
-        return auc_on(split.test, fit_in_turn(estimator, split.train))
+
+    def auc(self, split: Split) -> float | None:
+        """Fit boosted trees with these settings on one side of a split; measure on the other."""
+        return auc_on(split.test, fit_in_turn(self.estimator(), split.train))
 
 
 @dataclass(frozen=True)
@@ -73,12 +78,14 @@ class _Search:
     def __init__(self, rows: DataFrame):
         self._rows = rows
         self._validation = Split.of(rows.where(within_share()), within_share(FIT_SHARE))
+        self._sizes = self._validation.train.count(), self._validation.test.count()
         self._trials: list[tuple[int, TreeSettings, float | None]] = []
 
     def run(self, wave: int, settings: Sequence[TreeSettings]) -> None:
         """Fit and validate the settings side by side."""
-        spark = self._rows.sparkSession
-        aucs = concurrently(spark, lambda each: each.auc(self._validation), settings)
+        estimators = [each.estimator() for each in settings]
+        models = fit_together(estimators, self._validation.train, self._sizes[0])
+        aucs = concurrently(self._rows.sparkSession, partial(auc_on, self._validation.test), models)
         self._trials += [(wave, *trial) for trial in zip(settings, aucs, strict=True)]
 
     def results(self) -> np.ndarray:
@@ -89,11 +96,10 @@ class _Search:
         """Refit and test the first of the best trials, and list them all."""
         best = int(self.results().argmax())
         test_auc = self._trials[best][1].auc(Split.of(self._rows, within_share()))
-        sizes = self._validation.train.count(), self._validation.test.count()
         rows = []
         for index, (wave, settings, auc) in enumerate(self._trials):
             verdict = (True, test_auc) if index == best else (False, None)
-            rows.append((index + 1, wave, *astuple(settings), *sizes, auc, *verdict))
+            rows.append((index + 1, wave, *astuple(settings), *self._sizes, auc, *verdict))
         return small_table(self._rows.sparkSession, rows, _REPORT)
 
 

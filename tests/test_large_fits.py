@@ -10,15 +10,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import functions as F
 
-from beamsift.models import ensembles, kernels, presets
+from beamsift.models import concurrency, ensembles, kernels, presets, tuning
 from beamsift.models.concurrency import fit_in_turn
-from beamsift.models.datasets import arrange
+from beamsift.models.datasets import arrange, examples
 from beamsift.models.explanation import tree_nodes
 from beamsift.models.large_fits import LARGE_FIT_SETTING
 from beamsift.models.scoring import fit_models, predict
 from beamsift.models.trees import Tree
 from beamsift.queries import training
 from beamsift.schema import SCALED_VECTOR
+from beamsift.sources.tables import read_table
 from tests.support import deliver, pair_auc
 
 N_ROWS = 6000
@@ -257,3 +258,31 @@ def test_a_forest_counts_classes_without_working_out_targets(monkeypatch, candid
             sums, _ = next(kernels.histograms([block], [request], 32, copies))
         np.testing.assert_allclose(sums, doubled.real + 0.5j * doubled.imag, rtol=0, atol=1e-10)
         tree.split(sums)
+
+
+def test_the_trials_of_a_search_share_passes(spark, separable_tables, left_to_mllib, monkeypatch):
+    total, passes = ensembles.total, []
+
+    def noted(blocks, kernel, **arguments):
+        passes.append(kernel)
+        return total(blocks, kernel, **arguments)
+
+    monkeypatch.setattr(ensembles, "total", noted)
+    events = examples(read_table(spark, separable_tables, "collisions"))
+    trials = tuning.grid_search(events, depths=[2], step_sizes=[0.1, 0.2], n_rounds=2)
+    # Two levels of two trees and the last one's leaves: once for the trials, once for the refit.
+    assert trials.count() == 2 and len(passes) == 2 * 5 and not left_to_mllib
+
+
+def test_fits_that_share_passes_grow_the_trees_they_would_alone(rows, left_to_mllib, setting):
+    setting(concurrency.PARALLELISM_SETTING, "2")
+    estimators = [
+        presets.boosted_trees(maxIter=2, maxDepth=3),
+        presets.boosted_trees(maxIter=3, maxDepth=2, stepSize=0.3, subsamplingRate=0.7),
+        presets.boosted_trees(maxIter=2, maxDepth=1),
+    ]
+    together = concurrency.fit_together(estimators, rows, N_ROWS)
+    for estimator, model in zip(estimators, together, strict=True):
+        alone = fit_in_turn(estimator, rows)
+        assert (scores_of(rows, model) == scores_of(rows, alone)).all()
+        assert model.featureImportances == alone.featureImportances
