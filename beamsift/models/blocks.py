@@ -10,7 +10,7 @@ import numpy as np
 from pyspark import RDD, CPickleSerializer, StorageLevel
 from pyspark.ml import Estimator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beamsift.models import kernels
@@ -63,11 +63,18 @@ def input_columns(estimator: Estimator) -> tuple[str, str, str | None]:
     return estimator.getFeaturesCol(), estimator.getLabelCol(), weight
 
 
+def _values(vector: Column) -> Column:
+    """A vector as an array. A dense one holds it already, so no value has to be boxed."""
+    stored = F.unwrap_udt(vector)
+    is_dense = stored["indices"].isNull() & stored["values"].isNotNull()
+    return F.when(is_dense, stored["values"]).otherwise(vector_to_array(vector))
+
+
 def inputs(estimator: Estimator, rows: DataFrame) -> DataFrame:
     """The columns that the estimator learns from, as ``x``, ``label`` and ``weight``."""
     features, label, weight = input_columns(estimator)
     return rows.select(
-        vector_to_array(F.col(features)).alias("x"),
+        _values(F.col(features)).alias("x"),
         F.col(label).cast("double").alias("label"),
         (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
     )

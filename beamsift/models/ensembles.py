@@ -61,12 +61,12 @@ def _edges_of(values: np.ndarray, weights: np.ndarray, n_bins: int) -> np.ndarra
 
 def _binned(estimator: Estimator, rows: DataFrame, n_rows: int) -> tuple[RDD, list[np.ndarray]]:
     """All rows as cached blocks of bin numbers, and each feature's edges."""
-    rows, n_bins = inputs(estimator, rows), estimator.getMaxBins()
+    n_bins = estimator.getMaxBins()
     share = min(max(n_bins**2, _EDGE_ROWS) / n_rows, 1.0)
-    some = rows.sample(fraction=share, seed=estimator.getSeed()).toArrow()
+    some = inputs(estimator, rows.sample(fraction=share, seed=estimator.getSeed())).toArrow()
     x = some["x"].combine_chunks().flatten().to_numpy().reshape(len(some), -1)
     edges = [_edges_of(values, some["weight"].to_numpy(), n_bins) for values in x.T]
-    return in_blocks(rows, n_rows, edges), edges
+    return in_blocks(inputs(estimator, rows), n_rows, edges), edges
 
 
 def binning(estimator: Estimator) -> tuple:

@@ -7,10 +7,11 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import functions as F
 
-from beamsift.models import concurrency, ensembles, kernels, presets, tuning
+from beamsift.models import blocks, concurrency, ensembles, kernels, presets, tuning
 from beamsift.models.concurrency import fit_in_turn
 from beamsift.models.datasets import arrange, examples
 from beamsift.models.explanation import tree_nodes
@@ -286,3 +287,15 @@ def test_fits_that_share_passes_grow_the_trees_they_would_alone(rows, left_to_ml
         alone = fit_in_turn(estimator, rows)
         assert (scores_of(rows, model) == scores_of(rows, alone)).all()
         assert model.featureImportances == alone.featureImportances
+
+
+def test_only_sparse_vectors_are_converted(spark, monkeypatch):
+    vectors = [Vectors.dense(1.0, 2.0, 3.0), Vectors.sparse(3, [1], [4.0]), Vectors.sparse(3, {})]
+    mixed = spark.createDataFrame([(0.0, each) for each in vectors], ["label", SCALED_VECTOR])
+
+    def values() -> list:
+        return [row.x for row in blocks.inputs(presets.forest(), mixed).collect()]
+
+    assert values() == [[1, 2, 3], [0, 4, 0], [0, 0, 0]]
+    monkeypatch.setattr(blocks, "vector_to_array", lambda vector: F.lit(None))
+    assert values() == [[1, 2, 3], None, None]
