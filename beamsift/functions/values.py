@@ -1,5 +1,6 @@
 """Tests for missing values, and small helpers for building rows and bins."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -23,9 +24,18 @@ def across(columns: Sequence[str], term: str, operator: str) -> Column:
     return F.expr(f" {operator} ".join(f"({term.format(_quoted(name))})" for name in columns))
 
 
+def _any_equal(columns: Sequence[str], term: str, value: float) -> Column:
+    """Whether the ``term`` of one of the columns equals the value. Never null.
+
+    One list makes far less generated code than a test per column, so the JVM compiles it sooner.
+    """
+    terms = ", ".join(term.format(_quoted(name)) for name in columns)
+    return F.expr(f"(double('{value}') IN ({terms})) <=> true")
+
+
 def any_sentinel(columns: Sequence[str], sentinel: float = SENTINEL) -> Column:
     """Whether one of the columns is exactly the sentinel. Never null."""
-    return across(columns, f"{{0}} <=> double('{sentinel}')", "OR")
+    return _any_equal(columns, "{0}", sentinel)
 
 
 def any_missing(columns: Sequence[str]) -> Column:
@@ -35,7 +45,7 @@ def any_missing(columns: Sequence[str]) -> Column:
 
 def any_infinite(columns: Sequence[str]) -> Column:
     """Whether one of the columns is an infinity of either sign. Never null."""
-    return across(columns, "abs({0}) <=> double('inf')", "OR")
+    return _any_equal(columns, "abs({0})", math.inf)
 
 
 def is_measured(column: str) -> Column:

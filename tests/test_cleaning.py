@@ -4,6 +4,7 @@ from math import inf, nan
 
 import pytest
 
+from beamsift.functions.values import any_infinite, any_sentinel
 from beamsift.operators import cleaning
 from beamsift.schema import event_schema
 from beamsift.sources.tables import small_table
@@ -75,3 +76,16 @@ def test_conforming_casts_by_name_and_nulls_the_rest(spark):
     typed = cleaning.conform(loose, event_schema(2))
     assert typed.dtypes == [("event_id", "bigint"), *((name, "double") for name in COLUMNS)]
     assert_rows(typed, [(7, 1, 2.5, None), (8, 0, None, None)])
+
+
+def test_sentinels_and_infinities_are_found_beside_gaps(spark):
+    rows = [(None, -999), (-inf, None), (None, None), (nan, 1), (inf, -999)]
+    both = small_table(spark, rows, "a double, b double")
+    found = both.select(any_sentinel(both.columns), any_infinite(both.columns)).collect()
+    assert found == [(True, False), (False, True), (False, False), (False, False), (True, True)]
+
+
+def test_all_measurements_share_one_test_for_each_fault(spark, capsys):
+    cleaning.usable_events(small_table(spark, [[1.0] * 29], event_schema().toDDL())).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("-999.0") == plan.count("Infinity") == 1
