@@ -87,6 +87,8 @@ def in_blocks(rows: DataFrame, n_rows: int, edges: Sequence[np.ndarray] | None =
     packed = numbered.mapInArrow(_task(kernels.pack, edges=edges), kernels.PACKED)
     dtype = kernels.PRECISION if edges is None else np.uint8
     blocks = mapped(packed.rdd, kernels.unpack, dtype=dtype)
+    if edges is not None:
+        blocks = mapped(blocks, kernels.folded)
     return cached(blocks.coalesce(cores * math.ceil(n_rows / (cores * _MAX_TASK_ROWS))))
 
 

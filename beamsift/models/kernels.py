@@ -101,6 +101,33 @@ def unpack(row, dtype: type) -> dict:
     return {"id": row.id, "x": x, "label": label, "weight": weight if (weight != 1).any() else None}
 
 
+def folded(block: dict) -> dict:
+    """A block of bins as it is cached: if five bits hold each, three features take two bytes.
+
+    The last third of the features moves into the spare bits of the first two thirds.
+    """
+    x, third = block["x"], len(block["x"]) // 3
+    if not third or x.max() >= 32:
+        return block
+    kept, moved = x[:-third].copy(), x[-third:]
+    kept[:third] |= moved << 5
+    kept[third : 2 * third] |= moved >> 3 << 5
+    return block | {"x": kept, "folded": third}
+
+
+def _unfolded(block: dict) -> dict:
+    """A ``folded`` block with a byte for each bin again."""
+    if not (third := block.get("folded")):
+        return block
+    kept = block["x"]
+    x = np.empty((len(kept) + third, kept.shape[1]), np.uint8)
+    np.bitwise_and(kept, 31, out=x[:-third])
+    moved = np.right_shift(kept[third : 2 * third], 2, out=x[-third:])
+    moved &= 0b11000
+    moved |= kept[:third] >> 5
+    return block | {"x": x, "folded": 0}
+
+
 def _of_rows(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The values at distinct, rising positions; without a copy if those are all of them."""
     return values if len(rows) == len(values) else values.take(rows)
@@ -231,7 +258,7 @@ def histograms(
     few, one scatter also serves two features. Either all blocks have margins, or none.
     """
     squares, by_class, sums = 0.0, False, [_empty_sums(request, n_bins) for request in requests]
-    for block in blocks:
+    for block in map(_unfolded, blocks):
         squares, by_class = squares + block.get("squares", 0.0), "margin" not in block
         for request, cells in zip(requests, sums):
             _count(block, request, cells, n_bins, copies)
@@ -241,7 +268,7 @@ def histograms(
 def joint_weights(blocks: Iterable[dict], shape: Sequence[int]) -> Iterator[list]:
     """The rows' weight by class and by the bins of all features at once."""
     weights = np.zeros(shape)
-    for block in blocks:
+    for block in map(_unfolded, blocks):
         at = np.ravel_multi_index((block["label"], *block["x"]), shape)
         np.add.at(weights.reshape(-1), at, 1.0 if block["weight"] is None else block["weight"])
     yield [weights]
@@ -269,7 +296,7 @@ def boosting_histograms(
     """``histograms`` of blocks paired with their margins, for each fit's request and copies."""
     by_class, sums = False, {fit: _empty_sums(asked[fit][0], n_bins) for fit in asked}
     for block, margins in pairs:
-        by_class = not margins["fits"]
+        block, by_class = _unfolded(block), not margins["fits"]
         for fit, (request, copies) in asked.items():
             _count(block | margins["fits"].get(fit, {}), request, sums[fit], n_bins, copies)
     yield [_finished(sums[fit], request, n_bins, by_class) for fit, (request, _) in asked.items()]
@@ -277,7 +304,7 @@ def boosting_histograms(
 
 def next_margins(pair: tuple[dict, dict], rounds: Mapping[int, tuple], n_bins: int) -> dict:
     """Each fit's margins after its grown tree, and the block's ``histograms`` for its next root."""
-    (block, margins), fits, sums = pair, {}, []
+    block, margins, fits, sums = _unfolded(pair[0]), pair[1], {}, []
     for fit, (grown, roots, copies) in rounds.items():
         own = add_tree(block | margins["fits"].get(fit, {}), *grown, copies)
         fits[fit] = {"margin": own["margin"]}

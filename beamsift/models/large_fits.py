@@ -1,9 +1,9 @@
 """Choosing between MLlib's own fit and one on blocks of rows.
 
 MLlib's trees cache several objects per row, some hundred bytes in all, and slow down sharply once
-those no longer fit in memory. A binned block takes a byte per value. The method and its settings
-are the same either way, but the trees draw their random samples from different generators, and
-the network multiplies in single precision.
+those no longer fit in memory. A binned block takes at most a byte per value. The method and its
+settings are the same either way, but the trees draw their random samples from different generators,
+and the network multiplies in single precision.
 """
 
 from collections.abc import Callable, Sequence

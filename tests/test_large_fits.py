@@ -299,3 +299,21 @@ def test_only_sparse_vectors_are_converted(spark, monkeypatch):
     assert values() == [[1, 2, 3], [0, 4, 0], [0, 0, 0]]
     monkeypatch.setattr(blocks, "vector_to_array", lambda vector: F.lit(None))
     assert values() == [[1, 2, 3], None, None]
+
+
+@pytest.mark.parametrize(("width", "n_bins", "n_bytes"), [(32, 32, 22), (2, 32, 2), (7, 33, 7)])
+def test_three_small_bins_take_two_bytes_and_count_the_same(width, n_bins, n_bytes):
+    block, tree = random_block(width), Tree(1, 0, width)
+    block["x"][0, 0] = n_bins - 1
+    small = kernels.folded(block)
+    assert small["x"].nbytes == n_bytes * len(block["label"])
+    for _ in range(4):
+        requests = [tree.request()]
+        sums, same = (next(kernels.histograms([b], requests, n_bins, None)) for b in (block, small))
+        assert (sums[0] == same[0]).all()
+        tree.split(sums[0])
+
+
+def test_bins_are_cached_folded(rows):
+    with ensembles._shared_bins(presets.forest(), rows, N_ROWS) as (bins, edges):
+        assert len(edges) == 5 and sum(block["x"].nbytes for block in bins.collect()) == 4 * N_ROWS
