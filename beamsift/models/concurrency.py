@@ -33,15 +33,16 @@ def _slot(spark: SparkSession) -> threading.Semaphore:
     return _fit_slots.setdefault(limit, threading.Semaphore(limit))
 
 
-def fit_in_turn(estimator: Estimator, rows: DataFrame) -> Transformer:
+def fit_in_turn(estimator: Estimator, rows: DataFrame, n_rows: int | None = None) -> Transformer:
     """Fit once fewer than ``PARALLELISM_SETTING`` fits are running, however the callers nest.
 
     Only MLlib's own estimators take a slot. A composite one would hold it while its parts wait.
+    A caller that has counted the rows saves a pass by giving ``n_rows``.
     """
     if not isinstance(estimator, JavaEstimator):
         return estimator.fit(rows)
     with _slot(rows.sparkSession):
-        return fit_by_size(estimator, rows)
+        return fit_by_size(estimator, rows, n_rows)
 
 
 def fit_together(
@@ -53,7 +54,7 @@ def fit_together(
     """
     spark = rows.sparkSession
     if not boost_together(estimators, rows, n_rows):
-        return concurrently(spark, lambda estimator: fit_in_turn(estimator, rows), estimators)
+        return concurrently(spark, lambda each: fit_in_turn(each, rows, n_rows), estimators)
     models, limit = [], _parallelism(spark)
     for start in range(0, len(estimators), limit):
         with _slot(spark):

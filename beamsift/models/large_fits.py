@@ -71,9 +71,10 @@ def boost_together(estimators: Sequence[Estimator], rows: DataFrame, n_rows: int
     return boosted and len({*map(binning, estimators)}) == 1
 
 
-def fit_by_size(estimator: Estimator, rows: DataFrame) -> Model:
+def fit_by_size(estimator: Estimator, rows: DataFrame, n_rows: int | None = None) -> Model:
     """Fit one of MLlib's estimators on all rows, in the way that suits their number."""
-    fit = _block_fit(estimator, rows)
-    if fit and _is_large(rows, n_rows := rows.count()):
-        return fit(estimator, rows, n_rows)
+    if fit := _block_fit(estimator, rows):
+        n_rows = rows.count() if n_rows is None else n_rows
+        if _is_large(rows, n_rows):
+            return fit(estimator, rows, n_rows)
     return estimator.fit(rows)

@@ -16,10 +16,11 @@ from beamsift.functions.splits import TRAIN_SHARE, hash_fold, hash_limit
 from beamsift.models.concurrency import concurrently, fit_in_turn
 from beamsift.models.datasets import SPLIT_HASH, Split, train_vectors, within_share
 from beamsift.models.presets import boosted_trees, weighted_trees
-from beamsift.models.scoring import auc_of, auc_on, predict
+from beamsift.models.scoring import auc_of, auc_on, predict, with_score
 from beamsift.operators import sampling
 from beamsift.operators.cleaning import POLICIES, drop_incomplete, under_policy, usable_events
 from beamsift.operators.features import with_feature_vector
+from beamsift.operators.roc import roc_auc
 from beamsift.schema import (
     EVENT_ID,
     FEATURES,
@@ -28,6 +29,7 @@ from beamsift.schema import (
     MASSES,
     MEASUREMENTS,
     SCALED_VECTOR,
+    SCORE,
     VECTOR,
 )
 from beamsift.sources.tables import small_table
@@ -46,6 +48,7 @@ FEATURE_GROUPS = {
 GROWING_LIMITS = ("1", "2", "4", "8", hash_limit(TRAIN_SHARE))
 
 _FOLD = "_fold"
+_IN_TEST = "_in_test"
 _OUTCOME = "train_rows long, test_rows long, auc double"
 
 
@@ -81,19 +84,26 @@ def cross_validate(
 def growing_training_sets(
     rows: DataFrame, learner: Learner = boosted_trees, limits: Sequence[str] = GROWING_LIMITS
 ) -> DataFrame:
-    """Train and test AUC for nested subsets of the train examples, all on the same test rows."""
+    """Train and test AUC for nested subsets of the train examples, all on the same test rows.
+
+    One scan counts all subsets, and one per model scores both its train rows and the test rows.
+    """
     if max(limits) > hash_limit(TRAIN_SHARE):
         raise ValueError(f"the hash limit {max(limits)!r} would train on test rows")
-    test = rows.where(~within_share())
-    test_rows = test.count()
+    in_test = ~within_share()
+    in_train = {limit: F.col(SPLIT_HASH) < limit for limit in limits}
+    test_rows, *sizes = rows.agg(*map(F.count_if, [in_test, *in_train.values()])).first()
+    train_rows = dict(zip(in_train, sizes, strict=True))
 
     def run(limit: str) -> tuple:
-        split = Split.scaled(rows.where(F.col(SPLIT_HASH) < limit), test)
-        train_rows = split.train.count()
-        if not train_rows:
-            return limit, train_rows, test_rows, None, None
-        model = fit_in_turn(learner(), split.train)
-        return limit, train_rows, test_rows, auc_on(split.train, model), auc_on(split.test, model)
+        if not train_rows[limit]:
+            return limit, 0, test_rows, None, None
+        scored = rows.where(in_train[limit] | in_test).withColumn(_IN_TEST, in_test)
+        split = Split.scaled(rows.where(in_train[limit]), scored)
+        model = fit_in_turn(learner(), split.train, train_rows[limit])
+        scores = materialize(with_score(split.test, model).select(_IN_TEST, LABEL, SCORE))
+        aucs = dict(roc_auc(scores, by=[_IN_TEST]).select(_IN_TEST, "auc").collect())
+        return limit, train_rows[limit], test_rows, aucs.get(False), aucs.get(True)
 
     spark = rows.sparkSession
     schema = "hash_limit string, train_rows long, test_rows long, train_auc double, test_auc double"

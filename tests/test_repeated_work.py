@@ -107,3 +107,13 @@ def test_each_cleaning_policy_splits_the_events_once(spark, events, hashed):
     studies.compare_cleaning_policies(events, lambda: CountingModel(spark))
     # Once for each of the two policies, for the train means and for the common test rows.
     assert hashed["split"].value == 4 * events.count()
+
+
+def test_a_learning_curve_applies_each_model_once(spark, events):
+    rows, model, applied = datasets.examples(events), CountingModel(spark), []
+    sides = [rows.where(F.col(datasets.SPLIT_HASH) < "8"), rows.where(~datasets.within_share())]
+    expected = "8", *(side.count() for side in sides), *(auc_on(side, model) for side in sides)
+    model.transform = lambda frame: applied.append(frame) or model._transform(frame)
+    none, half = studies.growing_training_sets(rows, lambda: model, ["0", "8"]).collect()
+    assert half == expected and none == ("0", 0, half.test_rows, None, None)
+    assert len(applied) == 1
